@@ -1,5 +1,7 @@
 """The errors that a load raises."""
 
+from py4j.protocol import Py4JJavaError
+
 
 class LoadError(Exception):
     """A load can't run with the inputs or the target it was given."""
@@ -14,3 +16,9 @@ class DefinitionError(LoadError):
     def __init__(self, verdict: str, reason: str):
         super().__init__(f"{verdict}: {reason}")
         self.verdict = verdict
+
+
+def first_line(error: Exception) -> str:
+    """What went wrong, without query plans and stack traces."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]

@@ -8,9 +8,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from urllib.request import urlopen
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from loadbay.errors import DefinitionError, LoadError
+from loadbay.errors import DefinitionError, LoadError, first_line
 from loadbay.plans.definition_format import KIND_FIELD, KINDS, TUNING_FIELDS, Field
 from loadbay.settings import (
     DEFAULT_ENCODING,
@@ -47,10 +48,13 @@ def parse_definition(text: str | None, location: str = "(in code)") -> LoadDefin
 
 
 def _read_text(spark: SparkSession, location: str) -> str:
-    if location.startswith(("http:", "https:", "file:")):
-        with urlopen(location) as response:
-            return response.read().decode("utf-8-sig")
-    return SharedPath(spark, location).read_bytes().decode("utf-8-sig")
+    try:
+        if location.startswith(("http:", "https:", "file:")):
+            with urlopen(location, timeout=60) as response:
+                return response.read().decode("utf-8-sig")
+        return SharedPath(spark, location).read_bytes().decode("utf-8-sig")
+    except (OSError, UnicodeDecodeError, Py4JJavaError) as error:
+        raise LoadError(f"could not read {location}: {first_line(error)}") from error
 
 
 def _checked_document(text: str | None) -> dict:
