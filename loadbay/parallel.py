@@ -28,3 +28,12 @@ def spread_files(files: DataFrame) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal lines out by size if their scan has far fewer tasks than there are cores.
+
+    That happens with inputs that can't be split, such as one gzip file. Others aren't shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.hint("rebalance") if 2 * lines.rdd.getNumPartitions() < cores else lines

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.fields import split_fields
 from loadbay.functions.names import named_header, positional_names
 from loadbay.functions.text import evaluated_once, has_text, quoted
+from loadbay.parallel import spread_lines
 from loadbay.settings import DelimitedSource
 from loadbay.sources.charsets import decoded
 from loadbay.sources.extract import Extract
@@ -70,7 +71,7 @@ def read_delimited(
         carried += [name for name in files.columns if name != "file_id"]
     layouts = Layouts(headers)
     rows = (
-        layouts.attach(lines.where(has_text(F.col("line_text"))))
+        layouts.attach(spread_lines(lines).where(has_text(F.col("line_text"))))
         .where("line_no > header_no" if source.has_header else "line_no >= header_no")
         .withColumn("line_text", decoded(F.col("line_text"), source.encoding))
         .withColumn("fields", evaluated_once(split_fields(F.col("line_text"), source.delimiter)))
