@@ -1,4 +1,8 @@
-"""Cutting a line of text into fields, at delimiters or by widths, with JVM expressions only."""
+"""Cutting a line of text into fields, at delimiters or by widths, with JVM expressions only.
+
+Spark's ``from_csv`` needs the number of fields in advance and hides how many a line really had.
+Here every file has its own width and ragged lines must show, so lines are split into arrays.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,11 @@ from pyspark.sql import functions as F
 from loadbay.functions.names import column_names
 from loadbay.functions.text import BLANKS, trimmed
 
+# The inside of a quoted field: anything up to a quote that no backslash escapes.
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?)*+'
 
+_MAX_INT = 2**31 - 1
+
 
 def split_fields(line: Column, delimiter: str) -> Column:
     """The fields of a delimited line, as an array in which an empty field is ``''``.
@@ -22,27 +29,29 @@ def split_fields(line: Column, delimiter: str) -> Column:
 
     ``line`` must not hold CR or LF: they serve as markers while the line is taken apart.
     """
-    if len(delimiter) == 1:
-        separator, separated = _literally(delimiter), line
-    else:
-        separator, separated = "\n", F.replace(line, F.lit(delimiter), F.lit("\n"))
-    bare_fields = (
-        rf'^(?:[^"\x00-\x20]++|{separator}'
-        rf"|(?<=[^{separator}])[\x00-\x20&&[^{separator}]]++(?=[^{separator}]))*+\z"
-    )
-    return F.when(separated.rlike(bare_fields), F.split(separated, separator)).otherwise(
-        F.split(_field_per_line(line, delimiter), "\n")
+    at_every_delimiter = F.replace(line, F.lit(delimiter), F.lit("\n"))
+    field_per_line = F.when(_is_plain(line, delimiter), at_every_delimiter).otherwise(
+        _unwrap_fields(line, delimiter)
     )
+    return F.split(field_per_line, "\n")
 
 
-def _field_per_line(line: Column, delimiter: str) -> Column:
-    """The fields of a line that has quotes or padding, unwrapped and joined by line feeds."""
+def _is_plain(line: Column, delimiter: str) -> Column:
+    """Whether a line has no quotes, padding or control characters, as most lines don't."""
+    stop = _literally(delimiter)
+    framed = F.concat(F.lit(delimiter), line, F.lit(delimiter))
+    is_padded = framed.contains(f" {delimiter}") | framed.contains(f"{delimiter} ")
+    ordinary = rf'[[^"\x00-\x1F]{stop}]' if delimiter in set(BLANKS) else r'[^"\x00-\x1F]'
+    return line.rlike(rf"^(?>{ordinary}*)\z") & ~is_padded
+
+
+def _unwrap_fields(line: Column, delimiter: str) -> Column:
+    """The fields of any line, without their quotes and padding, joined by line feeds."""
     delimited, field = F.concat(F.lit(delimiter), line), _field_pattern(delimiter)
-    # A carriage return marks the start of unquoted text, in which backslashes are ordinary.
-    unescaped = F.regexp_replace(
-        F.regexp_replace(delimited, field, "\n$1\r$2"), r'\\(["\\])|\r([^\n]*)', "$1$2"
-    )
     unwrapped = F.regexp_replace(delimited, field, "\n$1$2")
+    # Backslashes escape only in quoted text, so a carriage return marks where other text starts.
+    marked = F.regexp_replace(delimited, field, "\n$1\r$2")
+    unescaped = F.regexp_replace(marked, r'\\(["\\])|\r([^\n]*)', "$1$2")
     return F.substr(F.when(line.contains("\\"), unescaped).otherwise(unwrapped), F.lit(2))
 
 
@@ -53,15 +62,18 @@ def _field_pattern(delimiter: str) -> str:
     """
     stop, first = _literally(delimiter), _literally(delimiter[0])
     if delimiter[0] in BLANKS:
-        blank, word = rf"(?:(?!{stop})[\x00-\x20])", r"[^\x00-\x20]++"
+        blank = rf"(?:(?!{stop})[\x00-\x20])"
+        word = r"[^\x00-\x20]++"
     else:
-        blank, word = r"[\x00-\x20]", rf"(?:[^{first}\x00-\x20]++|(?!{stop}){first})"
+        blank = r"[\x00-\x20]"
+        word = rf"(?:[^{first}\x00-\x20]++|(?!{stop}){first})"
     in_quotes = rf'"({_QUOTED_TEXT})(?:\z|"{blank}*+(?={stop}|\z))'
     as_written = rf'((?:"{_QUOTED_TEXT}")?+(?:{blank}*+{word})*+){blank}*+'
     return rf"(?s)\G{stop}{blank}*+(?:{in_quotes}|{as_written})"
 
 
 def _literally(text: str) -> str:
+    """``text`` escaped for a Java pattern, inside or outside a character class."""
     return "".join(char if char.isalnum() or not char.isascii() else "\\" + char for char in text)
 
 
@@ -71,11 +83,12 @@ def cut_fields(record: Column, layout: Sequence[tuple[str, int]]) -> list[Column
     Widths count characters. A short record gives what it has and then empty strings.
     """
     # Printable ASCII can be cut at byte offsets, without walking the record once per field.
-    is_printable_ascii, as_bytes = record.rlike(r"^[ -~]*+\z"), record.cast("binary")
+    is_printable_ascii, as_bytes = record.rlike(r"^(?>[ -~]*)\z"), record.cast("binary")
+    labels, widths = zip(*layout)
     pieces, start = [], 1
-    for name, (_, width) in zip(column_names([label for label, _ in layout]), layout):
+    for name, width in zip(column_names(labels), widths):
         by_byte = F.trim(F.substring(as_bytes, start, width).cast("string"))
         by_character = trimmed(F.substring(record, start, width))
         pieces.append(F.when(is_printable_ascii, by_byte).otherwise(by_character).alias(name))
-        start = min(start + width, 2**31 - 1)
+        start = min(start + width, _MAX_INT)
     return pieces

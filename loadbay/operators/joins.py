@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import quoted
 from loadbay.storage import materialise
 
 BROADCAST_SETTING = "spark.loadbay.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
 class LookupSize(NamedTuple):
-    """The number of rows of a lookup, and the most bytes that one of them takes."""
+    """The memory that a lookup takes, in bytes: all of it, and its largest row."""
 
-    rows: int
-    row_bytes: int
+    total: int
+    largest_row: int
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """A generous measure of the memory that a row takes."""
-    return F.expr("octet_length(to_json(struct(*)))") + 16 * len(rows.columns)
+def row_bytes(columns: Sequence[str]) -> Column:
+    """A generous measure of the memory that these columns of a row take."""
+    as_text = f"cast(struct({', '.join(map(quoted, columns))}) AS string)"
+    return F.expr(f"octet_length({as_text}) + {16 * len(columns)}")
 
 
 def join_lookup(
@@ -30,17 +33,23 @@ def join_lookup(
 ) -> DataFrame:
     """Inner-join ``rows`` to a lookup with one row per key, never piling a key up in one task.
 
-    A lookup within the broadcast limit is broadcast whole. Of a larger one, only the hot keys
-    are: if ``n`` lookup rows fit, the keys with more than 1/n of all rows, of which there can't
-    be more than ``n``. The other keys, all small, are joined by a shuffle.
+    The lookup is measured, unless its ``size`` is given, and broadcast if it is within the limit.
     """
     if size is None:
-        size = LookupSize(*lookup.agg(F.count("*"), F.max(row_bytes(lookup))).first())
+        each = row_bytes(lookup.columns)
+        total, largest_row = lookup.agg(F.sum(each), F.max(each)).first()
+        size = LookupSize(total or 0, largest_row or 0)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    capacity = limit // (size.row_bytes or 1)
-    if size.rows <= capacity:
+    if size.total <= limit:
         return rows.join(F.broadcast(lookup), key)
+    return _join_hot_keys_apart(rows, lookup, key, capacity=limit // size.largest_row)
 
+
+def _join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Broadcast the lookup rows of the hot keys, and join the other keys by a shuffle.
+
+    A key is hot if it has more than 1/capacity of all rows, so at most ``capacity`` keys are.
+    """
     counts = materialise(rows.groupBy(key).count(), "key-counts")
     total, largest = counts.agg(F.sum("count"), F.max("count")).first()
     if not total or largest * capacity <= total:

@@ -1,21 +1,21 @@
 """Drafting the definition of a new text feed from its raw lines.
 
-Every line of every file has a say. Spark reduces them to a few votes and one row of statistics per
-character position, and only those are weighed outside the cluster.
+Every line of every file has a say. Spark reduces them to a few votes, and only those are weighed
+outside the cluster.
 """
 
 from __future__ import annotations
 
 import json
-from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import has_text
 from loadbay.operators.joins import join_lookup
 from loadbay.plans.definition_format import KIND_FIELD
+from loadbay.plans.draft_widths import learn_widths
 from loadbay.settings import DelimitedSource, FixedWidthSource, TableTarget, TextSource
 from loadbay.storage import materialise, scratch_scope
 
@@ -25,9 +25,6 @@ DELIMITERS = ("||", "\t", "|", ";", ",", "~", "^", "\x01")
 # Below this share of lines with their file's usual number of fields, a feed is fixed-width.
 MIN_DELIMITED_FIT = 0.6
 
-_COMPACT_DATE = "(?:19|20|99)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
-_DATE_WIDTH = 8
-
 
 class Draft(NamedTuple):
     """A proposed source, and the share of non-blank lines that fit it."""
@@ -42,7 +39,8 @@ class Draft(NamedTuple):
             settings = {"delimiter": source.delimiter, "hasHeader": source.has_header}
             settings |= {"skipLines": source.skip_lines} if source.skip_lines else {}
         else:
-            settings = {"columns": [{"name": n, "width": width} for n, width in source.columns]}
+            columns = [{"name": name, "width": width} for name, width in source.columns]
+            settings = {"columns": columns}
         table = {
             KIND_FIELD: target.KIND,
             "hiveDbName": target.database,
@@ -56,136 +54,83 @@ def draft_source(lines: DataFrame) -> Draft | None:
     """Learn how to read the lines of one feed; None if they are all blank."""
     filled = lines.where(has_text(F.col("line_text")))
     with scratch_scope():
-        usual = materialise(_usual_field_counts(filled), "field-counts")
-        fits = usual.groupBy("delimiter").agg(F.expr("sum(if(fields > 1, usual, 0)) / sum(lines)"))
-        fit_of = dict(fits.collect())
+        records = materialise(_usual_records(filled), "usual-records")
+        share = F.expr("sum(if(fields > 1, record_count, 0)) / sum(line_count)")
+        fit_of = dict(records.groupBy("delimiter").agg(share).collect())
         if not fit_of:
             return None
-        best = max(DELIMITERS, key=fit_of.get)
-        if fit_of[best] < MIN_DELIMITED_FIT:
-            return _draft_fixed_width(filled)
-        counts = usual.where((F.col("delimiter") == best) & (F.col("fields") > 1))
-        return Draft(_draft_delimited(lines, best, counts.select("file_id", "fields")), fit_of[best])
-
-
-def _without_quoted_text() -> Column:
-    return F.regexp_replace("line_text", r'"(?:[^"\\]++|\\.)*+"', '""')
-
-
-def _field_count(text: Column, delimiter: Column) -> Column:
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, delimiter))
-    return (removed / F.octet_length(delimiter)).cast("int") + 1
-
-
-def _usual_field_counts(lines: DataFrame) -> DataFrame:
-    """Per file and delimiter: the most common number of ``fields``, and how many lines have it."""
+        delimiter = max(DELIMITERS, key=fit_of.get)
+        if fit_of[delimiter] < MIN_DELIMITED_FIT:
+            widths, fit = learn_widths(filled)
+            columns = tuple((f"c{place}", width) for place, width in enumerate(widths))
+            return Draft(FixedWidthSource(columns), fit)
+        delimited = records.where((F.col("delimiter") == delimiter) & (F.col("fields") > 1))
+        banner, has_header = _vote_on_opening(lines, delimited)
+        source = DelimitedSource(delimiter, has_header, skip_lines=banner or None)
+        return Draft(source, fit_of[delimiter])
+
+
+def _usual_records(lines: DataFrame) -> DataFrame:
+    """Per file and delimiter, the lines that have the file's most common number of ``fields``.
+
+    Gives their ``record_count`` out of the file's ``line_count``, the line_no at their ``start``,
+    and whether that line ``is_header``: it has at most half the digits of an average record.
+    """
+    text = F.col("line_text")
+    without_quoted = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""')
+    measured = lines.select(
+        "file_id",
+        "line_no",
+        F.when(text.contains('"'), without_quoted).otherwise(text).alias("bare"),
+        F.expr("octet_length(regexp_replace(line_text, '[^0-9]+', '')) AS digits"),
+    )
+    # Lines of the same shape are summed up first, so that only the sums are copied per delimiter.
+    shape = F.array(*(_field_count(F.col("bare"), delimiter) for delimiter in DELIMITERS))
+    shapes = measured.groupBy("file_id", shape.alias("shape")).agg(
+        F.expr("count(*) AS record_count"),
+        F.expr("min(line_no) AS start"),
+        F.expr("min_by(digits, line_no) AS first_digits"),
+        F.expr("sum(digits) AS digits"),
+    )
+    header_test = "2 * min_by(first_digits, start) <= sum(digits) / sum(record_count)"
+    by_field_count = (
+        shapes.selectExpr("*", "posexplode(shape) AS (delimiter_no, fields)")
+        .groupBy("file_id", "delimiter_no", "fields")
+        .agg(
+            F.expr("sum(record_count) AS record_count"),
+            F.expr("min(start) AS start"),
+            F.expr(f"{header_test} AS is_header"),
+        )
+    )
+    delimiter = F.get(F.lit(list(DELIMITERS)), F.col("delimiter_no")).alias("delimiter")
     return (
-        lines.select("file_id", _without_quoted_text().alias("text"))
-        .withColumn("delimiter", F.explode(F.lit(list(DELIMITERS))))
-        .withColumn("fields", _field_count(F.col("text"), F.col("delimiter")))
-        .groupBy("file_id", "delimiter", "fields")
-        .count()
-        .groupBy("file_id", "delimiter")
+        by_field_count.groupBy("file_id", "delimiter_no")
         .agg(
-            F.expr("max_by(fields, (count, fields)) AS fields"),
-            F.expr("max(count) AS usual"),
-            F.expr("sum(count) AS lines"),
+            F.expr("max(struct(record_count, fields, start, is_header)) AS usual"),
+            F.expr("sum(record_count) AS line_count"),
         )
+        .select("file_id", delimiter, "line_count", "usual.*")
     )
 
 
-def _draft_delimited(lines: DataFrame, delimiter: str, usual_counts: DataFrame) -> DelimitedSource:
-    """Let the files vote on banner and header, with weights that grow slowly with their size.
+def _field_count(text: Column, delimiter: str) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(delimiter)))
+    return (removed / len(delimiter)).cast("int") + 1
+
 
-    A file's banner ends at its first line with the usual number of fields. That line is a header
-    if it has at most half the digits of an average line.
+def _vote_on_opening(lines: DataFrame, records: DataFrame) -> tuple[int, bool]:
+    """Let the files vote on banner length and header, with weights that grow slowly with size.
+
+    A file's banner is what precedes its first record, unless all of that is blank.
     """
-    digits = F.length("line_text") - F.length(F.translate("line_text", "0123456789", ""))
-    starts = materialise(
-        join_lookup(lines, usual_counts, "file_id")
-        .where(_field_count(_without_quoted_text(), F.lit(delimiter)) == F.col("fields"))
-        .withColumn("digits", digits)
-        .groupBy("file_id")
-        .agg(
-            F.expr("min(line_no) AS start"),
-            F.expr("2 * min_by(digits, line_no) <= avg(digits) AS is_header"),
-            F.expr("log2(1 + count(*)) AS weight"),
-        ),
-        "starts",
-    )
-    banners = (
-        join_lookup(lines, starts, "file_id")
+    files = records.selectExpr("file_id", "start", "is_header", "log2(1 + record_count) AS weight")
+    has_banner = F.count_if(has_text(F.col("line_text"))) > 1
+    openings = (
+        join_lookup(lines, files, "file_id")
         .where("line_no <= start")
-        .withColumn("filled", has_text(F.col("line_text")))
         .groupBy("file_id", "is_header", "weight")
-        .agg(F.expr("if(count_if(filled) > 1, count(*) - 1, 0) AS banner"))
+        .agg(F.when(has_banner, F.count("*") - 1).otherwise(0).alias("banner"))
     )
-    votes = banners.groupBy("banner", "is_header").agg(F.sum("weight").alias("votes"))
+    votes = openings.groupBy("banner", "is_header").agg(F.sum("weight").alias("votes"))
     winner = votes.orderBy(F.desc("votes"), "banner", "is_header").first()
-    return DelimitedSource(delimiter, winner.is_header, skip_lines=winner.banner or None)
-
-
-def _draft_fixed_width(lines: DataFrame) -> Draft:
-    detail_type = _detail_record_type(lines)
-    # A mask shows letters as A, blanks as spaces, a date's first digit as D and other digits as 9.
-    mask = F.regexp_replace(F.regexp_replace("line_text", r"\p{L}", "A"), r"[\x00-\x1F]", " ")
-    mask = F.translate(F.regexp_replace(mask, f"(?={_COMPACT_DATE}).", "D"), "012345678", "9" * 9)
-    is_detail = F.col("line_text").startswith(detail_type or "").alias("is_detail")
-    masks = materialise(lines.groupBy(F.rtrim(mask).alias("mask"), is_detail).count(), "masks")
-    positions = _position_shares(masks.where("is_detail"))
-    starts = _column_starts(positions) | {0, len(positions)} | ({1} if detail_type else set())
-    widths = [end - start for start, end in pairwise(sorted(starts))]
-    [fit] = masks.selectExpr(f"sum(if(length(mask) > {len(positions)}, 0, count)) / sum(count)").first()
-    return Draft(FixedWidthSource(tuple((f"c{at}", w) for at, w in enumerate(widths))), fit)
-
-
-def _detail_record_type(lines: DataFrame) -> str | None:
-    """The first character of most lines, if most files open or close with a line of another."""
-    typed = lines.selectExpr("file_id", "line_no", "left(line_text, 1) AS type")
-    usual = typed.groupBy("type").count().orderBy(F.desc("count"), "type").first()
-    ends = F.array(F.min_by("type", "line_no"), F.max_by("type", "line_no"))
-    is_framed = ends != F.lit([usual.type, usual.type])
-    files = typed.groupBy("file_id").agg(is_framed.alias("framed"), F.count("*").alias("lines"))
-    framed_share, line_count = files.selectExpr("avg(if(framed, 1, 0))", "sum(lines)").first()
-    return usual.type if framed_share >= 0.9 and usual["count"] > line_count / 2 else None
-
-
-def _position_shares(masks: DataFrame) -> list[Row]:
-    """For each position of the record, the share of lines in which various things happen there.
-
-    The record ends where fewer than one line in twenty goes on.
-    """
-    total, width = masks.selectExpr("sum(count)", "percentile(length(mask), 0.95, count)").first()
-    events = {
-        "filled": "here != ' '",
-        "opens": "before = ' ' AND here != ' '",
-        "date": "here = 'D'",
-        "digit_letter": "before IN ('9', 'D') AND here = 'A'",
-        "inside_number": "before IN ('9', 'D', '-', '.', ',') AND here IN ('9', 'D', '.', ',')",
-    }
-    return (
-        masks.selectExpr("count", f"split(rpad(mask, {int(width)}), '') AS chars")
-        .selectExpr("*", "posexplode(chars) AS (at, here)")
-        .selectExpr("count", "at", "here", "coalesce(get(chars, at - 1), ' ') AS before")
-        .groupBy("at")
-        .agg(*(F.expr(f"sum(if({on}, count, 0)) / {total} AS {n}") for n, on in events.items()))
-        .orderBy("at")
-        .take(int(width))
-    )
-
-
-def _column_starts(positions: list[Row]) -> set[int]:
-    """Columns start around dates, where text follows blanks, and where letters follow digits."""
-    starts, inside_dates = set(), set()
-    for here in sorted(positions, key=lambda position: -position.date):
-        span = range(here.at, here.at + _DATE_WIDTH)
-        if here.date >= max(0.05, 0.7 * here.filled) and inside_dates.isdisjoint(span):
-            starts |= {span.start, min(span.stop, len(positions))}
-            inside_dates.update(span)
-    for here in positions:
-        if here.opens + here.digit_letter >= max(0.02, 0.8 * here.filled):
-            # A right-aligned number starts where its longest values do.
-            while here.inside_number > 0.001 and here.at not in starts:
-                here = positions[here.at - 1]
-            starts.add(here.at)
-    return starts
+    return winner.banner, winner.is_header

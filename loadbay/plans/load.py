@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.functions.casts import register_casts
 from loadbay.functions.text import quoted
 from loadbay.plans.definitions import read_definition
-from loadbay.settings import DatabaseSource, LoadDefinition, TableTarget
+from loadbay.settings import DatabaseSource, FileSource, LoadDefinition, TableTarget
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.database import Connection
 from loadbay.sources.extract import Extract
 from loadbay.sources.reader import Inputs, read_source
 from loadbay.storage import scratch_scope
+from loadbay.tuning import file_scan_settings, session_defaults
 
 UNREAD = "unread"
 _UNREAD_SHOWN = 20
@@ -36,17 +37,19 @@ def run_load(
     once however often it names them. SQL that names them once can save that copy with
     ``staged=False``. The earlier table stays readable until the new one is whole.
     """
+    spark = warehouse.spark
     if isinstance(definition, str):
-        definition = read_definition(warehouse.spark, definition)
+        definition = read_definition(spark, definition)
     target = definition.target
     print(describe_load(definition, inputs), flush=True)
-    with scratch_scope():
-        extract = read_source(warehouse.spark, definition.source, inputs, connection)
+    scans_files = not isinstance(inputs, DataFrame) and isinstance(definition.source, FileSource)
+    with scratch_scope(), session_defaults(spark, file_scan_settings(spark) if scans_files else {}):
+        extract = read_source(spark, definition.source, inputs, connection)
         rows = extract.select(*extract.columns, *target.expected_columns)
         try:
             if target.sql is not None:
                 loaded = warehouse.stage(target, rows) if staged else rows
-                rows = run_sql(warehouse.spark, target.sql, {target.table: loaded})
+                rows = run_sql(spark, target.sql, {target.table: loaded})
             return warehouse.replace(target, rows, **report_unread(extract))
         finally:
             warehouse.discard_stage(target)

@@ -15,7 +15,7 @@ from loadbay.functions.names import clean_label, normalise_columns
 from loadbay.parallel import map_concurrently
 from loadbay.settings import DatabaseSource
 from loadbay.sources.extract import Extract
-from loadbay.sources.slices import plan_slices
+from loadbay.sources.slices import Slicer
 
 # Options of Spark's JDBC source, such as url, user and password.
 Connection = Mapping[str, str]
@@ -81,8 +81,8 @@ def _read_input(
         return spark.read.jdbc(url, _as_relation(statement), properties=options).collect()
 
     dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
-    names = [dialect.quoteIdentifier(column) for column in columns]
-    slices = plan_slices(ask, relation, names, source.num_partitions)
+    key, tiebreak = dialect.quoteIdentifier(columns[0]), dialect.quoteIdentifier(columns[-1])
+    slices = Slicer(ask, relation, key, tiebreak).conditions(source.num_partitions)
     return spark.read.jdbc(url, relation, predicates=slices, properties=options)
 
 

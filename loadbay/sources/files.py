@@ -6,17 +6,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from typing import Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from loadbay.storage import input_files
+
 TEXT_BLOCK_COLUMNS = (
     "_metadata.file_path AS file_id",
     "_metadata.file_block_start AS block_start",
@@ -31,26 +31,22 @@ WHOLE_FILE_COLUMNS = (
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The raw lines of text files. Large files are read block by block, in parallel."""
-    return number_lines(_load(spark.read.format("text"), paths).selectExpr(*TEXT_BLOCK_COLUMNS))
+    return number_lines(_scan(spark, paths, "text").selectExpr(*TEXT_BLOCK_COLUMNS))
 
 
 def scan_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The bytes of files, including the empty ones that Spark's scan passes over."""
-    scan = _load(spark.read.format("binaryFile"), paths)
+    """The bytes of files, including the empty ones that Spark lists but doesn't scan."""
+    scan = _scan(spark, paths, "binaryFile")
     files = scan.selectExpr(*WHOLE_FILE_COLUMNS)
-    listed = spark.createDataFrame(pa.table({"file_id": pa.array(scan.inputFiles(), pa.string())}))
-    scanned = files.selectExpr("replace(file_id, ':///', ':/') AS uri")
-    empty = listed.join(scanned, F.expr("replace(file_id, ':///', ':/') = uri"), "left_anti")
-    return files.union(empty.selectExpr("file_id", "substring_index(file_id, '/', -1)", "X''"))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
+    # The listing writes file:///a where the scan writes file:/a.
+    same_file = F.expr("replace(uri, ':///', ':/') = replace(file_id, ':///', ':/')")
+    empty = listed.join(files.select("file_id"), same_file, "left_anti")
+    return files.union(empty.selectExpr("uri", "substring_index(uri, '/', -1)", "X''"))
 
 
-def _load(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """Read each file once, even if several of the paths lead to it."""
-    scan = reader.option("recursiveFileLookup", True).load(list(paths))
-    files = scan.inputFiles() if len(paths) > 1 else []
-    if not files:
-        return scan
-    return reader.load([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in files])
+def _scan(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:
+    return spark.read.load(list(paths), file_format, recursiveFileLookup=True)
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
@@ -60,10 +56,12 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     lines than bytes, so the numbers rise through the file. Spark has no expression for the place
     in a block; to count it, one integer per line visits Python while the text stays in the JVM.
     """
-    place = F.arrow_udf(_places_in_runs, LongType()).asNondeterministic()
-    start = F.col("block_start")
-    line_no = start + F.least(start, F.lit(1)) + place(F.xxhash64("file_id", start))
-    return blocks.select("file_id", line_no.alias("line_no"), "line_text")
+    block_start = F.col("block_start")
+    count_along = F.arrow_udf(_places_in_runs, LongType()).asNondeterministic()
+    place_in_block = count_along(F.xxhash64("file_id", block_start))
+    # A line that starts right on a boundary belongs to the block before it.
+    lines_before = F.when(block_start > 0, block_start + 1).otherwise(0)
+    return blocks.select("file_id", (lines_before + place_in_block).alias("line_no"), "line_text")
 
 
 def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

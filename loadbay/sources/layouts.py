@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadError
@@ -22,24 +22,12 @@ class Layouts:
 
     def __init__(self, headers: DataFrame):
         self.per_file = materialise(headers, "layouts")
-        found = (
-            self.per_file.select("names", row_bytes(self.per_file).alias("bytes"))
-            .select(F.posexplode("names").alias("at", "name"), "bytes")
-            .groupBy("name")
-            .agg(
-                F.avg("at").alias("usual_place"),
-                F.expr("count_if(at = 0) AS files_led"),
-                F.max("bytes").alias("bytes"),
-            )
-            .orderBy("usual_place", "name")
-            .take(MAX_COLUMNS + 1)
-        )
-        if len(found) > MAX_COLUMNS:
-            raise LoadError(f"the inputs name over {MAX_COLUMNS} columns; do they have headers?")
+        found = _find_columns(self.per_file)
         self.columns: list[str] = [column.name for column in found]
+        places_bytes = 4 * len(found)
         self._size = LookupSize(
-            rows=sum(column.files_led for column in found),
-            row_bytes=max((column.bytes for column in found), default=1) + 4 * len(found),
+            total=sum(column.total_bytes + column.file_count * places_bytes for column in found),
+            largest_row=max((column.most_bytes for column in found), default=0) + places_bytes,
         )
 
     def attach(self, records: DataFrame) -> DataFrame:
@@ -47,9 +35,33 @@ class Layouts:
 
         The added array ``places`` says where the file keeps each table column, -1 if nowhere.
         """
-        places = F.transform(
-            F.lit(self.columns).cast("array<string>"),
-            lambda name: F.array_position("names", name).cast("int") - 1,
+        wanted = F.lit(self.columns).cast("array<string>")
+        lookup = self.per_file.withColumn("wanted", wanted).selectExpr(
+            "* EXCEPT (names, wanted)",
+            "transform(wanted, name -> int(array_position(names, name)) - 1) AS places",
         )
-        lookup = self.per_file.withColumn("places", places).drop("names")
         return join_lookup(records, lookup, "file_id", self._size)
+
+
+def _find_columns(headers: DataFrame) -> list[Row]:
+    """Every column ``name``, in the order in which files usually have them.
+
+    The same job measures the files' rows, counting each file under its first column.
+    """
+    carried = [name for name in headers.columns if name != "names"]
+    found = (
+        headers.withColumn("bytes", row_bytes(carried))
+        .selectExpr("bytes", "posexplode(names) AS (place, name)")
+        .groupBy("name")
+        .agg(
+            F.expr("avg(place) AS usual_place"),
+            F.expr("count_if(place = 0) AS file_count"),
+            F.expr("sum(if(place = 0, bytes, 0)) AS total_bytes"),
+            F.expr("max(bytes) AS most_bytes"),
+        )
+        .orderBy("usual_place", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise LoadError(f"the inputs name over {MAX_COLUMNS} columns; do they have headers?")
+    return found

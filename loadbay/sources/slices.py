@@ -1,72 +1,121 @@
 """Cutting a database read into slices of about equal size.
 
-Equal ranges of a skewed column give very unequal slices. Instead the database counts its rows on
-a coarse grid over the slicing columns, and slices are cut along the grid at equal counts. A value
-too frequent for one slice is divided by the second column. The conditions cover every possible
-row exactly once, so the counts decide only the balance, never the result.
+Spark's own partitioning cuts a column into equal ranges, which are very unequal slices when the
+column is skewed. Here the database counts its rows on a coarse grid over two integer columns, and
+slices are cut along the grid at equal counts. The grid has *bands* along the key column, each
+divided into *cells* along the tiebreak column, so even one very frequent key can be split.
+
+The conditions cover every possible row exactly once: the counts decide only the balance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
-# Grid lines along the first and the second column; they bound what the database sends back.
-GRID_STEPS = (512, 32)
+# Grid lines along the key and the tiebreak column; they bound what the database sends back.
+KEY_STEPS, TIEBREAK_STEPS = 512, 32
 
 _ALWAYS, _NEVER = "1 = 1", "1 = 0"
 
 
-def plan_slices(
-    ask: Callable[[str], list[tuple]], relation: str, columns: Sequence[str], count: int
-) -> list[str]:
-    """Up to ``count`` WHERE conditions over one or two quoted integer ``columns``.
+class Span(NamedTuple):
+    """The least and the greatest value of a column in some rows; None if all are null."""
+
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def around(cls, spans: Sequence[Span]) -> Span:
+        values = [value for span in spans for value in span if value is not None]
+        return cls(min(values, default=None), max(values, default=None))
+
+    def step(self, steps: int) -> int:
+        return (int(self.high or 0) - int(self.low or 0)) // steps + 1
+
+
+class Cell(NamedTuple):
+    keys: Span
+    tiebreaks: Span
+    row_count: int
+
+
+@dataclass(frozen=True)
+class Slicer:
+    """Slices ``relation`` on two quoted integer columns, which may be the same.
 
     ``ask`` runs a statement in the database and returns its rows.
     """
-    cells = _count_cells(ask, relation, columns)
-    total = sum(rows for _, rows in cells)
-    cuts, passed, share = [_NEVER], 0, 0
-    for before_cell, rows in cells:
-        cell_share = (2 * passed + rows) * count // (2 * total)
-        if passed and cell_share > share:
-            cuts.append(before_cell)
-        passed, share = passed + rows, cell_share
-    return [f"NOT ({lower}) AND ({upper})" for lower, upper in pairwise([*cuts, _ALWAYS])]
-
-
-def _count_cells(
-    ask: Callable[[str], list[tuple]], relation: str, columns: Sequence[str]
-) -> list[tuple[str, int]]:
-    """For each grid cell in order, nulls first: the condition "before it" and its row count."""
-    first, second = columns[0], columns[-1]
-    [bounds] = ask(
-        f"SELECT MIN({first}) AS low1, MAX({first}) AS high1, "
-        f"MIN({second}) AS low2, MAX({second}) AS high2 FROM {relation}"
-    )
-    first_step, second_step = (
-        (int(high or 0) - int(low or 0)) // steps + 1
-        for low, high, steps in zip(bounds[::2], bounds[1::2], GRID_STEPS)
-    )
-    grid = ask(
-        "SELECT band, MIN(v2) AS low2, MIN(v1) AS low1, MAX(v1) AS high1, "
-        "SUM(CAST(1 AS DECIMAL(19))) AS row_count "
-        f"FROM (SELECT {first} AS v1, FLOOR({first} / {first_step}) AS band, "
-        f"{second} AS v2, FLOOR({second} / {second_step}) AS cell FROM {relation}) grid "
-        "GROUP BY band, cell"
-    )
-    grid.sort(key=lambda cell: [(value is not None, value or 0) for value in cell[:2]])
-    cells = []
-    for _, band in groupby(grid, key=lambda cell: cell[0]):
-        _, starts, lows, highs, counts = zip(*band)
-        low, high = (None, None) if lows[0] is None else (min(lows), max(highs))
-        up_to_band = f"{first} IS NULL" + ("" if high is None else f" OR {first} <= {high}")
-        for at, (start, rows) in enumerate(zip(starts, counts)):
-            within = f" OR (({up_to_band}) AND {_below(second, start)})" if at else ""
-            cells.append((_below(first, low) + within, int(rows)))
-    return cells
+
+    ask: Callable[[str], list[tuple]]
+    relation: str
+    key: str
+    tiebreak: str
+
+    def conditions(self, count: int) -> list[str]:
+        """Up to ``count`` WHERE conditions."""
+        [bounds] = self.ask(
+            f"SELECT MIN({self.key}) AS low_key, MAX({self.key}) AS high_key, "
+            f"MIN({self.tiebreak}) AS low_tie, MAX({self.tiebreak}) AS high_tie "
+            f"FROM {self.relation}"
+        )
+        bands = self._bands(_ALWAYS, Span(*bounds[:2]), Span(*bounds[2:]))
+        slice_size = sum(cell.row_count for band in bands for cell in band) / count
+        cuts, rows_passed, last_slice = [], 0, 0
+        for before_cell, row_count in self._cells_in_order(bands, slice_size):
+            # A cell goes to the slice in which its middle row falls.
+            slice_no = (rows_passed + row_count / 2) // slice_size
+            if rows_passed and slice_no > last_slice:
+                cuts.append(before_cell)
+            rows_passed, last_slice = rows_passed + row_count, slice_no
+        return [f"NOT ({start}) AND ({end})" for start, end in pairwise([_NEVER, *cuts, _ALWAYS])]
+
+    def _bands(self, condition: str, keys: Span, tiebreaks: Span) -> list[list[Cell]]:
+        """Have the database count the rows under ``condition``; nulls come first."""
+        grid = self.ask(
+            "SELECT band, cell, MIN(k) AS low_key, MAX(k) AS high_key, MIN(t) AS low_tie, "
+            "MAX(t) AS high_tie, SUM(CAST(1 AS DECIMAL(19))) AS row_count "
+            f"FROM (SELECT {self.key} AS k, {self.tiebreak} AS t, "
+            f"FLOOR({self.key} / {keys.step(KEY_STEPS)}) AS band, "
+            f"FLOOR({self.tiebreak} / {tiebreaks.step(TIEBREAK_STEPS)}) AS cell "
+            f"FROM {self.relation} WHERE {condition}) grid GROUP BY band, cell"
+        )
+        grid.sort(key=lambda row: [(place is not None, place or 0) for place in row[:2]])
+        return [
+            [Cell(Span(*row[2:4]), Span(*row[4:6]), int(row[6])) for row in band]
+            for _, band in groupby(grid, key=lambda row: row[0])
+        ]
+
+    def _cells_in_order(
+        self, bands: list[list[Cell]], slice_size: float
+    ) -> Iterator[tuple[str, int]]:
+        """For each cell, the condition that a row comes before it, and its number of rows."""
+        for band in bands:
+            keys = Span.around([cell.keys for cell in band])
+            before_band, in_band = _below(self.key, keys.low), _within(self.key, keys)
+            if len(bands) > 1 and keys.low != keys.high and _is_crowded(band, slice_size):
+                # A far-off value has squeezed the others into one cell: look closer.
+                closer = self._bands(in_band, keys, Span.around([cell.tiebreaks for cell in band]))
+                yield from self._cells_in_order(closer, slice_size)
+                continue
+            yield before_band, band[0].row_count
+            for cell in band[1:]:
+                before_cell = _below(self.tiebreak, cell.tiebreaks.low)
+                yield f"{before_band} OR ({in_band} AND {before_cell})", cell.row_count
+
+
+def _is_crowded(band: list[Cell], slice_size: float) -> bool:
+    return any(cell.row_count > slice_size for cell in band)
 
 
 def _below(column: str, value: int | None) -> str:
     """True or false, never unknown, with null as the lowest value."""
     return _NEVER if value is None else f"({column} IS NULL OR {column} < {value})"
+
+
+def _within(column: str, span: Span) -> str:
+    if span.low is None:
+        return f"{column} IS NULL"
+    return f"{column} BETWEEN {span.low} AND {span.high}"

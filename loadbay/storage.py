@@ -78,6 +78,13 @@ class OwnFolder(SharedPath):
             raise LoadError(f"could not move {self.path} to {destination.path}")
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched in one call to the JVM instead of one per file."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    listing = strings.join("\n", scan._jdf.inputFiles())
+    return listing.split("\n") if listing else []
+
+
 _scratch_roots: dict[tuple[str, str], OwnFolder] = {}
 _scratch_lock = threading.Lock()
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)

@@ -6,7 +6,6 @@ A micro-batch may be replayed after a crash; every sink here gives the same tabl
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +28,9 @@ from loadbay.sources.charsets import decoded
 from loadbay.sources.files import TEXT_BLOCK_COLUMNS, WHOLE_FILE_COLUMNS, number_lines
 from loadbay.sources.reader import needs_whole_files, read_deliveries
 from loadbay.storage import scratch_scope
+from loadbay.tuning import STATE_ON_DISK, file_scan_settings, session_defaults
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.Lock()
 
 
 def append_new_files(
@@ -139,16 +136,10 @@ def start_stream(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = warehouse.folder(target) / "progress"
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
-    settings = warehouse.spark.conf
-    with _starting:
-        if not state_on_disk or settings.get(_STATE_STORE_SETTING, None) is not None:
-            return writer.start()
-        # A query copies the session's settings when it starts.
-        settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
+    settings = file_scan_settings(warehouse.spark) | (STATE_ON_DISK if state_on_disk else {})
+    # A query copies the session's settings when it starts, and keeps them.
+    with session_defaults(warehouse.spark, settings):
+        return writer.start()
 
 
 def _for_each_delivery(

@@ -26,6 +26,7 @@ def connection(spark, tmp_path_factory, usual_dir):
         "visits": visits,
         "no_visits": visits.limit(0),
         "notes": visits.select("NOTE"),
+        "far_visits": visits.selectExpr(f"if(ID = 1, {2**62}, ID) AS ID"),
         "db_payments": payments.toDF(*map(str.upper, payments.columns)),
     }
     for name, rows in tables.items():
@@ -75,6 +76,13 @@ def test_a_hot_value_is_divided_by_the_second_column(spark, connection):
     assert_rows(rows, VISITS)
 
 
+def test_a_far_off_key_does_not_squeeze_the_rest_into_one_slice(spark, connection):
+    source = DatabaseSource("far_visits", num_partitions=8)
+    rows = read_source(spark, source, connection=connection).rows
+    assert max(slice_sizes(rows)) < 1.15 * len(VISITS) / 8
+    assert_rows(rows, [(2**62 if n == 1 else n,) for n, _, _ in VISITS])
+
+
 @pytest.mark.parametrize(
     ("text", "slices"), [("visits", 4), ("notes", 1), ("no_visits", 1), ("SELECT * FROM visits", 1)]
 )

@@ -4,6 +4,7 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from loadbay import (
     LoadDefinition,
@@ -69,6 +70,18 @@ def test_bad_sql_leaves_the_earlier_table(spark, warehouse, define, orders, sql)
     assert spark.table("sales.orders").count() == 2
 
 
+def test_one_large_file_among_many_small_ones_is_shared_out(spark, warehouse, define, tmp_path):
+    (tmp_path / "in").mkdir()
+    for file_no, row_count in enumerate([100_000, *[1000] * 200]):
+        (tmp_path / "in" / f"{file_no}.csv").write_text("Note\n" + f"{'x' * 80}\n" * row_count)
+    settings_before = spark.conf.getAll
+    table = run_load(warehouse, define(), [str(tmp_path / "in")])
+    written = [size for _, size in table.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 300_000
+    assert max(written) < 1.5 * sum(written) / spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings_before
+
+
 def test_a_file_source_needs_inputs(warehouse, define):
     with pytest.raises(LoadError):
         run_load(warehouse, define())
