@@ -60,18 +60,36 @@ def _field_pattern(delimiter: str) -> str:
 
     Every repetition is possessive, so matching takes linear time and no stack on long fields.
     """
-    stop, first = _literally(delimiter), _literally(delimiter[0])
+    stop, first, blank = _literally(delimiter), _literally(delimiter[0]), _blank(delimiter)
     if delimiter[0] in BLANKS:
-        blank = rf"(?:(?!{stop})[\x00-\x20])"
         word = r"[^\x00-\x20]++"
     else:
-        blank = r"[\x00-\x20]"
         word = rf"(?:[^{first}\x00-\x20]++|(?!{stop}){first})"
     in_quotes = rf'"({_QUOTED_TEXT})(?:\z|"{blank}*+(?={stop}|\z))'
     as_written = rf'((?:"{_QUOTED_TEXT}")?+(?:{blank}*+{word})*+){blank}*+'
     return rf"(?s)\G{stop}{blank}*+(?:{in_quotes}|{as_written})"
 
 
+def ends_inside_quotes(line: Column, delimiter: str) -> Column:
+    """Whether the line's last field opens with a quote that is never closed."""
+    stop, blank = _literally(delimiter), _blank(delimiter)
+    whole_field = rf'{blank}*+(?:"{_QUOTED_TEXT}"|(?!"))(?:(?!{stop}).)*+{stop}'
+    return line.rlike(rf'(?s)^(?:{whole_field})*+{blank}*+"{_QUOTED_TEXT}\z')
+
+
+def closes_quoted_field(line: Column, delimiter: str) -> Column:
+    """Whether the line reads like the rest of a quoted field: its first quote ends a field."""
+    stop, blank = _literally(delimiter), _blank(delimiter)
+    return line.rlike(rf'(?s)^{_QUOTED_TEXT}"{blank}*+(?:{stop}|\z)')
+
+
+def _blank(delimiter: str) -> str:
+    """Matches a blank character that isn't the start of a delimiter."""
+    if delimiter[0] in BLANKS:
+        return rf"(?:(?!{_literally(delimiter)})[\x00-\x20])"
+    return r"[\x00-\x20]"
+
+
 def _literally(text: str) -> str:
     """``text`` escaped for a Java pattern, inside or outside a character class."""
     return "".join(char if char.isalnum() or not char.isascii() else "\\" + char for char in text)

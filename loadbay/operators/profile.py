@@ -1,4 +1,4 @@
-"""Profiles of an all-text table, each in one pass over its cells."""
+"""Profiles of an all-text table, exact or sketched, each in one pass over its cells."""
 
 from __future__ import annotations
 
@@ -7,42 +7,27 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.casts import register_casts
-from loadbay.functions.text import quoted
-
-_INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
+from loadbay.operators.cells import cells_of, with_column_names
 
 # 2^16 registers give a standard error of 0.4 percent.
 _HLL_BITS = 16
 
 
-def _cells(table: DataFrame) -> DataFrame:
-    """(column_no, value, weight): every cell with weight 1, and per column a weightless null.
-
-    The weightless rows give the columns of an empty table a profile too.
-    """
-    values = ", ".join(map(quoted, table.columns))
-    cells = table.selectExpr(
-        f"posexplode(cast(array({values}) AS array<string>)) AS (column_no, value)", "1 AS weight"
-    )
-    columns = table.sparkSession.range(0, len(table.columns), 1, 1)
-    return cells.union(columns.selectExpr("cast(id AS int)", "cast(NULL AS string)", "0"))
-
-
-def _named(profile: DataFrame, table: DataFrame) -> DataFrame:
-    name = F.get(F.lit(table.columns).cast("array<string>"), F.col("column_no"))
-    return profile.select(name.alias("column_name"), "*").drop("column_no")
-
-
 def filled_counts(table: DataFrame) -> DataFrame:
     """Per column, the number of rows and of non-null values."""
-    counts = [F.expr("sum(weight) AS row_count"), F.expr("count(value) AS filled_count")]
-    return _named(_cells(table).groupBy("column_no").agg(*counts), table)
+    by_column = cells_of(table).groupBy("column_no")
+    counts = by_column.agg(
+        F.sum("weight").alias("row_count"), F.count("value").alias("filled_count")
+    )
+    return with_column_names(counts, table)
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: nulls, exact distinct values, lengths, and the most frequent (least) value."""
-    frequencies = _cells(table).groupBy("column_no", "value").agg(F.sum("weight").alias("uses"))
+    """Per column: nulls, exact distinct values, lengths, and the most frequent (least) value.
+
+    Values are counted first, which spreads every column over all tasks.
+    """
+    frequencies = cells_of(table).groupBy("column_no", "value").agg(F.sum("weight").alias("uses"))
     profile = frequencies.groupBy("column_no").agg(
         F.expr("sum(if(value IS NULL, uses, 0)) AS null_count"),
         F.expr("sum(if(value IS NULL, 0, uses)) AS filled_count"),
@@ -52,45 +37,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
         F.expr("min_by(value, (-uses, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
         F.expr("max(uses) FILTER (WHERE value IS NOT NULL) AS top_count"),
     )
-    return _named(profile, table)
-
-
-def fit_types(table: DataFrame, percent: int = 95) -> DataFrame:
-    """Count integers, decimals, dates and other text per column, and name the best type.
-
-    That is the narrowest type which fits ``percent`` of the values. Codes with leading zeros are
-    text, since a number would lose them.
-    """
-    register_casts(table.sparkSession)
-    classed = _cells(table).selectExpr(
-        "column_no",
-        rf"""CASE WHEN value IS NULL THEN NULL
-                  WHEN value RLIKE r'^{_INTEGER}\z' THEN 'integer'
-                  WHEN value RLIKE r'^{_INTEGER}[.][0-9]+\z' THEN 'decimal'
-                  WHEN strict_date(value) IS NOT NULL THEN 'date'
-                  ELSE 'text' END AS class""",
-    )
-    kinds = ("integer", "decimal", "date", "text")
-    counts = classed.groupBy("column_no").agg(
-        *(F.expr(f"count_if(class = '{kind}') AS {kind}_count") for kind in kinds),
-        F.expr(f"greatest({percent} * count(class), 1) AS needed"),
-    )
-    best = F.expr(
-        """CASE WHEN 100 * integer_count >= needed THEN 'bigint'
-                WHEN 100 * (integer_count + decimal_count) >= needed THEN 'decimal'
-                WHEN 100 * date_count >= needed THEN 'date'
-                ELSE 'string' END"""
-    )
-    return _named(counts.withColumn("best_type", best).drop("needed"), table)
+    return with_column_names(profile, table)
 
 
 def estimate_distinct(table: DataFrame) -> DataFrame:
     """Distinct values per column from HyperLogLog sketches; only the sketches are shuffled."""
-    estimates = _cells(table).groupBy("column_no").agg(
-        F.expr("count(value) AS filled_count"),
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {_HLL_BITS})) AS distinct_estimate"),
+    by_column = cells_of(table).groupBy("column_no")
+    estimates = by_column.agg(
+        F.count("value").alias("filled_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", _HLL_BITS)).alias("distinct_estimate"),
     )
-    return _named(estimates, table)
+    return with_column_names(estimates, table)
 
 
 def frequent_values(table: DataFrame, share: float = 0.01) -> DataFrame:
@@ -101,7 +58,7 @@ def frequent_values(table: DataFrame, share: float = 0.01) -> DataFrame:
     """
     most, tracked = int(2 / share), int(40 / share)
     sketches = (
-        _cells(table)
+        cells_of(table)
         .where("value IS NOT NULL")
         .groupBy("column_no")
         .agg(
@@ -114,7 +71,7 @@ def frequent_values(table: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("count_estimate") >= F.col("filled_count") * (0.75 * share))
         .select("column_no", "frequent_value", "filled_count", "count_estimate")
     )
-    return _named(frequent, table)
+    return with_column_names(frequent, table)
 
 
 def estimate_quantiles(
@@ -125,6 +82,6 @@ def estimate_quantiles(
     return (
         rows.groupBy(group)
         .agg(F.count("*").alias("row_count"), sketch.alias("estimates"))
-        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(quantiles)})
+        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})
         .drop("estimates")
     )

@@ -54,6 +54,11 @@ def missing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.inputs_not_landed(inputs, read_table(spark, data_dir, "landed_files"))
 
 
+def overwritten_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that replace a table which another definition has just filled."""
+    return requests.overwriting_calls(*_log(spark, data_dir))
+
+
 def drafted_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A runnable definition for each text landing, learned from its lines alone."""
     lines = [read_table(spark, data_dir, landing) for landing in TEXT_LANDINGS]

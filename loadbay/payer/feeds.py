@@ -1,4 +1,4 @@
-"""The payer's file feeds: where each is stored, how it is defined and which columns it promises."""
+"""The payer's feeds: where each is stored, how it is defined and which columns it promises."""
 
 from __future__ import annotations
 
@@ -21,10 +21,12 @@ HAS_PROVIDER_NUMBER = r"provider_num RLIKE r'^[0-9]{10}\z'"
 
 
 def definition_location(name: str) -> str:
+    """The URL of a definition in ``definitions/``."""
     return (_HERE / "definitions" / f"{name}.json").as_uri()
 
 
 def stored_sql(name: str) -> str:
+    """The text of a statement in ``sql/``."""
     return (_HERE / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -59,6 +61,23 @@ class Feed:
         table = run_load(warehouse, definition_location(self.name), inputs, staged=staged)
         return select_or_null(table, self.columns) if self.columns else table
 
+    def load_stored(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
+        """Load the stored deliveries. They are Parquet already, so they aren't staged again."""
+        return self.load(warehouse, self.deliveries(warehouse.spark, data_dir), staged=False)
+
+
+@dataclass(frozen=True)
+class Export:
+    """A table of the operational database, as it was exported to the stored table ``landing``."""
+
+    name: str
+    landing: str
+
+    def load_stored(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
+        """Copy the export into a table of its own."""
+        rows = read_table(warehouse.spark, data_dir, self.landing)
+        return warehouse.replace(payer_table(self.name), rows)
+
 
 CLAIMS = Feed(
     "claims",
@@ -120,3 +139,6 @@ TYPED_CLAIMS = Feed("typed_claims", "claim_lines")
 CURRENT_PROVIDERS = Feed("current_providers", "registry_lines")
 COVERAGE_SPANS = Feed("coverage_spans", "enrollment_lines")
 FEE_RATES = Feed("fee_rates", "fee_workbooks")
+
+PROVIDERS = Export("providers", "db_providers")
+PAYMENTS = Export("payments", "db_payments")

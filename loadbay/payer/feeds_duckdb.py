@@ -1,7 +1,7 @@
 """What the payer's text feeds load, stated in DuckDB SQL. Tests compare the Spark jobs with it."""
 
-_BLANK = r"[\x00-\x09\x0B-\x20]"
-_QUOTED = r'(?:[^"\\\n]|\\[^\n])*'
+BLANK = r"[\x00-\x09\x0B-\x20]"
+QUOTED = r'(?:[^"\\\n]|\\[^\n])*'
 
 
 def trimmed(text: str) -> str:
@@ -14,9 +14,10 @@ def has_text(text: str) -> str:
 
 def fields(line: str, delimiter: str) -> str:
     stop = delimiter.replace("|", r"\|")
-    token = rf'({_BLANK}*"{_QUOTED}"[^\n]*?|{_BLANK}*"[^\n]*|[^\n]*?)(?:{stop}|\n)'
-    wrapped = rf'^{_BLANK}*"(?:({_QUOTED})"{_BLANK}*|({_QUOTED}\\?))$'
-    return rf"""list_transform(regexp_extract_all({line} || chr(10), '{token}', 1), lambda t: nullif(
+    token = rf'({BLANK}*"{QUOTED}"[^\n]*?|{BLANK}*"[^\n]*|[^\n]*?)(?:{stop}|\n)'
+    wrapped = rf'^{BLANK}*"(?:({QUOTED})"{BLANK}*|({QUOTED}\\?))$'
+    tokens = f"regexp_extract_all({line} || chr(10), '{token}', 1)"
+    return rf"""list_transform({tokens}, lambda t: nullif(
         CASE WHEN regexp_matches(t, '{wrapped}')
              THEN regexp_replace(regexp_replace(t, '{wrapped}', '\1\2'), '\\(["\\])', '\1', 'g')
              ELSE {trimmed("t")} END, ''))"""
@@ -79,7 +80,8 @@ def _headers(records: str) -> str:
 def _rows(records: str, columns: str) -> str:
     picked = ", ".join(f"fields[list_position(names, '{c}')] AS {c}" for c in columns.split(", "))
     return f"""
-    SELECT *, {picked} FROM ({records}) JOIN ({_headers(records)}) USING (file_id) WHERE place > 1"""
+    SELECT *, {picked}
+    FROM ({records}) JOIN ({_headers(records)}) USING (file_id) WHERE place > 1"""
 
 
 def pieces(record: str, **widths: int) -> str:
@@ -99,8 +101,14 @@ REGISTRY_COLUMNS = (
     "specialty_1, specialty_2, specialty_3, last_update"
 )
 
+
+def claim_rows(lines: str) -> str:
+    """The rows that a relation of claim lines loads as."""
+    return _rows(_records(lines, ","), CLAIM_COLUMNS)
+
+
 CLAIM_HEADERS = _headers(_records("claim_lines", ","))
-CLAIM_ROWS = _rows(_records("claim_lines", ","), CLAIM_COLUMNS)
+CLAIM_ROWS = claim_rows("claim_lines")
 REGISTRY_HEADERS = _headers(_records("registry_lines", "|", 3))
 REGISTRY_ROWS = _rows(_records("registry_lines", "|", 3), REGISTRY_COLUMNS)
 

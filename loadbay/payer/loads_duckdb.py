@@ -1,9 +1,32 @@
 """The results of the jobs in ``loads``, stated in DuckDB SQL for the tests."""
 
-from loadbay.payer.feeds_duckdb import CLAIM_HEADERS, CLAIM_ROWS
+from loadbay.payer.feeds_duckdb import (
+    BLANK,
+    CLAIM_COLUMNS,
+    CLAIM_HEADERS,
+    CLAIM_ROWS,
+    QUOTED,
+    claim_rows,
+)
 
 STAGED_PAYMENTS = "SELECT * FROM db_payments"
 
+_WHOLE_FIELD = rf'{BLANK}*(?:"{QUOTED}"[^,]*|[^",\x00-\x20][^,]*)?,'
+
+MENDED_CLAIMS = rf"""
+WITH marked AS (
+  SELECT *, regexp_full_match(line_text, '(?:{_WHOLE_FIELD})*{BLANK}*"{QUOTED}\\?') AS is_head,
+         NOT is_head AND regexp_matches(line_text, '^{QUOTED}"{BLANK}*(,|$)') AS is_tail
+  FROM claim_lines),
+mended AS (
+  SELECT file_id, line_no,
+         if(is_head AND lead(is_tail) OVER in_file,
+            line_text || ' ' || lead(line_text) OVER in_file, line_text) AS line_text
+  FROM marked
+  WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)
+  QUALIFY NOT (is_tail AND lag(is_head, 1, FALSE) OVER in_file))
+SELECT {CLAIM_COLUMNS} FROM ({claim_rows("mended")})"""
+
 CLAIM_COLUMN_SUPPLY = f"""
 WITH loaded AS ({CLAIM_ROWS}),
 files AS (

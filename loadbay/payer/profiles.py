@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import profile
+from loadbay.operators.column_types import fit_types
 from loadbay.payer.feeds import CLAIMS, REGISTRY, stored_sql
 from loadbay.plans.load import run_sql
 
@@ -18,7 +19,7 @@ def registry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each claim column would fit, to guide the casts in a target's SQL."""
-    return profile.fit_types(_claims(spark, data_dir))
+    return fit_types(_claims(spark, data_dir)).drop("decimal_places")
 
 
 def claim_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,12 @@ from loadbay.payer.feeds import (
     COVERAGE_SPANS,
     CURRENT_PROVIDERS,
     FEE_RATES,
+    PAYMENTS,
+    PROVIDERS,
     REGISTRY,
     REMITS,
     TYPED_CLAIMS,
+    Export,
     Feed,
     payer_table,
     stored_sql,
@@ -24,18 +27,18 @@ from loadbay.payer.tables import read_table
 from loadbay.plans.load import build_table, run_sql
 from loadbay.sinks.warehouse import Warehouse
 
-# The database's tables, which reports take from their stored exports.
-PROVIDERS, PAYMENTS = "providers", "payments"
-
 
 class Report:
     """The tables that one report draws on, loaded side by side."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, *sources: Feed | str
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, *sources: Feed | Export
     ):
-        self._warehouse, self._data_dir = Warehouse.under(spark, output_dir), data_dir
-        self._tables = dict(map_concurrently(spark, self._load, sources))
+        self._warehouse = Warehouse.under(spark, output_dir)
+        tables = map_concurrently(
+            spark, lambda source: source.load_stored(self._warehouse, data_dir), sources
+        )
+        self._tables = {source.name: table for source, table in zip(sources, tables)}
 
     def with_view(self, name: str) -> Report:
         """Let the report's SQL use the result of the statement ``name``."""
@@ -46,14 +49,6 @@ class Report:
         """Write the result of the statement ``name`` as a table, and read it back."""
         return build_table(self._warehouse, payer_table(name, stored_sql(name)), self._tables)
 
-    def _load(self, source: Feed | str) -> tuple[str, DataFrame]:
-        spark = self._warehouse.spark
-        if isinstance(source, Feed):
-            deliveries = source.deliveries(spark, self._data_dir)
-            return source.name, source.load(self._warehouse, deliveries, staged=False)
-        export = read_table(spark, self._data_dir, f"db_{source}")
-        return source, self._warehouse.replace(payer_table(source), export)
-
 
 def claims_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Claims by month and status, with subtotals and a grand total."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.ordering import number_within
 from loadbay.plans.definition_table import source_summary, target_summary, with_settings
 from loadbay.settings import DatabaseSource
 from loadbay.sources.database import QUERY_WORDS
@@ -103,3 +104,33 @@ def inputs_not_landed(inputs: DataFrame, listing: DataFrame) -> DataFrame:
             "first_arrival",
         )
     )
+
+
+def overwriting_calls(requests: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The calls whose table was last asked for by a different definition.
+
+    Every load replaces its table, so two definitions with one target undo each other's work.
+    Calls follow each other by requested_at, then request_id.
+    """
+    targets = with_settings(definitions).selectExpr(
+        "definition_id", "lower(concat(target_db, '.', target_table)) AS target_table"
+    )
+    calls = _calls(requests.drop("input_list"), targets)
+    turns = number_within(calls, "target_table", ["requested_at", "request_id"], "turn")
+    previous = turns.selectExpr(
+        "target_table",
+        "turn + 1 AS turn",
+        "request_id AS previous_request_id",
+        "definition_id AS previous_definition_id",
+    )
+    return (
+        turns.join(previous, ["target_table", "turn"])
+        .where("definition_id != previous_definition_id")
+        .select(
+            "request_id",
+            "definition_id",
+            "target_table",
+            "previous_request_id",
+            "previous_definition_id",
+        )
+    )

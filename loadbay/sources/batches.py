@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-ROWS_PER_BATCH = 10_000
-
 
 def per_file_schema(files: DataFrame, columns: str) -> StructType:
     """``file_id`` with the type it has in ``files``, followed by ``columns`` given as DDL."""
@@ -24,7 +22,9 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def batches_of(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+def batches_of(
+    rows: Iterable[tuple], schema: StructType, batch_size: int = 10_000
+) -> Iterator[pa.RecordBatch]:
     arrow_schema = to_arrow_schema(schema)
-    for batch in batched(rows, ROWS_PER_BATCH):
+    for batch in batched(rows, batch_size):
         yield pa.record_batch([list(column) for column in zip(*batch)], schema=arrow_schema)

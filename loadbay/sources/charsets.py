@@ -23,7 +23,8 @@ DECLARABLE_CHARSETS = ("utf-8", "iso-8859-1", "windows-1252", "utf-16")
 UNREADABLE_VERDICTS = ("unknown_charset", "broken_gzip")
 
 _ASCII = bytes(range(0x80))
-_CHUNK_BYTES = 1 << 20
+_CHUNK_SIZE = 1 << 16
+_CHUNKS_PER_BATCH = 256
 
 
 def codec_of(charset: str) -> str:
@@ -70,7 +71,7 @@ def decode_files(files: DataFrame, default_charset: str = DEFAULT_ENCODING) -> D
     line. Lines are numbered so that 1 is the first one after the skipped banner.
     """
     default_codec = codec_of(default_charset)
-    schema = per_file_schema(files, "line_no bigint, line_text string, verdict string")
+    schema = per_file_schema(files, "first_line_no bigint, chunk string, verdict string")
     settings = [
         F.col(name) if name in files.columns else F.lit(None).cast(data_type)
         for name, data_type in (("charset_name", "string"), ("skip_lines", "int"))
@@ -86,25 +87,32 @@ def decode_files(files: DataFrame, default_charset: str = DEFAULT_ENCODING) -> D
         codec, verdict = _examine(stream, default_codec if charset is None else codec_of(charset))
         yield file_id, None, None, verdict
         if verdict not in UNREADABLE_VERDICTS:
-            for line_no, line in enumerate(_lines(stream, codec), 1 - max(skip_lines or 0, 0)):
-                yield file_id, line_no, line, None
+            line_no = 1 - max(skip_lines or 0, 0)
+            for lines in _chunks_of_lines(stream, codec):
+                yield file_id, line_no, "".join(lines).removesuffix("\n"), None
+                line_no += len(lines)
 
     def decode_all(batches):
-        return batches_of((row for file in rows_of(batches) for row in decode(*file)), schema)
+        chunks = (chunk for file in rows_of(batches) for chunk in decode(*file))
+        return batches_of(chunks, schema, _CHUNKS_PER_BATCH)
 
-    wanted = files.select("file_id", "file_name", "file_bytes", *settings)
-    return spread_files(wanted).mapInArrow(decode_all, schema)
+    return (
+        spread_files(files.select("file_id", "file_name", "file_bytes", *settings))
+        .mapInArrow(decode_all, schema)
+        .selectExpr("*", r"posexplode_outer(split(chunk, '\n')) AS (place, line_text)")
+        .selectExpr("file_id", "first_line_no + place AS line_no", "line_text", "verdict")
+    )
 
 
 def _examine(stream: io.BufferedIOBase, codec: str) -> tuple[str, str]:
     """Settle the byte order and read to the end, so that a cut-off file gives no line at all."""
     try:
-        chunk = stream.read(_CHUNK_BYTES)
+        chunk = stream.read(_CHUNK_SIZE)
         if codec in ("utf-16", "utf-32"):
             codec += "-le" if chunk.startswith(codecs.BOM_UTF16_LE) else "-be"
         verdict, decoder = "ok" if chunk else "empty", codecs.getincrementaldecoder(codec)()
         while chunk:
-            following = stream.read(_CHUNK_BYTES)
+            following = stream.read(_CHUNK_SIZE)
             try:
                 decoder.decode(chunk, final=not following)
             except UnicodeDecodeError:
@@ -115,9 +123,11 @@ def _examine(stream: io.BufferedIOBase, codec: str) -> tuple[str, str]:
         return codec, "broken_gzip"
 
 
-def _lines(stream: io.BufferedIOBase, codec: str) -> Iterator[str]:
+def _chunks_of_lines(stream: io.BufferedIOBase, codec: str) -> Iterator[list[str]]:
+    """The text after any byte order mark, with every kind of line end turned into LF."""
     stream.seek(0)
-    text = io.TextIOWrapper(stream, codec, errors="replace")
-    if text.read(1) != "\ufeff":
-        text.seek(0)
-    return (line.removesuffix("\n") for line in text)
+    with io.TextIOWrapper(stream, codec, errors="replace") as text:
+        if text.read(1) != "\ufeff":
+            text.seek(0)
+        while lines := text.readlines(_CHUNK_SIZE):
+            yield lines

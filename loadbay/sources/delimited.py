@@ -1,7 +1,8 @@
 """Delimited text, with every file read under its own header.
 
-A load scans the lines twice and shuffles none of them. The first scan keeps a few lines per file
-and task to find the headers; the second splits each line and picks its fields by name.
+Spark's CSV source applies one file's header to all of them, by position, and can't skip a banner.
+Here a load scans the lines twice and shuffles none of them. The first scan keeps a few lines per
+file and task to find the headers; the second splits each line and picks its fields by name.
 """
 
 from __future__ import annotations
@@ -19,40 +20,6 @@ from loadbay.sources.extract import Extract
 from loadbay.sources.layouts import Layouts
 
 
-def leading_lines(lines: DataFrame, count: int, *within: str) -> DataFrame:
-    """The first ``count`` lines of each file, or of each group ``within`` it, with their ``place``.
-
-    Spark applies the limit in every task before it shuffles, so a file's size doesn't matter.
-    """
-    in_order = Window.partitionBy("file_id", *within).orderBy("line_no")
-    return lines.withColumn("place", F.row_number().over(in_order)).where(f"place <= {count}")
-
-
-def file_headers(lines: DataFrame, source: DelimitedSource) -> DataFrame:
-    """The line that sets each file's columns: its first non-blank one after the banner.
-
-    Returns file_id, header_no, header_text, the line's fields as ``labels``, and the column
-    ``names``. A file without such a line has no row.
-    """
-    flagged = lines.withColumn("filled", has_text(F.col("line_text")))
-    if source.skip_lines:
-        # Banner and header are among the first skip + 1 blank and skip + 1 non-blank lines.
-        flagged = (
-            leading_lines(flagged, source.skip_lines + 1, "filled")
-            .withColumn("place", F.expr("row_number() OVER (PARTITION BY file_id ORDER BY line_no)"))
-            .where(f"place > {source.skip_lines}")
-        )
-    name = named_header if source.has_header else positional_names
-    return (
-        flagged.where("filled")
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("raw"))
-        .select("file_id", "header_no", decoded(F.col("raw"), source.encoding).alias("header_text"))
-        .withColumn("labels", split_fields(F.col("header_text"), source.delimiter))
-        .withColumn("names", name(F.col("labels")))
-    )
-
-
 def read_delimited(
     lines: DataFrame, source: DelimitedSource, files: DataFrame | None = None
 ) -> Extract:
@@ -70,18 +37,58 @@ def read_delimited(
         headers = headers.join(files, "file_id")
         carried += [name for name in files.columns if name != "file_id"]
     layouts = Layouts(headers)
+    text = F.col("line_text")
     rows = (
-        layouts.attach(spread_lines(lines).where(has_text(F.col("line_text"))))
+        layouts.attach(spread_lines(lines).where(has_text(text)))
         .where("line_no > header_no" if source.has_header else "line_no >= header_no")
-        .withColumn("line_text", decoded(F.col("line_text"), source.encoding))
-        .withColumn("fields", evaluated_once(split_fields(F.col("line_text"), source.delimiter)))
+        .withColumn("line_text", decoded(text, source.encoding))
+        .withColumn("fields", evaluated_once(split_fields(text, source.delimiter)))
         .selectExpr(
             *(f"{quoted(name)} AS {quoted('_' + name)}" for name in carried),
             "size(fields) AS _field_count",
             *(
-                f"nullif(get(fields, places[{at}]), '') AS {quoted(name)}"
-                for at, name in enumerate(layouts.columns)
+                f"nullif(get(fields, places[{column_no}]), '') AS {quoted(name)}"
+                for column_no, name in enumerate(layouts.columns)
             ),
         )
     )
     return Extract(rows, layouts.columns, layouts.per_file)
+
+
+def file_headers(lines: DataFrame, source: DelimitedSource) -> DataFrame:
+    """The line that sets each file's columns: its first non-blank one after the banner.
+
+    Returns file_id, header_no, header_text, the line's fields as ``labels``, and the column
+    ``names``. A file without such a line has no row.
+    """
+    candidates = lines.withColumn("filled", has_text(F.col("line_text")))
+    if banner := source.skip_lines:
+        # Banner and header are among the first banner + 1 blank and banner + 1 non-blank lines.
+        candidates = _placed(leading_lines(candidates, banner + 1, "filled"))
+        candidates = candidates.where(f"place > {banner}")
+    name = named_header if source.has_header else positional_names
+    return (
+        candidates.where("filled")
+        .groupBy("file_id")
+        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("raw"))
+        .select("file_id", "header_no", decoded(F.col("raw"), source.encoding).alias("header_text"))
+        .withColumn("labels", split_fields(F.col("header_text"), source.delimiter))
+        .withColumn("names", name(F.col("labels")))
+    )
+
+
+def leading_lines(lines: DataFrame, count: int, *within: str) -> DataFrame:
+    """The first ``count`` lines of each file, or of each group ``within`` it, with their ``place``.
+
+    Spark applies the limit in every task before it shuffles, so a file's size doesn't matter. It
+    does so only for small limits; for larger ones, each task's lines are ranked on their own first.
+    """
+    if count > int(lines.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = _placed(lines.withColumn("task", F.spark_partition_id()), "task", *within)
+        lines = by_task.where(f"place <= {count}").drop("task")
+    return _placed(lines, *within).where(f"place <= {count}")
+
+
+def _placed(lines: DataFrame, *within: str) -> DataFrame:
+    in_order = Window.partitionBy("file_id", *within).orderBy("line_no")
+    return lines.withColumn("place", F.row_number().over(in_order))

@@ -37,6 +37,10 @@ class Extract:
 
 def select_or_null(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns of ``rows``, once each; one that is missing comes as null text."""
-    present, missing = set(rows.columns), F.lit(None).cast("string")
-    wanted = dict.fromkeys(names)
-    return rows.select([quoted(name) if name in present else missing.alias(name) for name in wanted])
+    present = set(rows.columns)
+    return rows.selectExpr(
+        [
+            quoted(name) if name in present else f"cast(NULL AS string) AS {quoted(name)}"
+            for name in dict.fromkeys(names)
+        ]
+    )

@@ -68,10 +68,10 @@ def test_database_input_kinds(spark, data_dir, inputs):
         return {"select", "from"} <= {word.lower() for word in re.findall(r"\w+", text)}
 
     uses = Counter(text for _, _, kind, text, _ in inputs if kind == "SqlServerSource")
-    expected = [
-        (text, "query" if has_both(text) else "table", any(map(has_both, re.split("[\r\n]", text))), n)
-        for text, n in uses.items()
-    ]
+    expected = []
+    for text, use_count in uses.items():
+        on_one_line = any(map(has_both, re.split("[\r\n]", text)))
+        expected.append((text, "query" if has_both(text) else "table", on_one_line, use_count))
     assert_rows(control.database_input_kinds(spark, data_dir), expected)
 
 
@@ -94,3 +94,16 @@ def test_missing_inputs(spark, data_dir, calls, inputs):
             problem = "landed_later" if first else "never_landed"
             expected.append((request_id, input_no, text, problem, first))
     assert_rows(control.missing_inputs(spark, data_dir), expected)
+
+
+def test_overwritten_loads(spark, data_dir, sound):
+    logged = stored_rows(data_dir, "load_requests")
+    last_call, expected = {}, []
+    for _, request_id, definition_id in sorted({(t, n, d) for n, d, t, _ in logged if d in sound}):
+        target = json.loads(sound[definition_id][1])["target"]
+        table = f"{target['hiveDbName']}.{target['tableName']}".lower()
+        if table in last_call and last_call[table][1] != definition_id:
+            expected.append((request_id, definition_id, table, *last_call[table]))
+        last_call[table] = request_id, definition_id
+    assert bool(expected) == bool(logged)
+    assert_rows(control.overwritten_loads(spark, data_dir), expected)

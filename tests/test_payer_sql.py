@@ -32,6 +32,7 @@ JOBS = {
     text.specialty_labels: text_duckdb.SPECIALTY_LABELS,
     text.legacy_record_fields: text_duckdb.LEGACY_RECORD_FIELDS,
     loads.copy_staged_payments: loads_duckdb.STAGED_PAYMENTS,
+    loads.load_mended_claims: loads_duckdb.MENDED_CLAIMS,
     loads.claim_column_supply: loads_duckdb.CLAIM_COLUMN_SUPPLY,
     reports.claims_rollup: reports_duckdb.CLAIMS_ROLLUP,
     reports.claims_with_providers: reports_duckdb.CLAIMS_WITH_PROVIDERS,

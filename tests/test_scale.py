@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import DelimitedSource
 from loadbay.operators.changes import repeated_files
 from loadbay.operators.hierarchy import top_ancestors
 from loadbay.operators.joins import BROADCAST_SETTING, join_lookup
@@ -38,8 +39,15 @@ def test_typing_claims_shuffles_nothing_and_splits_each_line_once(spark, usual_d
 
 
 def test_headers_are_found_before_the_shuffle(spark, usual_dir):
-    lines, source = feeds.REGISTRY.deliveries(spark, usual_dir), feeds.REGISTRY.definition(spark).source
-    assert ", 4, Partial" in plan_of(file_headers(lines, source))
+    lines = feeds.REGISTRY.deliveries(spark, usual_dir)
+    assert ", 4, Partial" in plan_of(file_headers(lines, feeds.REGISTRY.definition(spark).source))
+
+
+def test_a_very_long_banner_is_ranked_task_by_task(spark):
+    lines = spark.range(20_000).selectExpr("1 AS file_id", "id AS line_no", "string(id) line_text")
+    headers = file_headers(lines, DelimitedSource(skip_lines=1500))
+    assert_rows(headers.select("header_text"), [("1500",)])
+    assert "SPARK_PARTITION_ID" in plan_of(headers)
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, configure):
