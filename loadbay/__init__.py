@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from loadbay.errors import DefinitionError, LoadError
 from loadbay.plans.definitions import parse_definition, read_definition
+from loadbay.plans.draft import draft_source
 from loadbay.plans.load import build_table, run_load
 from loadbay.plans.schedule import run_schedule
 from loadbay.settings import (
@@ -16,8 +17,11 @@ from loadbay.settings import (
     TableTarget,
     WorkbookSource,
 )
+from loadbay.sinks.merge import LatestWins, merge_rows
 from loadbay.sinks.warehouse import Warehouse
+from loadbay.sources.files import scan_lines
 from loadbay.sources.reader import read_source
+from loadbay.streaming.landing import append_new_files
 
 # The few functions that run in tasks travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,15 +31,20 @@ __all__ = [
     "DefinitionError",
     "DelimitedSource",
     "FixedWidthSource",
+    "LatestWins",
     "LoadDefinition",
     "LoadError",
     "TableTarget",
     "Warehouse",
     "WorkbookSource",
+    "append_new_files",
     "build_table",
+    "draft_source",
+    "merge_rows",
     "parse_definition",
     "read_definition",
     "read_source",
     "run_load",
     "run_schedule",
+    "scan_lines",
 ]

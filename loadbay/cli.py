@@ -8,11 +8,12 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.errors import LoadError
+from loadbay.errors import LOAD_FAILURES, LoadError, first_line
 from loadbay.plans.definitions import read_definition
 from loadbay.plans.load import run_load
+from loadbay.settings import LoadDefinition
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.streaming.landing import append_new_files
 
@@ -20,29 +21,41 @@ from loadbay.streaming.landing import append_new_files
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one load and return the exit status."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.getOrCreate()
+    warehouse = Warehouse(SparkSession.builder.getOrCreate(), options.output)
     try:
-        _load(Warehouse(spark, options.output), options)
-    except LoadError as error:
-        print(f"loadbay: {error}", file=sys.stderr)
+        definition = read_definition(warehouse.spark, options.definition)
+        table = options.action(warehouse, definition, options)
+    except LOAD_FAILURES as error:
+        print(f"loadbay: {first_line(error)}", file=sys.stderr)
         return 1
-    return 0
-
-
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    definition = read_definition(warehouse.spark, options.definition)
-    if options.new_files:
-        if len(options.inputs) != 1:
-            raise LoadError("--new-files follows exactly one folder")
-        append_new_files(warehouse, definition, options.inputs[0]).awaitTermination()
-        table = warehouse.register(definition.target)
-    else:
-        connection = json.loads(options.connection.read_text()) if options.connection else None
-        table = run_load(warehouse, definition, options.inputs, connection=connection)
     if table is not None:
         print(f"{definition.target.name}: {table.count()} rows, {len(table.columns)} columns")
     for path in warehouse.leftovers(definition.target):
         print(f"No longer used: {path}")
+    return 0
+
+
+def _replace(
+    warehouse: Warehouse, definition: LoadDefinition, options: argparse.Namespace
+) -> DataFrame:
+    connection = json.loads(options.connection.read_text()) if options.connection else None
+    return run_load(warehouse, definition, options.inputs, connection=connection)
+
+
+def _append(
+    warehouse: Warehouse, definition: LoadDefinition, options: argparse.Namespace
+) -> DataFrame | None:
+    if len(options.inputs) != 1:
+        raise LoadError("--new-files follows exactly one folder")
+    append_new_files(warehouse, definition, options.inputs[0]).awaitTermination()
+    return warehouse.register(definition.target)
+
+
+def _register(warehouse: Warehouse, definition: LoadDefinition, _: argparse.Namespace) -> DataFrame:
+    table = warehouse.register(definition.target)
+    if table is None:
+        raise LoadError(f"{definition.target.name} has no files to register")
+    return table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,9 +64,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("inputs", nargs="*", help="files, folders or globs; tables or queries")
     parser.add_argument("--output", help="folder that the target's hiveDir is relative to")
     parser.add_argument("--connection", type=Path, help="JSON file of JDBC options, such as user")
-    parser.add_argument(
+    instead = parser.add_mutually_exclusive_group()
+    instead.add_argument(
         "--new-files",
-        action="store_true",
+        dest="action",
+        action="store_const",
+        const=_append,
         help="append the folder's files that earlier calls haven't, instead of replacing the table",
     )
+    instead.add_argument(
+        "--register",
+        dest="action",
+        action="store_const",
+        const=_register,
+        help="only enter the table's existing files in the catalog",
+    )
+    parser.set_defaults(action=_replace)
     return parser

@@ -1,6 +1,7 @@
 """The errors that a load raises."""
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 
 class LoadError(Exception):
@@ -18,6 +19,10 @@ class DefinitionError(LoadError):
         self.verdict = verdict
 
 
+# Everything that a failing load raises: its own errors and those that come from Spark.
+LOAD_FAILURES = (LoadError, PySparkException, Py4JJavaError)
+
+
 def first_line(error: Exception) -> str:
     """What went wrong, without query plans and stack traces."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

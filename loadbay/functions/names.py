@@ -61,7 +61,7 @@ class NameGiver:
 def column_names(labels: Sequence[str | None]) -> list[str]:
     """Clean, distinct names for one source; a label that cleans to nothing is ``c<position>``."""
     giver = NameGiver()
-    return [giver.give(clean_label(label) or f"c{at}") for at, label in enumerate(labels)]
+    return [giver.give(clean_label(label) or f"c{place}") for place, label in enumerate(labels)]
 
 
 def header_names(labels: Sequence[str | None]) -> list[str]:
@@ -69,8 +69,8 @@ def header_names(labels: Sequence[str | None]) -> list[str]:
     uses = Counter(label.lower() for label in labels if label)
     return column_names(
         [
-            f"{label}{at}" if label and uses[label.lower()] > 1 else label
-            for at, label in enumerate(labels)
+            f"{label}{place}" if label and uses[label.lower()] > 1 else label
+            for place, label in enumerate(labels)
         ]
     )
 
@@ -89,7 +89,7 @@ def named_header(labels: Column) -> Column:
 
 def positional_names(fields: Column) -> Column:
     """``c0``, ``c1``, ... for the fields of a record without a header."""
-    return F.transform(fields, lambda _, at: F.concat(F.lit("c"), at.cast("string")))
+    return F.transform(fields, lambda _, place: F.concat(F.lit("c"), place.cast("string")))
 
 
 def normalise_columns(rows: DataFrame) -> DataFrame:

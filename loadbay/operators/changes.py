@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import quoted
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.ordering import number_within
+from loadbay.operators.ordering import number_within, with_previous
 from loadbay.storage import materialise
 
 
@@ -18,17 +18,13 @@ def header_changes(headers: DataFrame, listing: DataFrame) -> DataFrame:
     """
     senders = listing.where("sender IS NOT NULL").select("file_id", "sender", "arrived_at")
     files = materialise(headers.select("file_id", "names").join(senders, "file_id"), "headers")
-    turns = number_within(files, "sender", ["arrived_at", "file_id"], "turn")
-    previous = turns.selectExpr(
-        "sender", "turn + 1 AS turn", "file_id AS previous_file_id", "names AS old_names"
-    )
     return (
-        turns.join(previous, ["sender", "turn"])
-        .where("names != old_names")
-        .selectExpr("*", "explode(array_union(old_names, names)) AS column_name")
+        with_previous(files, "sender", ["arrived_at", "file_id"], ["file_id", "names"])
+        .where("names != previous_names")
+        .selectExpr("*", "explode(array_union(previous_names, names)) AS column_name")
         .selectExpr(
             "*",
-            "cast(nullif(array_position(old_names, column_name), 0) - 1 AS int) AS old_no",
+            "cast(nullif(array_position(previous_names, column_name), 0) - 1 AS int) AS old_no",
             "cast(nullif(array_position(names, column_name), 0) - 1 AS int) AS new_no",
         )
         .where("old_no IS DISTINCT FROM new_no")
@@ -75,21 +71,11 @@ def repeated_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """The files whose lines equal those of an earlier one, with the first of them to arrive.
 
     Files missing from ``listing`` count as arriving last. No file is ever gathered in one task:
-    a cheap checksum that ignores order rules out most files, and only the rest get their lines
-    numbered and summed into an order-aware digest of 180 bits from SHA-256.
+    a cheap checksum rules out most files, and only the rest get a digest.
     """
     suspects = join_lookup(lines, _files_sharing_a_checksum(lines), "file_id")
-    hashed = suspects.selectExpr("file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_hash")
-    placed = number_within(hashed, "file_id", ["line_no"], "place").selectExpr(
-        "file_id", "sha2(concat(line_hash, encode(cast(place AS string), 'UTF-8')), 256) AS hash"
-    )
-    words = (f"bit_xor(cast(conv(substr(hash, {at}, 15), 16, 10) AS bigint))" for at in (1, 16, 31))
-    digests = placed.groupBy("file_id").agg(
-        F.expr("count(*) AS line_count"), F.expr(f"concat_ws('-', {', '.join(words)}) AS digest")
-    )
-    files = materialise(
-        digests.join(listing.select("file_id", "arrived_at"), "file_id", "left"), "digests"
-    )
+    arrivals = listing.select("file_id", "arrived_at")
+    files = materialise(_digests(suspects).join(arrivals, "file_id", "left"), "digests")
     first = F.expr("min_by(file_id, (arrived_at IS NULL, arrived_at, file_id)) AS original_file_id")
     originals = materialise(files.groupBy("digest").agg(first), "originals")
     copies = files.join(originals, "digest").where("file_id != original_file_id")
@@ -97,8 +83,23 @@ def repeated_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def _files_sharing_a_checksum(lines: DataFrame) -> DataFrame:
+    """The files that agree with another in a checksum which ignores the order of lines."""
     checksum = F.expr("xxhash64(count(*), bit_xor(xxhash64(line_text))) AS checksum")
     checksums = materialise(lines.groupBy("file_id").agg(checksum), "checksums")
-    groups = checksums.groupBy("checksum").agg(F.min("file_id").alias("file_id"), F.count("*").alias("n"))
-    alone = groups.where("n = 1").select("file_id")
+    alone = (
+        checksums.groupBy("checksum")
+        .agg(F.min("file_id").alias("file_id"), F.count("*").alias("file_count"))
+        .where("file_count = 1")
+    )
     return materialise(checksums.select("file_id").join(alone, "file_id", "left_anti"), "suspects")
+
+
+def _digests(lines: DataFrame) -> DataFrame:
+    """Per file, its line_count and 180 bits of the XOR of SHA-256 over each (line, place)."""
+    hashed = lines.selectExpr("file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_hash")
+    placed = number_within(hashed, "file_id", ["line_no"], "place").selectExpr(
+        "file_id", "sha2(concat(line_hash, encode(cast(place AS string), 'UTF-8')), 256) AS hash"
+    )
+    words = [F.conv(F.substring("hash", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
+    digest = F.concat_ws("-", *map(F.bit_xor, words))
+    return placed.groupBy("file_id").agg(F.count("*").alias("line_count"), digest.alias("digest"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import has_text, quoted
@@ -69,7 +69,7 @@ class ControlLayout:
 def check_control_totals(extract: Extract, layout: ControlLayout) -> DataFrame:
     """Compare each file's detail records with the count and total in its last trailer."""
 
-    def number(name: str):
+    def number(name: str) -> Column:
         text = F.col(quoted(name))
         return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
@@ -95,9 +95,10 @@ def check_control_totals(extract: Extract, layout: ControlLayout) -> DataFrame:
 
 def audit_charsets(files: DataFrame) -> DataFrame:
     """Per whole file: whether its bytes fit its declared charset, and how many lines don't."""
+    is_damaged = F.col("line_text").contains("\N{REPLACEMENT CHARACTER}")
     counted = (
         decode_files(files)
-        .select("file_id", "verdict", F.col("line_text").contains("�").alias("damaged"))
+        .select("file_id", "verdict", is_damaged.alias("damaged"))
         .groupBy("file_id")
         .agg(
             F.max("verdict").alias("verdict"),

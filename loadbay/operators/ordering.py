@@ -1,4 +1,4 @@
-"""Numbering the rows of groups that may be far too large for one task."""
+"""Following the order of rows in groups that may be far too large for one task."""
 
 from __future__ import annotations
 
@@ -30,3 +30,16 @@ def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str)
     )
     numbered = sorted_runs.join(shifts, [group, "_run"]).withColumn(name, F.expr("_at + _shift"))
     return numbered.drop("_run", "_at", "_shift")
+
+
+def with_previous(
+    rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Each row but a group's first, with ``previous_<column>`` from the row before it.
+
+    This is ``lag`` for groups of any size; see :func:`number_within`.
+    """
+    numbered = number_within(rows, group, order, "_turn")
+    earlier = [F.col(name).alias(f"previous_{name}") for name in columns]
+    previous = numbered.select(group, (F.col("_turn") + 1).alias("_turn"), *earlier)
+    return numbered.join(previous, [group, "_turn"]).drop("_turn")

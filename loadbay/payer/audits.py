@@ -14,7 +14,10 @@ from loadbay.sources.delimited import file_headers
 
 # An enrollment trailer states its count and total in the slots of two detail fields.
 ENROLLMENT_CONTROLS = line_checks.ControlLayout(
-    record_type="rec_type", amount="premium_cents", stated_count="member_id", stated_total="last_name"
+    record_type="rec_type",
+    amount="premium_cents",
+    stated_count="member_id",
+    stated_total="last_name",
 )
 
 

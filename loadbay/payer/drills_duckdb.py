@@ -3,11 +3,13 @@
 from loadbay.payer.feeds_duckdb import ENROLLMENT_ROWS, REMIT_ROWS
 
 RECORDS_PER_PHASE = f"""
-SELECT unnest(if(rec_type = 'D', ['before', 'stopped', 'restarted'], ['before', 'stopped'])) AS phase,
+SELECT unnest(if(rec_type = 'D', ['before', 'stopped', 'restarted'], ['before', 'stopped']))
+         AS phase,
        *
 FROM (SELECT rec_type, count(*) AS row_count,
              count(DISTINCT member_id) FILTER (member_id != '') AS member_count
       FROM ({ENROLLMENT_ROWS}) GROUP BY rec_type)"""
 
 REMITS_PER_REASON = f"""
-SELECT c4, count(*) AS row_count, count(DISTINCT c1) AS claim_count FROM ({REMIT_ROWS}) GROUP BY c4"""
+SELECT c4, count(*) AS row_count, count(DISTINCT c1) AS claim_count
+FROM ({REMIT_ROWS}) GROUP BY c4"""

@@ -10,7 +10,8 @@ from loadbay.payer.feeds_duckdb import (
 
 _BATCH_AGES = """
 SELECT file_id, dense_rank() OVER (ORDER BY batch_date DESC) AS age
-FROM landed_files WHERE batch_date IS NOT NULL AND file_id IN (SELECT file_id FROM registry_lines)"""
+FROM landed_files
+WHERE batch_date IS NOT NULL AND file_id IN (SELECT file_id FROM registry_lines)"""
 
 RELOADED_REGISTRY = f"""
 WITH latest AS (SELECT file_id FROM ({_BATCH_AGES}) WHERE age = 1),
@@ -24,7 +25,8 @@ WITH records AS (
   SELECT DISTINCT age, provider_num, [{REGISTRY_COLUMNS}] AS record
   FROM ({NUMBERED_REGISTRY_ROWS}) JOIN ({_BATCH_AGES}) USING (file_id) WHERE age <= 2),
 sides AS (
-  SELECT provider_num, count(*) FILTER (age = 2) AS old_count, count(*) FILTER (age = 1) AS new_count
+  SELECT provider_num, count(*) FILTER (age = 2) AS old_count,
+         count(*) FILTER (age = 1) AS new_count
   FROM records GROUP BY provider_num HAVING count(*) != 2 * count(DISTINCT record))
 SELECT provider_num,
        CASE WHEN old_count = 0 THEN 'added' WHEN new_count = 0 THEN 'removed' ELSE 'changed' END

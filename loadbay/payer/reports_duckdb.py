@@ -51,12 +51,14 @@ SELECT claim_num, c.provider_num, c.proc_code, service_date, billed, effective_o
        (rate::DECIMAL(22, 2) * units)::DECIMAL(22, 2) AS allowed
 FROM ({TYPED_CLAIMS}) c
 ASOF LEFT JOIN fee_rates f
-  ON c.provider_num = f.provider_num AND c.proc_code = f.proc_code AND service_date >= effective_on"""
+  ON c.provider_num = f.provider_num AND c.proc_code = f.proc_code
+  AND service_date >= effective_on"""
 
 RUNNING_BILLED = f"""
 SELECT claim_num, provider_num, service_date, billed, rank() OVER by_day AS claim_rank,
        (sum(billed) OVER by_day)::DECIMAL(22, 2) AS running_billed,
-       (sum(billed) OVER (by_day RANGE INTERVAL 29 DAYS PRECEDING))::DECIMAL(22, 2) AS billed_30_days
+       (sum(billed) OVER (by_day RANGE INTERVAL 29 DAYS PRECEDING))::DECIMAL(22, 2)
+         AS billed_30_days
 FROM ({TYPED_CLAIMS}) WHERE provider_num IS NOT NULL
 WINDOW by_day AS (PARTITION BY provider_num ORDER BY service_date)"""
 
@@ -71,7 +73,8 @@ TOP_PROVIDERS = f"""
 SELECT state_code,
        (row_number() OVER (PARTITION BY state_code ORDER BY sum(billed) DESC, provider_num))::INT
          AS place,
-       provider_num, legal_name, count(*) AS claim_count, sum(billed)::DECIMAL(22, 2) AS billed_total
+       provider_num, legal_name, count(*) AS claim_count,
+       sum(billed)::DECIMAL(22, 2) AS billed_total
 FROM ({TYPED_CLAIMS}) JOIN ({CURRENT_PROVIDERS}) USING (provider_num)
 WHERE state_code IS NOT NULL GROUP BY state_code, provider_num, legal_name QUALIFY place <= 10"""
 
@@ -92,7 +95,8 @@ payments AS (
   FROM db_payments WHERE claim_num IS NOT NULL AND amount IS NOT NULL GROUP BY claim_num)
 SELECT claim_num, coalesce(remit_count, 0) AS remit_count,
        coalesce(payment_count, 0) AS payment_count, remit_total, payment_total,
-       CASE WHEN payment_total IS NULL THEN 'remit_only' WHEN remit_total IS NULL THEN 'payment_only'
+       CASE WHEN payment_total IS NULL THEN 'remit_only'
+            WHEN remit_total IS NULL THEN 'payment_only'
             WHEN remit_total = payment_total THEN 'agreed' ELSE 'differs' END AS outcome
 FROM remits FULL JOIN payments USING (claim_num)"""
 

@@ -5,6 +5,7 @@ Every job takes in what has landed since its last call, stops, and returns its t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -100,7 +101,7 @@ def count_arrivals(warehouse: Warehouse, listing_folder: str) -> DataFrame:
     return _table_after(stream, warehouse, target, counts.schema)
 
 
-def _append_feed(warehouse: Warehouse, feed: Feed, folder: str, shown: tuple[str, ...]) -> DataFrame:
+def _append_feed(warehouse: Warehouse, feed: Feed, folder: str, shown: Sequence[str]) -> DataFrame:
     target = payer_table(f"landed_{feed.name}")
     definition = replace(feed.definition(warehouse.spark), target=target)
     stream = landing.append_new_files(warehouse, definition, folder)

@@ -24,7 +24,8 @@ def claim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         CLAIMS.deliveries(spark, data_dir)
         .where(has_text(line))
         .withColumn("fields", fields)
-        .selectExpr("file_id", "line_no", "transform(fields, f -> if(f = '', NULL, f)) AS field_list")
+        .withColumn("field_list", F.expr("transform(fields, field -> if(field = '', NULL, field))"))
+        .select("file_id", "line_no", "field_list")
     )
 
 

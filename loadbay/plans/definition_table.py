@@ -1,6 +1,7 @@
 """Checking and binding a whole table of JSON definitions with Spark's VARIANT functions.
 
-The table has a ``definition_json`` column; its other columns are passed through.
+The table has a ``definition_json`` column; its other columns are passed through. The checks are
+SQL conditions derived from ``definition_format``, the same description that a single load uses.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _VARIANT_TYPES = {str: "STRING", bool: "BOOLEAN", int: "BIGINT", dict: "OBJECT",
 
 
 def _get(owner: str, path: str, sql_type: str = "string") -> str:
+    """SQL for the value at ``path`` in the variant ``owner``; null if it has no such value."""
     return f"try_variant_get({owner}, '$.{path}', '{sql_type}')"
 
 
@@ -107,6 +109,7 @@ def target_summary() -> Column:
 
 
 def _examined(definitions: DataFrame) -> DataFrame:
+    """Add the parsed ``document`` and the ``verdict``."""
     known_kinds = " AND ".join(
         f"{_get('document', f'{side}.{KIND_FIELD}')} IN ({_listed(kinds)})"
         for side, kinds in KINDS.items()
@@ -155,12 +158,14 @@ def _all(
         if field.type is dict:
             conditions.append(_all(check, owner, f"{path}.", field.members))
         elif field.type is list:
+            elements = _get(owner, path, "array<variant>")
             members = _all(check, "element", "", field.members)
-            conditions.append(f"forall({_get(owner, path, 'array<variant>')}, element -> {members})")
+            conditions.append(f"forall({elements}, element -> {members})")
     return " AND ".join(conditions)
 
 
 def _is_typed(owner: str, path: str, field: Field) -> str:
+    """The condition that a field has its JSON type, or is optional and left out."""
     found = f"coalesce(schema_of_variant({_get(owner, path, 'variant')}), 'VOID')"
     typed = f"startswith({found}, '{_VARIANT_TYPES[field.type]}')"
     if field.type is int:
@@ -169,6 +174,7 @@ def _is_typed(owner: str, path: str, field: Field) -> str:
 
 
 def _is_allowed(owner: str, path: str, field: Field) -> str:
+    """The condition that a field reaches its least value or length; unknown if it is left out."""
     if field.least is None:
         return "TRUE"
     measure = {

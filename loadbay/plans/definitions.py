@@ -92,6 +92,7 @@ def _no_repeats(pairs: list[tuple[str, object]]) -> dict:
 
 
 def _faults(owner: object, fields: Iterable[Field], path: str) -> Iterator[tuple[str, str]]:
+    """(verdict, reason) for everything wrong with these fields of ``owner``, at any depth."""
     for field in fields:
         value = owner.get(field.name) if isinstance(owner, dict) else None
         where = f"{path}.{field.name}"
@@ -101,13 +102,17 @@ def _faults(owner: object, fields: Iterable[Field], path: str) -> Iterator[tuple
         elif type(value) is not field.type or (field.type is int and not -(2**31) <= value < 2**31):
             yield "bad_field", f"{where} must be of type {field.type.__name__}"
         else:
-            if field.least is not None and (value if field.type is int else len(value)) < field.least:
+            if field.least is not None and _size(value) < field.least:
                 fault = f"below {field.least}" if field.type is int else "empty"
                 yield "bad_value", f"{where} is {fault}"
             for member in value if field.type is list else [value]:
                 yield from _faults(member, field.members, where)
 
 
+def _size(value: int | str | list) -> int:
+    return value if isinstance(value, int) else len(value)
+
+
 def _bind(document: dict, location: str) -> LoadDefinition:
     target = document["target"]
     return LoadDefinition(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.ordering import number_within
+from loadbay.operators.ordering import with_previous
 from loadbay.plans.definition_table import source_summary, target_summary, with_settings
 from loadbay.settings import DatabaseSource
 from loadbay.sources.database import QUERY_WORDS
@@ -27,13 +27,12 @@ def resolve_inputs(requests: DataFrame, definitions: DataFrame) -> DataFrame:
     return (
         _calls(requests, settings)
         .withColumn("from_definition", F.expr("array_max(input_list) IS NULL"))
-        .selectExpr(
-            "*", "posexplode(if(from_definition, array(table_or_query), input_list)) AS (at, text)"
-        )
+        .withColumn("input_list", F.expr("if(from_definition, array(table_or_query), input_list)"))
+        .selectExpr("*", "posexplode(input_list) AS (place, text)")
         .where("text IS NOT NULL")
         .selectExpr(
             "request_id",
-            "at + 1 AS input_no",
+            "place + 1 AS input_no",
             "source_kind",
             "text AS input_text",
             "from_definition",
@@ -116,21 +115,9 @@ def overwriting_calls(requests: DataFrame, definitions: DataFrame) -> DataFrame:
         "definition_id", "lower(concat(target_db, '.', target_table)) AS target_table"
     )
     calls = _calls(requests.drop("input_list"), targets)
-    turns = number_within(calls, "target_table", ["requested_at", "request_id"], "turn")
-    previous = turns.selectExpr(
-        "target_table",
-        "turn + 1 AS turn",
-        "request_id AS previous_request_id",
-        "definition_id AS previous_definition_id",
-    )
+    call = ["request_id", "definition_id"]
     return (
-        turns.join(previous, ["target_table", "turn"])
+        with_previous(calls, "target_table", ["requested_at", "request_id"], call)
         .where("definition_id != previous_definition_id")
-        .select(
-            "request_id",
-            "definition_id",
-            "target_table",
-            "previous_request_id",
-            "previous_definition_id",
-        )
+        .select(*call, "target_table", "previous_request_id", "previous_definition_id")
     )

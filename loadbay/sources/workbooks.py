@@ -60,21 +60,20 @@ def read_workbooks(files: DataFrame, source: WorkbookSource) -> Extract:
     records = unpacked.where("problem IS NULL").drop("problem")
     if source.has_header:
         header_no, names = F.min("line_no"), named_header(F.min_by("fields", "line_no"))
-        value = "if(places[{at}] < 0, NULL, coalesce(get(fields, places[{at}]), ''))"
     else:
         header_no, names = F.lit(0), positional_names(F.max_by("fields", F.size("fields")))
-        value = "coalesce(get(fields, places[{at}]), '')"
     layouts = Layouts(
         records.groupBy("file_id").agg(header_no.alias("header_no"), names.alias("names"))
     )
+    absent = "NULL" if source.has_header else "''"
+    values = (
+        f"if(places[{no}] < 0, {absent}, coalesce(get(fields, places[{no}]), '')) AS {quoted(name)}"
+        for no, name in enumerate(layouts.columns)
+    )
     rows = (
         layouts.attach(records)
         .where("line_no > header_no")
-        .selectExpr(
-            "file_id AS _file_id",
-            "line_no AS _line_no",
-            *(f"{value.format(at=at)} AS {quoted(name)}" for at, name in enumerate(layouts.columns)),
-        )
+        .selectExpr("file_id AS _file_id", "line_no AS _line_no", *values)
     )
     unread = unpacked.where("problem IS NOT NULL").select("file_id", "problem")
     return Extract(rows, layouts.columns, layouts.per_file, unread)
@@ -134,13 +133,14 @@ def _range_reader(source: WorkbookSource) -> Callable[[Workbook], Iterator[tuple
             raise LoadError(f"no sheet named {area.sheet}")
         header = {}
         for row_no, cells in workbook.rows(parts[0]):
-            texts = {at: text for at, text, _, _ in cells if text and at in area.columns}
+            texts = {column: text for column, text, *_ in cells if text and column in area.columns}
             if first_row_is_header and row_no == area.rows.start:
                 header = texts
             elif texts and row_no in area.rows:
-                yield row_no, [texts.get(at, "") for at in range(area.columns.start, max(texts) + 1)]
+                used_columns = range(area.columns.start, max(texts) + 1)
+                yield row_no, [texts.get(column, "") for column in used_columns]
         if first_row_is_header:
-            yield area.rows.start, [header.get(at, "") for at in area.columns]
+            yield area.rows.start, [header.get(column, "") for column in area.columns]
 
     return read
 

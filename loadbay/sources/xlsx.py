@@ -9,7 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import lru_cache
+from functools import cache, lru_cache
 from xml.etree import ElementTree
 
 from loadbay.functions.cell_formats import DATE_TEXT, number_formatter
@@ -57,6 +57,8 @@ BUILT_IN_FORMATS = {
 # A used cell: column number, text, and for numbers the stored value and its format code.
 Cell = tuple[int, str, float | None, str | None]
 
+_CHUNK_BYTES = 1 << 16
+
 
 def column_number(letters: str) -> int:
     """1 for ``A``, 27 for ``AA``."""
@@ -85,7 +87,7 @@ class Workbook:
         self._strings = [
             _string(item)
             for part in self._linked(book_part, "sharedStrings")
-            for item in self._stream(part, "si")
+            for item in self._children(part, "{*}sst")
         ]
         date_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._codes = self._format_codes(book_part)
@@ -103,12 +105,12 @@ class Workbook:
 
     def rows(self, sheet_part: str) -> Iterator[tuple[int, list[Cell]]]:
         """The number and the used cells of each stored row of a sheet."""
-        row_no = 0
-        for row in self._stream(sheet_part, "row"):
+        row_no, number_of = 0, cache(column_number)
+        for row in self._children(sheet_part, "*/{*}sheetData"):
             row_no = int(row.get("r") or row_no + 1)
             namespace, cells, column_no = row.tag.removesuffix("row"), [], 0
             for cell in row.findall(namespace + "c"):
-                column_no = column_number(cell.get("r", "").rstrip("0123456789")) or column_no + 1
+                column_no = number_of(cell.get("r", "").rstrip("0123456789")) or column_no + 1
                 kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
                 if kind == "n" and stored:
                     number, code = float(stored), self._codes.get(cell.get("s", "0"), "General")
@@ -157,14 +159,19 @@ class Workbook:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._zip.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
-        """The elements called ``tag``, each emptied after use to keep memory small."""
-        suffix = "}" + tag
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of the element at ``path``, dropped after use to keep memory small."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._zip.open(part) as xml:
-            for _, element in ElementTree.iterparse(xml):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := xml.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    # The last child may go on in the next chunk.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
 
 
 def _string(item: ElementTree.Element) -> str:

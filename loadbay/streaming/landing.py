@@ -158,7 +158,8 @@ def _for_each_delivery(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if whole := needs_whole_files(source):
-        files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).selectExpr(*WHOLE_FILE_COLUMNS)
+        reader = reader.schema(_BINARY_FILE_SCHEMA)
+        files = reader.load(folder, "binaryFile").selectExpr(*WHOLE_FILE_COLUMNS)
     else:
         files = reader.load(folder, "text").selectExpr(*TEXT_BLOCK_COLUMNS)
 

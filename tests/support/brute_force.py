@@ -15,6 +15,9 @@ from xml.dom import minidom
 
 BLANK = "".join(map(chr, range(33)))
 
+# Column names, and rows by name.
+Table = tuple[list[str], list[dict]]
+
 
 def split_line(line: str, delimiter: str) -> list[str | None]:
     """Walk the line character by character."""
@@ -58,7 +61,7 @@ def files_of(lines: list[tuple]) -> dict[int, list[str]]:
     return files
 
 
-def read_lines(lines: list[str], delimiter: str, has_header=True, skip=0) -> tuple[list, list[dict]]:
+def read_lines(lines: list[str], delimiter: str, has_header=True, skip=0) -> Table:
     """The column names and the rows of one delimited file."""
     records = [split_line(line, delimiter) for line in lines[skip:] if line.strip(BLANK)]
     if not records:
@@ -99,7 +102,8 @@ class Book:
         self._archive, self.sheets = zipfile.ZipFile(io.BytesIO(content)), {}
         links = self._pairs("xl/_rels/workbook.xml.rels", "Relationship", "Id", "Target")
         custom = self._pairs("xl/styles.xml", "numFmt", "numFmtId", "formatCode")
-        ids = [s.getAttribute("numFmtId") for s in self._all("xl/styles.xml", "cellXfs")[0].childNodes]
+        styles = self._all("xl/styles.xml", "cellXfs")[0].childNodes
+        ids = [style.getAttribute("numFmtId") for style in styles]
         self._formats = [custom.get(format_id, f"id {format_id}") for format_id in ids]
         self._strings = [_joined(item, "t") for item in self._all("xl/sharedStrings.xml", "si")]
         self._is_1904 = 'date1904="1"' in self._archive.read("xl/workbook.xml").decode()
@@ -123,7 +127,7 @@ class Book:
                 rows[row][column - left] = text
         return [[r.get(at, "") for at in range(max(r) + 1)] for _, r in sorted(rows.items())]
 
-    def table(self, sheet: str | None = None, cells: str = "A1:XFD1048576") -> tuple[list, list[dict]]:
+    def table(self, sheet: str | None = None, cells: str = "A1:XFD1048576") -> Table:
         header, *rows = self.rows(sheet, cells) or [[]]
         names = name_header(header)
         return names, [dict(zip(names, row + [""] * len(names))) for row in rows]

@@ -41,12 +41,15 @@ DATES += ["0001-01-01", "9999-12-31", "1582-10-10", "0000-01-01", "2023-02-29",
 DATES += ["2024-01-01T00", "2024-01-01\x85", "+2024-01-01"]
 AMOUNTS = ["10", "10.5", "-3.25", "0", "-0.00", "007.10", "9999999999.99", "250.00"] * 3
 AMOUNTS += ["", "1.", ".5", "1.234", "+1", "1e3", "12345678901", "VOID", '"1,200.00"', "٣"]
+PAID_AMOUNTS = ["10.00", "-3.25", "0.00", "249.99", "250.00", "9999999999.99"]
 NOTES = ["", "plain words", '"a, b"', '" in "', '"open, quote ', '"x""y", z', '"a\\"b\\\\"', '""']
 NOTES += ["\xa0", "#c", 'a"b', "back\\\\slash", '"end\\', "😀\x00x", "\x0b", '"q" \t', "NULL", '"']
-LABELS = [None, "", " ", "a b", "A_B", "a_b_2", "a_b_2_2", "a_b_3", "a-b", "---", "c1", "C2", "#", "%"]
-LABELS += ["x" + "_" * 17 + "y", "x" + " " * 33 + "y", "İl", "ΟΔΟΣ", "Größe\xa0", "`q`", "\x01a\x02b"]
-INPUTS = [None, "", "t", "a/1.csv", "A/1.csv", "a/2 b.csv", "a/*.csv", "select 1\nfrom t", "FROM select"]
-INPUTS += ["select\rfrom", "selected_from", "éselect from", "[select].[from]", "ſelect from", "select1 from"]
+LABELS = [None, "", " ", "a b", "A_B", "a_b_2", "a_b_2_2", "a_b_3", "a-b", "---", "c1", "C2"]
+LABELS += ["#", "%", "x" + "_" * 17 + "y", "x" + " " * 33 + "y"]
+LABELS += ["İl", "ΟΔΟΣ", "Größe\xa0", "`q`", "\x01a\x02b"]
+INPUTS = [None, "", "t", "a/1.csv", "A/1.csv", "a/2 b.csv", "a/*.csv"]
+INPUTS += ["select 1\nfrom t", "FROM select", "select\rfrom", "selected_from", "éselect from"]
+INPUTS += ["[select].[from]", "ſelect from", "select1 from"]
 INPUTS += ["x\nSeLeCt fRoM", "select from_"]
 TIMES = [datetime(2024, month, 1, tzinfo=UTC) for month in (1, 7, 7, 10)]
 TIMES += [datetime(2024, 9, 24, tzinfo=UTC) + timedelta(microseconds=n) for n in (-1, 0, 1)]
@@ -117,10 +120,12 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     claims = [_delimited(random, CLAIM_COLUMNS, ",", size) for size in (400, 0, *[40] * 12)]
     claims += [claims[2], claims[2], claims[3], claims[3][::-1], claims[3] + [""], [" "], [" "]]
     registry = [
-        random.choices(["", 'a|"b', "Provider #|X"], k=3) + _delimited(random, REGISTRY_COLUMNS, "|", 15)
+        random.choices(["", 'a|"b', "Provider #|X"], k=3)
+        + _delimited(random, REGISTRY_COLUMNS, "|", 15)
         for _ in range(12)
     ]
-    remit_fields = [["1", ""], CLAIM_COLUMNS["Claim #"], ["a|b", "|", '"x||y"', ""], AMOUNTS, NOTES, NOTES]
+    remit_fields = [["1", ""], CLAIM_COLUMNS["Claim #"], ["a|b", "|", '"x||y"', ""]]
+    remit_fields += [AMOUNTS, NOTES, NOTES]
     remits = [
         ["||".join(map(pick, remit_fields[: pick([0, 4, 5, 5, 6])])) for _ in range(20)]
         for _ in range(6)
@@ -145,7 +150,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "roster_files": [(400 + n, *_roster(random)) for n in range(80)],
         "fee_workbooks": list(enumerate(_workbooks(random), 500)),
         "landed_files": [
-            (n, pick("aAb"), pick([None, "s", "s", "s", "S"]), pick(INPUTS[2:6]), pick(DAYS), pick(TIMES))
+            (n, *map(pick, ("aAb", [None, "s", "s", "s", "S"], INPUTS[2:6], DAYS, TIMES)))
             for n in range(-3, 120)
             if random.random() < 0.8
         ],
@@ -163,7 +168,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 def odd_definitions(random: Random, count: int) -> list[str | None]:
     """Sound definitions with a value or two changed or left out, and texts that are nearly JSON."""
     sound = json.dumps({"source": SOURCES[0], "target": _TARGET})
-    texts = [None, "", "null", "[]", f"[{sound}]", sound[:-1], sound + "}", sound + " x", f" {sound}\n"]
+    texts = [None, "", "null", "[]", f"[{sound}]"]
+    texts += [sound[:-1], sound + "}", sound + " x", f" {sound}\n"]
     texts += [f"{sound},{sound}", sound + "]", sound.replace('"', "'"), sound[:-1] + ',"x":NaN}']
     texts += [sound[:-1] + ",}", sound.replace("CsvSource", "csvsource"), json.dumps(sound)]
     for _ in range(count):
@@ -194,7 +200,9 @@ def _lines(random: Random, files: list[list[str]], first_id: int) -> list[tuple]
     return rows
 
 
-def _delimited(random: Random, columns: dict[str, list[str]], delimiter: str, size: int) -> list[str]:
+def _delimited(
+    random: Random, columns: dict[str, list[str]], delimiter: str, size: int
+) -> list[str]:
     labels = [label for label in columns if size > 100 or random.random() < 0.95]
     labels += [label or "" for label in random.choices(LABELS, k=random.choice([0, 0, 1, 4]))]
     if random.random() < 0.3:
@@ -223,7 +231,8 @@ def _enrollment(random: Random) -> list[str]:
         lines.append(f"D{member:12}{name:18}{'':26}{premium:9}{start:%Y%m%d}{end}")
         lines[-1] += pick(["", "", " " * 12, " " * 12 + "lost"])
     trailer = f"T{pick([count, count, count, 99, 'x']):>12}{pick([total, total, 1, '']):>18}"
-    return lines + random.choices(["", " " * 90, "d", "\x1a", "t1"], k=2) + [trailer] * pick([0, 1, 1, 1, 2])
+    lines += random.choices(["", " " * 90, "d", "\x1a", "t1"], k=2)
+    return lines + [trailer] * pick([0, 1, 1, 1, 2])
 
 
 def _roster(random: Random) -> tuple:
@@ -246,12 +255,15 @@ def _roster(random: Random) -> tuple:
 
 def _workbooks(random: Random) -> list[bytes]:
     pick = random.choice
-    odd = [None, "", " ", True, Raw("e", "<v>#N/A</v>"), Raw("str", "<f>A1</f><v>made</v>"), 1e21, 1e-7]
+    odd = [None, "", " ", True, Raw("e", "<v>#N/A</v>")]
+    odd += [Raw("str", "<f>A1</f><v>made</v>"), 1e21, 1e-7]
     odd += [Raw("inlineStr", "<is><r><t>rich </t></r><r><t>text</t></r></is>"), Styled(0.075, 9)]
     columns = {
         "Provider #": [7000000001, "7000000001", 7000000002, None],
         "Proc. Code": ["A1", "A1", Styled(420, "00000"), ""],
-        "Effective-Date": [Styled(n, pick([14, 22, "d\\-mmm"])) for n in (43830, 45292, 45321.999999)]
+        "Effective-Date": [
+            Styled(n, pick([14, 22, "d\\-mmm"])) for n in (43830, 45292, 45321.999999)
+        ]
         + ["01-31-2024 23:59:59", "01-31-2024 24:00:00", "02-30-2024 00:00:00"],
         "Rate (USD)": [Styled(1234.505, 4), Styled(-2.675, 2), 12.5, " 1, 0.5 ", "n/a", 1.234],
         "Remark": odd,
@@ -260,12 +272,15 @@ def _workbooks(random: Random) -> list[bytes]:
     books = [b"", b"no workbook", build_workbook({"Empty": {}})]
     for _ in range(10):
         labels = random.sample(list(columns), pick([4, 6, 6, 6]))
-        rates = [labels] + [[pick(columns[label]) for label in labels] for _ in range(pick([0, 15, 25]))]
-        sites = [["Site #", "Beds", None, "Beds"]] + [random.choices(odd, k=pick([0, 3, 8])) for _ in range(36)]
+        rate_count = pick([0, 15, 25])
+        rates = [labels] + [[pick(columns[label]) for label in labels] for _ in range(rate_count)]
+        sites = [["Site #", "Beds", None, "Beds"]]
+        sites += [random.choices(odd, k=pick([0, 3, 8])) for _ in range(36)]
         contacts = [["x", "Contact Name", "Ext. #"]] + [random.choices(odd, k=5) for _ in range(6)]
         sheets = {
             "Rates": grid(rates, top=pick([1, 3])),
-            pick(["Site List", "Site List", "site list"]): grid(sites, "B", 3) | {"A5": 1, "AAB9": 2},
+            pick(["Site List", "Site List", "site list"]): grid(sites, "B", 3)
+            | {"A5": 1, "AAB9": 2},
             "Summary": grid(contacts, "C", 2),
         }
         tables = {"Summary": (pick(["ContactList", "ContactList", "Other"]), "D2:F7")}
@@ -300,7 +315,7 @@ def _payment(random: Random, payment_id: int) -> tuple:
         payment_id,
         pick([None, 1, 1, 1, 2, 3, 7, 50, -(2**63), 2**63 - 1]),
         pick([None, "C99", *CLAIM_COLUMNS["Claim #"][10:]]),
-        pick([None, *map(Decimal, ("10.00", "-3.25", "0.00", "249.99", "250.00", "9999999999.99"))]),
+        pick([None, *map(Decimal, PAID_AMOUNTS)]),
         pick([None, "", "check "]),
         pick([*DAYS, date(2024, 6, 30), date(2024, 10, 1)]),
         pick([None, *TIMES]),

@@ -1,3 +1,5 @@
+"""The strict casts that a target's SQL can call."""
+
 from datetime import date
 from decimal import Decimal
 

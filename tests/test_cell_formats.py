@@ -1,3 +1,5 @@
+"""The text shown for numbers under spreadsheet format codes."""
+
 import pytest
 
 from loadbay.functions.cell_formats import number_formatter

@@ -12,7 +12,9 @@ from loadbay.sources.database import is_query, sql_server_url
 from tests.support.compare import assert_rows, plan_of
 
 # A third of the rows share one key and a tenth have none.
-VISITS = [(n, None if n % 10 == 0 else 7 if n % 3 == 0 else n**2 - 5000, f"v{n}") for n in range(3000)]
+VISITS = [
+    (n, None if n % 10 == 0 else 7 if n % 3 == 0 else n**2 - 5000, f"v{n}") for n in range(3000)
+]
 
 
 @pytest.fixture(scope="module")

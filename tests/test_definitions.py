@@ -1,3 +1,5 @@
+"""Checking and binding JSON load definitions."""
+
 import json
 from random import Random
 
@@ -44,7 +46,8 @@ def test_a_load_and_the_table_check_agree_on_every_verdict(spark):
     texts = odd_definitions(Random(4), 3000)
     expected = [(text, judge_definition(text)) for text in texts]
     expected.append((text_of()[:-1] + ', "a": 1, "a": 2}', "not_json"))
-    assert {verdict for _, verdict in expected} == {"ok", "not_json", "bad_kind", "bad_field", "bad_value"}
+    verdicts = {verdict for _, verdict in expected}
+    assert verdicts == {"ok", "not_json", "bad_kind", "bad_field", "bad_value"}
     assert [(text, verdict_of(text)) for text, _ in expected] == expected
     stored = spark.createDataFrame([row[:1] for row in expected], "definition_json string")
     assert_rows(with_verdicts(stored), expected)

@@ -1,3 +1,5 @@
+"""Splitting lines at delimiters and cutting them by widths."""
+
 from random import Random
 
 import pytest
@@ -30,7 +32,8 @@ def test_quoting_rules(spark):
 
 
 @pytest.mark.parametrize(
-    "delimiter", [",", "|", "||", "\t", " ", ", ", " | ", "ab", "§", "😀", "^", "]", "\x01", "\\", "&&"]
+    "delimiter",
+    [",", "|", "||", "\t", " ", ", ", " | ", "ab", "§", "😀", "^", "]", "\x01", "\\", "&&"],
 )
 def test_random_lines_split_as_by_a_character_walk(spark, delimiter):
     random = Random(delimiter)

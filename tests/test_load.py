@@ -20,11 +20,11 @@ from tests.support.compare import assert_rows
 from tests.support.workbook_builder import build_workbook, grid
 
 SOURCE = {"jsonClass": "CsvSource", "delimiter": ",", "hasHeader": True, "encoding": "UTF-8"}
+TARGET = {"jsonClass": "HiveTarget", "hiveDbName": "Sales", "tableName": "Orders", "hiveDir": "w"}
 
 
 def definition_text(source=SOURCE, **settings):
-    target = {"jsonClass": "HiveTarget", "hiveDbName": "Sales", "tableName": "Orders", "hiveDir": "w"}
-    return json.dumps({"source": source, "target": target | settings})
+    return json.dumps({"source": source, "target": TARGET | settings})
 
 
 @pytest.fixture
@@ -43,7 +43,9 @@ def orders(tmp_path):
     return str(tmp_path / "in")
 
 
-def test_a_load_prints_its_summary_and_registers_its_table(spark, warehouse, define, orders, capsys):
+def test_a_load_prints_its_summary_and_registers_its_table(
+    spark, warehouse, define, orders, capsys
+):
     table = run_load(warehouse, define(), [orders])
     assert table.dtypes == [("order_num", "string"), ("total_usd", "string")]
     assert_rows(spark.table("sales.orders"), [("1", "2.50"), ("2", "free")])
@@ -131,3 +133,18 @@ def test_command_line_appends_only_new_files(spark, define, orders, tmp_path):
     (tmp_path / "in" / "2.csv").write_text("Order #\n3\n")
     main(arguments)
     assert_rows(spark.table("sales.orders").select("order_num"), [("1",), ("2",), ("3",)])
+
+
+def test_command_line_registers_a_forgotten_table(spark, define, orders, tmp_path, capsys):
+    options = ["--output", str(tmp_path / "tables"), define()]
+    assert main(["--register", *options]) == 1
+    assert "no files" in capsys.readouterr().err
+    main([*options, orders])
+    spark.sql("DROP TABLE sales.orders")
+    assert main(["--register", *options]) == 0
+    assert spark.table("sales.orders").count() == 2
+
+
+def test_command_line_reports_a_missing_input_in_one_line(spark, define, tmp_path, capsys):
+    assert main([define(), str(tmp_path / "nowhere")]) == 1
+    assert capsys.readouterr().err.splitlines()[-1].startswith("loadbay: [PATH_NOT_FOUND]")

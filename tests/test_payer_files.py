@@ -126,7 +126,11 @@ def test_load_report(spark, data_dir, books):
     def size(names, rows):
         return len(rows), len(names)
 
-    settings = {"claim_lines": (",",), "registry_lines": ("|", True, 3), "remit_lines": ("||", False)}
+    settings = {
+        "claim_lines": (",",),
+        "registry_lines": ("|", True, 3),
+        "remit_lines": ("||", False),
+    }
     expected = [
         (landing, file_id, "CsvSource", *size(*brute_force.read_lines(lines, *how)))
         for landing, how in settings.items()

@@ -109,8 +109,8 @@ def test_frequent_values_keep_their_bounds(spark, data_dir, value_counts):
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, duck):
     amounts = defaultdict(list)
-    claims = duck.sql(f"SELECT proc_code, billed FROM ({feeds_duckdb.TYPED_CLAIMS}) ORDER BY billed")
-    for code, billed in claims.fetchall():
+    claims = f"SELECT proc_code, billed FROM ({feeds_duckdb.TYPED_CLAIMS}) ORDER BY billed"
+    for code, billed in duck.sql(claims).fetchall():
         amounts[code].append(billed)
     rows = profiles.billed_quantiles(spark, data_dir).collect()
     assert len(rows) == len(amounts)

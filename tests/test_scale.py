@@ -107,5 +107,6 @@ def test_large_files_are_compared_in_pieces(spark, configure):
         "if(id = 15002, 15006, id) AS line_no",
         "string(id DIV 3) AS line_text",
     )
-    listing = spark.createDataFrame([(1, datetime(2024, 1, 1, tzinfo=UTC))], ["file_id", "arrived_at"])
+    arrival = datetime(2024, 1, 1, tzinfo=UTC)
+    listing = spark.createDataFrame([(1, arrival)], ["file_id", "arrived_at"])
     assert_rows(repeated_files(lines, listing), [(0, 1, 10_000)])

@@ -73,9 +73,11 @@ def test_a_broken_workbook_is_named_and_passed_over(folder, new_run):
     (folder / "bad.xlsx").write_bytes(b"no workbook")
     (folder / "good.xlsx").write_bytes(build_workbook({"S": grid([["N"], [1]])}))
     definition = LoadDefinition(WorkbookSource(), TARGET)
-    landing.append_new_files(new_run(), definition, str(folder), files_per_batch=1).awaitTermination()
+    stream = landing.append_new_files(new_run(), definition, str(folder), files_per_batch=1)
+    stream.awaitTermination()
     assert_rows(new_run().read(TARGET).select("n"), [("1",)])
-    assert_rows(new_run().side_table(TARGET, UNREAD).selectExpr("right(file_id, 8)"), [("bad.xlsx",)])
+    unread = new_run().side_table(TARGET, UNREAD)
+    assert_rows(unread.selectExpr("right(file_id, 8)"), [("bad.xlsx",)])
 
 
 def test_a_replayed_batch_still_counts_as_seen(spark, folder, new_run):
@@ -95,7 +97,11 @@ def test_an_old_extract_that_lands_late_overwrites_nothing(spark, folder, new_ru
     listing = spark.createDataFrame(
         [(1, date(2024, 6, 30)), (2, date(2024, 3, 31))], "file_id long, batch_date date"
     )
-    deliveries = {1: "7000000001|new", 2: "7000000001|old\n7000000002|gone", 3: "7000000002|unlisted"}
+    deliveries = {
+        1: "7000000001|new",
+        2: "7000000001|old\n7000000002|gone",
+        3: "7000000002|unlisted",
+    }
     for file_id, rows in deliveries.items():
         (folder / f"{file_id}.txt").write_text(f"\n\n\nProvider #|Legal Name\n{rows}")
         table = upsert_registry(new_run(), str(folder), listing)

@@ -28,7 +28,12 @@ def test_ragged_lines_are_padded_and_cut(read):
 
 
 def test_files_are_matched_by_their_own_headers(read):
-    files = {"1.csv": "Cust #,Name\n1,x", "2.csv": "NAME,CUST#,`New`\ny,2,z", "3.csv": "Only", "4": ""}
+    files = {
+        "1.csv": "Cust #,Name\n1,x",
+        "2.csv": "NAME,CUST#,`New`\ny,2,z",
+        "3.csv": "Only",
+        "4": "",
+    }
     extract = read(DelimitedSource(), files)
     assert sorted(extract.columns) == ["`new`", "cust_num", "name", "only"]
     assert_rows(extract.select("cust_num", "name", "`new`"), [("1", "x", None), ("2", "y", "z")])
@@ -72,7 +77,12 @@ def test_headers_beyond_the_broadcast_limit_give_the_same_rows(read, configure,
 
 
 def test_paths_folders_and_globs_may_overlap(read):
-    files = {"in/a [1]%20.csv": "N\n1", "in/b.csv.gz": gzip.compress(b"N\n2"), "c.csv": "N\n3", "d": "N\n4"}
+    files = {
+        "in/a [1]%20.csv": "N\n1",
+        "in/b.csv.gz": gzip.compress(b"N\n2"),
+        "c.csv": "N\n3",
+        "d": "N\n4",
+    }
     table = read(DelimitedSource(), files, ["in", "*.csv", "c.csv", "in/b.csv.gz"]).table()
     assert_rows(table, [("1",), ("2",), ("3",)])
 

@@ -1,3 +1,5 @@
+"""Replacing, appending to and registering external tables."""
+
 from pathlib import Path
 
 import pytest
@@ -42,8 +44,9 @@ def test_files_of_an_earlier_run_are_listed_but_not_removed(spark, warehouse, la
 
 def test_a_failed_write_keeps_the_old_table(spark, warehouse, later_run, tmp_path):
     warehouse.replace(TARGET, spark.range(2))
+    failing = spark.range(99).selectExpr("if(id < 98, id, raise_error('x')) id")
     with pytest.raises(PySparkException):
-        warehouse.replace(TARGET, spark.range(99).selectExpr("if(id < 98, id, raise_error('x')) id"))
+        warehouse.replace(TARGET, failing)
     assert_rows(warehouse.read(TARGET), [(0,), (1,)])
     assert_rows(later_run.register(TARGET), [(0,), (1,)])
     assert files_of(warehouse.replace(TARGET, spark.range(1))) == parquet_files(tmp_path)

@@ -1,3 +1,5 @@
+"""Reading cells, ranges and named tables out of workbooks."""
+
 from random import Random
 
 import pytest
@@ -40,11 +42,18 @@ def test_cell_text(value, text):
 
 
 def test_rows_and_cells_may_leave_out_their_addresses():
-    rows = '<row><c><v>1</v></c><c r="D1"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>'
+    rows = '<row><c><v>1</v></c><c r="D1"><v>2</v></c><c><v>3</v></c></row>'
+    rows += "<row><c><v>4</v></c></row>"
     content = build_workbook({"S": {}}, parts={"xl/worksheets/sheet1.xml": sheet_xml(rows)})
     assert first_sheet(content) == {(1, 1): "1", (1, 4): "2", (1, 5): "3", (2, 1): "4"}
 
 
+def test_a_sheet_of_many_chunks_keeps_every_cell():
+    cells = {f"A{row_no}": f"text {row_no}" for row_no in range(1, 20_001)}
+    expected = {(int(address[1:]), 1): text for address, text in cells.items()}
+    assert first_sheet(build_workbook({"S": cells})) == expected
+
+
 def test_random_damage_raises_only_known_errors():
     # The corrupted bytes are made up for the test.
     random, sound = Random(3), build_workbook({"S": grid([["a", 1], [Styled(2, 14), True]])})
@@ -67,7 +76,8 @@ def test_addresses():
 
 
 def test_workbooks_are_matched_by_header(spark):
-    first = build_workbook({"Z": grid([["A", "B"], [1], [None, None], [None, None, "beyond"]], top=2)})
+    ragged = [["A", "B"], [1], [None, None], [None, None, "beyond"]]
+    first = build_workbook({"Z": grid(ragged, top=2)})
     second = build_workbook({"Y": grid([["C", "a"], ["x", "y"]]), "Z": grid([["other"], [1]])})
     extract = read(spark, WorkbookSource(), first, second)
     assert_rows(extract.select("a", "b", "c"), [("1", "", None), ("", "", None), ("y", None, "x")])
