@@ -47,7 +47,7 @@ def _append(
 ) -> DataFrame | None:
     if len(options.inputs) != 1:
         raise LoadError("--new-files follows exactly one folder")
-    append_new_files(warehouse, definition, options.inputs[0]).awaitTermination()
+    append_new_files(warehouse, definition, options.inputs[0])
     return warehouse.register(definition.target)
 
 

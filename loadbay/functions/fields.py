@@ -29,20 +29,22 @@ def split_fields(line: Column, delimiter: str) -> Column:
 
     ``line`` must not hold CR or LF: they serve as markers while the line is taken apart.
     """
-    at_every_delimiter = F.replace(line, F.lit(delimiter), F.lit("\n"))
-    field_per_line = F.when(_is_plain(line, delimiter), at_every_delimiter).otherwise(
-        _unwrap_fields(line, delimiter)
+    # Most lines hold only ordinary characters and no quote, and take the much cheaper way.
+    ordinary = r" -퟿" + (_literally(delimiter) if delimiter in set(BLANKS) else "")
+    is_plain = ~line.contains('"') & line.rlike(rf"^(?>[{ordinary}]*)\z")
+    return F.when(is_plain, _split_plain(line, delimiter)).otherwise(
+        F.split(_unwrap_fields(line, delimiter), "\n")
     )
-    return F.split(field_per_line, "\n")
 
 
-def _is_plain(line: Column, delimiter: str) -> Column:
-    """Whether a line has no quotes, padding or control characters, as most lines don't."""
+def _split_plain(line: Column, delimiter: str) -> Column:
+    """The fields of a line without quotes, in which the only blank is the space."""
+    if len(delimiter) > 1 or delimiter == " ":
+        line, delimiter = F.replace(line, F.lit(delimiter), F.lit("\n")), "\n"
     stop = _literally(delimiter)
-    framed = F.concat(F.lit(delimiter), line, F.lit(delimiter))
-    is_padded = framed.contains(f" {delimiter}") | framed.contains(f"{delimiter} ")
-    ordinary = rf'[[^"\x00-\x1F]{stop}]' if delimiter in set(BLANKS) else r'[^"\x00-\x1F]'
-    return line.rlike(rf"^(?>{ordinary}*)\z") & ~is_padded
+    is_padded = line.contains(f" {delimiter}") | line.contains(f"{delimiter} ")
+    unpadded = F.regexp_replace(line, f" (?<!  ) *+{stop} *+|{stop} ++", stop)
+    return F.split(F.trim(F.when(is_padded, unpadded).otherwise(line)), stop)
 
 
 def _unwrap_fields(line: Column, delimiter: str) -> Column:

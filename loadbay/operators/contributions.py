@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.profile import filled_counts
+from loadbay.functions.text import quoted
+from loadbay.operators.cells import with_column_names
 from loadbay.sources.extract import Extract
 
 
@@ -34,10 +35,18 @@ def column_supply(extract: Extract, table: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(F.count("*").alias("file_count"), F.sum("rows").alias("supplied_count"))
     )
-    return supplied.join(filled_counts(table), "column_name").selectExpr(
+    return supplied.join(_filled_counts(table), "column_name").selectExpr(
         "column_name",
         "file_count",
         "filled_count",
         "supplied_count - filled_count AS empty_count",
         "row_count - supplied_count AS absent_count",
     )
+
+
+def _filled_counts(table: DataFrame) -> DataFrame:
+    """Per column_name, the number of rows and of non-null values."""
+    counts = F.array(*(F.count(quoted(name)) for name in table.columns)).cast("array<bigint>")
+    totals = table.agg(F.count("*").alias("row_count"), counts.alias("counts"))
+    per_column = totals.selectExpr("row_count", "posexplode(counts) AS (column_no, filled_count)")
+    return with_column_names(per_column, table)

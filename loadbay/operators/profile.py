@@ -13,15 +13,6 @@ from loadbay.operators.cells import cells_of, with_column_names
 _HLL_BITS = 16
 
 
-def filled_counts(table: DataFrame) -> DataFrame:
-    """Per column, the number of rows and of non-null values."""
-    by_column = cells_of(table).groupBy("column_no")
-    counts = by_column.agg(
-        F.sum("weight").alias("row_count"), F.count("value").alias("filled_count")
-    )
-    return with_column_names(counts, table)
-
-
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values, lengths, and the most frequent (least) value.
 

@@ -24,10 +24,10 @@ def spread_files(files: DataFrame) -> DataFrame:
     """Deal whole files out over at least as many tasks as there are cores.
 
     Unpacking a file costs far more than moving its compressed bytes, so a scan that Spark sized
-    by bytes would leave most cores idle.
+    by bytes would leave most cores idle. A scan of many tasks per core evens out by itself.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")
+    cores, tasks = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    return files if tasks > 4 * cores else files.repartition(max(cores, tasks), "file_id")
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadbay.payer.feeds import (
@@ -56,8 +55,8 @@ def append_new_enrollments(warehouse: Warehouse, folder: str) -> DataFrame:
         .where("rec_type = 'D'")
         .select("member_id", "plan_num", "premium_cents", "cov_start", "cov_end")
     )
-    stream = landing.append_distinct(warehouse, target, details)
-    return _table_after(stream, warehouse, target, details.schema)
+    landing.append_distinct(warehouse, target, details)
+    return _table_so_far(warehouse, target, details.schema)
 
 
 def upsert_registry(warehouse: Warehouse, folder: str, listing: DataFrame) -> DataFrame:
@@ -75,9 +74,9 @@ def upsert_registry(warehouse: Warehouse, folder: str, listing: DataFrame) -> Da
         rows = extract.select(*kept, "_batch_date", "_id", "_line_no").where(HAS_PROVIDER_NUMBER)
         return rows.toDF(*kept, *NEWEST_EXTRACT_WINS.order)
 
-    stream = landing.merge_new_files(warehouse, definition, folder, providers, NEWEST_EXTRACT_WINS)
+    landing.merge_new_files(warehouse, definition, folder, providers, NEWEST_EXTRACT_WINS)
     schema = "".join(f"{name} string, " for name in kept) + "batch_date date, file_id bigint"
-    return _table_after(stream, warehouse, definition.target, schema).drop("line_no")
+    return _table_so_far(warehouse, definition.target, schema).drop("line_no")
 
 
 def count_arrivals(warehouse: Warehouse, listing_folder: str) -> DataFrame:
@@ -97,15 +96,15 @@ def count_arrivals(warehouse: Warehouse, listing_folder: str) -> DataFrame:
         )
     )
     target = payer_table("arrival_counts")
-    stream = landing.keep_totals(warehouse, target, counts)
-    return _table_after(stream, warehouse, target, counts.schema)
+    landing.keep_totals(warehouse, target, counts)
+    return _table_so_far(warehouse, target, counts.schema)
 
 
 def _append_feed(warehouse: Warehouse, feed: Feed, folder: str, shown: Sequence[str]) -> DataFrame:
     target = payer_table(f"landed_{feed.name}")
     definition = replace(feed.definition(warehouse.spark), target=target)
-    stream = landing.append_new_files(warehouse, definition, folder)
-    table = _table_after(stream, warehouse, target, "_file_id string")
+    landing.append_new_files(warehouse, definition, folder)
+    table = _table_so_far(warehouse, target, "_file_id string")
     rows = select_or_null(table, ("_file_id", *shown))
     return rows.select(_id_in_name("_file_id").alias("file_id"), *shown)
 
@@ -114,10 +113,7 @@ def _id_in_name(uri: str) -> Column:
     return F.regexp_extract(uri, r"/(-?[0-9]+)[^/]*\z", 1).try_cast("bigint")
 
 
-def _table_after(
-    stream: StreamingQuery, warehouse: Warehouse, target: TableTarget, schema: StructType | str
-) -> DataFrame:
-    """The table once the stream has stopped; no rows of ``schema`` if nothing ever landed."""
-    stream.awaitTermination()
+def _table_so_far(warehouse: Warehouse, target: TableTarget, schema: StructType | str) -> DataFrame:
+    """The stream's table; no rows of ``schema`` if nothing ever landed."""
     table = warehouse.register(target)
     return warehouse.spark.createDataFrame([], schema) if table is None else table

@@ -32,7 +32,8 @@ def claim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label in the header of every claim file, with the column name it gets."""
     headers = file_headers(CLAIMS.deliveries(spark, data_dir), CLAIMS.definition(spark).source)
-    return headers.selectExpr("*", "posexplode(names) AS (column_no, column_name)").selectExpr(
+    columns = headers.selectExpr("*", "posexplode_outer(names) AS (column_no, column_name)")
+    return columns.selectExpr(
         "file_id", "column_no", "nullif(labels[column_no], '') AS raw_name", "column_name"
     )
 

@@ -93,8 +93,9 @@ def _usual_records(lines: DataFrame) -> DataFrame:
         F.expr("sum(digits) AS digits"),
     )
     header_test = "2 * min_by(first_digits, start) <= sum(digits) / sum(record_count)"
+    # The outer explode keeps Spark from inferring a filter that computes every shape again.
     by_field_count = (
-        shapes.selectExpr("*", "posexplode(shape) AS (delimiter_no, fields)")
+        shapes.selectExpr("*", "posexplode_outer(shape) AS (delimiter_no, fields)")
         .groupBy("file_id", "delimiter_no", "fields")
         .agg(
             F.expr("sum(record_count) AS record_count"),

@@ -16,7 +16,7 @@ from loadbay.sources.database import Connection
 from loadbay.sources.extract import Extract
 from loadbay.sources.reader import Inputs, read_source
 from loadbay.storage import scratch_scope
-from loadbay.tuning import file_scan_settings, session_defaults
+from loadbay.tuning import WIDE_ROWS, file_scan_settings, session_defaults
 
 UNREAD = "unread"
 _UNREAD_SHOWN = 20
@@ -43,7 +43,8 @@ def run_load(
     target = definition.target
     print(describe_load(definition, inputs), flush=True)
     scans_files = not isinstance(inputs, DataFrame) and isinstance(definition.source, FileSource)
-    with scratch_scope(), session_defaults(spark, file_scan_settings(spark) if scans_files else {}):
+    settings = WIDE_ROWS | (file_scan_settings(spark) if scans_files else {})
+    with scratch_scope(), session_defaults(spark, settings):
         extract = read_source(spark, definition.source, inputs, connection)
         rows = extract.select(*extract.columns, *target.expected_columns)
         try:

@@ -42,7 +42,7 @@ def scan_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # The listing writes file:///a where the scan writes file:/a.
     same_file = F.expr("replace(uri, ':///', ':/') = replace(file_id, ':///', ':/')")
     empty = listed.join(files.select("file_id"), same_file, "left_anti")
-    return files.union(empty.selectExpr("uri", "substring_index(uri, '/', -1)", "X''"))
+    return files.union(empty.selectExpr("uri", "substring_index(uri, '/', -1)", "X''").coalesce(1))
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:

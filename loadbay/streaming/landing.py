@@ -2,6 +2,9 @@
 
 A stream saves its progress in its table's folder, so a new run resumes where the last one stopped.
 A micro-batch may be replayed after a crash; every sink here gives the same table if it is.
+
+With ``every``, like ``"1 minute"``, a call returns the running query. Without it, the call takes
+in the files that are there and returns once the query has ended.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from loadbay.sources.charsets import decoded
 from loadbay.sources.files import TEXT_BLOCK_COLUMNS, WHOLE_FILE_COLUMNS, number_lines
 from loadbay.sources.reader import needs_whole_files, read_deliveries
 from loadbay.storage import scratch_scope
-from loadbay.tuning import STATE_ON_DISK, file_scan_settings, session_defaults
+from loadbay.tuning import STATE_ON_DISK, WIDE_ROWS, file_scan_settings, session_defaults
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,8 +47,7 @@ def append_new_files(
     """Append each file that lands in ``folder`` to the definition's table, with its ``_file_id``.
 
     The table grows new columns as files bring them. The target's SQL, if any, is applied to each
-    micro-batch, so it should work row by row. Without ``every`` (like ``"1 minute"``) the stream
-    stops once it has loaded the files that are there.
+    micro-batch, so it should work row by row.
     """
     target = definition.target
     print(describe_load(definition, [folder]), flush=True)
@@ -132,14 +134,19 @@ def start_stream(
     every: str | None,
     state_on_disk: bool = False,
 ) -> StreamingQuery:
-    """Start or resume the stream that feeds ``target``."""
+    """Start or resume the stream that feeds ``target``; without ``every``, wait for its end."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = warehouse.folder(target) / "progress"
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
-    settings = file_scan_settings(warehouse.spark) | (STATE_ON_DISK if state_on_disk else {})
-    # A query copies the session's settings when it starts, and keeps them.
+    settings = WIDE_ROWS | file_scan_settings(warehouse.spark)
+    if state_on_disk:
+        settings |= STATE_ON_DISK
+    # A query keeps the settings it starts with, but its scans ask the session for every batch.
     with session_defaults(warehouse.spark, settings):
-        return writer.start()
+        query = writer.start()
+        if every is None:
+            query.awaitTermination()
+    return query
 
 
 def _for_each_delivery(

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# From some 25 columns on, a row's generated code outgrows what the JVM compiles as one method.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Streaming state that grows with the data belongs on disk, not on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +34,7 @@ def file_scan_settings(spark: SparkSession) -> dict[str, str]:
     """
     cores = spark.sparkContext.defaultParallelism
     return {
-        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.files.openCostInBytes": "16k",
         "spark.sql.files.minPartitionNum": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
     }

@@ -47,6 +47,7 @@ def test_very_long_fields_are_kept_whole(spark):
     words, escapes, gap = "word " * 200_000, r"a\"" * 200_000, " " * 500_000
     cases = {
         f"{words}x,b": [f"{words}x", "b"],
+        f"a{gap}b ,{gap}c{gap}": [f"a{gap}b", "c"],
         f' {words},"{escapes}",a{gap}b{gap}': [words.strip(), 'a"' * 200_000, f"a{gap}b"],
     }
     assert_rows(split(spark, cases), cases.items())

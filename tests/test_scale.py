@@ -35,7 +35,7 @@ def test_typing_claims_shuffles_nothing_and_splits_each_line_once(spark, usual_d
     claims = feeds.CLAIMS.extract(spark, usual_dir).table()
     plan = plan_of(run_sql(spark, feeds.stored_sql("typed_claims"), {"typed_claims": claims}))
     assert "hashpartitioning" not in plan and "Python" not in plan
-    assert plan.count("split(") == 1
+    assert plan.count("split(trim(") == 1
 
 
 def test_headers_are_found_before_the_shuffle(spark, usual_dir):

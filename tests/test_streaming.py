@@ -56,6 +56,16 @@ def test_files_are_appended_once_across_a_crash(folder, new_run):
     assert_rows(table, [("1.csv", "1", None), ("1.csv", "1", None), ("2.csv", "2", "x")])
 
 
+def test_small_files_are_packed_into_few_tasks(spark, folder, new_run):
+    cores = spark.sparkContext.defaultParallelism
+    for file_no in range(70 * cores):
+        (folder / f"{file_no}.csv").write_text("A\n1\n")
+    landing.append_new_files(new_run(), LoadDefinition(DelimitedSource(), TARGET), str(folder))
+    table = new_run().read(TARGET)
+    assert table.count() == 70 * cores
+    assert len(table.inputFiles()) <= cores + 1
+
+
 def test_a_running_stream_applies_the_targets_sql(folder, new_run):
     target = TableTarget("streams", "shaped", "w", "SELECT strict_count(a) AS n FROM shaped")
     definition = LoadDefinition(DelimitedSource(), target)
