@@ -14,22 +14,18 @@ from loadbay.sources.batches import batches_of, rows_of
 def name_source_columns(labels: DataFrame) -> DataFrame:
     """Add the clean, distinct ``column_name`` to (source_id, column_no, raw_name) rows.
 
-    Suffixes go out in column order, but only names with the same stem (the name without trailing
-    digits and underscores) can compete for one. So sources are split by stem, and each stem's
-    names stream through a task in order.
+    Suffixes go out in column order, but only names with the same stem (the name without endings
+    like ``_2``) can compete for one. So sources are split by stem, and each stem's names stream
+    through a task in order.
     """
     wanted = F.coalesce(F.nullif(cleaned(F.col("raw_name")), F.lit("")), F.expr("'c' || column_no"))
+    # The stem is only a key, so it may be spelled backwards, which lets the pattern be anchored.
+    stem = F.regexp_replace(F.reverse("column_name"), "^(?:[0-9]++_)++", "").alias("stem")
     rivals = (
         labels.select("source_id", "column_no", "raw_name")
         .distinct()
         .withColumn("column_name", wanted)
-        .selectExpr(
-            "source_id",
-            "trim(TRAILING '_0123456789' FROM column_name) AS stem",
-            "column_no",
-            "raw_name",
-            "column_name",
-        )
+        .select("source_id", stem, "column_no", "raw_name", "column_name")
         .repartition("source_id", "stem")
         .sortWithinPartitions("source_id", "stem", "column_no")
     )

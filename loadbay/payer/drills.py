@@ -5,6 +5,7 @@ Each works in a database of its own.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 
@@ -66,7 +67,8 @@ def restore_lost_catalog(
 ) -> DataFrame:
     """Load the remits, drop table and database, register the files again and query the table."""
     output_dir = output_dir or scratch_folder(spark, "output").path
-    target = TableTarget("catalog_drill", "remits", "drills")
+    # Dropping a database deletes its folder, so it has to be one that this call creates.
+    target = TableTarget(f"catalog_drill_{uuid.uuid4().hex[:16]}", "remits", "drills")
     definition = replace(REMITS.definition(spark), target=target)
     run_load(Warehouse(spark, output_dir), definition, REMITS.deliveries(spark, data_dir))
     spark.sql(f"DROP TABLE {target.name}")

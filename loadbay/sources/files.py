@@ -35,14 +35,26 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def scan_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The bytes of files, including the empty ones that Spark lists but doesn't scan."""
+    """The bytes of files, empty ones included."""
     scan = _scan(spark, paths, "binaryFile")
-    files = scan.selectExpr(*WHOLE_FILE_COLUMNS)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
+    return scan.selectExpr(*WHOLE_FILE_COLUMNS).union(_empty_files(scan))
+
+
+def scan_empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Only the empty files, as whole files; nothing is opened to find them."""
+    return _empty_files(_scan(spark, paths, "binaryFile"))
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files that Spark lists but, as they have no bytes, gives no row for."""
+    uris = pa.table({"uri": pa.array(input_files(scan), pa.string())})
+    scanned = scan.selectExpr("_metadata.file_path")
     # The listing writes file:///a where the scan writes file:/a.
-    same_file = F.expr("replace(uri, ':///', ':/') = replace(file_id, ':///', ':/')")
-    empty = listed.join(files.select("file_id"), same_file, "left_anti")
-    return files.union(empty.selectExpr("uri", "substring_index(uri, '/', -1)", "X''").coalesce(1))
+    same_file = F.expr("replace(uri, ':///', ':/') = replace(file_path, ':///', ':/')")
+    empty = scan.sparkSession.createDataFrame(uris).join(scanned, same_file, "left_anti")
+    return empty.coalesce(1).selectExpr(
+        "uri AS file_id", "substring_index(uri, '/', -1) AS file_name", "X'' AS file_bytes"
+    )
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:

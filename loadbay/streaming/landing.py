@@ -17,18 +17,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loadbay.errors import LoadError
 from loadbay.functions.fields import cut_fields
-from loadbay.plans.load import describe_load, report_unread, run_sql
+from loadbay.plans.load import UNREAD, describe_load, report_unread, run_sql
 from loadbay.settings import (
     DatabaseSource,
     FileSource,
     FixedWidthSource,
     LoadDefinition,
     TableTarget,
+    WorkbookSource,
 )
 from loadbay.sinks.merge import LatestWins, merge_rows
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.charsets import decoded
-from loadbay.sources.files import TEXT_BLOCK_COLUMNS, WHOLE_FILE_COLUMNS, number_lines
+from loadbay.sources.files import (
+    TEXT_BLOCK_COLUMNS,
+    WHOLE_FILE_COLUMNS,
+    number_lines,
+    scan_empty_files,
+)
 from loadbay.sources.reader import needs_whole_files, read_deliveries
 from loadbay.storage import scratch_scope
 from loadbay.tuning import STATE_ON_DISK, WIDE_ROWS, file_scan_settings, session_defaults
@@ -53,6 +59,8 @@ def append_new_files(
     print(describe_load(definition, [folder]), flush=True)
 
     def append(deliveries: DataFrame, batch: str) -> None:
+        if isinstance(definition.source, WorkbookSource):
+            deliveries = deliveries.union(_unreported_empty_files(warehouse, target, folder))
         extract = read_deliveries(deliveries, definition.source)
         rows = extract.select("_file_id", *extract.columns, *target.expected_columns)
         if target.sql is not None:
@@ -177,5 +185,12 @@ def _for_each_delivery(
     return files.writeStream.foreachBatch(read)
 
 
+def _unreported_empty_files(warehouse: Warehouse, target: TableTarget, folder: str) -> DataFrame:
+    """A file stream passes over empty files, yet an empty workbook is a failed delivery."""
+    empty = scan_empty_files(warehouse.spark, [folder])
+    reported = warehouse.side_table(target, UNREAD)
+    return empty if reported is None else empty.join(reported, "file_id", "left_anti")
+
+
 def _batch_name(batch_no: int) -> str:
     return f"batch-{batch_no:09d}"

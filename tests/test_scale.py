@@ -9,6 +9,7 @@ from loadbay import DelimitedSource
 from loadbay.operators.changes import repeated_files
 from loadbay.operators.hierarchy import top_ancestors
 from loadbay.operators.joins import BROADCAST_SETTING, join_lookup
+from loadbay.operators.naming import name_source_columns
 from loadbay.operators.ordering import number_within
 from loadbay.payer import feeds
 from loadbay.plans.load import run_sql
@@ -92,6 +93,16 @@ def test_reports_split_a_key_that_holds_a_third_of_the_claims(spark, configure,
     assert "skew=true" in plan_of(result)
 
 
+def test_one_very_wide_source_is_named_across_tasks(spark, configure):
+    configure(AS_IF_LARGE)
+    labels = spark.range(20_000).selectExpr(
+        "1L AS source_id", "int(id) AS column_no", "'Field' || (id DIV 2) AS raw_name"
+    )
+    named = name_source_columns(labels).select("column_no", "column_name")
+    assert_rows(named, [(n, f"field{n // 2}" + "_2" * (n % 2)) for n in range(20_000)])
+    assert largest_share(named) < 0.15
+
+
 def test_a_long_chain_and_a_large_ring(spark):
     chain = spark.range(1000).selectExpr("id", "nullif(id - 1, -1) AS parent_id")
     ring = spark.range(2000, 2500).selectExpr("id", "2000 + (id + 1) % 500")

@@ -90,6 +90,15 @@ def test_a_broken_workbook_is_named_and_passed_over(folder, new_run):
     assert_rows(unread.selectExpr("right(file_id, 8)"), [("bad.xlsx",)])
 
 
+def test_an_empty_workbook_is_named_once(folder, new_run):
+    definition = LoadDefinition(WorkbookSource(), TARGET)
+    for name, content in (("empty.xlsx", b""), ("good.xlsx", build_workbook({"S": {"A1": "N"}}))):
+        (folder / name).write_bytes(content)
+        landing.append_new_files(new_run(), definition, str(folder))
+    unread = new_run().side_table(TARGET, UNREAD)
+    assert_rows(unread.selectExpr("right(file_id, 10)"), [("empty.xlsx",)])
+
+
 def test_a_replayed_batch_still_counts_as_seen(spark, folder, new_run):
     def follow(warehouse):
         records = landing.fixed_width_records(spark, FixedWidthSource((("a", 2),)), str(folder))
