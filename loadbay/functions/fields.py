@@ -30,7 +30,7 @@ def split_fields(line: Column, delimiter: str) -> Column:
     ``line`` must not hold CR or LF: they serve as markers while the line is taken apart.
     """
     # Most lines hold only ordinary characters and no quote, and take the much cheaper way.
-    ordinary = r" -퟿" + (_literally(delimiter) if delimiter in set(BLANKS) else "")
+    ordinary = r"\x20-\x{D7FF}" + (_literally(delimiter) if delimiter in set(BLANKS) else "")
     is_plain = ~line.contains('"') & line.rlike(rf"^(?>[{ordinary}]*)\z")
     return F.when(is_plain, _split_plain(line, delimiter)).otherwise(
         F.split(_unwrap_fields(line, delimiter), "\n")

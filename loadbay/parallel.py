@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.storage import input_file_count
+
 JOBS_AT_ONCE = 8
 
 
@@ -36,4 +38,7 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     That happens with inputs that can't be split, such as one gzip file. Others aren't shuffled.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.hint("rebalance") if 2 * lines.rdd.getNumPartitions() < cores else lines
+    # Files are counted first, because counting a plan's tasks runs any shuffles that it has.
+    if input_file_count(lines) < cores / 2 and lines.rdd.getNumPartitions() < cores / 2:
+        return lines.hint("rebalance")
+    return lines

@@ -19,7 +19,7 @@ LEGACY_RECORD_LAYOUT = (("region_code", 4), ("account_num", 10), ("opened", 8),
 def claim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every non-blank claim line, headers included; an empty field is null."""
     line = F.col("line_text")
-    fields = split_fields(line, CLAIMS.definition(spark).source.delimiter)
+    fields = split_fields(line, CLAIMS.definition(spark).source.separator)
     return (
         CLAIMS.deliveries(spark, data_dir)
         .where(has_text(line))

@@ -1,7 +1,12 @@
-"""The settings of a load: what to read, and which table to build from it."""
+"""The settings of a load: what to read, and which table to build from it.
+
+In each class, ``KIND`` is the name that stands for it in a JSON definition, and ``SUMMARY`` the
+format of the line that a load prints about it.
+"""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -9,6 +14,9 @@ from loadbay.errors import DefinitionError
 
 DEFAULT_ENCODING = "UTF-8"
 
+# What follows a backslash in a delimiter, and the character meant, as in Spark's CSV options.
+_ESCAPES = {"t": "\t", "b": "\b", "f": "\f", "'": "'", "\\": "\\", "u0000": "\0"}
+
 
 @dataclass(frozen=True)
 class DelimitedSource:
@@ -26,6 +34,11 @@ class DelimitedSource:
         if not self.delimiter or (self.skip_lines or 0) < 0:
             raise DefinitionError("bad_value", "the delimiter is empty or skip_lines is negative")
 
+    @property
+    def separator(self) -> str:
+        """The characters between fields: the delimiter, with backslash escapes resolved."""
+        return re.sub(r"\\(u0000|.)", lambda pair: _ESCAPES.get(pair[1], pair[0]), self.delimiter)
+
     def summary(self) -> str:
         skipped = "None" if self.skip_lines is None else f"Some({self.skip_lines})"
         return self.SUMMARY % (self.delimiter, str(self.has_header).lower(), self.encoding, skipped)

@@ -26,6 +26,7 @@ from loadbay.storage import OwnFolder, SharedPath, scratch_folder
 
 _VERSION = re.compile(r"v(\d+)-[0-9a-f]+")
 _ROWS, _PUBLISHED = "rows", "_PUBLISHED"
+_STAGE, _PENDING = "stage", "pending"
 
 # Parquet can't store a table without columns, which is what inputs without any header give.
 _PLACEHOLDER = "_no_columns"
@@ -98,7 +99,7 @@ class Warehouse:
             self._schemas[version.path] = StructType()
         for name, part in {**side_tables, _ROWS: rows}.items():
             if not (version / name / batch).exists():
-                pending = OwnFolder(version, "pending")
+                pending = OwnFolder(version, _PENDING)
                 _write(part, pending)
                 pending.move_to(version / name / batch)
         known = self._schema(version)
@@ -108,6 +109,7 @@ class Warehouse:
         return self._point_at(target, version)
 
     def has_batch(self, target: TableTarget, batch: str) -> bool:
+        """Whether a batch of this name has been appended."""
         version = self._current_version(target)
         return version is not None and (version / _ROWS / batch).exists()
 
@@ -129,21 +131,27 @@ class Warehouse:
     def stage(self, target: TableTarget, rows: DataFrame) -> DataFrame:
         """Write ``rows`` over this run's staging folder for the target, and read them back."""
         if target.name not in self._stages:
-            self._stages[target.name] = OwnFolder(self.folder(target), "stage")
+            self._stages[target.name] = OwnFolder(self.folder(target), _STAGE)
         folder = self._stages[target.name]
         schema = _write(rows, folder, mode="overwrite")
         return self.spark.read.schema(schema).parquet(folder.path).drop(_PLACEHOLDER)
 
     def discard_stage(self, target: TableTarget) -> None:
+        """Remove this run's staging folder for the target, if it has one."""
         if folder := self._stages.pop(target.name, None):
             folder.remove()
 
     def leftovers(self, target: TableTarget) -> list[str]:
-        """Versions and stages that the table no longer uses, for a retention job to remove."""
+        """Folders that the table doesn't use, for a retention job to remove.
+
+        They are superseded or unfinished versions, stages, and batches that were never appended.
+        """
         folder, current = self.folder(target), self._current_version(target)
-        names = [n for n in folder.names() if _VERSION.fullmatch(n) or n.startswith("stage-")]
-        paths = [(folder / name).path for name in names]
-        return [path for path in paths if current is None or path != current.path]
+        unused = [version for _, version in self._versions(target)] + _labelled(folder, _STAGE)
+        if current is not None:
+            unused = [other for other in unused if other.path != current.path]
+            unused += _labelled(current, _PENDING)
+        return [other.path for other in unused]
 
     def _directory(self, target: TableTarget) -> SharedPath:
         if self._root is None:
@@ -184,6 +192,10 @@ class Warehouse:
         return table.drop(_PLACEHOLDER)
 
 
+def _labelled(parent: SharedPath, label: str) -> list[SharedPath]:
+    return [parent / name for name in parent.names() if name.startswith(f"{label}-")]
+
+
 def _storable(rows: DataFrame) -> DataFrame:
     return rows if rows.columns else rows.withColumn(_PLACEHOLDER, F.lit(None).cast("string"))
 

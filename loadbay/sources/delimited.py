@@ -38,11 +38,14 @@ def read_delimited(
         carried += [name for name in files.columns if name != "file_id"]
     layouts = Layouts(headers)
     text = F.col("line_text")
+    records = layouts.attach(spread_lines(lines).where(has_text(text)))
+    if source.has_header:
+        records = records.where("line_no > header_no")
+    elif source.skip_lines:
+        records = records.where("line_no >= header_no")
     rows = (
-        layouts.attach(spread_lines(lines).where(has_text(text)))
-        .where("line_no > header_no" if source.has_header else "line_no >= header_no")
-        .withColumn("line_text", decoded(text, source.encoding))
-        .withColumn("fields", evaluated_once(split_fields(text, source.delimiter)))
+        records.withColumn("line_text", decoded(text, source.encoding))
+        .withColumn("fields", evaluated_once(split_fields(text, source.separator)))
         .selectExpr(
             *(f"{quoted(name)} AS {quoted('_' + name)}" for name in carried),
             "size(fields) AS _field_count",
@@ -72,7 +75,7 @@ def file_headers(lines: DataFrame, source: DelimitedSource) -> DataFrame:
         .groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("raw"))
         .select("file_id", "header_no", decoded(F.col("raw"), source.encoding).alias("header_text"))
-        .withColumn("labels", split_fields(F.col("header_text"), source.delimiter))
+        .withColumn("labels", split_fields(F.col("header_text"), source.separator))
         .withColumn("names", name(F.col("labels")))
     )
 

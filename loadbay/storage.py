@@ -85,6 +85,11 @@ def input_files(scan: DataFrame) -> list[str]:
     return listing.split("\n") if listing else []
 
 
+def input_file_count(scan: DataFrame) -> int:
+    """The number of files that ``scan`` reads, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 _scratch_roots: dict[tuple[str, str], OwnFolder] = {}
 _scratch_lock = threading.Lock()
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)

@@ -36,7 +36,7 @@ def file_scan_settings(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.files.openCostInBytes": "16k",
         "spark.sql.files.minPartitionNum": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(2 * cores, 32)),
     }
 
 

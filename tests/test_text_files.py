@@ -7,7 +7,7 @@ import pytest
 from loadbay import DefinitionError, DelimitedSource, FixedWidthSource, LoadError, read_source
 from loadbay.operators.joins import BROADCAST_SETTING
 from loadbay.sources import layouts
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -51,6 +51,21 @@ def test_each_headerless_file_is_as_wide_as_its_first_line(read):
     assert_rows(table, [("1", "2", None), ("3", "4", None), ("5", "6|7", "8")])
 
 
+def test_lines_are_counted_only_where_some_must_be_dropped(read):
+    files = {"a": "banner\n\n1,2"}
+    assert "Python" not in plan_of(read(DelimitedSource(has_header=False), files).table())
+    assert "Python" not in plan_of(read(FixedWidthSource((("a", 1),)), files).table())
+    assert_rows(read(DelimitedSource(has_header=False, skip_lines=1), files).table(), [("1", "2")])
+
+
+@pytest.mark.parametrize(
+    ("delimiter", "separator"), [(r"\t", "\t"), (r"\\t", r"\t"), (r"\u0000", "\0"), ("\\", "\\")]
+)
+def test_a_delimiter_may_be_written_with_escapes(read, delimiter, separator):
+    table = read(DelimitedSource(delimiter), {"a": f"A{separator}B\n1{separator} 2"}).table()
+    assert_rows(table.select("a", "b"), [("1", "2")])
+
+
 @pytest.mark.parametrize("block_bytes", [7, 64, 1 << 27])
 def test_banners_are_skipped_per_file_however_files_are_split(read, configure, block_bytes):
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})

@@ -102,6 +102,16 @@ def test_a_batch_is_appended_once_and_may_add_columns(spark, warehouse, later_ru
     assert_rows(later_run.read(TARGET).select("a", "b"), [("x", None), ("z", "y")])
 
 
+def test_a_batch_that_fails_stays_out_of_the_table_and_is_listed(spark, warehouse):
+    warehouse.append(TARGET, "batch-0", spark.range(1))
+    failing = spark.range(99).selectExpr("if(id < 98, id, raise_error('x')) id")
+    with pytest.raises(PySparkException):
+        warehouse.append(TARGET, "batch-1", failing)
+    assert_rows(warehouse.register(TARGET), [(0,)])
+    [leftover] = warehouse.leftovers(TARGET)
+    assert "/pending-" in leftover
+
+
 def test_scratch_tables_go_with_their_scope(spark):
     kept = materialise(spark.range(1), "kept")
     with scratch_scope():
