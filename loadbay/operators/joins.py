@@ -36,25 +36,37 @@ def join_lookup(
     The lookup is measured, unless its ``size`` is given, and broadcast if it is within the limit.
     """
     if size is None:
-        each = row_bytes(lookup.columns)
-        total, largest_row = lookup.agg(F.sum(each), F.max(each)).first()
-        size = LookupSize(total or 0, largest_row or 0)
+        size = LookupSize(*lookup.agg(*_measures(lookup)).first())
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size.total <= limit:
         return rows.join(F.broadcast(lookup), key)
     return _join_hot_keys_apart(rows, lookup, key, capacity=limit // size.largest_row)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, which has one row per key.
+
+    The range of the wanted keys is pushed into the scan, so that data stored in key order is
+    mostly skipped and not read.
+    """
+    keys = wanted.select(key)
+    low, high, *size = keys.agg(F.min(key), F.max(key), *_measures(keys)).first()
+    return join_lookup(rows.where(F.col(key).between(low, high)), keys, key, LookupSize(*size))
+
+
+def _measures(lookup: DataFrame) -> list[Column]:
+    """The aggregates that give a :class:`LookupSize`."""
+    each = row_bytes(lookup.columns)
+    return [F.zeroifnull(F.sum(each)), F.zeroifnull(F.max(each))]
+
+
 def _join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str, capacity: int) -> DataFrame:
-    """Broadcast the lookup rows of the hot keys, and join the other keys by a shuffle.
+    """Broadcast the lookup rows of the ``capacity`` most frequent keys, and shuffle the rest.
 
-    A key is hot if it has more than 1/capacity of all rows, so at most ``capacity`` keys are.
+    No shuffled key can then have more than 1/capacity of all rows.
     """
-    counts = materialise(rows.groupBy(key).count(), "key-counts")
-    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
-    if not total or largest * capacity <= total:
-        return rows.join(lookup.hint("merge"), key)
-    hot_keys = F.broadcast(counts.where(F.col("count") > total // capacity).select(key))
+    most_frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(capacity)
+    hot_keys = F.broadcast(materialise(most_frequent.select(key), "hot-keys"))
     hot = rows.join(F.broadcast(lookup.join(hot_keys, key, "left_semi")), key)
     rest = rows.join(hot_keys, key, "left_anti").join(lookup.hint("merge"), key)
     return hot.unionByName(rest)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.changes import changed_keys
-from loadbay.operators.joins import join_lookup
+from loadbay.operators.joins import rows_with_keys
 from loadbay.payer.feeds import CLAIMS, HAS_PROVIDER_NUMBER, REGISTRY, payer_table, stored_sql
 from loadbay.payer.tables import read_table
 from loadbay.plans.load import run_load, run_sql
@@ -28,8 +28,8 @@ def reload_registry(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse, definition = Warehouse.under(spark, output_dir), REGISTRY.definition(spark)
     lines, batches = REGISTRY.deliveries(spark, data_dir), _batch_dates(spark, data_dir)
     for day in _delivered(batches, lines).agg(F.min("batch_date"), F.max("batch_date")).first():
-        files = batches.where(F.col("batch_date") == day).select("file_id")
-        run_load(warehouse, definition, join_lookup(lines, files, "file_id"))
+        files = batches.where(F.col("batch_date") == day)
+        run_load(warehouse, definition, rows_with_keys(lines, files, "file_id"))
     table = warehouse.read(definition.target)
     shown = ("provider_num", "legal_name", "addr_line_1", "state_code", "last_update")
     return select_or_null(table, shown).withColumn("column_count", F.lit(len(table.columns)))
@@ -41,8 +41,9 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_first = _delivered(batches, lines).distinct().orderBy(F.desc("batch_date"))
     days = [row.batch_date for row in newest_first.take(2)]
     files = batches.where(F.col("batch_date").isin(days))
+    compared_lines = rows_with_keys(lines, files, "file_id")
     rows = (
-        read_delimited(lines, REGISTRY.definition(spark).source, files)
+        read_delimited(compared_lines, REGISTRY.definition(spark).source, files)
         .select("_batch_date", *REGISTRY.columns)
         .where(HAS_PROVIDER_NUMBER)
         .withColumn("is_new", F.col("_batch_date") == max(days, default=None))
@@ -58,7 +59,8 @@ def merge_claim_files(warehouse: Warehouse, lines: DataFrame, files: DataFrame)
     spark = warehouse.spark
 
     def versions(new_files: DataFrame) -> DataFrame:
-        extract = read_delimited(lines, CLAIMS.definition(spark).source, new_files)
+        new_lines = rows_with_keys(lines, new_files, "file_id")
+        extract = read_delimited(new_lines, CLAIMS.definition(spark).source, new_files)
         claims = extract.select("_file_id", "_line_no", "_arrived_at", *CLAIMS.columns)
         return run_sql(spark, stored_sql("claim_versions"), {"claims": claims})
 
@@ -81,6 +83,7 @@ def latest_claims(
 
 
 def _batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed files that have a batch_date."""
     return read_table(spark, data_dir, "landed_files").select("file_id", "batch_date").dropna()
 
 

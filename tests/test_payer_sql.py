@@ -5,6 +5,7 @@ from math import ceil, floor
 
 import pytest
 
+from loadbay.operators.joins import BROADCAST_SETTING
 from loadbay.payer import (
     audits,
     audits_duckdb,
@@ -78,6 +79,16 @@ def test_job_matches_its_sql(spark, data_dir, duck_with_rates, job):
     assert_matches_sql(job(spark, data_dir), duck_with_rates, JOBS[job])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [loads.load_mended_claims, audits.repeated_claim_files, reloads.registry_changes],
+    ids=lambda job: job.__name__,
+)
+def test_job_gives_the_same_when_little_may_be_broadcast(spark, data_dir, duck, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: 40})
+    assert_matches_sql(job(spark, data_dir), duck, JOBS[job])
+
+
 @pytest.fixture(scope="module")
 def value_counts(duck):
     counts = {name: {} for name in feeds_duckdb.CLAIM_COLUMNS.split(", ")}

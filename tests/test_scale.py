@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay import DelimitedSource
 from loadbay.operators.changes import repeated_files
 from loadbay.operators.hierarchy import top_ancestors
-from loadbay.operators.joins import BROADCAST_SETTING, join_lookup
+from loadbay.operators.joins import BROADCAST_SETTING, join_lookup, rows_with_keys
 from loadbay.operators.naming import name_source_columns
 from loadbay.operators.ordering import number_within
 from loadbay.payer import feeds
@@ -60,6 +60,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, configure):
     assert largest_share(joined) < 0.15
 
 
+def test_the_range_of_wanted_keys_reaches_the_scan(spark):
+    rows = materialise(spark.range(100).selectExpr("id DIV 10 AS key", "id"), "rows")
+    chosen = rows_with_keys(rows, spark.createDataFrame([(3,), (5,)], "key long"), "key")
+    assert_rows(chosen, [(n // 10, n) for n in (*range(30, 40), *range(50, 60))])
+    assert "GreaterThanOrEqual(key,3), LessThanOrEqual(key,5)" in plan_of(chosen, "formatted")
+
+
 def test_a_large_group_is_numbered_across_tasks(spark, configure):
     configure(AS_IF_LARGE)
     rows = spark.range(30_000).selectExpr("least(id % 10, 3) AS g", "id * id AS at")
