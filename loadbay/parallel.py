@@ -28,8 +28,9 @@ def spread_files(files: DataFrame) -> DataFrame:
     Unpacking a file costs far more than moving its compressed bytes, so a scan that Spark sized
     by bytes would leave most cores idle. A scan of many tasks per core evens out by itself.
     """
-    cores, tasks = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
-    return files if tasks > 4 * cores else files.repartition(max(cores, tasks), "file_id")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = max(files.rdd.getNumPartitions() // cores, 1)
+    return files if tasks_per_core > 4 else files.repartition(tasks_per_core * cores, "file_id")
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.parallel import map_concurrently
@@ -14,9 +15,17 @@ from loadbay.settings import DelimitedSource
 
 TEXT_LANDINGS = ("claim_lines", "registry_lines", "remit_lines", "enrollment_lines")
 
-_DRAFT_SCHEMA = (
-    "landing string, source_kind string, field_delimiter string, skip_lines int, "
-    "has_header boolean, column_widths string, fit double, definition_json string"
+_DRAFT_SCHEMA = pa.schema(
+    [
+        ("landing", pa.string()),
+        ("source_kind", pa.string()),
+        ("field_delimiter", pa.string()),
+        ("skip_lines", pa.int32()),
+        ("has_header", pa.bool_()),
+        ("column_widths", pa.string()),
+        ("fit", pa.float64()),
+        ("definition_json", pa.string()),
+    ]
 )
 
 
@@ -64,18 +73,24 @@ def drafted_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = [read_table(spark, data_dir, landing) for landing in TEXT_LANDINGS]
     drafts = zip(TEXT_LANDINGS, map_concurrently(spark, draft_source, lines))
     rows = [_draft_row(landing, draft) for landing, draft in drafts if draft is not None]
-    return spark.createDataFrame(rows, _DRAFT_SCHEMA)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _DRAFT_SCHEMA))
 
 
-def _draft_row(landing: str, draft: Draft) -> tuple:
+def _draft_row(landing: str, draft: Draft) -> dict:
     source = draft.source
+    row = {
+        "landing": landing,
+        "source_kind": source.KIND,
+        "skip_lines": source.skip_lines or 0,
+        "fit": draft.fit,
+        "definition_json": draft.definition_json(payer_table(f"{landing}_draft")),
+    }
     if isinstance(source, DelimitedSource):
-        settings = source.delimiter, source.skip_lines or 0, source.has_header, None
-    else:
-        settings = None, 0, False, ",".join(str(width) for _, width in source.columns)
-    definition = draft.definition_json(payer_table(f"{landing}_draft"))
-    return landing, source.KIND, *settings, draft.fit, definition
+        return row | {"field_delimiter": source.delimiter, "has_header": source.has_header}
+    widths = ",".join(str(width) for _, width in source.columns)
+    return row | {"has_header": False, "column_widths": widths}
 
 
 def _log(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The logged calls, and the definitions that they name."""
     return [read_table(spark, data_dir, name) for name in ("load_requests", "load_definitions")]

@@ -50,7 +50,7 @@ def read_delimited(
             *(f"{quoted(name)} AS {quoted('_' + name)}" for name in carried),
             "size(fields) AS _field_count",
             *(
-                f"nullif(get(fields, places[{column_no}]), '') AS {quoted(name)}"
+                f"nullif(get(fields, get(places, {column_no})), '') AS {quoted(name)}"
                 for column_no, name in enumerate(layouts.columns)
             ),
         )
