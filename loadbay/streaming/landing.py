@@ -9,7 +9,7 @@ in the files that are there and returns once the query has ended.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,13 @@ from loadbay.sources.files import (
 )
 from loadbay.sources.reader import needs_whole_files, read_deliveries
 from loadbay.storage import scratch_scope
-from loadbay.tuning import STATE_ON_DISK, WIDE_ROWS, file_scan_settings, session_defaults
+from loadbay.tuning import (
+    SMALL_STATE,
+    WIDE_ROWS,
+    file_scan_settings,
+    large_state_settings,
+    session_defaults,
+)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -111,6 +117,8 @@ def append_distinct(
     """Append each distinct row of a stream once, however late a repeat comes.
 
     That takes state as large as the table, so the state is kept on disk and not on the heap.
+    The first run divides it for good: into ``spark.sql.shuffle.partitions`` parts if that is set,
+    else into one per core. Set it if the stream will outgrow the cluster that it starts on.
     """
 
     def append(unseen: DataFrame, batch_no: int) -> None:
@@ -120,19 +128,22 @@ def append_distinct(
         warehouse.append(target, _batch_name(batch_no), unseen)
 
     writer = records.dropDuplicates().writeStream.foreachBatch(append)
-    return start_stream(writer, warehouse, target, every, state_on_disk=True)
+    return start_stream(writer, warehouse, target, every, large_state_settings(warehouse.spark))
 
 
 def keep_totals(
     warehouse: Warehouse, target: TableTarget, totals: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate with few groups; nothing is ever too late."""
+    """Keep a table equal to a streaming aggregate with few groups; nothing is ever too late.
+
+    Its state needs few partitions, so leave ``spark.sql.shuffle.partitions`` unset or set it low.
+    """
 
     def replace(current: DataFrame, _batch_no: int) -> None:
         warehouse.replace(target, current)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
-    return start_stream(writer, warehouse, target, every)
+    return start_stream(writer, warehouse, target, every, SMALL_STATE)
 
 
 def start_stream(
@@ -140,18 +151,17 @@ def start_stream(
     warehouse: Warehouse,
     target: TableTarget,
     every: str | None,
-    state_on_disk: bool = False,
+    state_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream that feeds ``target``; without ``every``, wait for its end."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = warehouse.folder(target) / "progress"
     writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
-    settings = WIDE_ROWS | file_scan_settings(warehouse.spark)
-    if state_on_disk:
-        settings |= STATE_ON_DISK
+    spark = warehouse.spark
     # A query keeps the settings it starts with, but its scans ask the session for every batch.
-    with session_defaults(warehouse.spark, settings):
-        query = writer.start()
+    with session_defaults(spark, WIDE_ROWS | file_scan_settings(spark)):
+        with session_defaults(spark, state_settings or {}):
+            query = writer.start()
         if every is None:
             query.awaitTermination()
     return query

@@ -12,13 +12,10 @@ from pyspark.sql import SparkSession
 # From some 25 columns on, a row's generated code outgrows what the JVM compiles as one method.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# Streaming state that grows with the data belongs on disk, not on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Every partition of a stream's state costs a few files per batch, however little it holds.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _lock = threading.Lock()
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
@@ -40,6 +37,15 @@ def file_scan_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def large_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for streaming state that grows with the data: on disk, in one part per core."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session leaves open, and take them back afterwards.

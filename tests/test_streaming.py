@@ -112,6 +112,21 @@ def test_a_replayed_batch_still_counts_as_seen(spark, folder, new_run):
     assert_rows(new_run().read(TARGET), [("x",), ("y",), ("z",)])
 
 
+def test_state_is_sized_when_the_session_leaves_that_open(spark, folder, new_run, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    (folder / "1.dat").write_text("x\nx\n")
+    records = landing.fixed_width_records(spark, FixedWidthSource((("a", 1),)), str(folder))
+    counted = TableTarget("streams", "counted", "w")
+    totals = landing.keep_totals(new_run(), counted, records.groupBy("a").count())
+    distinct = landing.append_distinct(new_run(), TARGET, records)
+    [small], [large] = totals.lastProgress.stateOperators, distinct.lastProgress.stateOperators
+    assert small.numShufflePartitions == 4
+    assert large.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert "rocksdbPutCount" in large.customMetrics
+    assert_rows(new_run().read(counted), [("x", 2)])
+
+
 def test_an_old_extract_that_lands_late_overwrites_nothing(spark, folder, new_run):
     listing = spark.createDataFrame(
         [(1, date(2024, 6, 30)), (2, date(2024, 3, 31))], "file_id long, batch_date date"

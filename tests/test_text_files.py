@@ -122,6 +122,14 @@ def test_encodings_work_together_with_banners(read, encoding, word):
     assert_rows(table, [(word, "1")])
 
 
+def test_a_long_compressed_file_keeps_its_lines_across_chunks(read):
+    text = "banner\r\nN;Note\r\n" + "".join(f"{n};😀é\r\n" for n in range(60_000))
+    files = {"a.csv.gz": gzip.compress(text.encode("UTF-16"))}
+    extract = read(DelimitedSource(";", True, "UTF-16", 1), files)
+    expected = [(n + 2, str(n), "😀é") for n in range(60_000)]
+    assert_rows(extract.select("_line_no", "n", "note"), expected)
+
+
 def test_byte_order_mark_goes_and_bad_bytes_are_replaced(read):
     # The stray Latin-1 byte is made up for the test.
     table = read(DelimitedSource(), {"a.csv": b"\xef\xbb\xbfA\ncaf\xe9"}).table()
