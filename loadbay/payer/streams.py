@@ -81,9 +81,8 @@ def upsert_registry(warehouse: Warehouse, folder: str, listing: DataFrame) -> Da
 
 def count_arrivals(warehouse: Warehouse, listing_folder: str) -> DataFrame:
     """Count deliveries and late deliveries per feed and business day, as the listing grows."""
-    listing = warehouse.spark.readStream.schema(SCHEMAS["landed_files"]).parquet(
-        listing_folder, recursiveFileLookup=True
-    )
+    reader = landing.folder_reader(warehouse.spark).schema(SCHEMAS["landed_files"])
+    listing = reader.parquet(listing_folder)
     utc_day = "cast(floor(unix_seconds(arrived_at) / 86400) AS int)"
     counts = (
         listing.withColumn("delay", F.expr(f"{utc_day} - unix_date(batch_date)"))

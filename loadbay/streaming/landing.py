@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from loadbay.errors import LoadError
 from loadbay.functions.fields import cut_fields
@@ -48,6 +48,14 @@ from loadbay.tuning import (
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def folder_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file below a folder, however old its timestamp.
+
+    By default Spark ignores files that are a week older than the newest it has seen.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def append_new_files(
     warehouse: Warehouse,
     definition: LoadDefinition,
@@ -107,7 +115,7 @@ def fixed_width_records(spark: SparkSession, source: FixedWidthSource, folder: s
     """A stream of the records of fixed-width files, whose lines may come in any order."""
     if source.skip_lines:
         raise LoadError("a stream of single records can't tell a banner from data")
-    lines = spark.readStream.text(folder, recursiveFileLookup=True)
+    lines = folder_reader(spark).text(folder)
     return lines.select(cut_fields(decoded(F.col("value"), source.encoding), source.columns))
 
 
@@ -177,9 +185,7 @@ def _for_each_delivery(
     """Hand ``store`` each micro-batch, as lines or whole files, and the batch's name."""
     if isinstance(source, DatabaseSource):
         raise LoadError("a database source has no landing folder to follow")
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = folder_reader(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if whole := needs_whole_files(source):

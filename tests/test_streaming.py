@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed, and killed between writing a batch and noting it."""
 
+import os
 from datetime import date
 
 import pytest
@@ -13,7 +14,8 @@ from loadbay import (
     Warehouse,
     WorkbookSource,
 )
-from loadbay.payer.streams import upsert_registry
+from loadbay.payer.streams import count_arrivals, upsert_registry
+from loadbay.payer.tables import read_table
 from loadbay.plans.load import UNREAD
 from loadbay.streaming import landing
 from tests.support.compare import assert_rows
@@ -112,6 +114,33 @@ def test_a_replayed_batch_still_counts_as_seen(spark, folder, new_run):
     assert_rows(new_run().read(TARGET), [("x",), ("y",), ("z",)])
 
 
+def backdate(paths):
+    """Make files look a year old, as a copy that keeps timestamps does."""
+    for path in paths:
+        long_ago = path.stat().st_mtime - 365 * 86400
+        os.utime(path, (long_ago, long_ago))
+
+
+def test_records_in_a_file_with_an_old_timestamp_are_taken_in(spark, folder, new_run):
+    records = landing.fixed_width_records(spark, FixedWidthSource((("a", 1),)), str(folder))
+    (folder / "new.dat").write_text("x\n")
+    landing.append_distinct(new_run(), TARGET, records)
+    (folder / "old.dat").write_text("y\n")
+    backdate([folder / "old.dat"])
+    landing.append_distinct(new_run(), TARGET, records)
+    assert_rows(new_run().read(TARGET), [("x",), ("y",)])
+
+
+def test_a_listing_with_an_old_timestamp_is_counted(spark, folder, new_run, usual_dir):
+    listing = read_table(spark, usual_dir, "landed_files")
+    listing.where("feed = 'claims'").write.parquet(str(folder / "new"))
+    count_arrivals(new_run(), str(folder))
+    listing.where("feed != 'claims'").write.parquet(str(folder / "old"))
+    backdate((folder / "old").iterdir())
+    counts = count_arrivals(new_run(), str(folder))
+    assert_rows(counts.selectExpr("sum(file_count)"), [(listing.count(),)])
+
+
 def test_state_is_sized_when_the_session_leaves_that_open(spark, folder, new_run, configure):
     configure({"spark.sql.shuffle.partitions": 200})
     spark.conf.unset("spark.sql.shuffle.partitions")
