@@ -40,9 +40,9 @@ _SHOWN_DOCUMENT = r"://[^/?#]*(?:/[^/?#]*)?/([0-9]+)"
 # What nearest_embeddings returns, stated by brute force for DuckDB.
 NEAREST_EMBEDDINGS_SQL = f"""
 WITH vectors AS (
-  SELECT vec_id, list_transform(embedding, x -> floor({EMBEDDING_SCALE} * x::DOUBLE)) AS v
+  SELECT vec_id, list_transform(embedding, lambda x: floor({EMBEDDING_SCALE} * x::DOUBLE)) AS v
   FROM embeddings
-  WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+  WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
   SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
   FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
