@@ -22,6 +22,9 @@ _CANDIDATES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "bound":
 # Bounds are widened by this share of the largest possible score, against rounding errors.
 _ROUNDING = 1e-9
 
+# The grid leaves out this share of the values at either end, lest outliers widen all cells.
+_OUTLIERS = 0.001
+
 
 class Grid(NamedTuple):
     """Per dimension, ``cells`` equal intervals from ``low`` to ``high``."""
@@ -42,19 +45,24 @@ class Grid(NamedTuple):
         return matrix[:, : len(self.low)]
 
     def quantise(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's cell, as one byte per dimension."""
-        steps = (self.matrix(vectors) - self.low) / np.where(self.width > 0, self.width, 1)
+        """Each vector's nearest ``cell``, a byte per dimension, and how far it lies ``outside``."""
+        exact = self.matrix(vectors)
+        inside = np.clip(exact, self.low, self.high)
+        steps = (inside - self.low) / np.where(self.width > 0, self.width, 1)
         codes = np.minimum(steps, self.cells - 1).astype(np.uint8)
-        bounds = np.arange(len(vectors) + 1) * len(self.low)
-        return cut_bytes(codes.ravel(), bounds).cast(pa.binary())
+        cells = cut_bytes(codes.ravel(), np.arange(len(vectors) + 1) * len(self.low))
+        outside = np.linalg.norm(exact - inside, axis=1) * (1 + _ROUNDING)
+        return pa.StructArray.from_arrays([cells.cast(pa.binary()), outside], ["cell", "outside"])
 
     def centres(self, cells: pa.Array) -> np.ndarray:
         codes = raw_bytes(cells)[0].reshape(len(cells), len(self.low))
         return self.low + (codes + 0.5) * self.width
 
-    def slack(self, queries: np.ndarray) -> np.ndarray:
-        """How far each query's score with a vector can be from that with its cell's centre."""
-        return np.abs(queries) @ (self.width / 2 + _ROUNDING * np.maximum(self.high, -self.low))
+    def slack(self, queries: np.ndarray, outside: np.ndarray) -> np.ndarray:
+        """How far each query's score with each vector can be from that with its cell's centre."""
+        reach = self.width / 2 + _ROUNDING * np.maximum(self.high, -self.low)
+        beyond_grid = np.outer(np.linalg.norm(queries, axis=1), outside)
+        return (np.abs(queries) @ reach)[:, None] + beyond_grid
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, bits: int = 6) -> DataFrame:
@@ -99,16 +107,17 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _first(rows: DataFrame, count: int, group: str, order: Column) -> DataFrame:
-    """The first rows of each group with their ``rank``; every task thins them before the shuffle."""
+    """Each group's first rows with their ``rank``; every task thins them before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(order, "vec_id"))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _grid(vectors: DataFrame, cells: int) -> Grid:
     components = vectors.select(F.posexplode("embedding").alias("dimension", "x"))
-    ranges = sorted(components.groupBy("dimension").agg(F.min("x"), F.max("x")).collect())
-    _, low, high = np.array(ranges, float).reshape(-1, 3).T
-    return Grid(np.minimum(low, 0), np.maximum(high, 0), cells)
+    usual = F.percentile_approx("x", [_OUTLIERS, 1 - _OUTLIERS])
+    ranges = sorted(components.groupBy("dimension").agg(usual).collect())
+    low, high = np.array([ends for _, ends in ranges], float).reshape(-1, 2).T
+    return Grid(low, high, cells)
 
 
 def _scan_cells(queries: DataFrame, vectors: DataFrame, grid: Grid, k: int) -> DataFrame:
@@ -122,14 +131,14 @@ def _scan_cells(queries: DataFrame, vectors: DataFrame, grid: Grid, k: int) -> D
     def every(blocks: int, name: str) -> str:
         return f"explode(sequence(0L, {blocks - 1}L)) AS {name}"
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("cell binary, outside double")
     def quantise(embeddings: pa.Array) -> pa.Array:
         return grid.quantise(embeddings)
 
     def scan(some_queries: pa.Table, some_cells: pa.Table) -> pa.Table:
         return _candidates(some_queries, some_cells.sort_by("vec_id"), grid, k)
 
-    cells = vectors.select("vec_id", quantise("embedding").alias("cell"))
+    cells = vectors.select("vec_id", quantise("embedding").alias("code")).select("vec_id", "code.*")
     asking = queries.selectExpr("*", own(query_blocks, "y"), every(vector_blocks, "x"))
     asked = cells.selectExpr("*", every(query_blocks, "y"), own(vector_blocks, "x"))
     tiles = asking.groupBy("y", "x").cogroup(asked.groupBy("y", "x"))
@@ -146,13 +155,13 @@ def _candidates(queries: pa.Table, cells: pa.Table, grid: Grid, k: int) -> pa.Ta
         query_ids, matrix = batch["vec_id"].to_numpy(), grid.matrix(batch["embedding"])
         is_other = query_ids[:, None] != vec_ids
         estimates = np.where(is_other, matrix @ centres.T, -np.inf)
-        slack = grid.slack(matrix)
-        floor = np.partition(estimates, kth, axis=1)[:, kth] - slack
-        may_win = is_other & (estimates >= (floor - slack)[:, None])
-        # A query without slack scores 0 with every vector, so the smallest ids win.
-        may_win[slack == 0, k + 1 :] = False
+        slack = grid.slack(matrix, cells["outside"].to_numpy())
+        floor = np.partition(estimates - slack, kth, axis=1)[:, kth]
+        may_win = is_other & (estimates + slack >= floor[:, None])
+        # A query of zeros scores 0 with every vector, so the smallest ids win.
+        may_win[~matrix.any(axis=1), k + 1 :] = False
         rows, columns = np.nonzero(may_win)
-        bounds = estimates[rows, columns] + slack[rows]
+        bounds = estimates[rows, columns] + slack[rows, columns]
         found.append(pa.record_batch([query_ids[rows], vec_ids[columns], bounds], _CANDIDATES))
     return pa.Table.from_batches(found, _CANDIDATES)
 

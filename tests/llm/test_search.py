@@ -46,9 +46,18 @@ def test_ties_copies_and_many_blocks(spark, monkeypatch, bits):
     assert rows_in(found) == by_all_pairs(rows[::15], rows, 5)
 
 
+def test_vectors_beyond_the_grid_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(search, "_OUTLIERS", 0.1)
+    chance = random.Random(3)
+    scales = [1 if n % 20 else 10**7 for n in range(200)]
+    rows = list(enumerate([chance.randint(-9, 9) * scale for _ in range(4)] for scale in scales))
+    found = search.top_inner_products(vectors(spark, rows[::7]), vectors(spark, rows), 9)
+    assert rows_in(found) == by_all_pairs(rows[::7], rows, 9)
+
+
 def test_odd_and_no_vectors(spark):
     sound = [(1, [1.5, -2.0]), (2, [0.5]), (3, []), (4, [1.0, 1.0, 8.0])]
-    unusable = [(5, None), (6, [None]), (7, [math.nan]), (8, [math.inf]), (9, [1e30]), (None, [1.0])]
+    unusable = [*enumerate([None, [None], [math.nan], [math.inf], [1e30]], 5), (None, [1.0])]
     odd = vectors(spark, sound + sound + unusable, pa.float64())
     assert rows_in(search.top_inner_products(odd, odd, 5)) == by_all_pairs(sound, sound, 5)
     assert search.top_inner_products(odd, vectors(spark, []), 5).count() == 0
