@@ -20,12 +20,14 @@ class LineBlocks:
     A block is ``window`` consecutive lines. The main text surges where a block has ``surge_share``
     of the text of the page's fullest one, and dives where a block has none. Links count
     ``link_weight`` times their length, and are left out where they fill a line outside an article.
+    Articles with no headline and under ``min_article_share`` of the text are taken for teasers.
     """
 
     window: int = 3
     surge_share: float = 0.4
     link_weight: float = 0.1
     max_link_share: float = 0.7
+    min_article_share: float = 0.2
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
@@ -62,7 +64,7 @@ def _lay_out(lines: Sequence[Line], settings: LineBlocks) -> tuple[list[str], li
 
     Where a page marks its article or its main part, the lines outside are blank as well.
     """
-    has_article = any(line.in_article for line in lines)
+    has_article = _marks_its_article(lines, settings)
     has_main = any(line.in_main for line in lines)
     texts, lengths = [], []
     for line in lines:
@@ -76,3 +78,10 @@ def _lay_out(lines: Sequence[Line], settings: LineBlocks) -> tuple[list[str], li
         texts.append("" if is_blank else line.text)
         lengths.append(0 if is_blank else len(line.text) - (1 - settings.link_weight) * link_chars)
     return texts, lengths
+
+
+def _marks_its_article(lines: Sequence[Line], settings: LineBlocks) -> bool:
+    marked = [line for line in lines if line.in_article]
+    enough = settings.min_article_share * sum(len(line.text) for line in lines)
+    has_headline = any(line.is_headline for line in marked)
+    return has_headline or sum(len(line.text) for line in marked) > enough

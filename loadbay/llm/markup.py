@@ -1,4 +1,4 @@
-"""Reducing HTML, however broken, to lines of text and the gaps that its layout puts between them."""
+"""Reducing HTML, however broken, to lines of text and the gaps that its layout leaves."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ class Line(NamedTuple):
     link_chars: int
     in_article: bool
     in_main: bool
-    after_gap: bool
+    is_headline: bool
+    after_gap: bool = False
 
 
 @dataclass(slots=True)
@@ -106,7 +107,8 @@ class _LineReader:
         parent = self._stack[-1]
         parent.holds_blocks |= name in BLOCKS
         inherited = None if self._resumes_content(name, parent.furniture) else parent.furniture
-        self._stack.append(_Element(name, inherited or _furniture(name, attributes), len(self._lines)))
+        furniture = inherited or _furniture(name, attributes)
+        self._stack.append(_Element(name, furniture, len(self._lines)))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -137,8 +139,8 @@ class _LineReader:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            in_article, in_main = self._open["article"] > 0, self._open["main"] > 0
-            self._lines.append(Line(text, self._link_chars, in_article, in_main, False))
+            within = (self._open[name] > 0 for name in ("article", "main", "h1"))
+            self._lines.append(Line(text, self._link_chars, *within))
         self._parts, self._link_chars = [], 0
 
 

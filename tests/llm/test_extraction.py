@@ -28,6 +28,7 @@ MENU = "<ul><li><a href='/'>Home</a><li><a href='/all'>All stories</a></ul>"
         ("<div class='has-sidebar'><p>text</p><p hidden>secret</p></div>", "text"),
         ("<main><p>a</p><section class=comments><article>long reply</article></section>", "a"),
         (f"<article><p>{FIRST}</p></article><article><p>a teaser</p></article>", FIRST),
+        (f"<div><p>{FIRST}</p></div><article><p>a teaser</p></article>", FIRST),
     ],
 )
 def test_markup(page, text):
