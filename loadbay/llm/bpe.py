@@ -69,7 +69,8 @@ class BytePairCodec:
         if not present:
             return piece_bounds(data, text_bounds)
         pattern = re.compile(b"|".join(map(re.escape, reversed(present))))
-        spans = [m.span() for text in pairwise(text_bounds) for m in pattern.finditer(content, *text)]
+        texts = pairwise(text_bounds)
+        spans = [match.span() for text in texts for match in pattern.finditer(content, *text)]
         bounds = piece_bounds(data, np.union1d(text_bounds, np.array(spans, np.int64)))
         inside = np.zeros(len(data) + 1, bool)
         for start, end in spans:

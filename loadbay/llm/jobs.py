@@ -127,8 +127,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with a checksum in the place of its ids."""
-    return pack_documents(docs, default_codec()).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, default_codec()).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 

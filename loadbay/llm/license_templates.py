@@ -8,7 +8,7 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """One sentence that marks a license.
 
-    The notices of one ``family`` differ in a word or two, so a block gets only the best one's label.
+    The notices of one ``family`` differ in a word or two, so only the best labels a block.
     """
 
     label: str

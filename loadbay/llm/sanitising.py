@@ -175,6 +175,10 @@ def _stem(term: str) -> str:
     return term[:_STEM_LENGTH] + _STEM_MARK
 
 
+def _has_safe_stem(term: str, risky: set[str]) -> bool:
+    return len(term) > _STEM_LENGTH and _stem(term) not in risky
+
+
 def _spans_of(terms: frozenset[str] | set[str], text: str) -> list[tuple[str, tuple[int, int]]]:
     matches = _TERM.finditer(text.encode().lower().decode()) if terms else ()
     return [(match[0], match.span()) for match in matches if match[0] in terms]
@@ -184,7 +188,7 @@ def _rewrite(text: str, risky: set[str], policy: Disclosure) -> tuple[str, list[
     entities = policy.entities_in(text)
     masked = {at for _, start, end in entities for at in range(start, end)}
     hints = [
-        Span("removed" if len(term) <= _STEM_LENGTH or _stem(term) in risky else "generalised", *span)
+        Span("generalised" if _has_safe_stem(term, risky) else "removed", *span)
         for term, span in _spans_of(risky, text)
         if masked.isdisjoint(range(*span))
     ]

@@ -152,8 +152,9 @@ def _ancestors(reputation: Reputation) -> dict[str, Column]:
 
     is_numeric = F.col("site").rlike(r"^([0-9.]+|\[.*\])\z")
     has_long_suffix = last(2).isin(*reputation.two_label_suffixes)
+    registered = F.when(has_long_suffix, last(3)).otherwise(last(2))
     return {
-        "domain": F.when(is_numeric, F.col("site")).when(has_long_suffix, last(3)).otherwise(last(2)),
+        "domain": F.when(is_numeric, F.col("site")).otherwise(registered),
         "suffix": F.when(is_numeric, "").when(has_long_suffix, last(2)).otherwise(last(1)),
         "web": F.lit(0),
     }

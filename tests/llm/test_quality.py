@@ -58,7 +58,8 @@ def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
     rows += [(-1, tabular(0), "en", "books"), (-2, tabular(0), "en", "tables")]
     rows += [(-3, tabular(0), "en", "tiny source"), (-4, tabular(0), "tiny language", None)]
     rejected = judge_quality(documents(spark, rows)).where("NOT kept").collect()
-    assert {row.doc_id: row.outliers for row in rejected} == dict.fromkeys([-1, -3, -4], ["symbols"])
+    reasons = {row.doc_id: row.outliers for row in rejected}
+    assert reasons == dict.fromkeys([-1, -3, -4], ["symbols"])
 
 
 def test_no_documents(no_docs):
