@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import has_text
-from loadbay.operators.joins import join_lookup
 from loadbay.plans.definition_format import KIND_FIELD
-from loadbay.plans.draft_widths import learn_widths
+from loadbay.plans.draft_banner import FILE_WEIGHT, vote_on_banner
+from loadbay.plans.draft_widths import learn_layout
 from loadbay.settings import DelimitedSource, FixedWidthSource, TableTarget, TextSource
 from loadbay.storage import materialise, scratch_scope
 
@@ -25,6 +25,9 @@ DELIMITERS = ("||", "\t", "|", ";", ",", "~", "^", "\x01")
 # Below this share of lines with their file's usual number of fields, a feed is fixed-width.
 MIN_DELIMITED_FIT = 0.6
 
+# Two pipes are the delimiter only if at least this share of a usual record's pipes come in pairs.
+MIN_PAIRED_PIPES = 0.9
+
 
 class Draft(NamedTuple):
     """A proposed source, and the share of non-blank lines that fit it."""
@@ -41,6 +44,7 @@ class Draft(NamedTuple):
         else:
             columns = [{"name": name, "width": width} for name, width in source.columns]
             settings = {"columns": columns}
+            settings |= {"bannerLines": source.skip_lines} if source.skip_lines else {}
         table = {
             KIND_FIELD: target.KIND,
             "hiveDbName": target.database,
@@ -55,26 +59,32 @@ def draft_source(lines: DataFrame) -> Draft | None:
     filled = lines.where(has_text(F.col("line_text")))
     with scratch_scope():
         records = materialise(_usual_records(filled), "usual-records")
-        share = F.expr("sum(if(fields > 1, record_count, 0)) / sum(line_count)")
-        fit_of = dict(records.groupBy("delimiter").agg(share).collect())
-        if not fit_of:
+        totals = records.groupBy("delimiter").agg(
+            F.expr("sum(if(fields > 1, record_count, 0)) / sum(line_count) AS fit"),
+            F.expr("sum((fields - 1) * record_count) AS uses"),
+        )
+        found = {row.delimiter: row for row in totals.collect()}
+        if not found:
             return None
-        delimiter = max(DELIMITERS, key=fit_of.get)
-        if fit_of[delimiter] < MIN_DELIMITED_FIT:
-            widths, fit = learn_widths(filled)
+        if 2 * found["||"].uses < MIN_PAIRED_PIPES * found["|"].uses:
+            del found["||"]
+        best = max((found[name] for name in DELIMITERS if name in found), key=lambda row: row.fit)
+        if best.fit < MIN_DELIMITED_FIT:
+            widths, banner, fit = learn_layout(lines)
             columns = tuple((f"c{place}", width) for place, width in enumerate(widths))
-            return Draft(FixedWidthSource(columns), fit)
-        delimited = records.where((F.col("delimiter") == delimiter) & (F.col("fields") > 1))
-        banner, has_header = _vote_on_opening(lines, delimited)
-        source = DelimitedSource(delimiter, has_header, skip_lines=banner or None)
-        return Draft(source, fit_of[delimiter])
+            return Draft(FixedWidthSource(columns, skip_lines=banner or None), fit)
+        files = records.where((F.col("delimiter") == best.delimiter) & (F.col("fields") > 1))
+        banner = vote_on_banner(lines, files) or None
+        source = DelimitedSource(best.delimiter, _has_header(lines, files), skip_lines=banner)
+        return Draft(source, best.fit)
 
 
 def _usual_records(lines: DataFrame) -> DataFrame:
     """Per file and delimiter, the lines that have the file's most common number of ``fields``.
 
     Gives their ``record_count`` out of the file's ``line_count``, the line_no at their ``start``,
-    and whether that line ``is_header``: it has at most half the digits of an average record.
+    and whether that line ``lacks_digits``: most records have some, and it at most half as many.
+    ``opener`` is a hash of that line, and ``content`` one of all the records.
     """
     text = F.col("line_text")
     without_quoted = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""')
@@ -83,6 +93,7 @@ def _usual_records(lines: DataFrame) -> DataFrame:
         "line_no",
         F.when(text.contains('"'), without_quoted).otherwise(text).alias("bare"),
         F.expr("octet_length(regexp_replace(line_text, '[^0-9]+', '')) AS digits"),
+        F.expr("xxhash64(line_text) AS hash"),
     )
     # Lines of the same shape are summed up first, so that only the sums are copied per delimiter.
     shape = F.array(*(_field_count(F.col("bare"), delimiter) for delimiter in DELIMITERS))
@@ -91,8 +102,14 @@ def _usual_records(lines: DataFrame) -> DataFrame:
         F.expr("min(line_no) AS start"),
         F.expr("min_by(digits, line_no) AS first_digits"),
         F.expr("sum(digits) AS digits"),
+        F.expr("count_if(digits > 0) AS with_digits"),
+        F.expr("min_by(hash, line_no) AS opener"),
+        F.expr("bit_xor(hash) AS content"),
+    )
+    lacks_digits = (
+        "2 * sum(with_digits) >= sum(record_count) "
+        "AND 2 * min_by(first_digits, start) <= sum(digits) / sum(record_count)"
     )
-    header_test = "2 * min_by(first_digits, start) <= sum(digits) / sum(record_count)"
     # The outer explode keeps Spark from inferring a filter that computes every shape again.
     by_field_count = (
         shapes.selectExpr("*", "posexplode_outer(shape) AS (delimiter_no, fields)")
@@ -100,14 +117,16 @@ def _usual_records(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(record_count) AS record_count"),
             F.expr("min(start) AS start"),
-            F.expr(f"{header_test} AS is_header"),
+            F.expr(f"{lacks_digits} AS lacks_digits"),
+            F.expr("min_by(opener, start) AS opener"),
+            F.expr("bit_xor(content) AS content"),
         )
     )
     delimiter = F.get(F.lit(list(DELIMITERS)), F.col("delimiter_no")).alias("delimiter")
     return (
         by_field_count.groupBy("file_id", "delimiter_no")
         .agg(
-            F.expr("max(struct(record_count, fields, start, is_header)) AS usual"),
+            F.expr("max(struct(record_count, fields, start, lacks_digits, opener, content)) usual"),
             F.expr("sum(record_count) AS line_count"),
         )
         .select("file_id", delimiter, "line_count", "usual.*")
@@ -119,19 +138,20 @@ def _field_count(text: Column, delimiter: str) -> Column:
     return (removed / len(delimiter)).cast("int") + 1
 
 
-def _vote_on_opening(lines: DataFrame, records: DataFrame) -> tuple[int, bool]:
-    """Let the files vote on banner length and header, with weights that grow slowly with size.
+def _has_header(lines: DataFrame, files: DataFrame) -> bool:
+    """Whether there is evidence of a header; without it no file must lose its first record.
 
-    A file's banner is what precedes its first record, unless all of that is blank.
+    Evidence is that most first records lack the digits of the others, or that most of the different
+    files open with one and the same line, which hardly occurs anywhere else.
     """
-    files = records.selectExpr("file_id", "start", "is_header", "log2(1 + record_count) AS weight")
-    has_banner = F.count_if(has_text(F.col("line_text"))) > 1
-    openings = (
-        join_lookup(lines, files, "file_id")
-        .where("line_no <= start")
-        .groupBy("file_id", "is_header", "weight")
-        .agg(F.when(has_banner, F.count("*") - 1).otherwise(0).alias("banner"))
+    votes = f"sum(if(lacks_digits, 1, -1) * {FILE_WEIGHT})"
+    balance, distinct_files = files.selectExpr(votes, "count(DISTINCT content)").first()
+    if balance > 0:
+        return True
+    openers = files.groupBy("opener").agg(
+        F.expr("count(DISTINCT content) AS distinct_files"), F.expr("count(*) AS files")
     )
-    votes = openings.groupBy("banner", "is_header").agg(F.sum("weight").alias("votes"))
-    winner = votes.orderBy(F.desc("votes"), "banner", "is_header").first()
-    return winner.banner, winner.is_header
+    usual = openers.orderBy(F.desc("distinct_files"), "opener").first()
+    if usual.distinct_files <= max(distinct_files / 2, 1):
+        return False
+    return lines.where(F.xxhash64("line_text") == usual.opener).count() < 1.5 * usual.files

@@ -1,7 +1,8 @@
 """Learning the column boundaries of fixed-width lines.
 
 Spark reduces all lines to one row of statistics per character position. Boundaries are then read
-off those rows: around dates, where text follows blanks, and where letters follow digits.
+off those rows: around dates, where text follows blanks, and where letters follow digits. The
+columns reach to the end of the longest line, so a load by them loses no text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import BLANKS, has_text
+from loadbay.plans.draft_banner import vote_on_banner
+from loadbay.sources.fixed_width import without_banner
 from loadbay.storage import materialise
 
 _COMPACT_DATE = "(?:19|20|99)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
@@ -22,36 +26,55 @@ _MASKING = ((r"\p{L}", "A"), (r"[\x00-\x1F]", " "), (f"(?={_COMPACT_DATE}).", "D
 # What can happen at a position of a mask, given the character ``here`` and the one ``before``.
 _EVENTS = {
     "filled": "here != ' '",
+    "digit": "here IN ('9', 'D')",
     "opens": "before = ' ' AND here != ' '",
     "date": "here = 'D'",
     "digit_letter": "before IN ('9', 'D') AND here = 'A'",
     "inside_number": "before IN ('9', 'D', '-', '.', ',') AND here IN ('9', 'D', '.', ',')",
 }
 
-# The record is as wide as this share of the lines, at most.
-_WITHIN_RECORD = 0.95
+# A position is firmly a digit, or other text, if this share of the lines has that there. A line is
+# a record if it agrees with this share of the firm positions of each kind.
+_FIRM, _RECORD_AGREEMENT = 0.8, 0.7
 
-# The first character is a record type if this share of files opens or closes with another one.
-_FRAMED_FILES = 0.9
+# A position that less than this share of the lines fills is rarely used.
+_RARE = 0.05
 
+# The first character is a record type if these shares of files open, and close, with another one.
+_HEADED_FILES, _TRAILED_FILES = 0.9, 0.5
 
-def learn_widths(lines: DataFrame) -> tuple[list[int], float]:
-    """The column widths of non-blank ``lines``, and the share of lines that fit within them."""
-    detail_type = _detail_record_type(lines)
-    is_detail = F.col("line_text").startswith(detail_type or "").alias("is_detail")
-    masks = materialise(lines.groupBy(_mask(F.col("line_text")), is_detail).count(), "masks")
-    positions = _position_shares(masks.where("is_detail"))
-    record_width = len(positions)
-    boundaries = _column_starts(positions) | {0, record_width} | ({1} if detail_type else set())
-    fitting = F.sum(F.when(F.length("mask") <= record_width, F.col("count")))
-    [fit] = masks.agg(fitting / F.sum("count")).first()
-    return [end - start for start, end in pairwise(sorted(boundaries))], fit
 
-
-def _mask(line: Column) -> Column:
+def learn_layout(lines: DataFrame) -> tuple[list[int], int, float]:
+    """Column widths, banner length, and the share of non-blank lines that look like records."""
+    detail_type = _detail_record_type(lines.where(has_text(F.col("line_text"))))
+    masks = _masks(lines, detail_type)
+    positions = _position_shares(masks)
+    files = masks.withColumn("fits", _is_record(positions)).groupBy("file_id")
+    files = files.agg(
+        F.expr("min(if(fits, start, NULL)) AS start"),
+        F.expr("sum(if(fits, count, 0)) AS record_count"),
+        F.expr("sum(count) AS line_count"),
+    )
+    files = materialise(files, "record-starts")
+    [fit] = files.selectExpr("sum(record_count) / sum(line_count)").first()
+    # Where records have types, the line before the first detail is the file's header record.
+    banner = max(vote_on_banner(lines, files.dropna()) - bool(detail_type), 0)
+    if banner:
+        positions = _position_shares(_masks(without_banner(lines, banner), detail_type))
+    longest = F.max(F.length(F.rtrim("line_text", F.lit(BLANKS))))
+    [width] = without_banner(lines, banner).agg(longest).first()
+    boundaries = _column_starts(positions) | {0, width} | ({1} if detail_type else set())
+    return [end - start for start, end in pairwise(sorted(boundaries))], banner, fit
+
+
+def _masks(lines: DataFrame, detail_type: str | None) -> DataFrame:
+    """Per file, each ``mask`` of its non-blank lines with their ``count`` and ``start``."""
+    text = mask = F.col("line_text")
     for pattern, replacement in _MASKING:
-        line = F.regexp_replace(line, pattern, replacement)
-    return F.rtrim(line).alias("mask")
+        mask = F.regexp_replace(mask, pattern, replacement)
+    is_detail = text.startswith(detail_type or "").alias("is_detail")
+    alike = lines.where(has_text(text)).groupBy("file_id", F.rtrim(mask).alias("mask"), is_detail)
+    return materialise(alike.agg(F.expr("count(*) count"), F.expr("min(line_no) start")), "masks")
 
 
 def _detail_record_type(lines: DataFrame) -> str | None:
@@ -59,42 +82,62 @@ def _detail_record_type(lines: DataFrame) -> str | None:
     typed = lines.selectExpr("file_id", "line_no", "left(line_text, 1) AS type")
     usual_type, uses = typed.groupBy("type").count().orderBy(F.desc("count"), "type").first()
     files = (
-        typed.withColumn("is_usual", F.col("type") == usual_type)
+        typed.withColumn("is_other", (F.col("type") != usual_type).cast("int"))
         .groupBy("file_id")
         .agg(
-            F.expr("NOT (min_by(is_usual, line_no) AND max_by(is_usual, line_no)) AS is_framed"),
-            F.expr("count(*) AS line_count"),
+            F.expr("min_by(is_other, line_no) AS is_headed"),
+            F.expr("max_by(is_other, line_no) AS is_trailed"),
+            F.expr("count(*) AS lines"),
         )
     )
-    framed_share, line_count = files.selectExpr("avg(int(is_framed))", "sum(line_count)").first()
-    return usual_type if framed_share >= _FRAMED_FILES and uses > line_count / 2 else None
+    totals = files.selectExpr("avg(is_headed)", "avg(is_trailed)", "sum(lines)")
+    headed, trailed, total = totals.first()
+    is_framed = headed >= _HEADED_FILES and trailed >= _TRAILED_FILES
+    return usual_type if is_framed and uses > total / 2 else None
 
 
 def _position_shares(masks: DataFrame) -> list[Row]:
-    """For each ``place`` in the record, the share of lines in which each event happens there."""
-    usual_length = f"int(percentile(length(mask), {_WITHIN_RECORD}, count))"
-    line_count, width = masks.selectExpr("sum(count)", usual_length).first()
+    """For each ``place`` of the longest detail line, the share of lines with each event."""
+    details = masks.where("is_detail").groupBy("mask").agg(F.sum("count").alias("count"))
+    [line_count] = details.selectExpr("sum(count)").first()
     shares = [
-        F.expr(f"sum(if({happens}, count, 0)) / {line_count} AS {event}")
+        F.expr(f"sum(if({happens}, count, 0)) / {line_count or 1} AS {event}")
         for event, happens in _EVENTS.items()
     ]
-    return (
-        masks.selectExpr("count", f"split(rpad(mask, {width}), '') AS chars")
+    return sorted(
+        details.selectExpr("count", "split(mask, '') AS chars")
         .selectExpr("*", "posexplode(chars) AS (place, here)")
         .selectExpr("count", "place", "here", "coalesce(get(chars, place - 1), ' ') AS before")
         .groupBy("place")
         .agg(*shares)
-        .orderBy("place")
-        .take(width)
+        .collect()
     )
 
 
+def _is_record(positions: list[Row]) -> Column:
+    """Whether a ``mask`` has digits, and other text, where nearly all lines have them."""
+    digits = [here.place for here in positions if here.digit >= _FIRM]
+    others = [here.place for here in positions if here.filled - here.digit >= _FIRM]
+
+    def agrees(places: list[int], pattern: str) -> Column:
+        wanted = F.lit(places).cast("array<int>")
+        found = F.filter(wanted, lambda at: F.substring("mask", at + 1, 1).rlike(pattern))
+        return F.size(found) >= _RECORD_AGREEMENT * len(places)
+
+    return F.col("is_detail") & agrees(digits, "[9D]") & agrees(others, "[^9D ]")
+
+
 def _column_starts(positions: list[Row]) -> set[int]:
-    starts = _date_boundaries(positions)
-    for here in positions:
-        if here.opens + here.digit_letter >= max(0.02, 0.8 * here.filled):
+    starts, in_rare_column = _date_boundaries(positions), False
+    for before, here in pairwise(positions):
+        if 0 < here.filled < _RARE:
+            # Rare text proves little: it opens a column only where another has clearly ended.
+            if not in_rare_column and (before.filled == 0 or before.filled >= _FIRM):
+                starts.add(here.place)
+            in_rare_column |= here.place in starts
+        elif here.filled and here.opens + here.digit_letter >= _FIRM * here.filled:
             # A right-aligned number starts where its longest values do.
-            start = here.place
+            start, in_rare_column = here.place, False
             while positions[start].inside_number > 0.001 and start not in starts:
                 start -= 1
             starts.add(start)

@@ -11,16 +11,31 @@ from loadbay.settings import FixedWidthSource
 from loadbay.sources.charsets import decoded
 from loadbay.sources.delimited import leading_lines
 from loadbay.sources.extract import Extract
+from loadbay.sources.heads import is_data_line
 from loadbay.storage import materialise
 
 
-def read_fixed_width(lines: DataFrame, source: FixedWidthSource) -> Extract:
-    """One row of trimmed text per line, blank lines included; no value is null."""
-    if source.skip_lines:
-        banners = leading_lines(lines, source.skip_lines).groupBy("file_id")
-        ends = materialise(banners.agg(F.max("line_no").alias("banner_end")), "banners")
-        lines = join_lookup(lines, ends, "file_id").where("line_no > banner_end")
+def read_fixed_width(
+    lines: DataFrame, source: FixedWidthSource, heads: DataFrame | None = None
+) -> Extract:
+    """One row of trimmed text per line, blank lines included; no value is null.
+
+    With the ``heads`` of scanned files, the lines aren't searched for the end of the banner.
+    """
+    if source.skip_lines and heads is not None:
+        lines = join_lookup(lines, heads.drop("first_record"), "file_id").where(is_data_line())
+    else:
+        lines = without_banner(lines, source.skip_lines or 0)
     origin = [F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no")]
     records = lines.withColumn("record", decoded(F.col("line_text"), source.encoding))
     rows = records.select(*origin, *cut_fields(F.col("record"), source.columns))
     return Extract(rows, rows.columns[len(origin) :])
+
+
+def without_banner(lines: DataFrame, banner: int) -> DataFrame:
+    """The lines after the first ``banner`` of each file."""
+    if not banner:
+        return lines
+    banners = leading_lines(lines.select("file_id", "line_no"), banner).groupBy("file_id")
+    ends = materialise(banners.agg(F.max("line_no").alias("banner_end")), "banners")
+    return join_lookup(lines, ends, "file_id").where("line_no > banner_end").drop("banner_end")
