@@ -27,13 +27,14 @@ def split_fields(line: Column, delimiter: str) -> Column:
     else to the end of the line, and a backslash inside it escapes a quote or a backslash. If text
     follows the closing quote, the field stays as written up to the next delimiter.
 
-    ``line`` must not hold CR or LF: they serve as markers while the line is taken apart.
+    ``line`` must not hold CR or LF: they serve as markers while the line is taken apart. Bytes
+    that aren't UTF-8 become U+FFFD.
     """
     # Most lines hold only ordinary characters and no quote, and take the much cheaper way.
     ordinary = r"\x20-\x{D7FF}" + (_literally(delimiter) if delimiter in set(BLANKS) else "")
     is_plain = ~line.contains('"') & line.rlike(rf"^(?>[{ordinary}]*)\z")
     return F.when(is_plain, _split_plain(line, delimiter)).otherwise(
-        F.split(_unwrap_fields(line, delimiter), "\n")
+        F.split(_unwrap_fields(F.make_valid_utf8(line), delimiter), "\n")
     )
 
 
@@ -85,6 +86,11 @@ def closes_quoted_field(line: Column, delimiter: str) -> Column:
     return line.rlike(rf'(?s)^{_QUOTED_TEXT}"{blank}*+(?:{stop}|\z)')
 
 
+def has_bare_quote(line: Column) -> Column:
+    """Whether the line has a quote that no backslash escapes."""
+    return line.rlike(f'(?s)^{_QUOTED_TEXT}"')
+
+
 def _blank(delimiter: str) -> str:
     """Matches a blank character that isn't the start of a delimiter."""
     if delimiter[0] in BLANKS:

@@ -1,46 +1,116 @@
-"""Mending records that a line break inside a quoted field has torn in two.
+"""Mending records that line breaks inside quoted fields have torn apart.
 
-A plain load gives such a record a cut-off field and turns the rest into a row of nonsense. Spark's
+A plain load gives such a record a cut-off field and turns the rest into rows of nonsense. Spark's
 ``multiLine`` option avoids that, but it reads each file in one task and lets one stray quote
-swallow the lines after it. Here only two neighbouring lines that fit together are joined.
+swallow the lines after it. Here an open quote reaches over to later lines only if the very next
+quote in the file closes a field. Only the lines that open or close a quote are put in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.fields import closes_quoted_field, ends_inside_quotes
+from loadbay.functions.fields import closes_quoted_field, ends_inside_quotes, has_bare_quote
 from loadbay.operators.ordering import number_within
+from loadbay.sources.batches import batches_of, per_file_schema, rows_of
 from loadbay.storage import materialise
 
 
 def find_broken_records(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Each line that leaves a quote open which the file's next line closes.
+    """Each torn record's file_id, ``line_nos`` and whole ``record``, with spaces at the breaks."""
+    links = materialise(_with_lines_between(_links(lines, delimiter), lines), "quote-links")
+    # Links that follow each other without a gap form a chain: which of them hold depends on order.
+    link = F.struct("start", "stop", "head", "between", "tail")
+    chains = (
+        number_within(links, "file_id", ["turn"], "link_no")
+        .groupBy("file_id", F.col("turn") - F.col("link_no"))
+        .agg(F.sort_array(F.collect_list(link)).alias("links"))
+    )
+    schema = per_file_schema(lines, "line_nos array<bigint>, record string")
 
-    Returns file_id, the numbers ``head_no`` and ``tail_no`` of the two lines, and the whole
-    ``record``, with a space where it was broken.
-    """
+    def join_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (
+            (file_id, list(parts), " ".join(parts.values()))
+            for file_id, chain in rows_of(batches)
+            for parts in _records_of(chain)
+        )
+        return batches_of(records, schema)
+
+    return chains.select("file_id", "links").mapInArrow(join_chains, schema)
+
+
+def mend_broken_records(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The lines, with each broken record on the first of its lines and the others left out."""
+    broken = materialise(find_broken_records(lines, delimiter), "broken-records")
+    parts = broken.selectExpr("file_id", "explode(line_nos) AS line_no")
+    mended = broken.selectExpr("file_id", "line_nos[0] AS line_no", "record AS line_text")
+    return lines.join(parts, ["file_id", "line_no"], "left_anti").unionByName(mended)
+
+
+def _links(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Each line that may leave a quote open, with the next marked line if that may close it."""
     text = F.col("line_text")
-    is_head = ends_inside_quotes(text, delimiter)
-    is_tail = closes_quoted_field(text, delimiter)
-    part = F.when(text.contains('"'), F.when(is_head, "head").when(is_tail, "tail"))
-    # Every line is counted, as line numbers may have gaps, but only the parts' text is shuffled.
-    marked = lines.withColumn("part", part).selectExpr(
-        "file_id", "line_no", "part", "nvl2(part, line_text, NULL) AS text"
+    closes = closes_quoted_field(text, delimiter)
+    marks = lines.where(text.contains('"')).withColumns(
+        {
+            "opens": ends_inside_quotes(text, delimiter),
+            "closes": closes,
+            "reopens": closes & ends_inside_quotes(F.concat(F.lit('"'), text), delimiter),
+        }
     )
-    placed = number_within(marked, "file_id", ["line_no"], "place")
-    heads = placed.where("part = 'head'").selectExpr(
-        "file_id", "place + 1 AS place", "line_no AS head_no", "text AS head"
+    marks = materialise(marks.where("opens OR closes"), "quote-marks")
+    marks = number_within(marks, "file_id", ["line_no"], "turn")
+    heads = marks.where("opens OR reopens").selectExpr(
+        "file_id", "turn + 1 AS turn", "line_no AS start", "struct(line_text, opens, reopens) head"
     )
-    return heads.join(placed.where("part = 'tail'"), ["file_id", "place"]).selectExpr(
-        "file_id", "head_no", "line_no AS tail_no", "concat(head, ' ', text) AS record"
+    tails = marks.where("closes").selectExpr("file_id", "turn", "line_no AS stop", "line_text tail")
+    return materialise(heads.join(tails, ["file_id", "turn"]), "quote-pairs")
+
+
+def _with_lines_between(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """The links that no other quote interrupts, with the lines ``between`` their ends.
+
+    Line numbers may have gaps of any size. To make the range join an equi-join, each link goes
+    into the one or two bins that hold it, of the least size among the powers of 16.
+    """
+    wide = links.where("stop - start > 1").selectExpr(
+        "file_id", "start", "stop", "least(4 * length(hex(stop - start)), 63) AS bits"
+    )
+    sizes = F.lit([bits for (bits,) in wide.select("bits").distinct().collect()]).cast("array<int>")
+    bins = wide.selectExpr(
+        "*", "explode(sequence(shiftright(start, bits), shiftright(stop, bits))) AS bin"
     )
+    inner = (
+        lines.withColumn("bits", F.explode(sizes))
+        .withColumn("bin", F.expr("shiftright(line_no, bits)"))
+        .join(bins, ["file_id", "bits", "bin"])
+        .where("line_no > start AND line_no < stop")
+    )
+    inner = materialise(inner, "lines-between")
+    with_quote = inner.where(has_bare_quote(F.col("line_text")))
+    interrupted = with_quote.select("file_id", "start").distinct()
+    between = (
+        inner.join(interrupted, ["file_id", "start"], "left_anti")
+        .groupBy("file_id", "start")
+        .agg(F.expr("sort_array(collect_list(struct(line_no, line_text))) AS between"))
+    )
+    sound = links.join(interrupted, ["file_id", "start"], "left_anti")
+    return sound.join(between, ["file_id", "start"], "left")
 
 
-def mend_broken_records(lines: DataFrame, delimiter: str) -> DataFrame:
-    """The lines, with each broken record on the first of its two lines and the second left out."""
-    broken = materialise(find_broken_records(lines, delimiter), "broken-records")
-    parts = broken.selectExpr("file_id", "explode(array(head_no, tail_no)) AS line_no")
-    mended = broken.selectExpr("file_id", "head_no AS line_no", "record AS line_text")
-    return lines.join(parts, ["file_id", "line_no"], "left_anti").unionByName(mended)
+def _records_of(chain: list[dict]) -> list[dict[int, str]]:
+    """Follow a chain of links, and give the text by line number of each record that it holds."""
+    records: list[dict[int, str]] = []
+    for link in chain:
+        goes_on = bool(records) and link["start"] in records[-1]
+        if not link["head"]["reopens" if goes_on else "opens"]:
+            continue
+        if not goes_on:
+            records.append({link["start"]: link["head"]["line_text"]})
+        records[-1] |= {line["line_no"]: line["line_text"] for line in link["between"] or ()}
+        records[-1][link["stop"]] = link["tail"]
+    return records

@@ -13,18 +13,32 @@ STAGED_PAYMENTS = "SELECT * FROM db_payments"
 
 _WHOLE_FIELD = rf'{BLANK}*(?:"{QUOTED}"[^,]*|[^",\x00-\x20][^,]*)?,'
 
-MENDED_CLAIMS = rf"""
-WITH marked AS (
-  SELECT *, regexp_full_match(line_text, '(?:{_WHOLE_FIELD})*{BLANK}*"{QUOTED}\\?') AS is_head,
-         NOT is_head AND regexp_matches(line_text, '^{QUOTED}"{BLANK}*(,|$)') AS is_tail
-  FROM claim_lines),
-mended AS (
-  SELECT file_id, line_no,
-         if(is_head AND lead(is_tail) OVER in_file,
-            line_text || ' ' || lead(line_text) OVER in_file, line_text) AS line_text
-  FROM marked
-  WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)
-  QUALIFY NOT (is_tail AND lag(is_head, 1, FALSE) OVER in_file))
+_ENDS_OPEN = rf'(?:{_WHOLE_FIELD})*{BLANK}*"{QUOTED}\\?'
+
+# Steps from each line with a quote to the next, and notes which of them end an open field.
+MENDED_CLAIM_LINES = rf"""
+WITH RECURSIVE quotes AS (
+  SELECT *, lag(line_no) OVER (PARTITION BY file_id ORDER BY line_no) AS previous_no,
+         regexp_matches(line_text, '^{QUOTED}"{BLANK}*(,|$)') AS closes,
+         regexp_full_match(line_text, '{_ENDS_OPEN}') AS opens,
+         regexp_full_match('"' || line_text, '{_ENDS_OPEN}') AS reopens
+  FROM claim_lines WHERE regexp_matches(line_text, '^{QUOTED}"')),
+walk(file_id, line_no, head_no, is_tail, is_open) AS (
+  SELECT file_id, line_no, line_no, FALSE, opens FROM quotes
+  WHERE NOT closes OR previous_no IS NULL
+  UNION ALL
+  SELECT q.file_id, q.line_no, if(w.is_open, w.head_no, q.line_no), w.is_open,
+         if(w.is_open, q.reopens, q.opens)
+  FROM walk w JOIN quotes q ON q.file_id = w.file_id AND q.previous_no = w.line_no AND q.closes)
+SELECT l.file_id, coalesce(t.head_no, l.line_no) AS line_no,
+       string_agg(l.line_text, ' ' ORDER BY l.line_no) AS line_text
+FROM claim_lines l
+LEFT JOIN (SELECT file_id, head_no, max(line_no) AS line_no FROM walk WHERE is_tail GROUP BY ALL) t
+  ON t.file_id = l.file_id AND l.line_no > t.head_no AND l.line_no <= t.line_no
+GROUP BY 1, 2"""
+
+MENDED_CLAIMS = f"""
+WITH mended AS MATERIALIZED ({MENDED_CLAIM_LINES})
 SELECT {CLAIM_COLUMNS} FROM ({claim_rows("mended")})"""
 
 CLAIM_COLUMN_SUPPLY = f"""
