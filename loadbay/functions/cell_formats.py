@@ -13,7 +13,12 @@ from fractions import Fraction
 DATE_TEXT = "%m-%d-%Y %H:%M:%S"
 
 _TOKEN = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]|general|e[+-]|.', re.I | re.S)
-_DATE_TOKEN = re.compile(r"[ymdhs]|\[(h+|m+|s+)\]", re.I)
+_DATE_TOKEN = re.compile(r"[ymdhs]", re.I)
+_ELAPSED_TOKEN = re.compile(r"\[(h+|m+|s+)\]", re.I)
+_DURATION_PART = re.compile(
+    r'"([^"]*)"|\\(.)|\[(h+|m+|s+)\]|(h+|m+|s+)|(\.0+)|\[.*?\]|_.|;.*', re.I
+)
+_SECONDS_IN = {"h": 3600, "m": 60, "s": 1}
 _CONDITION = re.compile(r"\[(<=|>=|<>|<|>|=) *(-?\d*\.?\d+)\]")
 _FRACTION = re.compile(r"(.*?)([0#?]+)/([1-9]\d*|[0#?]+)(.*)", re.S)
 _COMPARE = {
@@ -29,8 +34,10 @@ _LITERAL, _GENERAL = "\0", "\1"
 
 def number_formatter(code: str, date_1904: bool = False) -> Callable[[float], str]:
     """The function that shows numbers under a format code, without alignment padding."""
-    sections = [_Section()]
-    for token in _TOKEN.findall(code or "General"):
+    sections, tokens = [_Section()], _TOKEN.findall(code or "General")
+    if any(map(_ELAPSED_TOKEN.fullmatch, tokens)):
+        return lambda days: _duration_text(days, code)
+    for token in tokens:
         if _DATE_TOKEN.fullmatch(token):
             return lambda serial: _date_text(serial, date_1904)
         if token == ";":
@@ -148,6 +155,21 @@ def _fraction(size: Decimal, before: str, _numerator: str, denominator: str, aft
     return (_fixed_point(Decimal(whole), before) if whole else _fill(before, "0")).rstrip() + after
 
 
+def _duration_text(days: float, code: str) -> str:
+    """Elapsed time: the unit in brackets doesn't wrap, so 1.5 under ``[h]:mm`` is ``36:00``."""
+    places = len(decimals[1]) if (decimals := re.search(r"\.(0+)", code)) else 0
+    seconds, fraction = divmod(_rounded(abs(Decimal(repr(days))) * 86400, places), 10**places)
+
+    def show(part: re.Match) -> str:
+        quoted, escaped, elapsed, wrapping, point = part.groups("")
+        if unit := (elapsed or wrapping).lower():
+            count = seconds // _SECONDS_IN[unit[0]]
+            return f"{count % 60 if wrapping else count:0{len(unit)}}"
+        return f".{fraction:0{places}}" if point else quoted + escaped
+
+    return "-" * (days < 0) + _DURATION_PART.sub(show, code)
+
+
 def _date_text(serial: float, date_1904: bool) -> str:
     # The 1900 system counts a 29 February 1900 that never was, as day 60.
     epoch = datetime(1904, 1, 1) if date_1904 else datetime(1899, 12, 31 if serial < 61 else 30)

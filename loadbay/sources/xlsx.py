@@ -27,7 +27,7 @@ DAMAGE = (
     ValueError,
 )
 
-# The number formats that ECMA-376 predefines, by id. The ranges are dates and times.
+# The number formats that ECMA-376 predefines, by id. The ranges are dates that vary by locale.
 BUILT_IN_FORMATS = {
     1: "0",
     2: "0.00",
@@ -42,6 +42,15 @@ BUILT_IN_FORMATS = {
     11: "0.00E+00",
     12: "# ?/?",
     13: "# ??/??",
+    14: "mm-dd-yy",
+    15: "d-mmm-yy",
+    16: "d-mmm",
+    17: "mmm-yy",
+    18: "h:mm AM/PM",
+    19: "h:mm:ss AM/PM",
+    20: "h:mm",
+    21: "h:mm:ss",
+    22: "m/d/yy h:mm",
     37: "#,##0_);(#,##0)",
     38: "#,##0_);[Red](#,##0)",
     39: "#,##0.00_);(#,##0.00)",
@@ -50,9 +59,12 @@ BUILT_IN_FORMATS = {
     42: '_($* #,##0_);_($* (#,##0);_($* "-"_);_(@_)',
     43: '_(* #,##0.00_);_(* (#,##0.00);_(* "-"??_);_(@_)',
     44: '_($* #,##0.00_);_($* (#,##0.00);_($* "-"??_);_(@_)',
+    45: "mm:ss",
+    46: "[h]:mm:ss",
+    47: "mmss.0",
     48: "##0.0E+0",
     49: "@",
-} | dict.fromkeys([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)], "m/d/yy h:mm")
+} | dict.fromkeys([*range(27, 37), *range(50, 59)], "yyyy/m/d")
 
 # A used cell: column number, text, and for numbers the stored value and its format code.
 Cell = tuple[int, str, float | None, str | None]

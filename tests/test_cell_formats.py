@@ -68,6 +68,9 @@ ACCOUNTING = '_("$"* #,##0.00_);_("$"* \\(#,##0.00\\);_("$"* "-"??_);_(@_)'
         ("m/d/yy", -1, "-1"),
         ("m/d/yy", 1e9, "1000000000"),
         ('0" days"', 3, "3 days"),
+        ("[h]:mm:ss", 1.5, "36:00:00"),
+        ("[mm]:ss.0;@", 0.05001, "72:00.9"),
+        ('[Red][h]" hours"', -2, "-48 hours"),
     ],
 )
 def test_displayed_text(code, number, text):

@@ -119,3 +119,12 @@ def test_a_folder_names_its_empty_damaged_and_unfitting_workbooks(spark, tmp_pat
         extract.unread.selectExpr("substring_index(file_id, '/', -1)", "left(problem, 10)"),
         [("other.xlsx", "no sheet n"), ("empty.xlsx", "unreadable"), ("text.xlsx", "unreadable")],
     )
+
+
+def test_built_in_dates_and_durations_report_their_own_codes():
+    workbook = Workbook(build_workbook({"S": grid([[Styled(1.5, 46), Styled(45292, 15)]])}))
+    [(_, cells)] = workbook.rows(workbook.sheets[0][1])
+    assert cells == [
+        (1, "36:00:00", 1.5, "[h]:mm:ss"),
+        (2, "01-01-2024 00:00:00", 45292, "d-mmm-yy"),
+    ]
