@@ -65,13 +65,14 @@ def column_names(labels: Sequence[str | None]) -> list[str]:
 
 
 def header_names(labels: Sequence[str | None]) -> list[str]:
-    """:func:`column_names` for a file's header, where repeated labels first get their position."""
-    uses = Counter(label.lower() for label in labels if label)
+    """:func:`column_names` for a file's header.
+
+    An empty label first becomes ``_c<position>``, and repeated labels then get their position.
+    """
+    filled = [label or f"_c{place}" for place, label in enumerate(labels)]
+    uses = Counter(label.lower() for label in filled)
     return column_names(
-        [
-            f"{label}{place}" if label and uses[label.lower()] > 1 else label
-            for place, label in enumerate(labels)
-        ]
+        [f"{label}{at}" if uses[label.lower()] > 1 else label for at, label in enumerate(filled)]
     )
 
 

@@ -68,8 +68,8 @@ def _headers(records: str) -> str:
       SELECT file_id, line_text, unnest(fields) AS raw, generate_subscripts(fields, 1) - 1 AS nr
       FROM ({records}) WHERE place = 1),
     numbered AS (
-      SELECT *, if(count(*) OVER (PARTITION BY file_id, lower(raw)) > 1, raw || nr, raw) AS safe
-      FROM labels),
+      SELECT *, if(count(*) OVER (PARTITION BY file_id, lower(tag)) > 1, tag || nr, tag) AS safe
+      FROM (SELECT *, coalesce(raw, '_c' || nr) AS tag FROM labels)),
     gathered AS (
       SELECT file_id, line_text AS header_text, list(raw ORDER BY nr) AS raw_names,
              list(coalesce(nullif({clean_label("safe")}, ''), 'c' || nr) ORDER BY nr) AS wanted

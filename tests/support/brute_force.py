@@ -42,11 +42,11 @@ def split_line(line: str, delimiter: str) -> list[str | None]:
 
 
 def name_header(labels: list[str | None]) -> list[str]:
-    names = []
+    names, labels = [], [label or f"_c{at}" for at, label in enumerate(labels)]
     for at, label in enumerate(labels):
-        if label and sum(label.lower() == (other or "").lower() for other in labels) > 1:
+        if sum(label.lower() == other.lower() for other in labels) > 1:
             label += str(at)
-        text = (label or "").strip(BLANK).lower().replace("#", "_num").replace("%", "pct")
+        text = label.strip(BLANK).lower().replace("#", "_num").replace("%", "pct")
         text = "".join("_" if char in " \t\n\v\f\r\\/\"&*',;.(){}-" else char for char in text)
         base = re.sub("_+", lambda run: "_" * -(-len(run[0]) // 16), text).strip("_") or f"c{at}"
         choices = [base] + [f"{base}_{n}" for n in range(2, at + 2)]
