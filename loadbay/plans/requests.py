@@ -109,12 +109,14 @@ def overwriting_calls(requests: DataFrame, definitions: DataFrame) -> DataFrame:
     """The calls whose table was last asked for by a different definition.
 
     Every load replaces its table, so two definitions with one target undo each other's work.
-    Calls follow each other by requested_at, then request_id.
+    Calls follow each other by requested_at, then request_id. One without any input loads nothing
+    and doesn't count.
     """
     targets = with_settings(definitions).selectExpr(
-        "definition_id", "lower(concat(target_db, '.', target_table)) AS target_table"
+        "definition_id", "table_or_query", "lower(target_db || '.' || target_table) AS target_table"
     )
-    calls = _calls(requests.drop("input_list"), targets)
+    has_input = "array_max(input_list) IS NOT NULL OR table_or_query IS NOT NULL"
+    calls = _calls(requests, targets).where(has_input).drop("input_list", "table_or_query")
     call = ["request_id", "definition_id"]
     return (
         with_previous(calls, "target_table", ["requested_at", "request_id"], call)

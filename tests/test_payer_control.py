@@ -96,8 +96,9 @@ def test_missing_inputs(spark, data_dir, calls, inputs):
     assert_rows(control.missing_inputs(spark, data_dir), expected)
 
 
-def test_overwritten_loads(spark, data_dir, sound):
-    logged = stored_rows(data_dir, "load_requests")
+def test_overwritten_loads(spark, data_dir, sound, inputs):
+    loading = {request_id for request_id, *_ in inputs}
+    logged = [row for row in stored_rows(data_dir, "load_requests") if row[0] in loading]
     last_call, expected = {}, []
     for _, request_id, definition_id in sorted({(t, n, d) for n, d, t, _ in logged if d in sound}):
         target = json.loads(sound[definition_id][1])["target"]
