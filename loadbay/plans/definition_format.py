@@ -18,7 +18,7 @@ KIND_FIELD = "jsonClass"
 class Field(NamedTuple):
     """A JSON field. ``least`` bounds an integer's value, or a string's or a list's length.
 
-    ``members`` are the fields of an object, or of each object in a list.
+    ``members`` are the fields of an object, or of each object in a list. Integers have ``bits``.
     """
 
     name: str
@@ -26,6 +26,7 @@ class Field(NamedTuple):
     optional: bool = False
     least: int | None = None
     members: tuple[Field, ...] = ()
+    bits: int = 32
 
 
 # The fields of each kind of source and target.
@@ -82,9 +83,16 @@ TUNING_FIELDS: dict[str, tuple[Field, ...]] = {
     DatabaseSource.KIND: (
         Field("partitionColumn", str, optional=True),
         Field("tiebreakColumn", str, optional=True),
+        Field(
+            "bounds",
+            dict,
+            optional=True,
+            members=(Field("lower", int, bits=64), Field("upper", int, bits=64)),
+        ),
     ),
     TableTarget.KIND: (
         Field("sqlFile", str, optional=True, least=1),
         Field("expectedColumns", list, optional=True),
+        Field("replaceManaged", bool, optional=True),
     ),
 }

@@ -21,7 +21,10 @@ from loadbay.settings import (
     TableTarget,
     WorkbookSource,
 )
+from loadbay.storage import materialise
+from loadbay.tuning import session_defaults
 
+_LAST_OF_REPEATED_FIELDS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _VARIANT_TYPES = {str: "STRING", bool: "BOOLEAN", int: "BIGINT", dict: "OBJECT", list: "ARRAY"}
 
 
@@ -120,8 +123,12 @@ def _examined(definitions: DataFrame) -> DataFrame:
              WHEN ({_by_kind(_is_typed)}) IS NOT TRUE THEN 'bad_field'
              WHEN ({_by_kind(_is_allowed)}) IS FALSE THEN 'bad_value'
              ELSE 'ok' END"""
-    parsed = definitions.withColumn("document", evaluated_once(_strict_json("definition_json")))
-    return parsed.withColumn("verdict", evaluated_once(F.expr(verdict)))
+    # Spark accepts a repeated field only under a setting, so the result is stored while that holds.
+    with session_defaults(definitions.sparkSession, _LAST_OF_REPEATED_FIELDS):
+        parsed = definitions.withColumn("document", evaluated_once(_strict_json("definition_json")))
+        judged = parsed.withColumns({"verdict": F.expr(verdict), "document": F.to_json("document")})
+        stored = materialise(judged, "definitions")
+    return stored.withColumn("document", evaluated_once(F.parse_json("document")))
 
 
 def _strict_json(text: str) -> Column:

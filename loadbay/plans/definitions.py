@@ -27,24 +27,26 @@ from loadbay.storage import SharedPath
 
 
 def read_definition(spark: SparkSession, location: str) -> LoadDefinition:
-    """Read a definition from a URL or from any path that Spark can reach.
+    """Read a definition from a URL or from any path that Spark can reach."""
+    return parse_definition(_read_text(spark, location), location, spark)
 
-    A target's ``sqlFile`` is read too, relative to the definition.
-    """
-    document = _checked_document(_read_text(spark, location))
-    definition = _bind(document, location)
-    if sql_file := document["target"].get("sqlFile"):
-        sql = _read_text(spark, posixpath.join(posixpath.dirname(location), sql_file))
-        return replace(definition, target=replace(definition.target, sql=sql))
-    return definition
 
+def parse_definition(
+    text: str | None, location: str = "(in code)", spark: SparkSession | None = None
+) -> LoadDefinition:
+    """Check and bind the text of a definition, or raise :class:`DefinitionError`.
 
-def parse_definition(text: str | None, location: str = "(in code)") -> LoadDefinition:
-    """Check and bind the text of a definition, or raise :class:`DefinitionError`."""
+    Of a field that is named twice the last counts. A target's ``sqlFile`` is read through
+    ``spark``, relative to ``location``.
+    """
     document = _checked_document(text)
-    if document["target"].get("sqlFile"):
-        raise LoadError("only a definition that is read from a file can have a sqlFile")
-    return _bind(document, location)
+    definition = _bind(document, location)
+    if not (sql_file := document["target"].get("sqlFile")):
+        return definition
+    if spark is None:
+        raise LoadError("a definition with a sqlFile needs a session to read it")
+    sql = _read_text(spark, posixpath.join(posixpath.dirname(location), sql_file))
+    return replace(definition, target=replace(definition.target, sql=sql))
 
 
 def _read_text(spark: SparkSession, location: str) -> str:
@@ -59,7 +61,7 @@ def _read_text(spark: SparkSession, location: str) -> str:
 
 def _checked_document(text: str | None) -> dict:
     try:
-        document = json.loads(text or "", parse_constant=_refuse, object_pairs_hook=_no_repeats)
+        document = json.loads(text or "", parse_constant=_refuse)
     except (ValueError, RecursionError) as error:
         raise DefinitionError("not_json", str(error)) from None
     if not isinstance(document, dict):
@@ -84,22 +86,15 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _no_repeats(pairs: list[tuple[str, object]]) -> dict:
-    members = dict(pairs)
-    if len(members) < len(pairs):
-        raise ValueError("an object names a field twice")
-    return members
-
-
 def _faults(owner: object, fields: Iterable[Field], path: str) -> Iterator[tuple[str, str]]:
     """(verdict, reason) for everything wrong with these fields of ``owner``, at any depth."""
     for field in fields:
         value = owner.get(field.name) if isinstance(owner, dict) else None
-        where = f"{path}.{field.name}"
+        where, limit = f"{path}.{field.name}", 2 ** (field.bits - 1)
         if value is None:
             if not field.optional:
                 yield "bad_field", f"{where} is missing"
-        elif type(value) is not field.type or (field.type is int and not -(2**31) <= value < 2**31):
+        elif type(value) is not field.type or (field.type is int and not -limit <= value < limit):
             yield "bad_field", f"{where} must be of type {field.type.__name__}"
         else:
             if field.least is not None and _size(value) < field.least:
@@ -123,6 +118,7 @@ def _bind(document: dict, location: str) -> LoadDefinition:
             directory=target["hiveDir"],
             sql=target.get("sql"),
             expected_columns=tuple(map(str, target.get("expectedColumns") or ())),
+            replace_managed=bool(target.get("replaceManaged")),
         ),
         location,
     )
@@ -151,6 +147,7 @@ def _bind_source(source: dict) -> Source:
                 has_header=source["hasHeader"],
             )
         case _:
+            bounds = source.get("bounds")
             return DatabaseSource(
                 table_or_query=source["tableOrQuery"],
                 server=source["server"],
@@ -160,4 +157,5 @@ def _bind_source(source: dict) -> Source:
                 fetch_size=source["fetchSize"],
                 partition_column=source.get("partitionColumn"),
                 tiebreak_column=source.get("tiebreakColumn"),
+                bounds=bounds and (bounds["lower"], bounds["upper"]),
             )

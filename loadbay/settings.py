@@ -100,6 +100,8 @@ class DatabaseSource:
 
     ``partition_column`` is the integer column that a parallel read is sliced on, and
     ``tiebreak_column`` a second one that divides the rows of a value too frequent for one slice.
+    With ``bounds`` of the partition column, slices are equal ranges and the database isn't asked to
+    count rows first; rows beyond the bounds are still read.
     """
 
     KIND: ClassVar[str] = "SqlServerSource"
@@ -113,6 +115,7 @@ class DatabaseSource:
     fetch_size: int = 1000
     partition_column: str | None = None
     tiebreak_column: str | None = None
+    bounds: tuple[int, int] | None = None
 
     def summary(self) -> str:
         return self.SUMMARY % (self.server, self.database, self.port)
@@ -128,7 +131,8 @@ class TableTarget:
     """An external Parquet table whose files lie under ``directory``.
 
     ``sql`` turns the loaded data into the table. ``expected_columns`` are loaded as nulls when no
-    input has them, so that the SQL keeps working when senders drop a column.
+    input has them, so that the SQL keeps working when senders drop a column. With
+    ``replace_managed``, a managed table of the same name is renamed to make room.
     """
 
     KIND: ClassVar[str] = "HiveTarget"
@@ -139,6 +143,7 @@ class TableTarget:
     directory: str
     sql: str | None = None
     expected_columns: tuple[str, ...] = ()
+    replace_managed: bool = False
 
     @property
     def name(self) -> str:

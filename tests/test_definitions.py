@@ -45,7 +45,8 @@ def test_defaults_are_filled_in():
 def test_a_load_and_the_table_check_agree_on_every_verdict(spark):
     texts = odd_definitions(Random(4), 3000)
     expected = [(text, judge_definition(text)) for text in texts]
-    expected.append((text_of()[:-1] + ', "a": 1, "a": 2}', "not_json"))
+    expected.append((text_of()[:-1] + ', "a": 1, "a": 2}', "ok"))
+    expected.append((text_of()[:-1] + ', "source": 2}', "bad_kind"))
     verdicts = {verdict for _, verdict in expected}
     assert verdicts == {"ok", "not_json", "bad_kind", "bad_field", "bad_value"}
     assert [(text, verdict_of(text)) for text, _ in expected] == expected
@@ -61,6 +62,9 @@ def test_a_refusal_names_the_field():
 
 def test_tuning_fields_are_bound_and_checked():
     assert parse_definition(text_of(SOURCES[3] | {"bannerLines": 2})).source.skip_lines == 2
+    bounded = SOURCES[6] | {"bounds": {"lower": 1, "upper": 2**40}}
+    definition = parse_definition(text_of(bounded, replaceManaged=True))
+    assert definition.source.bounds == (1, 2**40) and definition.target.replace_managed
     with pytest.raises(LoadError, match="bannerLines must be of type int"):
         parse_definition(text_of(SOURCES[3] | {"bannerLines": "2"}))
 
