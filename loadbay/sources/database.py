@@ -15,7 +15,7 @@ from loadbay.functions.names import clean_label, normalise_columns
 from loadbay.parallel import map_concurrently
 from loadbay.settings import DatabaseSource
 from loadbay.sources.extract import Extract
-from loadbay.sources.slices import Slicer
+from loadbay.sources.slices import Slicer, equal_ranges
 
 # Options of Spark's JDBC source, such as url, user and password.
 Connection = Mapping[str, str]
@@ -50,40 +50,75 @@ def read_database(
     source: DatabaseSource,
     inputs: Sequence[str] = (),
     connection: Connection | None = None,
+    condition: str | None = None,
 ) -> Extract:
     """The typed rows of all inputs, matched by column name; by default the source's own input.
 
     A ``url`` in ``connection`` takes the place of the source's server, port and database. The
-    rows are lazy: filters and column choices made on them are sent to the database.
+    rows are lazy: filters and column choices made on them are sent to the database. A
+    ``condition``, in the database's SQL, applies before slicing, so that the slices are even in
+    the rows that are fetched and no others are counted.
     """
-    options = {"url": sql_server_url(source), "fetchsize": str(source.fetch_size)}
-    options.update(connection or {})
-    url = options.pop("url")
     parts = map_concurrently(
         spark,
-        lambda text: normalise_columns(_read_input(spark, source, text, url, options)),
+        lambda text: normalise_columns(_read_input(spark, source, text, connection, condition)),
         inputs or [source.table_or_query],
     )
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return Extract(rows, rows.columns)
 
 
+def column_bounds(
+    spark: SparkSession, source: DatabaseSource, table: str, column: str, connection: Connection
+) -> tuple[int, int]:
+    """The least and the greatest value of a column, which an index on it answers at once."""
+    statement = f"SELECT MIN({column}) AS low_key, MAX({column}) AS high_key FROM {table}"
+    low, high = _scan(spark, source, connection, _as_relation(statement)).first()
+    return low or 0, high or 0
+
+
 def _read_input(
-    spark: SparkSession, source: DatabaseSource, text: str, url: str, options: dict[str, str]
+    spark: SparkSession,
+    source: DatabaseSource,
+    text: str,
+    connection: Connection | None,
+    condition: str | None,
 ) -> DataFrame:
     relation = _as_relation(text) if is_query(text) else text
-    whole = spark.read.jdbc(url, relation, properties=options)
+    if condition is not None:
+        relation = _as_relation(f"SELECT * FROM {relation} WHERE {condition}")
+    whole = _scan(spark, source, connection, relation)
     columns = _slicing_columns(whole, source, is_query(text))
     if source.num_partitions < 2 or not columns:
         return whole
 
     def ask(statement: str) -> list[tuple]:
-        return spark.read.jdbc(url, _as_relation(statement), properties=options).collect()
+        return _scan(spark, source, connection, _as_relation(statement)).collect()
 
+    url = _options(source, connection)["url"]
     dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
     key, tiebreak = dialect.quoteIdentifier(columns[0]), dialect.quoteIdentifier(columns[-1])
-    slices = Slicer(ask, relation, key, tiebreak).conditions(source.num_partitions)
-    return spark.read.jdbc(url, relation, predicates=slices, properties=options)
+    if source.bounds is None:
+        slices = Slicer(ask, relation, key, tiebreak).conditions(source.num_partitions)
+    else:
+        slices = equal_ranges(key, *source.bounds, source.num_partitions)
+    return _scan(spark, source, connection, relation, slices)
+
+
+def _scan(
+    spark: SparkSession,
+    source: DatabaseSource,
+    connection: Connection | None,
+    relation: str,
+    slices: list[str] | None = None,
+) -> DataFrame:
+    options = _options(source, connection)
+    return spark.read.jdbc(options.pop("url"), relation, predicates=slices, properties=options)
+
+
+def _options(source: DatabaseSource, connection: Connection | None) -> dict[str, str]:
+    defaults = {"url": sql_server_url(source), "fetchsize": str(source.fetch_size)}
+    return {**defaults, **(connection or {})}
 
 
 def _as_relation(query: str) -> str:

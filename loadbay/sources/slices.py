@@ -70,7 +70,7 @@ class Slicer:
             if rows_passed and slice_no > last_slice:
                 cuts.append(before_cell)
             rows_passed, last_slice = rows_passed + row_count, slice_no
-        return [f"NOT ({start}) AND ({end})" for start, end in pairwise([_NEVER, *cuts, _ALWAYS])]
+        return _between(cuts)
 
     def _bands(self, condition: str, keys: Span, tiebreaks: Span) -> list[list[Cell]]:
         """Have the database count the rows under ``condition``; nulls come first."""
@@ -106,8 +106,20 @@ class Slicer:
                 yield f"{before_band} OR ({in_band} AND {before_cell})", cell.row_count
 
 
+def equal_ranges(key: str, low: int, high: int, count: int) -> list[str]:
+    """Up to ``count`` conditions that cut a known range evenly; the outer ones are open-ended."""
+    cuts = {low + (high - low + 1) * slice_no // count for slice_no in range(1, count)}
+    return _between([_below(key, cut) for cut in sorted(cuts)])
+
+
+def _between(cuts: Sequence[str]) -> list[str]:
+    """The conditions for the rows between cuts, given those for the rows before each."""
+    return [f"NOT ({start}) AND ({end})" for start, end in pairwise([_NEVER, *cuts, _ALWAYS])]
+
+
 def _is_crowded(band: list[Cell], slice_size: float) -> bool:
-    return any(cell.row_count > slice_size for cell in band)
+    """Whether a cell is so large that the slices beside it would be noticeably uneven."""
+    return any(cell.row_count > max(slice_size / 4, 1) for cell in band)
 
 
 def _below(column: str, value: int | None) -> str:

@@ -1,9 +1,11 @@
 """Database sources, against an in-memory Derby database inside the test's own JVM."""
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from loadbay import DatabaseSource, LoadError, read_source
 from loadbay.payer import database as payer
@@ -119,3 +121,34 @@ def test_a_repeated_pull_changes_nothing(warehouse, connection):
     assert early < len(merged) == payer.read_payments(warehouse.spark, connection).count()
     assert_rows(payer.pull_payments(warehouse, connection, 2, since=cut.replace(month=8)), merged)
     assert_rows(payer.pull_payments(warehouse, connection, 1, before=cut), merged)
+
+
+@pytest.fixture
+def statements(monkeypatch):
+    """The relations that reads name to the database."""
+    seen, jdbc = [], DataFrameReader.jdbc
+
+    def record(reader, url, table, **options):
+        seen.append(table)
+        return jdbc(reader, url, table, **options)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", record)
+    return seen
+
+
+def test_a_filter_reaches_the_statements_that_slice(spark, connection, statements):
+    period = date(2024, 4, 1), date(2024, 9, 30)
+    sizes = slice_sizes(payer.read_large_payments(spark, connection, *period, Decimal(250)))
+    assert any("GROUP BY" in text for text in statements)
+    assert all("amount >= 250" in text for text in statements)
+    assert len(sizes) == 8 and max(sizes) < 1.3 * sum(sizes) / 8
+
+
+def test_stated_bounds_save_the_counting_and_lose_no_row(spark, connection, statements):
+    source = DatabaseSource(
+        "SELECT * FROM visits", num_partitions=4, partition_column="site_id", bounds=(0, 999_999)
+    )
+    rows = read_source(spark, source, connection=connection).rows
+    assert set(statements) == {"(SELECT * FROM visits\n) picked"}
+    assert len(slice_sizes(rows)) == 4
+    assert_rows(rows, VISITS)
