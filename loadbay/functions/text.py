@@ -16,8 +16,8 @@ def trimmed(text: Column) -> Column:
 
 
 def has_text(text: Column) -> Column:
-    """Whether ``text`` holds anything but blank characters."""
-    return text.rlike(r"[^\x00-\x20]")
+    """Whether ``text`` holds anything but blank characters; mostly its first byte tells."""
+    return (text >= "!") | text.rlike(r"[^\x00-\x20]")
 
 
 def quoted(name: str) -> str:

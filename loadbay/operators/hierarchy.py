@@ -13,33 +13,34 @@ def top_ancestors(links: DataFrame) -> DataFrame:
     A chain is ``rooted`` if it ends at a null parent, ``dangling`` if it ends at a parent that
     doesn't exist, and a ``cycle`` if it never ends. Each pass lets every open node jump to its
     ancestor's ancestor, so a chain of n links takes log2(n) passes. Depths have no gaps, so once a
-    pass closes nothing, all nodes still open lead into cycles. Both sides of each join are stored
-    tables, which lets adaptive execution split the partition of a much-used ancestor.
+    pass closes nothing, all nodes still open lead into cycles. A closed node is never written
+    again. Both sides of each join are stored tables, which lets adaptive execution split the
+    partition of a much-used ancestor.
     """
+    nodes = materialise(_first_steps(links), "ancestors")
+    closed, still_open = nodes.where("state IS NOT NULL"), nodes.where("state IS NULL")
+    open_before = None
+    while (open_now := still_open.count()) not in (0, open_before):
+        moved = materialise(_jump(still_open, closed), "ancestors")
+        closed = closed.union(moved.where("state IS NOT NULL"))
+        still_open, open_before = moved.where("state IS NULL"), open_now
+    cycles = still_open.selectExpr("id", "NULL", "NULL", "'cycle'")
+    return closed.selectExpr("id", "top_id", "int(depth) depth", "state chain_state").union(cycles)
+
+
+def _first_steps(links: DataFrame) -> DataFrame:
+    """Every node one link up, if it has one. Roots stay out of the join, however many they are."""
     parents = links.selectExpr("id AS parent_id", "TRUE AS found")
-    reach = links.join(parents, "parent_id", "left").selectExpr(
+    owned = links.where("parent_id IS NOT NULL").join(parents, "parent_id", "left")
+    return owned.selectExpr(
         "id",
         "if(found, parent_id, id) AS top_id",
         "if(found, 1L, 0L) AS depth",
-        "CASE WHEN parent_id IS NULL THEN 'rooted' WHEN found IS NULL THEN 'dangling' END AS state",
-    )
-    open_before = None
-    while True:
-        reach = materialise(reach, "ancestors")
-        still_open = reach.where("state IS NULL").count()
-        if still_open in (0, open_before):
-            break
-        open_before, reach = still_open, _jump(reach)
-    return reach.selectExpr(
-        "id",
-        "if(state IS NULL, NULL, top_id) AS top_id",
-        "cast(if(state IS NULL, NULL, depth) AS int) AS depth",
-        "coalesce(state, 'cycle') AS chain_state",
-    )
+        "if(found, NULL, 'dangling') AS state",
+    ).union(links.where("parent_id IS NULL").selectExpr("id", "id AS top_id", "0L", "'rooted'"))
 
 
-def _jump(reach: DataFrame) -> DataFrame:
-    above = reach.toDF("top_id", "next_top_id", "further", "next_state")
-    moved = reach.where("state IS NULL").join(above, "top_id")
-    closed = reach.where("state IS NOT NULL")
-    return closed.union(moved.selectExpr("id", "next_top_id", "depth + further", "next_state"))
+def _jump(still_open: DataFrame, closed: DataFrame) -> DataFrame:
+    above = closed.union(still_open).toDF("via", "top_id", "further", "state")
+    moved = still_open.selectExpr("id", "top_id AS via", "depth").join(above, "via")
+    return moved.selectExpr("id", "top_id", "depth + further AS depth", "state")

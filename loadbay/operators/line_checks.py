@@ -12,17 +12,21 @@ from loadbay.sources.charsets import UNREADABLE_VERDICTS, decode_files
 from loadbay.sources.extract import Extract, select_or_null
 
 
+def ragged_reason() -> Column:
+    """Why a row of a delimited extract doesn't fit its header; null if it does."""
+    return F.expr(
+        """CASE WHEN _line_text = _header_text THEN 'header_copy'
+                WHEN _field_count < _header_width THEN 'short'
+                WHEN _field_count > _header_width THEN 'long' END"""
+    )
+
+
 def split_off_ragged(extract: Extract) -> tuple[DataFrame, DataFrame]:
     """Divide a delimited extract into its sound rows and its faulty lines.
 
     A line is faulty if it repeats the header or has fewer or more fields than the header.
     """
-    reason = F.expr(
-        """CASE WHEN _line_text = _header_text THEN 'header_copy'
-                WHEN _field_count < _header_width THEN 'short'
-                WHEN _field_count > _header_width THEN 'long' END"""
-    )
-    judged = extract.rows.withColumn("_reason", reason)
+    judged = extract.rows.withColumn("_reason", ragged_reason())
     faulty = judged.where("_reason IS NOT NULL").selectExpr(
         "_file_id AS file_id",
         "_line_no AS line_no",

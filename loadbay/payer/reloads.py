@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from loadbay.operators.changes import changed_keys
 from loadbay.operators.joins import rows_with_keys
 from loadbay.payer.feeds import CLAIMS, HAS_PROVIDER_NUMBER, REGISTRY, payer_table, stored_sql
+from loadbay.payer.listing import look_up, with_listing
 from loadbay.payer.tables import read_table
-from loadbay.plans.load import run_load, run_sql
+from loadbay.plans.load import build_table, run_load, run_sql
 from loadbay.sinks.merge import LatestWins, merge_files
-from loadbay.sinks.warehouse import Warehouse
+from loadbay.sinks.warehouse import Warehouse, output_folder
 from loadbay.sources.delimited import read_delimited
 from loadbay.sources.extract import select_or_null
+from loadbay.sources.files import list_files
+from loadbay.sources.reader import read_files
 
 LATEST_CLAIMS = payer_table("latest_claims")
 LAST_SUBMISSION_WINS = LatestWins(
@@ -25,19 +28,18 @@ LAST_SUBMISSION_WINS = LatestWins(
 
 def reload_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the earliest registry extract, then the latest over it; nothing of the first stays."""
-    warehouse, definition = Warehouse.under(spark, output_dir), REGISTRY.definition(spark)
-    lines, batches = REGISTRY.deliveries(spark, data_dir), _batch_dates(spark, data_dir)
+    output_dir, definition = output_folder(spark, output_dir), REGISTRY.definition(spark)
+    lines, batches = REGISTRY.deliveries(spark, data_dir), batch_dates(spark, data_dir)
     for day in _delivered(batches, lines).agg(F.min("batch_date"), F.max("batch_date")).first():
-        files = batches.where(F.col("batch_date") == day)
-        run_load(warehouse, definition, rows_with_keys(lines, files, "file_id"))
-    table = warehouse.read(definition.target)
+        extract = rows_with_keys(lines, batches.where(F.col("batch_date") == day), "file_id")
+        table = run_load(Warehouse(spark, output_dir), definition, extract)
     shown = ("provider_num", "legal_name", "addr_line_1", "state_code", "last_update")
     return select_or_null(table, shown).withColumn("column_count", F.lit(len(table.columns)))
 
 
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers that the latest registry extract adds, removes or changes."""
-    lines, batches = REGISTRY.deliveries(spark, data_dir), _batch_dates(spark, data_dir)
+    lines, batches = REGISTRY.deliveries(spark, data_dir), batch_dates(spark, data_dir)
     newest_first = _delivered(batches, lines).distinct().orderBy(F.desc("batch_date"))
     days = [row.batch_date for row in newest_first.take(2)]
     files = batches.where(F.col("batch_date").isin(days))
@@ -51,38 +53,56 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_keys(rows.drop("_batch_date"), "provider_num", "is_new")
 
 
-def merge_claim_files(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Merge claim ``files`` (file_id, arrived_at) into the table of each claim's latest version.
+def registry_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which record held for each provider from which extract up to which later one.
+
+    A version ends when the provider's name or address changes or an extract lacks the provider;
+    ``valid_to`` is null while it lasts.
+    """
+    warehouse, lines = Warehouse.under(spark, output_dir), REGISTRY.deliveries(spark, data_dir)
+    extract = read_delimited(lines, REGISTRY.definition(spark).source, batch_dates(spark, data_dir))
+    origin = ("batch_date", "file_id", "line_no")
+    rows = extract.select(*(f"_{name}" for name in origin), *REGISTRY.columns)
+    rows = rows.where(HAS_PROVIDER_NUMBER).toDF(*origin, *REGISTRY.columns)
+    extracts = warehouse.replace(payer_table("registry_extracts"), rows)
+    history = payer_table("registry_history", stored_sql("registry_history"))
+    return build_table(warehouse, history, {"registry_extracts": extracts})
+
+
+def merge_claim_files(warehouse: Warehouse, files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Merge landed claim ``files`` into the table of each claim's latest version.
 
-    Files that were merged before are passed over, so repeating a merge changes nothing.
+    ``listing`` says when each file arrived. Files that were merged before aren't even opened, so
+    repeating a merge changes nothing.
     """
     spark = warehouse.spark
 
     def versions(new_files: DataFrame) -> DataFrame:
-        new_lines = rows_with_keys(lines, new_files, "file_id")
-        extract = read_delimited(new_lines, CLAIMS.definition(spark).source, new_files)
-        claims = extract.select("_file_id", "_line_no", "_arrived_at", *CLAIMS.columns)
+        extract = read_files(new_files, CLAIMS.definition(spark).source)
+        claims = with_listing(extract, listing, "arrived_at").select(
+            "_file_id", "_line_no", "_arrived_at", *CLAIMS.columns
+        )
         return run_sql(spark, stored_sql("claim_versions"), {"claims": claims})
 
     return merge_files(warehouse, LATEST_CLAIMS, files, versions, LAST_SUBMISSION_WINS)
 
 
 def latest_claims(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
+    warehouse: Warehouse,
+    folder: str,
+    listing: DataFrame,
     later_from: datetime = datetime(2024, 7, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Load the claim files that are early or unlisted, then merge in those that arrived later."""
-    warehouse, lines = Warehouse.under(spark, output_dir), CLAIMS.deliveries(spark, data_dir)
-    arrivals = read_table(spark, data_dir, "landed_files").select("file_id", "arrived_at")
-    files = lines.select("file_id").distinct().join(arrivals, "file_id", "left")
+    """Load the claim files in ``folder`` that are early or unlisted, then merge in the others."""
+    files = look_up(list_files(warehouse.spark, [folder]), listing, "arrived_at")
     is_later = F.coalesce(F.col("arrived_at") >= later_from, F.lit(False))
-    merge_claim_files(warehouse, lines, files.where(~is_later))
-    return merge_claim_files(warehouse, lines, files.where(is_later)).drop("arrived_at", "line_no")
+    merge_claim_files(warehouse, files.where(~is_later), listing)
+    return merge_claim_files(warehouse, files, listing).drop("arrived_at", "line_no")
 
 
-def _batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed files that have a batch_date."""
     return read_table(spark, data_dir, "landed_files").select("file_id", "batch_date").dropna()
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +21,12 @@ from loadbay.payer.feeds import (
     Feed,
     payer_table,
 )
+from loadbay.payer.listing import id_in_name, with_listing
 from loadbay.payer.tables import SCHEMAS
 from loadbay.settings import TableTarget
 from loadbay.sinks.merge import LatestWins
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.sources.delimited import read_delimited
-from loadbay.sources.extract import select_or_null
+from loadbay.sources.extract import Extract, select_or_null
 from loadbay.streaming import landing
 
 NEWEST_EXTRACT_WINS = LatestWins(key=["provider_num"], order=["batch_date", "file_id", "line_no"])
@@ -67,11 +67,9 @@ def upsert_registry(warehouse: Warehouse, folder: str, listing: DataFrame) -> Da
     definition = replace(REGISTRY.definition(warehouse.spark), target=payer_table("live_providers"))
     kept = ("provider_num", "legal_name", "addr_line_1", "state_code", "last_update")
 
-    def providers(lines: DataFrame) -> DataFrame:
-        files = lines.select("file_id").distinct().withColumn("id", _id_in_name("file_id"))
-        dated = files.join(listing.selectExpr("file_id AS id", "batch_date"), "id", "left")
-        extract = read_delimited(lines, definition.source, dated)
-        rows = extract.select(*kept, "_batch_date", "_id", "_line_no").where(HAS_PROVIDER_NUMBER)
+    def providers(extract: Extract) -> DataFrame:
+        dated = with_listing(extract, listing, "batch_date")
+        rows = dated.select(*kept, "_batch_date", "_file_id", "_line_no").where(HAS_PROVIDER_NUMBER)
         return rows.toDF(*kept, *NEWEST_EXTRACT_WINS.order)
 
     landing.merge_new_files(warehouse, definition, folder, providers, NEWEST_EXTRACT_WINS)
@@ -105,11 +103,7 @@ def _append_feed(warehouse: Warehouse, feed: Feed, folder: str, shown: Sequence[
     landing.append_new_files(warehouse, definition, folder)
     table = _table_so_far(warehouse, target, "_file_id string")
     rows = select_or_null(table, ("_file_id", *shown))
-    return rows.select(_id_in_name("_file_id").alias("file_id"), *shown)
-
-
-def _id_in_name(uri: str) -> Column:
-    return F.regexp_extract(uri, r"/(-?[0-9]+)[^/]*\z", 1).try_cast("bigint")
+    return rows.select(id_in_name("_file_id").alias("file_id"), *shown)
 
 
 def _table_so_far(warehouse: Warehouse, target: TableTarget, schema: StructType | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -21,6 +22,11 @@ from loadbay.tuning import WIDE_ROWS, file_scan_settings, session_defaults
 UNREAD = "unread"
 _UNREAD_SHOWN = 20
 
+_COMMENT = r"--[^\n]*+|/\*(?>.*?\*/)"
+_QUOTED = r"""\b[rR]'[^']*+'|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+# Quoted text and comments, which stay, or a semicolon after which nothing but comments follows.
+_TERMINATOR = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
 
 def run_load(
     warehouse: Warehouse,
@@ -51,7 +57,10 @@ def run_load(
             if target.sql is not None:
                 loaded = warehouse.stage(target, rows) if staged else rows
                 rows = run_sql(spark, target.sql, {target.table: loaded})
-            return warehouse.replace(target, rows, **report_unread(extract))
+            unread = unread_files(extract)
+            table = warehouse.replace(target, rows, **unread)
+            print_unread(warehouse, target, unread)
+            return table
         finally:
             warehouse.discard_stage(target)
 
@@ -71,12 +80,13 @@ def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> D
     side by side, and the statement can only be a query, never a command.
     """
     register_casts(spark)
+    query = _TERMINATOR.sub(r"\1", sql)
     views = {name: f"loadbay_{uuid.uuid4().hex}" for name in tables}
     bindings = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
     try:
         for name, view in views.items():
             tables[name].createTempView(view)
-        return spark.sql(f"WITH {bindings} ({sql.rstrip().rstrip(';')}\n)")
+        return spark.sql(f"WITH {bindings} ({query}\n)")
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)
@@ -101,11 +111,17 @@ def describe_load(definition: LoadDefinition, inputs: Inputs) -> str:
     )
 
 
-def report_unread(extract: Extract) -> dict[str, DataFrame]:
-    """Print the files that could not be read, and return the full list as a side table."""
-    shown = [] if extract.unread is None else extract.unread.take(_UNREAD_SHOWN + 1)
-    for file_id, problem in shown[:_UNREAD_SHOWN]:
-        print(f"  Not read: {file_id} ({problem})", flush=True)
-    if len(shown) > _UNREAD_SHOWN:
-        print(f"  Not read: more files; all are in the side table '{UNREAD}'", flush=True)
-    return {UNREAD: extract.unread} if shown else {}
+def unread_files(extract: Extract) -> dict[str, DataFrame]:
+    """The side table of the files that could not be read, if there are any."""
+    return {} if extract.unread is None or extract.unread.isEmpty() else {UNREAD: extract.unread}
+
+
+def print_unread(
+    warehouse: Warehouse, target: TableTarget, side_tables: Mapping[str, DataFrame]
+) -> None:
+    """Print the first unread files, their number, and where all of them have been listed."""
+    if (unread := side_tables.get(UNREAD)) is not None:
+        for file_id, problem in unread.take(_UNREAD_SHOWN):
+            print(f"  Not read: {file_id} ({problem})")
+        listed = warehouse.side_table_folder(target, UNREAD)
+        print(f"  Not read: {unread.count()} in all, listed in {listed}", flush=True)

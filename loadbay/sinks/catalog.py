@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import threading
+import uuid
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table
@@ -12,6 +15,9 @@ from loadbay.errors import LoadError
 from loadbay.functions.text import quoted
 from loadbay.settings import TableTarget
 
+# The column by which a table that is kept in parts is partitioned.
+PART = "_part"
+
 _DESCRIPTION = "Loaded by loadbay"
 _changing_catalog = threading.Lock()
 
@@ -21,12 +27,13 @@ def qualified_name(target: TableTarget) -> str:
 
 
 def existing_entry(spark: SparkSession, target: TableTarget) -> Table | None:
-    """The target's entry, if any. A managed table is refused: dropping it deletes its files."""
+    """The target's entry, if any. A managed table is refused unless the target allows it."""
     name = qualified_name(target)
     with _changing_catalog:
         entry = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
-    if entry is not None and entry.tableType != "EXTERNAL":
-        raise LoadError(f"{target.name} exists and is no external table; drop it before loading")
+    replaceable = ("EXTERNAL", "MANAGED") if target.replace_managed else ("EXTERNAL",)
+    if entry is not None and entry.tableType not in replaceable:
+        raise LoadError(f"{target.name} is no external table; drop it or set replaceManaged")
     return entry
 
 
@@ -44,17 +51,64 @@ def point_table_at(
         if is_ours and _columns(spark.table(name).schema) == _columns(schema):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
             return spark.table(name)
-        if not spark.catalog.databaseExists(quoted(target.database)):
-            spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {quoted(target.database)} "
-                f"LOCATION {_literal(database_folder)}"
-            )
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        create_database(spark, target, database_folder)
+        _free_name(spark, target, entry)
         return spark.catalog.createTable(
             name, folder, "parquet", schema, _DESCRIPTION, recursiveFileLookup="true"
         )
 
 
+def point_table_at_parts(
+    spark: SparkSession,
+    target: TableTarget,
+    folder: str,
+    schema: StructType,
+    database_folder: str,
+    parts: Mapping[str, str],
+) -> DataFrame:
+    """Like :func:`point_table_at`, for a table whose named ``parts`` each have their own folder.
+
+    The entry is built under another name and then swapped in, so nobody reads a mix of old and new
+    parts. For the moment of the swap, other sessions find no table.
+    """
+    entry, draft = existing_entry(spark, target), qualified_name(_sibling(target, "next"))
+    columns = "".join(f"{quoted(f.name)} {f.dataType.simpleString()}, " for f in schema)
+    with _changing_catalog:
+        create_database(spark, target, database_folder)
+        spark.sql(
+            f"CREATE TABLE {draft} ({columns}{PART} string) USING parquet "
+            f"PARTITIONED BY ({PART}) LOCATION {_literal(folder)}"
+        )
+        partitions = [
+            f"PARTITION ({PART} = {_literal(name)}) LOCATION {_literal(path)}"
+            for name, path in parts.items()
+        ]
+        if partitions:
+            spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
+        _free_name(spark, target, entry)
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {qualified_name(target)}")
+        return spark.table(qualified_name(target))
+
+
+def create_database(spark: SparkSession, target: TableTarget, folder: str) -> None:
+    if not spark.catalog.databaseExists(database := quoted(target.database)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
+
+
+def _free_name(spark: SparkSession, target: TableTarget, entry: Table | None) -> None:
+    """Drop an external entry. Dropping a managed one would delete its files, so it is renamed."""
+    if entry is not None and entry.tableType == "MANAGED":
+        kept = _sibling(target, "replaced")
+        spark.sql(f"ALTER TABLE {qualified_name(target)} RENAME TO {qualified_name(kept)}")
+        print(f"  The managed table {target.name} is kept as {kept.name}", flush=True)
+    elif entry is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified_name(target)}")
+
+
+def _sibling(target: TableTarget, label: str) -> TableTarget:
+    return replace(target, table=f"{target.table}_{label}_{uuid.uuid4().hex[:8]}")
+
+
 def _columns(schema: StructType) -> list[str]:
     return [field.simpleString() for field in schema]
 

@@ -6,14 +6,17 @@ Each load writes a new version folder next to the old one and only then moves th
                                                   /<name>/     side tables, such as unread inputs
                                                   /_PUBLISHED  present once the version is whole
 
-A load that stops early leaves an unpublished folder, which nothing reads.
+A load that stops early leaves an unpublished folder, which nothing reads. A table that takes merges
+is kept in *parts*, sub-folders of ``rows``. Its versions write only the parts that change, and list
+in ``_PARTS`` all that they use, wherever those were written.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
-from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,35 +24,50 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import LoadError
 from loadbay.settings import TableTarget
-from loadbay.sinks.catalog import existing_entry, point_table_at, qualified_name
+from loadbay.sinks.catalog import (
+    PART,
+    existing_entry,
+    point_table_at,
+    point_table_at_parts,
+    qualified_name,
+)
 from loadbay.storage import OwnFolder, SharedPath, scratch_folder
 
 _VERSION = re.compile(r"v(\d+)-[0-9a-f]+")
-_ROWS, _PUBLISHED = "rows", "_PUBLISHED"
+_SIDE_TABLE = re.compile(r"[A-Za-z]\w*")
+_ROWS, _PUBLISHED, _MANIFEST = "rows", "_PUBLISHED", "_PARTS"
 _STAGE, _PENDING = "stage", "pending"
 
 # Parquet can't store a table without columns, which is what inputs without any header give.
 _PLACEHOLDER = "_no_columns"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir``, or else scratch space, provided that the catalog ends when that does."""
+    if output_dir:
+        return output_dir
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        raise LoadError("the catalog outlives this session, so its tables need an output folder")
+    return scratch_folder(spark, "output").path
+
+
 class Warehouse:
     """The tables that one run writes. A table must have one writer at a time.
 
-    With a ``root``, every target's directory is taken as relative to it. The warehouse removes a
-    superseded version only if it wrote that version itself; see :meth:`leftovers` for the rest.
+    With a ``root``, every target's directory is taken as relative to it. Superseded files are
+    removed only if this process wrote them; see :meth:`leftovers` for those of earlier runs.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self._root = root
-        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
         self._stages: dict[str, OwnFolder] = {}
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def under(cls, spark: SparkSession, output_dir: str | None = None) -> Warehouse:
-        """A warehouse rooted in ``output_dir``, or else in a new scratch folder."""
-        return cls(spark, output_dir or scratch_folder(spark, "output").path)
+        """A warehouse rooted in the :func:`output_folder`."""
+        return cls(spark, output_folder(spark, output_dir))
 
     def folder(self, target: TableTarget) -> SharedPath:
         """The folder that holds everything of one table."""
@@ -59,12 +77,31 @@ class Warehouse:
 
     def read(self, target: TableTarget) -> DataFrame:
         """The table as the catalog has it."""
-        return self.spark.table(qualified_name(target)).drop(_PLACEHOLDER)
+        return self.read_parts(target).drop(PART)
+
+    def read_parts(self, target: TableTarget) -> DataFrame:
+        """The table with the name of each row's ``_part``, which is empty if it has no parts."""
+        table = self.spark.table(qualified_name(target)).drop(_PLACEHOLDER)
+        return table if PART in table.columns else table.withColumn(PART, F.lit(""))
 
     def replace(self, target: TableTarget, rows: DataFrame, **side_tables: DataFrame) -> DataFrame:
         """Make ``rows`` the table, in place of its rows and schema so far, and read it back."""
         return self.publish(target, self.write_version(target, rows, **side_tables))
 
+    def replace_parts(
+        self, target: TableTarget, parts: Collection[str], rows: DataFrame, **side_tables: DataFrame
+    ) -> DataFrame:
+        """Put ``rows``, one part per partition, in the place of ``parts``; the others stay put."""
+        kept = [part for part in self._parts(self._current_version(target)) if part not in parts]
+        version = self._new_version(target)
+        name = F.concat_ws(".", F.lit(version.name), F.spark_partition_id())
+        rows.withColumn(PART, name).write.parquet((version / _ROWS).path, partitionBy=PART)
+        manifest = {"schema": rows.schema.jsonValue(), "parts": kept + _written_parts(version)}
+        (version / _MANIFEST).write_bytes(json.dumps(manifest).encode())
+        for name, side_table in side_tables.items():
+            _write(side_table, version / name)
+        return self.publish(target, version)
+
     def write_version(
         self, target: TableTarget, rows: DataFrame, **side_tables: DataFrame
     ) -> OwnFolder:
@@ -76,14 +113,13 @@ class Warehouse:
         return version
 
     def publish(self, target: TableTarget, version: OwnFolder) -> DataFrame:
-        """Move the table to a written version, and remove this run's earlier versions."""
+        """Move the table to a written version, and remove this process's unused files of it."""
         (version / _PUBLISHED).touch()
         table = self._point_at(target, version)
-        for earlier in self._own_versions[target.name]:
-            if earlier is not version:
-                earlier.remove()
+        for earlier, inner in self._superseded(target, version):
+            if own := OwnFolder.at(earlier):
+                own.remove(inner)
                 self._schemas.pop(earlier.path, None)
-        self._own_versions[target.name] = [version]
         return table
 
     def append(
@@ -97,6 +133,8 @@ class Warehouse:
         if version is None:
             version = self._new_version(target)
             self._schemas[version.path] = StructType()
+        elif _manifest(version):
+            raise LoadError(f"{target.name} is kept by merges; rows can't be appended to it")
         for name, part in {**side_tables, _ROWS: rows}.items():
             if not (version / name / batch).exists():
                 pending = OwnFolder(version, _PENDING)
@@ -123,10 +161,18 @@ class Warehouse:
 
     def side_table(self, target: TableTarget, name: str) -> DataFrame | None:
         """A side table that was published together with the table's rows, if there is one."""
+        folder = self.side_table_folder(target, name)
+        return folder and self.spark.read.parquet(folder, recursiveFileLookup=True)
+
+    def side_tables(self, target: TableTarget) -> dict[str, DataFrame]:
+        """All side tables, by name."""
         version = self._current_version(target)
-        if version is None or not (version / name).exists():
-            return None
-        return self.spark.read.parquet((version / name).path, recursiveFileLookup=True)
+        names = filter(_SIDE_TABLE.fullmatch, version.names() if version else ())
+        return {name: self.side_table(target, name) for name in names if name != _ROWS}
+
+    def side_table_folder(self, target: TableTarget, name: str) -> str | None:
+        version = self._current_version(target)
+        return (version / name).path if version and (version / name).exists() else None
 
     def stage(self, target: TableTarget, rows: DataFrame) -> DataFrame:
         """Write ``rows`` over this run's staging folder for the target, and read them back."""
@@ -144,15 +190,33 @@ class Warehouse:
     def leftovers(self, target: TableTarget) -> list[str]:
         """Folders that the table doesn't use, for a retention job to remove.
 
-        They are superseded or unfinished versions, stages, and batches that were never appended.
+        They are superseded or unfinished versions and parts, stages, and batches never appended.
         """
-        folder, current = self.folder(target), self._current_version(target)
-        unused = [version for _, version in self._versions(target)] + _labelled(folder, _STAGE)
-        if current is not None:
-            unused = [other for other in unused if other.path != current.path]
-            unused += _labelled(current, _PENDING)
+        current = self._current_version(target)
+        unused = [old / inner if inner else old for old, inner in self._superseded(target, current)]
+        unused += _labelled(self.folder(target), _STAGE)
+        unused += _labelled(current, _PENDING) if current else []
         return [other.path for other in unused]
 
+    def _superseded(
+        self, target: TableTarget, current: SharedPath | None
+    ) -> list[tuple[SharedPath, str | None]]:
+        """Each other version with None, or if it still lends parts, with each of its others."""
+        used, found = set(self._parts(current)), []
+        for _, version in self._versions(target):
+            if current is not None and version.path == current.path:
+                continue
+            parts = _written_parts(version) if used else []
+            if used.isdisjoint(parts):
+                found.append((version, None))
+            else:
+                found += [(version, _part_folder(part)) for part in parts if part not in used]
+        return found
+
+    def _parts(self, version: SharedPath | None) -> list[str]:
+        manifest = version and _manifest(version)
+        return manifest["parts"] if manifest else []
+
     def _directory(self, target: TableTarget) -> SharedPath:
         if self._root is None:
             return SharedPath(self.spark, target.directory or ".").absolute()
@@ -169,9 +233,7 @@ class Warehouse:
     def _new_version(self, target: TableTarget) -> OwnFolder:
         last = max((number for number, _ in self._versions(target)), default=0)
         existing_entry(self.spark, target)
-        version = OwnFolder(self.folder(target), f"v{last + 1:06d}")
-        self._own_versions[target.name].append(version)
-        return version
+        return OwnFolder(self.folder(target), f"v{last + 1:06d}")
 
     def _current_version(self, target: TableTarget) -> SharedPath | None:
         versions = (version for _, version in self._versions(target))
@@ -186,10 +248,33 @@ class Warehouse:
     def _point_at(self, target: TableTarget, version: SharedPath) -> DataFrame:
         # Dropping a database deletes its folder, so no table's files lie inside that folder.
         database_folder = self._directory(target) / f"{target.database.lower()}.db"
-        table = point_table_at(
-            self.spark, target, (version / _ROWS).path, self._schema(version), database_folder.path
-        )
-        return table.drop(_PLACEHOLDER)
+        rows, folder = (version / _ROWS).path, self.folder(target)
+        if (manifest := _manifest(version)) is None:
+            schema = self._schema(version)
+            table = point_table_at(self.spark, target, rows, schema, database_folder.path)
+            return table.drop(_PLACEHOLDER)
+        schema = StructType.fromJson(manifest["schema"])
+        parts = {
+            part: (folder / part.partition(".")[0] / _part_folder(part)).path
+            for part in manifest["parts"]
+        }
+        table = point_table_at_parts(self.spark, target, rows, schema, database_folder.path, parts)
+        return table.drop(PART)
+
+
+def _manifest(version: SharedPath) -> dict | None:
+    file = version / _MANIFEST
+    return json.loads(file.read_bytes()) if file.exists() else None
+
+
+def _written_parts(version: SharedPath) -> list[str]:
+    """The parts in a version's own folder. Each is named ``<version>.<number>``."""
+    folders = (name.partition("=") for name in (version / _ROWS).names())
+    return [part for key, _, part in folders if key == PART]
+
+
+def _part_folder(part: str) -> str:
+    return f"{_ROWS}/{PART}={part}"
 
 
 def _labelled(parent: SharedPath, label: str) -> list[SharedPath]:

@@ -1,8 +1,8 @@
 """Delimited text, with every file read under its own header.
 
 Spark's CSV source applies one file's header to all of them, by position, and can't skip a banner.
-Here a load scans the lines twice and shuffles none of them. The first scan keeps a few lines per
-file and task to find the headers; the second splits each line and picks its fields by name.
+Here each file's header is found first, and one pass over the lines, without a shuffle, splits each
+and picks its fields by name.
 """
 
 from __future__ import annotations
@@ -13,25 +13,36 @@ from pyspark.sql import functions as F
 from loadbay.functions.fields import split_fields
 from loadbay.functions.names import named_header, positional_names
 from loadbay.functions.text import evaluated_once, has_text, quoted
+from loadbay.operators.joins import join_lookup
 from loadbay.parallel import spread_lines
 from loadbay.settings import DelimitedSource
-from loadbay.sources.charsets import decoded
+from loadbay.sources.charsets import codec_of, decoded
 from loadbay.sources.extract import Extract
+from loadbay.sources.heads import is_data_line
 from loadbay.sources.layouts import Layouts
+from loadbay.storage import materialise
 
 
 def read_delimited(
-    lines: DataFrame, source: DelimitedSource, files: DataFrame | None = None
+    lines: DataFrame,
+    source: DelimitedSource,
+    files: DataFrame | None = None,
+    heads: DataFrame | None = None,
 ) -> Extract:
     """One all-text row per non-blank data line; empty, missing and absent fields are null.
 
     Rows also carry ``_line_text``, ``_field_count``, ``_header_text`` and ``_header_width``.
     ``files``, with one row per file_id, chooses the files to read. Its other columns travel with
     the header, which saves a join of the lines, and arrive with an underscore in front.
+    With the ``heads`` of scanned files, the lines aren't searched for the headers.
     """
-    headers = file_headers(lines, source).selectExpr(
-        "file_id", "header_no", "header_text", "size(names) AS header_width", "names"
-    )
+    if heads is None:
+        headers = file_headers(lines, source)
+        is_data = F.expr("line_no > header_no" if source.has_header else "line_no >= header_no")
+    else:
+        headers = _named(heads.where("first_record IS NOT NULL"), source)
+        is_data = is_data_line()
+    headers = headers.selectExpr("* EXCEPT (labels)", "size(names) AS header_width")
     carried = ["file_id", "line_no", "line_text", "header_text", "header_width"]
     if files is not None:
         headers = headers.join(files, "file_id")
@@ -39,13 +50,13 @@ def read_delimited(
     layouts = Layouts(headers)
     text = F.col("line_text")
     records = layouts.attach(spread_lines(lines).where(has_text(text)))
-    if source.has_header:
-        records = records.where("line_no > header_no")
-    elif source.skip_lines:
-        records = records.where("line_no >= header_no")
+    if source.has_header or source.skip_lines:
+        records = records.where(is_data)
+    valid_text = decoded(text, source.encoding)
+    splittable = text if codec_of(source.encoding) == "utf-8" else valid_text
     rows = (
-        records.withColumn("line_text", decoded(text, source.encoding))
-        .withColumn("fields", evaluated_once(split_fields(text, source.separator)))
+        records.withColumn("fields", evaluated_once(split_fields(splittable, source.separator)))
+        .withColumn("line_text", valid_text)
         .selectExpr(
             *(f"{quoted(name)} AS {quoted('_' + name)}" for name in carried),
             "size(fields) AS _field_count",
@@ -64,17 +75,28 @@ def file_headers(lines: DataFrame, source: DelimitedSource) -> DataFrame:
     Returns file_id, header_no, header_text, the line's fields as ``labels``, and the column
     ``names``. A file without such a line has no row.
     """
-    candidates = lines.withColumn("filled", has_text(F.col("line_text")))
-    if banner := source.skip_lines:
+    numbers = materialise(header_numbers(lines, source.skip_lines or 0), "header-numbers")
+    found = join_lookup(lines, numbers, "file_id").where("line_no = header_no")
+    return _named(found.selectExpr("file_id", "header_no", "line_text AS first_record"), source)
+
+
+def header_numbers(lines: DataFrame, banner: int) -> DataFrame:
+    """Each file's header_no, from line numbers alone: no text is sorted or shuffled."""
+    candidates = lines.select("file_id", "line_no", has_text(F.col("line_text")).alias("filled"))
+    if banner:
         # Banner and header are among the first banner + 1 blank and banner + 1 non-blank lines.
         candidates = _placed(leading_lines(candidates, banner + 1, "filled"))
         candidates = candidates.where(f"place > {banner}")
+    return candidates.where("filled").groupBy("file_id").agg(F.min("line_no").alias("header_no"))
+
+
+def _named(files: DataFrame, source: DelimitedSource) -> DataFrame:
+    """Turn each file's raw first_record into header_text, labels and names."""
     name = named_header if source.has_header else positional_names
+    text = decoded(F.col("first_record").cast("string"), source.encoding)
     return (
-        candidates.where("filled")
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("raw"))
-        .select("file_id", "header_no", decoded(F.col("raw"), source.encoding).alias("header_text"))
+        files.withColumn("header_text", text)
+        .drop("first_record")
         .withColumn("labels", split_fields(F.col("header_text"), source.separator))
         .withColumn("names", name(F.col("labels")))
     )

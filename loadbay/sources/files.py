@@ -6,8 +6,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +17,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from loadbay.storage import input_files
+from loadbay.storage import input_file_count, input_files
 
-TEXT_BLOCK_COLUMNS = (
-    "_metadata.file_path AS file_id",
-    "_metadata.file_block_start AS block_start",
-    "value AS line_text",
-)
-WHOLE_FILE_COLUMNS = (
-    "_metadata.file_path AS file_id",
-    "_metadata.file_name AS file_name",
-    "content AS file_bytes",
-)
+# The most files whose paths are handed to a scan one by one.
+FILES_PER_BATCH = 100_000
+
+FILE_ID = "_metadata.file_path AS file_id"
+WHOLE_FILE_COLUMNS = (FILE_ID, "_metadata.file_name AS file_name", "content AS file_bytes")
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The file_id of every file that isn't empty; none is opened."""
+    return _scan(spark, paths, "binaryFile").selectExpr(FILE_ID)
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """The inputs that stand for exactly these listed files, one batch of them."""
+    uris = files.select("file_id").collect()
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The raw lines of text files. Large files are read block by block, in parallel."""
-    return number_lines(_scan(spark, paths, "text").selectExpr(*TEXT_BLOCK_COLUMNS))
+    return scan_blocks(spark, paths).drop("block_base")
+
+
+def scan_blocks(
+    spark: SparkSession, paths: Sequence[str], without: Sequence[str] = ()
+) -> DataFrame:
+    """Lines with the ``block_base`` of their block; the file_ids ``without`` aren't opened.
+
+    A line's number is that base, a byte offset, plus its place in the block. A block holds no more
+    lines than bytes, so the numbers rise through the file. Spark has no expression for the place
+    in a block; where it is needed, one integer per line visits Python and the text stays behind.
+    """
+    blocks = _scan(spark, paths, "text").selectExpr(FILE_ID, "_metadata.file_block_start", "value")
+    if without:
+        blocks = blocks.where(~F.col("file_id").isin(*without))
+    start = F.col("file_block_start")
+    count_along = F.arrow_udf(_places_in_runs, LongType()).asNondeterministic()
+    # A line that starts right on a boundary belongs to the block before it.
+    base = F.when(start > 0, start + 1).otherwise(0)
+    return blocks.select(
+        "file_id",
+        (base + count_along(F.xxhash64("file_id", start))).alias("line_no"),
+        F.col("value").alias("line_text"),
+        base.alias("block_base"),
+    )
 
 
 def scan_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -47,12 +79,12 @@ def scan_empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     """The files that Spark lists but, as they have no bytes, gives no row for."""
-    uris = pa.table({"uri": pa.array(input_files(scan), pa.string())})
-    scanned = scan.selectExpr("_metadata.file_path")
+    if scan.count() == input_file_count(scan):
+        return scan.selectExpr(*WHOLE_FILE_COLUMNS).limit(0)
     # The listing writes file:///a where the scan writes file:/a.
-    same_file = F.expr("replace(uri, ':///', ':/') = replace(file_path, ':///', ':/')")
-    empty = scan.sparkSession.createDataFrame(uris).join(scanned, same_file, "left_anti")
-    return empty.coalesce(1).selectExpr(
+    same_file = F.expr("replace(uri, ':///', ':/') = replace(file_id, ':///', ':/')")
+    empty = input_files(scan).join(scan.selectExpr(FILE_ID), same_file, "left_anti")
+    return empty.selectExpr(
         "uri AS file_id", "substring_index(uri, '/', -1) AS file_name", "X'' AS file_bytes"
     )
 
@@ -61,21 +93,6 @@ def _scan(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFr
     return spark.read.load(list(paths), file_format, recursiveFileLookup=True)
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn a scan with :data:`TEXT_BLOCK_COLUMNS` into lines, without a shuffle.
-
-    A line's number is its block's byte offset plus its place in the block. A block holds no more
-    lines than bytes, so the numbers rise through the file. Spark has no expression for the place
-    in a block; to count it, one integer per line visits Python while the text stays in the JVM.
-    """
-    block_start = F.col("block_start")
-    count_along = F.arrow_udf(_places_in_runs, LongType()).asNondeterministic()
-    place_in_block = count_along(F.xxhash64("file_id", block_start))
-    # A line that starts right on a boundary belongs to the block before it.
-    lines_before = F.when(block_start > 0, block_start + 1).otherwise(0)
-    return blocks.select("file_id", (lines_before + place_in_block).alias("line_no"), "line_text")
-
-
 def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Count 1, 2, 3, ... along each run of equal keys, across the batches of a task."""
     last_key, last_place = None, 0

@@ -9,8 +9,9 @@ from loadbay.errors import LoadError
 from loadbay.operators.joins import LookupSize, join_lookup, row_bytes
 from loadbay.storage import materialise
 
-# The widest table that a load builds; it is also the limit of Spark's own CSV reader.
-MAX_COLUMNS = 20_480
+# A load stops rather than build a wider table. The default is that of Spark's own CSV reader.
+MAX_COLUMNS_SETTING = "spark.loadbay.maxColumns"
+DEFAULT_MAX_COLUMNS = 20_480
 
 
 class Layouts:
@@ -49,6 +50,7 @@ def _find_columns(headers: DataFrame) -> list[Row]:
     The same job measures the files' rows, counting each file under its first column.
     """
     carried = [name for name in headers.columns if name != "names"]
+    limit = int(headers.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
     found = (
         headers.withColumn("bytes", row_bytes(carried))
         .selectExpr("bytes", "posexplode(names) AS (place, name)")
@@ -60,8 +62,18 @@ def _find_columns(headers: DataFrame) -> list[Row]:
             F.expr("max(bytes) AS most_bytes"),
         )
         .orderBy("usual_place", "name")
-        .take(MAX_COLUMNS + 1)
+        .take(limit + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise LoadError(f"the inputs name over {MAX_COLUMNS} columns; do they have headers?")
+    if len(found) > limit:
+        raise LoadError(
+            f"the inputs name over {limit} columns; raise {MAX_COLUMNS_SETTING}, or check the "
+            f"headers of the files that add most: {', '.join(_widening_files(headers))}"
+        )
     return found
+
+
+def _widening_files(headers: DataFrame) -> list[str]:
+    """The five files that are the first to have the most column names."""
+    names = headers.select("file_id", F.explode("names").alias("name"))
+    added = names.groupBy("name").agg(F.min("file_id").alias("file_id")).groupBy("file_id").count()
+    return [str(row.file_id) for row in added.orderBy(F.desc("count"), "file_id").take(5)]

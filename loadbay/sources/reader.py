@@ -22,8 +22,10 @@ from loadbay.sources.charsets import UNREADABLE_VERDICTS, decode_files, is_split
 from loadbay.sources.database import Connection, read_database
 from loadbay.sources.delimited import read_delimited
 from loadbay.sources.extract import Extract
-from loadbay.sources.files import scan_lines, scan_whole_files
+from loadbay.sources.files import list_files, paths_of, scan_blocks, scan_whole_files
 from loadbay.sources.fixed_width import read_fixed_width
+from loadbay.sources.folders import with_folder_columns
+from loadbay.sources.heads import OUT_OF_REACH, read_heads
 from loadbay.sources.workbooks import read_workbooks
 from loadbay.storage import materialise
 
@@ -45,8 +47,14 @@ def read_source(
         return read_deliveries(inputs, source)
     if not inputs:
         raise LoadError("a file source needs at least one path")
-    scan = scan_whole_files if needs_whole_files(source) else scan_lines
-    return read_deliveries(scan(spark, inputs), source)
+    files = list_files(spark, inputs)
+    return with_folder_columns(_read_paths(inputs, files, source), files, inputs)
+
+
+def read_files(files: DataFrame, source: FileSource) -> Extract:
+    """Read one batch of listed files, and open no others."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return _read_paths(paths_of(files), files.repartition(cores), source)
 
 
 def needs_whole_files(source: FileSource) -> bool:
@@ -63,6 +71,26 @@ def read_deliveries(deliveries: DataFrame, source: FileSource) -> Extract:
     return (_read_whole_text_files if whole else _read_lines)(deliveries, source)
 
 
+def _read_paths(paths: Sequence[str], files: DataFrame, source: FileSource) -> Extract:
+    """Read the heads of the ``files`` that ``paths`` stand for, and then the sound ones' lines."""
+    spark = files.sparkSession
+    if needs_whole_files(source):
+        return read_deliveries(scan_whole_files(spark, paths), source)
+    is_delimited = isinstance(source, DelimitedSource)
+    if not is_delimited and not source.skip_lines:
+        files = files.where(F.lower("file_id").endswith(".gz"))
+        if files.isEmpty():
+            return _read_lines(scan_blocks(spark, paths), source)
+    heads = read_heads(files, source.skip_lines or 0, is_delimited and source.has_header)
+    problems = heads.where("problem IS NOT NULL").select("file_id", "problem")
+    problem_of = dict(problems.collect())
+    broken = [file_id for file_id, problem in problem_of.items() if problem != OUT_OF_REACH]
+    usable_heads = None if OUT_OF_REACH in problem_of.values() else heads.drop("problem")
+    extract = _read_lines(scan_blocks(spark, paths, without=broken), source, usable_heads)
+    unread = problems.where(F.col("problem") != OUT_OF_REACH)
+    return replace(extract, unread=unread) if broken else extract
+
+
 def _read_whole_text_files(files: DataFrame, source: TextSource) -> Extract:
     """A file's own charset_name and skip_lines, where it has them, go before the source's."""
     own_banner = F.col("skip_lines") if "skip_lines" in files.columns else F.lit(None)
@@ -74,6 +102,6 @@ def _read_whole_text_files(files: DataFrame, source: TextSource) -> Extract:
     return replace(extract, unread=unread.selectExpr("file_id", "verdict AS problem"))
 
 
-def _read_lines(lines: DataFrame, source: TextSource) -> Extract:
+def _read_lines(lines: DataFrame, source: TextSource, heads: DataFrame | None = None) -> Extract:
     read = read_delimited if isinstance(source, DelimitedSource) else read_fixed_width
-    return read(lines, source)
+    return read(lines, source, heads=heads)

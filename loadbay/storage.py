@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _located(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -50,6 +55,15 @@ class SharedPath:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file; one that exists is left alone, with an error."""
+        file_system, path = self._located()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         file_system, path = self._located()
         file_system.createNewFile(path)
@@ -58,12 +72,23 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A new folder under a name nobody else uses: the only kind of path that gets removed."""
 
+    _made: ClassVar[dict[str, OwnFolder]] = {}
+
     def __init__(self, parent: SharedPath, label: str):
         super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex[:16]}").path)
+        self._made[self.path] = self
 
-    def remove(self) -> None:
-        file_system, path = self._located()
+    @classmethod
+    def at(cls, folder: SharedPath) -> OwnFolder | None:
+        """The folder, if this process made it."""
+        return cls._made.get(folder.path)
+
+    def remove(self, inner: str | None = None) -> None:
+        """Remove the folder, or only the path ``inner`` within it."""
+        file_system, path = (self / inner if inner else self)._located()
         file_system.delete(path, True)
+        if not inner:
+            self._made.pop(self.path, None)
 
     def remove_at_exit(self) -> None:
         file_system, path = self._located()
@@ -76,13 +101,16 @@ class OwnFolder(SharedPath):
         file_system.mkdirs(new_path.getParent())
         if file_system.exists(new_path) or not file_system.rename(path, new_path):
             raise LoadError(f"could not move {self.path} to {destination.path}")
+        del self._made[self.path]
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched in one call to the JVM instead of one per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    listing = strings.join("\n", scan._jdf.inputFiles())
-    return listing.split("\n") if listing else []
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in the listing that Spark holds for ``scan``; Python sees none."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def input_file_count(scan: DataFrame) -> int:

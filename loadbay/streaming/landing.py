@@ -10,6 +10,7 @@ in the files that are there and returns once the query has ended.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from loadbay.errors import LoadError
 from loadbay.functions.fields import cut_fields
-from loadbay.plans.load import UNREAD, describe_load, report_unread, run_sql
+from loadbay.plans.load import UNREAD, describe_load, print_unread, run_sql, unread_files
 from loadbay.settings import (
     DatabaseSource,
     FileSource,
@@ -29,14 +30,11 @@ from loadbay.settings import (
 from loadbay.sinks.merge import LatestWins, merge_rows
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.charsets import decoded
-from loadbay.sources.files import (
-    TEXT_BLOCK_COLUMNS,
-    WHOLE_FILE_COLUMNS,
-    number_lines,
-    scan_empty_files,
-)
-from loadbay.sources.reader import needs_whole_files, read_deliveries
-from loadbay.storage import scratch_scope
+from loadbay.sources.extract import Extract
+from loadbay.sources.files import FILE_ID, FILES_PER_BATCH, WHOLE_FILE_COLUMNS, scan_empty_files
+from loadbay.sources.folders import with_folder_columns
+from loadbay.sources.reader import needs_whole_files, read_deliveries, read_files
+from loadbay.storage import materialise, scratch_scope
 from loadbay.tuning import (
     SMALL_STATE,
     WIDE_ROWS,
@@ -62,24 +60,30 @@ def append_new_files(
     folder: str,
     *,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each file that lands in ``folder`` to the definition's table, with its ``_file_id``.
 
     The table grows new columns as files bring them. The target's SQL, if any, is applied to each
-    micro-batch, so it should work row by row.
+    micro-batch, so it should work row by row. Files that can't be read are named and passed over;
+    empty workbooks are looked for once per run.
     """
     target = definition.target
     print(describe_load(definition, [folder]), flush=True)
-
-    def append(deliveries: DataFrame, batch: str) -> None:
-        if isinstance(definition.source, WorkbookSource):
-            deliveries = deliveries.union(_unreported_empty_files(warehouse, target, folder))
-        extract = read_deliveries(deliveries, definition.source)
+    look_for_empty_files = isinstance(definition.source, WorkbookSource)
+
+    def append(extract: Extract, batch: str) -> None:
+        nonlocal look_for_empty_files
+        if look_for_empty_files:
+            empty = _unreported_empty_files(warehouse, target, folder)
+            extract = replace(extract, unread=extract.unread.union(empty))
+            look_for_empty_files = False
         rows = extract.select("_file_id", *extract.columns, *target.expected_columns)
         if target.sql is not None:
             rows = run_sql(rows.sparkSession, target.sql, {target.table: rows})
-        warehouse.append(target, batch, rows, **report_unread(extract))
+        unread = unread_files(extract)
+        warehouse.append(target, batch, rows, **unread)
+        print_unread(warehouse, target, unread)
 
     writer = _for_each_delivery(warehouse.spark, definition.source, folder, files_per_batch, append)
     return start_stream(writer, warehouse, target, every)
@@ -89,23 +93,25 @@ def merge_new_files(
     warehouse: Warehouse,
     definition: LoadDefinition,
     folder: str,
-    read: Callable[[DataFrame], DataFrame],
+    read: Callable[[Extract], DataFrame],
     rule: LatestWins,
     *,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Merge newly landed files into the definition's table.
 
-    ``read`` turns a micro-batch's raw lines, or whole files, into rows. The rule's order decides
-    which row wins, not the order of arrival.
+    ``read`` turns what a micro-batch's files hold into the rows to merge. The rule's order decides
+    which row wins, not the order of arrival. Files that can't be read are named and passed over.
     """
     if rule.totals:
         raise LoadError("a replayed batch would be added to the totals twice")
     print(describe_load(definition, [folder]), flush=True)
 
-    def merge(deliveries: DataFrame, _batch: str) -> None:
-        merge_rows(warehouse, definition.target, read(deliveries), rule)
+    def merge(extract: Extract, _batch: str) -> None:
+        unread = unread_files(extract)
+        merge_rows(warehouse, definition.target, read(extract), rule, **unread)
+        print_unread(warehouse, definition.target, unread)
 
     writer = _for_each_delivery(warehouse.spark, definition.source, folder, files_per_batch, merge)
     return start_stream(writer, warehouse, definition.target, every)
@@ -147,10 +153,10 @@ def keep_totals(
     Its state needs few partitions, so leave ``spark.sql.shuffle.partitions`` unset or set it low.
     """
 
-    def replace(current: DataFrame, _batch_no: int) -> None:
+    def store(current: DataFrame, _batch_no: int) -> None:
         warehouse.replace(target, current)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return start_stream(writer, warehouse, target, every, SMALL_STATE)
 
 
@@ -179,33 +185,35 @@ def _for_each_delivery(
     spark: SparkSession,
     source: FileSource,
     folder: str,
-    files_per_batch: int | None,
-    store: Callable[[DataFrame, str], None],
+    files_per_batch: int,
+    store: Callable[[Extract, str], None],
 ) -> DataStreamWriter:
-    """Hand ``store`` each micro-batch, as lines or whole files, and the batch's name."""
+    """Hand ``store`` what each micro-batch's files hold, and the batch's name.
+
+    Of text files the stream only tells which are new, so that their heads can be read first.
+    """
     if isinstance(source, DatabaseSource):
         raise LoadError("a database source has no landing folder to follow")
-    reader = folder_reader(spark)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if whole := needs_whole_files(source):
-        reader = reader.schema(_BINARY_FILE_SCHEMA)
-        files = reader.load(folder, "binaryFile").selectExpr(*WHOLE_FILE_COLUMNS)
-    else:
-        files = reader.load(folder, "text").selectExpr(*TEXT_BLOCK_COLUMNS)
+    whole = needs_whole_files(source)
+    reader = folder_reader(spark).option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA)
 
     def read(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            store(batch if whole else number_lines(batch), _batch_name(batch_no))
+            extract = (read_deliveries if whole else read_files)(batch, source)
+            listed = batch if extract.layouts is None else extract.layouts
+            store(with_folder_columns(extract, listed, [folder]), _batch_name(batch_no))
 
-    return files.writeStream.foreachBatch(read)
+    columns = WHOLE_FILE_COLUMNS if whole else [FILE_ID]
+    return files.selectExpr(*columns).writeStream.foreachBatch(read)
 
 
 def _unreported_empty_files(warehouse: Warehouse, target: TableTarget, folder: str) -> DataFrame:
     """A file stream passes over empty files, yet an empty workbook is a failed delivery."""
-    empty = scan_empty_files(warehouse.spark, [folder])
-    reported = warehouse.side_table(target, UNREAD)
-    return empty if reported is None else empty.join(reported, "file_id", "left_anti")
+    empty = scan_empty_files(warehouse.spark, [folder]).selectExpr("file_id", "'empty' AS problem")
+    if (reported := warehouse.side_table(target, UNREAD)) is not None:
+        empty = empty.join(reported, "file_id", "left_anti")
+    return materialise(empty, "empty-files")
 
 
 def _batch_name(batch_no: int) -> str:

@@ -15,7 +15,7 @@ from loadbay import (
     run_schedule,
 )
 from loadbay.cli import main
-from loadbay.plans.load import UNREAD
+from loadbay.plans.load import UNREAD, run_sql
 from tests.support.compare import assert_rows
 from tests.support.workbook_builder import build_workbook, grid
 
@@ -95,7 +95,26 @@ def test_unread_files_are_printed_and_kept(spark, warehouse, capsys):
     definition = LoadDefinition(WorkbookSource(), TableTarget("sales", "books", "w"))
     assert_rows(run_load(warehouse, definition, stored), [("1",)])
     assert warehouse.side_table(definition.target, UNREAD).count() == 25
-    assert capsys.readouterr().out.count("Not read") == 21
+    printed = capsys.readouterr().out
+    assert printed.count("Not read") == 21
+    listed = warehouse.side_table_folder(definition.target, UNREAD)
+    assert f"25 in all, listed in {listed}" in printed
+
+
+@pytest.mark.parametrize("ending", ["; -- all", ";; /* it's; */ -- x\n", " -- a;"])
+def test_sql_may_end_in_a_terminator_and_comments(spark, ending):
+    rows = run_sql(spark, "SELECT id, '; --' FROM t" + ending, {"t": spark.range(1)})
+    assert_rows(rows, [(0, "; --")])
+
+
+def test_a_scheduled_definition_finds_its_sql_file(spark, warehouse, orders, tmp_path):
+    (tmp_path / "first.sql").write_text("SELECT order_num FROM orders WHERE order_num = '1'")
+    definitions = spark.createDataFrame(
+        [(1, str(tmp_path / "1.json"), "files", definition_text(sqlFile="first.sql"))],
+        "definition_id long, definition_path string, landing string, definition_json string",
+    )
+    outcomes = run_schedule(warehouse, definitions, {"files": [orders]})
+    assert_rows(outcomes, [(1, "loaded", "sales.orders", 1, "order_num", None)])
 
 
 def test_scheduled_loads_do_not_affect_each_other(spark, warehouse, orders):

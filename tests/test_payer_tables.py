@@ -1,8 +1,8 @@
 """What the payer's jobs leave in the warehouse, besides the rows that they return."""
 
-from pyspark.sql import functions as F
-
 from loadbay.payer import audits, feeds, loads, reloads
+from loadbay.sources.files import list_files
+from loadbay.sources.reader import read_files
 from tests.support.compare import assert_rows
 
 
@@ -13,11 +13,28 @@ def test_sound_and_quarantined_lines_are_all_the_claims(spark, usual_dir):
     assert quarantined + sound == feeds.CLAIMS.extract(spark, usual_dir).rows.count()
 
 
-def test_merging_the_same_claim_files_again_changes_nothing(spark, usual_dir, warehouse):
-    lines = feeds.CLAIMS.deliveries(spark, usual_dir)
-    files = lines.select("file_id", F.lit(None).cast("timestamp").alias("arrived_at")).distinct()
-    merged_once = reloads.merge_claim_files(warehouse, lines, files).collect()
-    assert_rows(reloads.merge_claim_files(warehouse, lines, files), merged_once)
+def test_a_later_merge_opens_no_file_of_the_first_and_a_repeat_changes_nothing(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def merge():
+        table = reloads.merge_claim_files(warehouse, list_files(spark, [str(folder)]), listing)
+        return table.select("claim_num", "billed", "file_id", "version_count")
+
+    def read_and_note(files, source):
+        extract = read_files(files, source)
+        opened.append([uri[-5:] for uri in extract.rows.inputFiles() if uri.endswith(".txt")])
+        return extract
+
+    opened, folder, header = [], tmp_path / "landing", "Claim #,Service-Date,Billed (USD)\n"
+    monkeypatch.setattr(reloads, "read_files", read_and_note)
+    listing = spark.sql("SELECT 1L AS file_id, TIMESTAMP '2024-08-01' AS arrived_at")
+    folder.mkdir()
+    (folder / "2.txt").write_text(header + "A,2024-01-01,1\nB,2024-01-01,2\n")
+    merge()
+    (folder / "1.txt").write_text(header + "A,2024-01-01,4\n")
+    for _ in range(2):
+        assert_rows(merge(), [("A", 4, 1, 2), ("B", 2, 2, 1)])
+    assert opened == [["2.txt"], ["1.txt"]]
 
 
 def test_a_reload_leaves_no_file_of_the_first_load(spark, usual_dir, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay import DelimitedSource
+from loadbay.operators import hierarchy
 from loadbay.operators.changes import repeated_files
 from loadbay.operators.hierarchy import top_ancestors
 from loadbay.operators.joins import BROADCAST_SETTING, join_lookup, rows_with_keys
@@ -13,7 +14,7 @@ from loadbay.operators.naming import name_source_columns
 from loadbay.operators.ordering import number_within
 from loadbay.payer import feeds
 from loadbay.plans.load import run_sql
-from loadbay.sources.delimited import file_headers
+from loadbay.sources.delimited import file_headers, header_numbers
 from loadbay.storage import materialise
 from tests.support.compare import assert_rows, plan_of
 
@@ -41,14 +42,15 @@ def test_typing_claims_shuffles_nothing_and_splits_each_line_once(spark, usual_d
 
 def test_headers_are_found_before_the_shuffle(spark, usual_dir):
     lines = feeds.REGISTRY.deliveries(spark, usual_dir)
-    assert ", 4, Partial" in plan_of(file_headers(lines, feeds.REGISTRY.definition(spark).source))
+    assert ", 4, Partial" in plan_of(header_numbers(lines, banner=3))
+    assert "Sort" not in plan_of(header_numbers(lines, banner=0))
 
 
 def test_a_very_long_banner_is_ranked_task_by_task(spark):
     lines = spark.range(20_000).selectExpr("1 AS file_id", "id AS line_no", "string(id) line_text")
     headers = file_headers(lines, DelimitedSource(skip_lines=1500))
     assert_rows(headers.select("header_text"), [("1500",)])
-    assert "SPARK_PARTITION_ID" in plan_of(headers)
+    assert "SPARK_PARTITION_ID" in plan_of(header_numbers(lines, banner=1500))
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, configure):
@@ -118,6 +120,17 @@ def test_a_long_chain_and_a_large_ring(spark):
     assert_rows(top_ancestors(chain.union(ring)), expected)
 
 
+def test_a_much_used_owner_is_split_in_every_join(spark, configure):
+    nodes = spark.range(0, 90_000, 1, 8).selectExpr(
+        "xxhash64(id) AS id", "xxhash64(if(id % 3 = 0, 1L, id - 1)) AS parent_id"
+    )
+    configure(AS_IF_LARGE)
+    first_steps = hierarchy._first_steps(materialise(nodes, "nodes"))
+    stored = materialise(first_steps.repartition(8), "steps")
+    for join in (first_steps, hierarchy._jump(stored, stored.where("state IS NOT NULL"))):
+        assert join.toArrow().num_rows == 90_000 and "skew=true" in plan_of(join)
+
+
 def test_large_files_are_compared_in_pieces(spark, configure):
     configure(AS_IF_LARGE)
     lines = spark.range(30_000).selectExpr(

@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed, and killed between writing a batch and noting it."""
 
+import gzip
 import os
 from datetime import date
 
@@ -92,6 +93,17 @@ def test_a_broken_workbook_is_named_and_passed_over(folder, new_run):
     assert_rows(unread.selectExpr("right(file_id, 8)"), [("bad.xlsx",)])
 
 
+def test_a_cut_off_gzip_file_does_not_stop_a_stream_with_folder_keys(folder, new_run):
+    (folder / "State=CA").mkdir()
+    # The damaged file is made up for the test.
+    for name, content in (("bad.gz", gzip.compress(b"A\n1")[:-4]), ("State=CA/a.csv", b"A\n2")):
+        (folder / name).write_bytes(content)
+        landing.append_new_files(new_run(), LoadDefinition(DelimitedSource(), TARGET), str(folder))
+    assert_rows(new_run().read(TARGET).select("a", "state"), [("2", "CA")])
+    unread = new_run().side_table(TARGET, UNREAD)
+    assert_rows(unread.selectExpr("right(file_id, 6)", "problem"), [("bad.gz", "broken_gzip")])
+
+
 def test_an_empty_workbook_is_named_once(folder, new_run):
     definition = LoadDefinition(WorkbookSource(), TARGET)
     for name, content in (("empty.xlsx", b""), ("good.xlsx", build_workbook({"S": {"A1": "N"}}))):

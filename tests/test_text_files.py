@@ -1,12 +1,15 @@
 """Delimited and fixed-width sources over real files."""
 
 import gzip
+import zlib
 
 import pytest
 
 from loadbay import DefinitionError, DelimitedSource, FixedWidthSource, LoadError, read_source
 from loadbay.operators.joins import BROADCAST_SETTING
-from loadbay.sources import layouts
+from loadbay.sources import delimited, layouts
+from loadbay.sources.files import list_files
+from loadbay.sources.reader import read_files
 from tests.support.compare import assert_rows, plan_of
 
 
@@ -14,7 +17,7 @@ from tests.support.compare import assert_rows, plan_of
 def read(spark, tmp_path):
     def write_and_read(source, files, inputs=("",)):
         for name, content in files.items():
-            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / name).write_bytes(content.encode() if isinstance(content, str) else content)
         return read_source(spark, source, [f"{tmp_path}/{path}" for path in inputs])
 
@@ -142,10 +145,54 @@ def test_unknown_encoding_is_an_error(read):
         read(DelimitedSource(encoding="PC-LOCAL"), {"a.csv": "A"})
 
 
-def test_absurdly_many_columns_are_an_error(read, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_COLUMNS", 3)
-    with pytest.raises(LoadError, match="over 3 columns"):
-        read(DelimitedSource(), {"a.csv": "A,B", "b.csv": "C,D"})
+def test_too_many_columns_are_an_error_that_names_the_files(read, configure):
+    configure({layouts.MAX_COLUMNS_SETTING: 3})
+    with pytest.raises(LoadError, match=r"over 3 columns.*maxColumns.*/b\.csv, .*/a\.csv"):
+        read(DelimitedSource(), {"a.csv": "A,B", "b.csv": "C,D,E"})
+
+
+def test_headers_are_found_without_scanning_the_lines(read, configure, monkeypatch):
+    monkeypatch.delattr(delimited, "file_headers")
+    configure({"spark.sql.files.maxPartitionBytes": 5000})
+    text = "banner\r" * 3000 + "\n \n" * 2000 + "N\n1\nN\n"
+    table = read(DelimitedSource(skip_lines=3000), {"a.csv": text}).table()
+    plan = plan_of(table)
+    assert plan.count("FileScan text") == 1 and "Sort" not in plan
+    assert_rows(table, [("1",), ("N",)])
+
+
+def test_files_that_only_spark_can_open_are_scanned_for_their_headers(read):
+    files = {"a.csv.deflate": zlib.compress(b"x\nA\n1"), "b.csv": "x\nB,A\ny,2"}
+    assert_rows(read(DelimitedSource(skip_lines=1), files).select("a"), [("1",), ("2",)])
+
+
+@pytest.mark.parametrize("source", [DelimitedSource(",", False), FixedWidthSource((("c0", 9),))])
+def test_a_cut_off_gzip_file_is_named_and_gives_no_row(read, source):
+    # The damaged files are made up for the test.
+    packed = gzip.compress("".join(f"{n}\n" for n in range(100_000)).encode())
+    files = {"cut off.gz": packed[:-500], "plain.gz": "7", "ok.gz": gzip.compress(b"1"), "b": "2"}
+    extract = read(source, files)
+    assert_rows(extract.table(), [("1",), ("2",)])
+    unread = extract.unread.selectExpr("substring_index(file_id, '/', -1)", "problem")
+    assert_rows(unread, [("cut%20off.gz", "broken_gzip"), ("plain.gz", "broken_gzip")])
+
+
+def test_folder_keys_below_the_input_become_columns(read):
+    files = {
+        "run=1/State=CA/Zip-Code=007/a.csv": "A,State\n1,lost",
+        "run=1/State=N%2FY 5%25+/Zip-Code=__HIVE_DEFAULT_PARTITION__/x=y.csv": "A\n2",
+        "run=1/loose/a.csv": "A\n3",
+    }
+    table = read(DelimitedSource(), files, ["run=*"]).table()
+    assert table.columns == ["a", "state", "zip_code"]
+    assert_rows(table, [("1", "CA", "007"), ("2", "N/Y 5%+", None), ("3", None, None)])
+
+
+def test_listed_files_are_read_whatever_their_names(spark, tmp_path):
+    for n, name in enumerate(["a [1]%20{x,y}*.csv", "a 1%20x.csv"]):
+        (tmp_path / name).write_text(f"N\n{n}")
+    chosen = list_files(spark, [str(tmp_path)]).where("file_id LIKE '%*%'")
+    assert_rows(read_files(chosen, DelimitedSource()).table(), [("0",)])
 
 
 def test_fixed_width_keeps_blank_and_short_lines(read):

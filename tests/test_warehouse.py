@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadbay import LoadError, TableTarget, Warehouse, build_table
-from loadbay.storage import materialise, scratch_scope
+from loadbay.storage import OwnFolder, materialise, scratch_scope
 from tests.support.compare import assert_rows
 
 TARGET = TableTarget("Shop", "Items", "it's a folder")
@@ -35,8 +35,22 @@ def test_replacing_leaves_no_row_column_or_file_behind(spark, warehouse, tmp_pat
     assert parquet_files(tmp_path) == files_of(table)
 
 
-def test_files_of_an_earlier_run_are_listed_but_not_removed(spark, warehouse, later_run, tmp_path):
+def test_a_new_warehouse_frees_what_the_process_wrote_and_nothing_else(
+    spark, warehouse, later_run, tmp_path
+):
+    warehouse.replace(TARGET, spark.range(5))
+    warehouse.write_version(TARGET, spark.range(2))
+    lookalike = (warehouse.folder(TARGET) / "v000000-abc" / "rows").path
+    spark.range(1).write.parquet(lookalike)
+    table = later_run.replace(TARGET, spark.range(1))
+    assert parquet_files(tmp_path) == files_of(table) | files_of(spark.read.parquet(lookalike))
+
+
+def test_files_of_an_earlier_run_are_listed_but_not_removed(
+    spark, warehouse, later_run, monkeypatch
+):
     earlier = files_of(warehouse.replace(TARGET, spark.range(5)))
+    monkeypatch.setattr(OwnFolder, "_made", {})
     assert_rows(later_run.replace(TARGET, spark.range(1)), [(0,)])
     [leftover] = later_run.leftovers(TARGET)
     assert parquet_files(leftover.removeprefix("file:")) == earlier
@@ -87,6 +101,16 @@ def test_a_managed_table_is_not_dropped(spark, warehouse):
     assert spark.table("default.managed").count() == 1
 
 
+def test_a_managed_table_is_set_aside_on_request(spark, warehouse):
+    spark.range(1).write.saveAsTable("default.inherited")
+    target = TableTarget("default", "inherited", "w", replace_managed=True)
+    warehouse.replace(target, spark.range(2))
+    assert spark.catalog.getTable("default.inherited").tableType == "EXTERNAL"
+    assert_rows(spark.table("default.inherited"), [(0,), (1,)])
+    [kept] = spark.catalog.listTables("default", "inherited_replaced_*")
+    assert_rows(spark.table(f"default.{kept.name}"), [(0,)])
+
+
 def test_staging_again_overwrites_and_the_stage_stays_readable(spark, warehouse):
     warehouse.stage(TARGET, spark.range(5))
     staged = warehouse.stage(TARGET, spark.range(2))
