@@ -1,4 +1,4 @@
-"""Recovery drills: they cause a failure on purpose, on real data, and show what the table holds.
+"""Drills: they stage a failure or a takeover, on real data, and show what the table holds.
 
 Each works in a database of its own.
 """
@@ -9,37 +9,51 @@ import uuid
 from contextlib import suppress
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.payer.feeds import ENROLLMENT, REMITS
+from loadbay.operators.joins import rows_with_keys
+from loadbay.payer.feeds import ENROLLMENT, REGISTRY, REMITS
+from loadbay.payer.reloads import batch_dates
+from loadbay.payer.tables import read_table
 from loadbay.plans.load import run_load
 from loadbay.settings import TableTarget
-from loadbay.sinks.warehouse import Warehouse
+from loadbay.sinks.catalog import create_database
+from loadbay.sinks.warehouse import Warehouse, output_folder
+from loadbay.sources.delimited import header_numbers
 from loadbay.sources.extract import select_or_null
-from loadbay.storage import OwnFolder, materialise, scratch_folder
+from loadbay.storage import OwnFolder, SharedPath, materialise
+
+_TAKEOVER_STATE = pa.schema(
+    {
+        "load_no": pa.int32(),
+        "batch_date": pa.date32(),
+        "is_managed": pa.bool_(),
+        "row_count": pa.int64(),
+        "column_count": pa.int32(),
+        "stored_rows": pa.int64(),
+        "neighbour_rows": pa.int64(),
+    }
+)
 
 
 class LoadStopped(Exception):
     """The drill has stopped a load."""
 
 
-class StoppableWarehouse(Warehouse):
-    """While ``stopping`` is set, a load dies with its files written but not yet published."""
-
-    stopping = False
+class StoppingWarehouse(Warehouse):
+    """A load into it dies with its files written but not yet published."""
 
     def publish(self, target: TableTarget, version: OwnFolder) -> DataFrame:
-        if self.stopping:
-            raise LoadStopped(version.path)
-        return super().publish(target, version)
+        raise LoadStopped(version.path)
 
 
 def restart_stopped_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count a table's records before a reload, after the reload is stopped, and after a rerun."""
-    warehouse = StoppableWarehouse.under(spark, output_dir)
+    output_dir = output_folder(spark, output_dir)
     lines = ENROLLMENT.deliveries(spark, data_dir)
     target = TableTarget("restart_drill", "enrollment", "drills")
     first_load = replace(ENROLLMENT.definition(spark), target=target)
@@ -47,18 +61,16 @@ def restart_stopped_load(
     reload = replace(first_load, target=details)
 
     def census(phase: str) -> DataFrame:
-        by_type = warehouse.read(target).groupBy(F.lit(phase).alias("phase"), "rec_type")
+        by_type = spark.table(target.name).groupBy(F.lit(phase).alias("phase"), "rec_type")
         members = F.expr("count(DISTINCT nullif(member_id, '')) AS member_count")
         return materialise(by_type.agg(F.count("*").alias("row_count"), members), phase)
 
-    run_load(warehouse, first_load, lines)
+    run_load(Warehouse(spark, output_dir), first_load, lines)
     before = census("before")
-    warehouse.stopping = True
     with suppress(LoadStopped):
-        run_load(warehouse, reload, lines, staged=False)
+        run_load(StoppingWarehouse(spark, output_dir), reload, lines, staged=False)
     stopped = census("stopped")
-    warehouse.stopping = False
-    run_load(warehouse, reload, lines, staged=False)
+    run_load(Warehouse(spark, output_dir), reload, lines, staged=False)
     return before.union(stopped).union(census("restarted"))
 
 
@@ -66,7 +78,7 @@ def restore_lost_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the remits, drop table and database, register the files again and query the table."""
-    output_dir = output_dir or scratch_folder(spark, "output").path
+    output_dir = output_folder(spark, output_dir)
     # Dropping a database deletes its folder, so it has to be one that this call creates.
     target = TableTarget(f"catalog_drill_{uuid.uuid4().hex[:16]}", "remits", "drills")
     definition = replace(REMITS.definition(spark), target=target)
@@ -82,3 +94,52 @@ def restore_lost_catalog(
     return remits.groupBy("c4").agg(
         F.count("*").alias("row_count"), F.count_distinct("c1").alias("claim_count")
     )
+
+
+def take_over_managed_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load each registry extract in turn over a managed table, and describe every state.
+
+    ``stored_rows`` counts all files that ever held the table's data and still exist, and
+    ``neighbour_rows`` a stranger's files in the same directory. The loader only sets the managed
+    table aside; the drill made it, and so drops it. The loads free each other's files because they
+    run in one process.
+    """
+    output_dir = output_folder(spark, output_dir)
+    directory = (SharedPath(spark, output_dir) / "drills").absolute()
+    database = f"takeover_drill_{uuid.uuid4().hex[:16]}"
+    target = TableTarget(database, "providers", directory.name, replace_managed=True)
+    definition = replace(REGISTRY.definition(spark), target=target)
+
+    managed, neighbour = OwnFolder(directory, "managed"), OwnFolder(directory, "neighbour")
+    providers = read_table(spark, data_dir, "db_providers")
+    create_database(spark, target, managed.path)
+    providers.write.saveAsTable(target.name, "parquet")
+    providers.write.parquet(neighbour.path)
+
+    def rows_under(folder: SharedPath) -> int:
+        reader = spark.read.schema("any string").option("recursiveFileLookup", True)
+        return reader.parquet(folder.path).count() if folder.exists() else 0
+
+    def state() -> dict:
+        table = spark.table(target.name)
+        return {
+            "is_managed": spark.catalog.getTable(target.name).tableType == "MANAGED",
+            "row_count": table.count(),
+            "column_count": len(table.columns),
+            "stored_rows": rows_under(managed) + rows_under(directory / database),
+            "neighbour_rows": rows_under(neighbour),
+        }
+
+    lines = REGISTRY.deliveries(spark, data_dir)
+    with_header = header_numbers(lines, definition.source.skip_lines)
+    files = materialise(batch_dates(spark, data_dir).join(with_header, "file_id"), "extract-files")
+    states = [{"load_no": 0, **state()}]
+    for load_no, (day,) in enumerate(sorted(files.select("batch_date").distinct().collect()), 1):
+        extract = rows_with_keys(lines, files.where(F.col("batch_date") == day), "file_id")
+        run_load(Warehouse(spark, output_dir), definition, extract)
+        for set_aside in spark.catalog.listTables(database, f"{target.table}_replaced_*"):
+            spark.sql(f"DROP TABLE {database}.{set_aside.name}")
+        states.append({"load_no": load_no, "batch_date": day, **state()})
+    return spark.createDataFrame(pa.Table.from_pylist(states, _TAKEOVER_STATE))

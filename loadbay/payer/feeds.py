@@ -134,6 +134,21 @@ SITES = Feed(
     "sites", "fee_workbooks", ("site_num", "site_name", "postal_code", "beds", "opened_date")
 )
 
+# Claim files in folders like Sender=S/Batch-Month=M, whose keys become columns.
+FILED_CLAIMS = Feed(
+    "filed_claims",
+    "claim_lines",
+    (
+        "sender",
+        "batch_month",
+        "claim_num",
+        "provider_num",
+        "service_date",
+        "billed_usd",
+        "claim_status",
+    ),
+)
+
 # Loads whose target SQL types and reduces the text.
 TYPED_CLAIMS = Feed("typed_claims", "claim_lines")
 CURRENT_PROVIDERS = Feed("current_providers", "registry_lines")

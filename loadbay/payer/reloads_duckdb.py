@@ -5,7 +5,6 @@ from loadbay.payer.feeds_duckdb import (
     REGISTRY_COLUMNS,
     REGISTRY_HEADERS,
     REGISTRY_ROWS,
-    TYPED_CLAIMS,
 )
 
 _BATCH_AGES = """
@@ -34,9 +33,21 @@ SELECT provider_num,
        old_count, new_count
 FROM sides"""
 
-LATEST_CLAIMS = f"""
-SELECT claim_num, provider_num, service_date, billed, claim_status, file_id,
-       count(*) OVER (PARTITION BY claim_num) AS version_count
-FROM ({TYPED_CLAIMS}) LEFT JOIN landed_files USING (file_id)
-QUALIFY row_number() OVER (
-  PARTITION BY claim_num ORDER BY arrived_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1"""
+REGISTRY_HISTORY = f"""
+WITH records AS (
+  SELECT provider_num, legal_name, addr_line_1, city, state_code, postal_code, batch_date,
+         dense_rank() OVER (ORDER BY batch_date) AS batch_no
+  FROM ({NUMBERED_REGISTRY_ROWS}) JOIN landed_files USING (file_id) WHERE batch_date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY provider_num, batch_date ORDER BY file_id DESC, line_no DESC) = 1),
+runs AS (
+  SELECT * EXCLUDE (batch_date, batch_no), min(batch_date) AS valid_from, max(batch_date) AS last_in
+  FROM (SELECT *, batch_no - row_number() OVER (
+          PARTITION BY provider_num, legal_name, addr_line_1, city, state_code, postal_code
+          ORDER BY batch_no) AS run FROM records)
+  GROUP BY ALL)
+SELECT provider_num,
+       row_number() OVER (PARTITION BY provider_num ORDER BY valid_from)::INT AS version_no,
+       * EXCLUDE (provider_num, run, last_in),
+       (SELECT min(batch_date) FROM records WHERE batch_date > last_in) AS valid_to
+FROM runs"""

@@ -12,6 +12,8 @@ from loadbay.payer import (
     drills,
     drills_duckdb,
     feeds_duckdb,
+    intake,
+    intake_duckdb,
     loads,
     loads_duckdb,
     profiles,
@@ -57,7 +59,9 @@ JOBS = {
     profiles.claim_type_fit: profiles_duckdb.CLAIM_TYPE_FIT,
     reloads.reload_registry: reloads_duckdb.RELOADED_REGISTRY,
     reloads.registry_changes: reloads_duckdb.REGISTRY_CHANGES,
-    reloads.latest_claims: reloads_duckdb.LATEST_CLAIMS,
+    reloads.registry_history: reloads_duckdb.REGISTRY_HISTORY,
+    intake.claims_ledger: intake_duckdb.CLAIMS_LEDGER,
+    drills.take_over_managed_table: drills_duckdb.TAKEOVER_STATES,
     drills.restart_stopped_load: drills_duckdb.RECORDS_PER_PHASE,
     drills.restore_lost_catalog: drills_duckdb.REMITS_PER_REASON,
 }
