@@ -47,8 +47,12 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The lines of ``page`` from the rise to its first surge to the dive after its last."""
-    texts, lengths = _lay_out(strip_markup(page), settings)
+    """The lines of ``page`` from the rise to its first surge to the dive after its last.
+
+    A headline that stands alone just before the first surge belongs to it.
+    """
+    lines = _lay_out(strip_markup(page), settings)
+    lengths = [_length(line, settings) for line in lines]
     blocks = [sum(lengths[at : at + settings.window]) for at in range(len(lengths))]
     surge = settings.surge_share * max(blocks, default=0)
     runs = groupby(range(len(blocks)), key=lambda at: blocks[at] > 0)
@@ -56,28 +60,33 @@ def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
     surging = [hill for hill in hills if any(blocks[at] >= surge for at in hill)]
     if not surging:
         return ""
-    return "\n".join(filter(None, texts[surging[0][0] : surging[-1][-1] + 1]))
+    start, end = surging[0][0], surging[-1][-1] + 1
+    before = [line for line in lines[:start] if line]
+    headline = [line for line in before[-1:] if line.is_headline]
+    return "\n".join(line.text for line in [*headline, *lines[start:end]] if line)
 
 
-def _lay_out(lines: Sequence[Line], settings: LineBlocks) -> tuple[list[str], list[float]]:
-    """Each line's text and length, with a window of blank lines between regions.
+def _lay_out(lines: Sequence[Line], settings: LineBlocks) -> list[Line | None]:
+    """The lines, with None for a blank one and a window of those between regions.
 
-    Where a page marks its article or its main part, the lines outside are blank as well.
+    Where a page has an article or a main part, the lines outside are blank as well.
     """
     has_article = _marks_its_article(lines, settings)
     has_main = any(line.in_main for line in lines)
-    texts, lengths = [], []
+    laid_out = []
     for line in lines:
         if line.after_gap:
-            texts += [""] * settings.window
-            lengths += [0.0] * settings.window
-        link_chars = min(line.link_chars, len(line.text))
-        is_menu = link_chars > settings.max_link_share * len(line.text)
+            laid_out += [None] * settings.window
+        is_menu = line.link_chars > settings.max_link_share * len(line.text)
         is_outside = has_article or (has_main and not line.in_main)
-        is_blank = not line.in_article and (is_menu or is_outside)
-        texts.append("" if is_blank else line.text)
-        lengths.append(0 if is_blank else len(line.text) - (1 - settings.link_weight) * link_chars)
-    return texts, lengths
+        laid_out.append(line if line.in_article or not (is_menu or is_outside) else None)
+    return laid_out
+
+
+def _length(line: Line | None, settings: LineBlocks) -> float:
+    if line is None:
+        return 0
+    return len(line.text) - (1 - settings.link_weight) * min(line.link_chars, len(line.text))
 
 
 def _marks_its_article(lines: Sequence[Line], settings: LineBlocks) -> bool:

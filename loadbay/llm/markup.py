@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements that end a line of text.
@@ -24,12 +25,17 @@ FURNITURE = frozenset(
     "svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sidebar sidenav signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 
+# On a page without a main element, the smallest region with a headline and this share of the text
+# takes its place.
+MAIN_SHARE = 1 / 3
+
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -83,7 +89,7 @@ class _LineReader:
 
     def __init__(self):
         self._lines: list[Line] = []
-        self._gaps: set[int] = set()
+        self._regions: list[range] = []
         self._stack = [_Element("", None, 0)]
         self._open = Counter()
         self._parts: list[str] = []
@@ -122,19 +128,39 @@ class _LineReader:
         self._end_line()
         while len(self._stack) > 1:
             self._leave()
-        return [line._replace(after_gap=at in self._gaps) for at, line in enumerate(self._lines)]
+        gaps = {edge for region in self._regions for edge in (region.start, region.stop)}
+        main = self._unmarked_main()
+        return [
+            line._replace(after_gap=at in gaps, in_main=line.in_main or at in main)
+            for at, line in enumerate(self._lines)
+        ]
+
+    def _unmarked_main(self) -> range:
+        if any(line.in_main for line in self._lines):
+            return range(0)
+        text = [0, *accumulate(max(len(line.text) - line.link_chars, 0) for line in self._lines)]
+        headlines = [0, *accumulate(line.is_headline for line in self._lines)]
+        fitting = [
+            region
+            for region in self._regions
+            if headlines[region.stop] > headlines[region.start]
+            and text[region.stop] - text[region.start] >= MAIN_SHARE * text[-1]
+        ]
+        return min(fitting, key=len, default=range(0))
 
     def _resumes_content(self, name: str, furniture: str | None) -> bool:
-        """Whole pages are wrapped in forms, and headlines in an article's own header."""
+        """Articles get wrapped in forms and sidebar layouts, and headlines in their header."""
         is_headline = name == "h1" and furniture == "header" and self._open["article"] > 0
-        return name == "main" or (name == "article" and furniture == "form") or is_headline
+        is_wrapped = name == "article" and furniture in ("form", "sidebar")
+        return name == "main" or is_wrapped or is_headline
 
     def _leave(self) -> str:
         element = self._stack.pop()
         self._open[element.name] -= 1
-        if element.name in REGIONS and element.holds_blocks and not self._open["article"]:
-            if element.first_line < len(self._lines):
-                self._gaps.update((element.first_line, len(self._lines)))
+        lines = range(element.first_line, len(self._lines))
+        is_paragraph = not element.holds_blocks and len(lines) <= 2
+        if lines and element.name in REGIONS and not is_paragraph and not self._open["article"]:
+            self._regions.append(lines)
         return element.name
 
     def _end_line(self) -> None:

@@ -45,6 +45,19 @@ def test_distribution_alone_finds_the_text_between_surge_and_dive():
     assert main_text(page) == f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div><p>{prose(3, 70)}<p>Agreed!</div>",
+        f"<div><h1>Title</h1></div><div><p>{FIRST}<p>{SECOND}</div><div>Small print</div>",
+        f"<table><tr><td>Welcome<td>Title<br>{FIRST}<br><br>{SECOND}<td>Small print</table>",
+    ],
+    ids=["long comments", "headline apart", "table layout"],
+)
+def test_layouts_that_name_nothing(page):
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "a", "div", "=", '"', " ", "&#", "<!--"])))
 def test_any_soup_gives_trimmed_lines(fragments):
