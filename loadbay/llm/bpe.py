@@ -26,7 +26,7 @@ _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xA
 class BytePairCodec:
     """The vocabulary and merges of a byte-level BPE file in the tokenizers library's format.
 
-    Its size is that of the file, whatever the corpus, so tasks get it as a broadcast.
+    Its size is that of the file, whatever the corpus, and it travels to the tasks with their code.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -96,10 +96,9 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     A null or empty ``text`` has no ids. Repeated rows and null ids pass through, other columns
     are ignored, and no rows give none. Among pairs of equal rank the leftmost merges first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [cut_bytes(*shared.value.encode(texts))]
+        return [cut_bytes(*codec.encode(texts))]
 
     return map_texts(docs.select("doc_id", whole_text().alias("text")), encode, "ids binary")
 
@@ -109,11 +108,10 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     Null ``ids`` give an empty text, an unknown id nothing, and bytes that aren't UTF-8 U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
 
     def decode(ids: pa.Array) -> list:
         data, bounds = raw_bytes(ids)
-        return [ids, shared.value.decode(data.view(ID_TYPE), bounds // ID_TYPE.itemsize)]
+        return [ids, codec.decode(data.view(ID_TYPE), bounds // ID_TYPE.itemsize)]
 
     ids = F.coalesce("ids", F.lit(b"")).alias("ids")
     return map_texts(encoded.select("doc_id", ids), decode, "ids binary, text string")

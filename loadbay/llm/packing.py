@@ -57,12 +57,10 @@ def pack_documents(
 def _tokenise(
     docs: DataFrame, codec: BytePairCodec, separator_id: int, stored_type: np.dtype
 ) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, so_far = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            ids, bounds = shared.value.encode(batch["text"])
+            ids, bounds = codec.encode(batch["text"])
             ids = np.insert(ids.astype(stored_type), bounds[1:], separator_id)
             bounds = bounds + np.arange(len(bounds))
             yield pa.record_batch(
