@@ -72,12 +72,15 @@ def point_table_at_parts(
     parts. For the moment of the swap, other sessions find no table.
     """
     entry, draft = existing_entry(spark, target), qualified_name(_sibling(target, "next"))
+    description = f"{_DESCRIPTION} from the parts of {folder}"
+    if entry is not None and entry.description == description:
+        return spark.table(qualified_name(target))
     columns = "".join(f"{quoted(f.name)} {f.dataType.simpleString()}, " for f in schema)
     with _changing_catalog:
         create_database(spark, target, database_folder)
         spark.sql(
             f"CREATE TABLE {draft} ({columns}{PART} string) USING parquet "
-            f"PARTITIONED BY ({PART}) LOCATION {_literal(folder)}"
+            f"PARTITIONED BY ({PART}) LOCATION {_literal(folder)} COMMENT {_literal(description)}"
         )
         partitions = [
             f"PARTITION ({PART} = {_literal(name)}) LOCATION {_literal(path)}"

@@ -44,26 +44,10 @@ def read_heads(files: DataFrame, banner: int, has_header: bool) -> DataFrame:
     """
     schema = per_file_schema(files, "first_record binary, dropped array<bigint>, problem string")
 
-    def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        file_system_at = cache(lambda root: FileSystem.from_uri(root)[0])
-        for (file_id,) in rows_of(batches):
-            scheme, authority, path, _, _ = urlsplit(file_id)
-            ending = posixpath.splitext(path)[1].lower()
-            try:
-                if ending in _SPARK_ONLY_ENDINGS:
-                    raise OSError(f"no codec for {ending}")
-                file_system = file_system_at(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-                with file_system.open_input_stream(unquote(path), compression=None) as stored:
-                    content = _UNPACKERS.get(ending, io.BufferedReader)(stored)
-                    yield file_id, *_head(content, banner, has_header), None
-            except (gzip.BadGzipFile, zlib.error, EOFError):
-                yield file_id, None, None, BROKEN_GZIP
-            except (OSError, pa.ArrowException):
-                yield file_id, None, None, OUT_OF_REACH
-                return
-
-    found = files.select("file_id").mapInArrow(lambda part: batches_of(heads(part), schema), schema)
-    return materialise(found, "heads")
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(_heads(rows_of(batches), banner, has_header), schema)
+
+    return materialise(files.select("file_id").mapInArrow(read_all, schema), "heads")
 
 
 def is_data_line() -> Column:
@@ -79,6 +63,29 @@ def is_data_line() -> Column:
     )
 
 
+def _heads(files: Iterable[tuple[str]], banner: int, has_header: bool) -> Iterator[tuple]:
+    """One task's heads. Of the files that are out of its reach, one stands for all."""
+    file_system_at = cache(lambda root: FileSystem.from_uri(root)[0])
+    out_of_reach = None
+    for (uri,) in files:
+        scheme, authority, path, _, _ = urlsplit(uri)
+        if (ending := posixpath.splitext(path)[1].lower()) in _SPARK_ONLY_ENDINGS:
+            out_of_reach = uri
+            continue
+        try:
+            file_system = file_system_at(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+            with file_system.open_input_stream(unquote(path), compression=None) as stored:
+                content = _UNPACKERS.get(ending, io.BufferedReader)(stored)
+                yield uri, *_head(content, banner, has_header), None
+        except (gzip.BadGzipFile, zlib.error, EOFError):
+            yield uri, None, None, BROKEN_GZIP
+        except (OSError, pa.ArrowException):
+            out_of_reach = uri
+            break
+    if out_of_reach:
+        yield out_of_reach, None, None, OUT_OF_REACH
+
+
 def _head(content: BinaryIO, banner: int, has_header: bool) -> tuple[bytes | None, list[int]]:
     # Latin-1 maps bytes to characters one to one; lines end as in Spark, at LF, CR or both.
     lines = io.TextIOWrapper(content, "latin-1", newline="")

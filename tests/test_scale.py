@@ -79,9 +79,16 @@ def test_a_large_group_is_numbered_across_tasks(spark, configure):
 
 
 @pytest.mark.parametrize(
-    "report", ["claims_with_providers", "claim_coverage", "priced_claims", "running_billed"]
+    ("report", "row_count"),
+    [
+        ("claims_with_providers", 90_000),
+        ("claim_coverage", 90_000),
+        ("priced_claims", 90_000),
+        ("running_billed", 90_000),
+        ("provider_summary", 2001),
+    ],
 )
-def test_reports_split_a_key_that_holds_a_third_of_the_claims(spark, configure, report):
+def test_reports_split_a_key_that_holds_a_third_of_the_claims(spark, configure, report, row_count):
     keys = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 3000) AS key")
     named = ["string(key) AS provider_num", "string(key) AS member_id", "'A1' AS proc_code"]
     day, money = "DATE '2024-01-01'", "cast(1 AS decimal(12, 2))"
@@ -90,6 +97,8 @@ def test_reports_split_a_key_that_holds_a_third_of_the_claims(spark, configure,
         "current_providers": "'n' legal_name; 's' state_code",
         "coverage_spans": f"{day} span_start; {day} span_end",
         "fee_rates": f"{day} effective_on; {money} rate",
+        "providers": "key provider_id",
+        "payments": f"key provider_id; {money} amount",
     }
     tables = {}
     for name, columns in facts.items():
@@ -98,7 +107,7 @@ def test_reports_split_a_key_that_holds_a_third_of_the_claims(spark, configure,
     configure(AS_IF_LARGE)
     tables["covered_days"] = run_sql(spark, feeds.stored_sql("covered_days"), tables)
     result = run_sql(spark, feeds.stored_sql(report), tables)
-    assert result.toArrow().num_rows == 90_000
+    assert result.toArrow().num_rows == row_count
     assert "skew=true" in plan_of(result)
 
 
