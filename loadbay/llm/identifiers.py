@@ -12,6 +12,8 @@ _EMAIL_HERE = re.compile(_EMAIL)
 _EMAIL_AHEAD = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+# An issuer's first digit at the start of a word; the rest, plain or in fours, is only looked at.
+_WHOLE_CARD = re.compile(r"[2-6](?<!\w.)(?=([0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})\b)")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
@@ -33,6 +35,34 @@ def find_identifiers(text: str) -> list[Span]:
     ]
 
 
+def find_adjoining(text: str, found: list[Span]) -> list[Span]:
+    """The identifiers, beyond those ``found``, that a neighbour's digits hide.
+
+    A phone number followed by a card number reads as one run of digits, too long for either. So
+    cards are also sought as whole groups of digits, and all kinds anew once others are masked.
+    """
+    uncovered: list[Span] = []
+    text = _masked(text, found)
+    more = _whole_cards(text) or (find_identifiers(text) if found else [])
+    while more:
+        uncovered += [span._replace(kind="identifier") for span in more]
+        text = _masked(text, more)
+        more = find_identifiers(text)
+    return sorted(uncovered)
+
+
+def _whole_cards(text: str) -> list[Span]:
+    spans = (Span("card", match.start(), match.end(1)) for match in _WHOLE_CARD.finditer(text))
+    return [span for span in spans if _is_card(text[span.start : span.end])]
+
+
+def _masked(text: str, spans: list[Span]) -> str:
+    characters = list(text) if spans else [text]
+    for _, start, end in spans:
+        characters[start:end] = "\0" * (end - start)
+    return "".join(characters)
+
+
 def _emails(text: str) -> Iterator[re.Match]:
     end = 0
     while text.find("@", end) >= 0:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import quoted
-from loadbay.llm.identifiers import Span, find_identifiers
+from loadbay.llm.identifiers import Span, find_adjoining, find_identifiers
 from loadbay.llm.texts import map_texts, slices, whole_text
 from loadbay.llm.words import ByteClass, Words, split_words
 from loadbay.storage import materialise
@@ -49,8 +49,9 @@ class Disclosure:
     protected_terms: frozenset[str] = frozenset()
 
     def entities_in(self, text: str) -> list[Span]:
-        named = _spans_of(self.protected_terms, text)
-        return [*find_identifiers(text), *(Span("protected", *span) for _, span in named)]
+        found = find_identifiers(text)
+        named = [Span("protected", *span) for _, span in _spans_of(self.protected_terms, text)]
+        return [*found, *find_adjoining(text, found), *named]
 
 
 def sanitise(
@@ -60,8 +61,8 @@ def sanitise(
 
     An entity becomes its kind, like ``[EMAIL]``. In the texts that held it, a term that discloses
     it is ``generalised`` to its stem, or ``removed`` if the stem would disclose it too. Spans are
-    code points, ordered by kind (email, ip, card, phone, protected, generalised, removed) and then
-    by start; where they overlap, the first and longest one replaces them all.
+    code points, ordered by kind (email, ip, card, phone, identifier, protected, generalised,
+    removed) and then by start; where they overlap, the first and longest one replaces them all.
 
     Texts without an entity, null and empty ones included, stay as they are and aren't shuffled.
     Long texts are read whole. Repeated rows each count and get the same result. All other columns

@@ -50,6 +50,14 @@ def test_long_runs_are_no_trap():
     assert find_identifiers("a" * 500_000 + " @ " + "1" * 500_000 + ".1.1.1") == []
 
 
+def test_identifiers_that_run_into_each_other_are_all_found():
+    found = Disclosure().entities_in("10.0.0.1 4111111111111111")
+    assert found == [("ip", 0, 8), ("identifier", 9, 25)]
+    found = Disclosure().entities_in("+1 (555) 555-0100 4111 1111 1111 1111")
+    assert found == [("identifier", 0, 17), ("identifier", 18, 37)]
+    assert Disclosure().entities_in("order 4111111111111112, part 41111111111111110000") == []
+
+
 def test_job(spark, usual_dir, usual_texts):
     found = jobs.personal_data_spans(spark, usual_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(usual_texts)
