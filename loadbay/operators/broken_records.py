@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.fields import closes_quoted_field, ends_inside_quotes, has_bare_quote
+from loadbay.operators.joins import broadcast_if_small
 from loadbay.operators.ordering import number_within
 from loadbay.sources.batches import batches_of, per_file_schema, rows_of
 from loadbay.storage import materialise
@@ -46,7 +47,7 @@ def find_broken_records(lines: DataFrame, delimiter: str) -> DataFrame:
 def mend_broken_records(lines: DataFrame, delimiter: str) -> DataFrame:
     """The lines, with each broken record on the first of its lines and the others left out."""
     broken = materialise(find_broken_records(lines, delimiter), "broken-records")
-    parts = broken.selectExpr("file_id", "explode(line_nos) AS line_no")
+    parts = broadcast_if_small(broken.selectExpr("file_id", "explode(line_nos) AS line_no"))
     mended = broken.selectExpr("file_id", "line_nos[0] AS line_no", "record AS line_text")
     return lines.join(parts, ["file_id", "line_no"], "left_anti").unionByName(mended)
 
@@ -87,7 +88,7 @@ def _with_lines_between(links: DataFrame, lines: DataFrame) -> DataFrame:
     inner = (
         lines.withColumn("bits", F.explode(sizes))
         .withColumn("bin", F.expr("shiftright(line_no, bits)"))
-        .join(bins, ["file_id", "bits", "bin"])
+        .join(broadcast_if_small(bins), ["file_id", "bits", "bin"])
         .where("line_no > start AND line_no < stop")
     )
     inner = materialise(inner, "lines-between")

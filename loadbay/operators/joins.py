@@ -37,7 +37,7 @@ def join_lookup(
     """
     if size is None:
         size = LookupSize(*lookup.agg(*_measures(lookup)).first())
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_limit(rows)
     if size.total <= limit:
         return rows.join(F.broadcast(lookup), key)
     return _join_hot_keys_apart(rows, lookup, key, capacity=limit // size.largest_row)
@@ -54,6 +54,16 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return join_lookup(rows.where(F.col(key).between(low, high)), keys, key, LookupSize(*size))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: measured, and broadcast if it is within the limit."""
+    total, _ = stored.agg(*_measures(stored)).first()
+    return F.broadcast(stored) if total <= _broadcast_limit(stored) else stored
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _measures(lookup: DataFrame) -> list[Column]:
     """The aggregates that give a :class:`LookupSize`."""
     each = row_bytes(lookup.columns)
