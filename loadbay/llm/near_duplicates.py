@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.components import connected_components, with_component
 from loadbay.llm.linking import Comparison, link_alike
 from loadbay.llm.minhash import SKETCH_COLUMNS, Similarity
+from loadbay.llm.selection import key_filter
 from loadbay.llm.texts import map_texts, whole_text
 from loadbay.storage import materialise
 
@@ -52,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same id and the same text, one stays.
     """
     verdicts = materialise(find_near_duplicates(docs, similarity), "duplicate-verdicts")
-    dropped = verdicts.where("NOT kept").select("doc_id")
+    dropped = key_filter(verdicts.where("NOT kept").select("doc_id"))
     kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
     repeated_ids = verdicts.where("kept").groupBy("doc_id").count().where("count > 1")
     return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
@@ -76,11 +77,12 @@ def _confirm(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity
         sets = similarity.shingle_sets(some_texts)
         return [[len(shingles) for shingles in sets], [shingles.tobytes() for shingles in sets]]
 
-    suspects = texts.join(neighbourhoods, "node").select("node", "group", "text")
+    suspects = texts.join(key_filter(neighbourhoods.select("node")), "node", "left_semi")
     sets = map_texts(suspects, pack_sets, "size long, payload binary").where("size > 0")
     sets = materialise(sets, "shingle-sets")
+    weights = sets.selectExpr("node", f"size + {_WEIGHT_OF_A_SET} AS weight")
     return link_alike(
-        sets.selectExpr("group", "node", f"size + {_WEIGHT_OF_A_SET} AS weight"),
+        neighbourhoods.join(weights, "node"),
         sets.select("node", "payload"),
         Comparison(similarity.similar_sets, SHINGLES_PER_HAND, SHINGLES_PER_TILE),
     )

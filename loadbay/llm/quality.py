@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm import quantiles
+from loadbay.llm.selection import key_filter
 from loadbay.llm.texts import map_texts, owners_of, whole_text
 from loadbay.llm.words import ByteClass, Words, mix, split_words, sums_between, window_hashes
 from loadbay.storage import materialise
@@ -96,7 +97,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select("doc_id", "row_hash")
+    rejected = key_filter(judge_quality(docs, rules).where("NOT kept").select("doc_id", "row_hash"))
     same_id = docs["doc_id"].eqNullSafe(rejected["doc_id"])
     return docs.join(rejected, same_id & (_row_hash(docs) == rejected["row_hash"]), "left_anti")
 
