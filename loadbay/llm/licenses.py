@@ -76,8 +76,7 @@ def match_templates(
     Adds the template's ``label`` and ``family``, the ``overlap`` in words and its share ``score``.
     Words are ordered from the rarest in all blocks to the commonest. The first word that a
     matching pair has in common then lies early on both sides, so only those prefixes are joined
-    (Xiao, Wang, Lin and Yu, 2008). What reaches the driver or is broadcast is no larger than the
-    templates.
+    (Xiao, Wang, Lin and Yu, 2008). What is collected or broadcast is no larger than the templates.
     """
     vocabulary = sorted(set().union(*word_sets.values()))
     words = blocks.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary))

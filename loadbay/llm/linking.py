@@ -22,17 +22,22 @@ from loadbay.llm.components import (
 from loadbay.sources.batches import rows_of
 from loadbay.storage import materialise
 
+# Up to this many rows of tiles, copying a group's members costs less than looking for loners.
+MAX_TILE_ROWS = 8
+
 
 class Comparison(NamedTuple):
     """How members are compared, and how much weight a task compares at a time.
 
     ``alike`` takes payloads and two arrays of positions in them. It yields the pairs of positions,
-    one from each array, whose payloads are alike.
+    one from each array, whose payloads are alike. ``loners`` takes a table of ``node`` and returns
+    those that are certainly like none of the others, in linear time.
     """
 
     alike: Callable[[Sequence[bytes], np.ndarray, np.ndarray], Iterable[Pairs]]
     hand_weight: int
     tile_weight: int
+    loners: Callable[[DataFrame], DataFrame]
 
 
 def link_alike(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
@@ -41,7 +46,8 @@ def link_alike(members: DataFrame, payloads: DataFrame, comparison: Comparison)
     ``members`` has ``group``, ``node`` and ``weight``; ``payloads`` has ``node`` and ``payload``.
     A small group is compared at once. A large one is dealt into small hands, twice over, which
     connects a mass of alike members in linear time. Only the members that are then still outside
-    their group's largest component are compared with all the others, tile by tile.
+    their group's largest component are compared with all the others, tile by tile. Where
+    those strays would fill many rows of tiles, the loners among them are first set aside.
     """
     totals = members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("sum(weight) AS load"))
     hands = f"greatest(1, least(ceil(load / {comparison.hand_weight}), size DIV 4)) AS hands"
@@ -53,7 +59,14 @@ def link_alike(members: DataFrame, payloads: DataFrame, comparison: Comparison)
     if dealt.isEmpty():
         return components
     dealt = materialise(with_component(dealt, components), "dealt-members")
-    late = _links(_stray_tiles(dealt, comparison.tile_weight), payloads, comparison)
+    grids = _grids(dealt, comparison.tile_weight)
+    if not (tall := grids.where(F.col("height") > MAX_TILE_ROWS)).isEmpty():
+        crowds = dealt.join(tall, "group", "left_semi")
+        loners = comparison.loners(crowds.select("node").distinct())
+        others = dealt.join(tall, "group", "left_anti")
+        dealt = materialise(others.unionByName(crowds.join(loners, "node", "left_anti")), "sifted")
+        grids = _grids(dealt, comparison.tile_weight)
+    late = _links(_stray_tiles(dealt, grids), payloads, comparison)
     return connected_components(components.union(late))
 
 
@@ -68,15 +81,20 @@ def _hands(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Per group, a grid of tiles: its strays are spread over the rows, all members the columns."""
+def _grids(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Per group with strays, its ``largest`` component and the tiles that strays and all need."""
     loads = members.groupBy("group", "component").agg(F.sum("weight").alias("load"))
     grids = loads.groupBy("group").agg(
         F.expr("max_by(component, load) AS largest"),
         F.expr(f"ceil((sum(load) - max(load)) / {tile_weight}) AS height"),
         F.expr(f"ceil(sum(load) / {tile_weight}) AS width"),
     )
-    placed = members.join(materialise(grids.where("height > 0"), "grids"), "group").selectExpr(
+    return materialise(grids.where("height > 0"), "grids")
+
+
+def _stray_tiles(members: DataFrame, grids: DataFrame) -> DataFrame:
+    """Spread each group's strays over the rows of its grid, and all members over the columns."""
+    placed = members.join(grids, "group").selectExpr(
         "*",
         "if(component = largest, -1, pmod(xxhash64(node), height)) AS own_y",
         "pmod(xxhash64(node), width) AS own_x",
@@ -95,13 +113,14 @@ def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
 
 def _links(seats: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
     """Links between the components of alike members on the left and the right of each tile."""
+    alike = comparison.alike
 
     def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Pairs]:
         for _, tile in groupby(rows_of(batches), itemgetter(0)):
             _, components, on_left, on_right, contents = zip(*tile)
             names = np.array(components)
             sides = np.flatnonzero(on_left), np.flatnonzero(on_right)
-            for left, right in comparison.alike(contents, *sides):
+            for left, right in alike(contents, *sides):
                 yield names[left], names[right]
 
     return (

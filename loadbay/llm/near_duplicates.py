@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +42,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     by_set = linkable.groupBy("digest", "n_shingles", "buckets", "odd_sketch")
     originals = materialise(by_set.agg(F.min("node").alias("node")), "originals")
 
-    near_copies = _confirm(_neighbourhoods(originals, similarity), texts, similarity)
+    near_copies = _confirm(_neighbourhoods(originals, texts, similarity), texts, similarity)
     copies = linkable.join(originals.selectExpr("digest", "node AS original"), "digest")
     components = connected_components(near_copies.union(copies.select("node", "original")))
     return with_component(sketches, components).selectExpr(
@@ -59,12 +62,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
-def _neighbourhoods(originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _neighbourhoods(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``group`` for the documents that sketches connect with some other."""
+    loners = partial(_loners, texts, similarity)
     close = link_alike(
         originals.selectExpr("explode(buckets) AS group", "node", "1 AS weight"),
         originals.selectExpr("node", "odd_sketch AS payload"),
-        Comparison(similarity.close_sketches, SKETCHES_PER_HAND, SKETCHES_PER_TILE),
+        Comparison(similarity.close_sketches, SKETCHES_PER_HAND, SKETCHES_PER_TILE, loners),
     )
     members = close.selectExpr("explode(array(node, component)) AS node", "component AS group")
     return materialise(members.distinct(), "neighbourhoods")
@@ -81,8 +85,34 @@ def _confirm(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity
     sets = map_texts(suspects, pack_sets, "size long, payload binary").where("size > 0")
     sets = materialise(sets, "shingle-sets")
     weights = sets.selectExpr("node", f"size + {_WEIGHT_OF_A_SET} AS weight")
+    loners = partial(_loners, texts, similarity)
     return link_alike(
         neighbourhoods.join(weights, "node"),
         sets.select("node", "payload"),
-        Comparison(similarity.similar_sets, SHINGLES_PER_HAND, SHINGLES_PER_TILE),
+        Comparison(similarity.similar_sets, SHINGLES_PER_HAND, SHINGLES_PER_TILE, loners),
+    )
+
+
+def _loners(texts: DataFrame, similarity: Similarity, crowd: DataFrame) -> DataFrame:
+    """The nodes of a crowd that share too few shingles with all the others together to be linked.
+
+    This dissolves the crowds that a very common passage gathers in one bucket.
+    """
+
+    def list_sets(some_texts: pa.Array) -> list[list]:
+        sets = similarity.shingle_sets(some_texts)
+        return [[len(shingles) for shingles in sets], [own.view(np.int64) for own in sets]]
+
+    members = texts.join(key_filter(crowd), "node", "left_semi")
+    sets = materialise(map_texts(members, list_sets, "size long, shingles array<long>"), "crowd")
+    unshared = (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
     )
+    sizes = sets.groupBy("node").agg(F.sum("size").alias("size"), F.min("size").alias("smallest"))
+    too_few = F.col("size") - F.col("unshared") < F.floor(similarity.threshold * F.col("smallest"))
+    return sizes.join(unshared, "node").where(too_few).select("node")

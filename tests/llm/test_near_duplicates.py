@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from loadbay.llm import jobs, near_duplicates
+from loadbay.llm import jobs, linking, near_duplicates
 from loadbay.llm.components import connected_components
 from loadbay.llm.minhash import Similarity
 from loadbay.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -60,6 +60,7 @@ def test_odd_documents_and_pairs_on_the_threshold(spark):
 
 
 def test_crowds_that_span_many_tiles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "MAX_TILE_ROWS", 1)
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_HAND", 4)
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_TILE", 40)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_HAND", 5_000)
@@ -73,6 +74,22 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark, monkeypatch):
     assert rows_in(find_near_duplicates(documents(spark, rows))) == by_all_pairs(rows)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_never_tiled(spark, monkeypatch):
+    def note_height(members, grids):
+        heights.extend(row.height for row in grids.collect())
+        return stray_tiles(members, grids)
+
+    heights, stray_tiles = [], linking._stray_tiles
+    monkeypatch.setattr(linking, "_stray_tiles", note_height)
+    monkeypatch.setattr(linking, "MAX_TILE_ROWS", 1)
+    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_HAND", 4)
+    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_TILE", 20)
+    rows = [(seed, f"{prose(3, 80)} {prose(seed, 45)}") for seed in range(10, 400)]
+    rows.append((400, rows[0][1] + " again"))
+    assert rows_in(find_near_duplicates(documents(spark, rows))) == by_all_pairs(rows)
+    assert set(heights) == {1}
+
+
 def test_one_document_of_each_group_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
