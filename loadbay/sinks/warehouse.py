@@ -92,16 +92,24 @@ class Warehouse:
         self, target: TableTarget, parts: Collection[str], rows: DataFrame, **side_tables: DataFrame
     ) -> DataFrame:
         """Put ``rows``, one part per partition, in the place of ``parts``; the others stay put."""
-        kept = [part for part in self._parts(self._current_version(target)) if part not in parts]
+        sizes = {part: size for part, size in self.part_sizes(target).items() if part not in parts}
         version = self._new_version(target)
         name = F.concat_ws(".", F.lit(version.name), F.spark_partition_id())
         rows.withColumn(PART, name).write.parquet((version / _ROWS).path, partitionBy=PART)
-        manifest = {"schema": rows.schema.jsonValue(), "parts": kept + _written_parts(version)}
+        sizes |= self._measure(target, _written_parts(version))
+        manifest = {"schema": rows.schema.jsonValue(), "parts": list(sizes), "sizes": sizes}
         (version / _MANIFEST).write_bytes(json.dumps(manifest).encode())
         for name, side_table in side_tables.items():
             _write(side_table, version / name)
         return self.publish(target, version)
 
+    def part_sizes(self, target: TableTarget) -> dict[str, int]:
+        """The bytes of each part of the table; none if it isn't kept in parts."""
+        version = self._current_version(target)
+        if not (manifest := version and _manifest(version)):
+            return {}
+        return manifest.get("sizes") or self._measure(target, manifest["parts"])
+
     def write_version(
         self, target: TableTarget, rows: DataFrame, **side_tables: DataFrame
     ) -> OwnFolder:
@@ -217,6 +225,13 @@ class Warehouse:
         manifest = version and _manifest(version)
         return manifest["parts"] if manifest else []
 
+    def _part_paths(self, target: TableTarget, parts: Collection[str]) -> dict[str, SharedPath]:
+        folder = self.folder(target)
+        return {part: folder / part.partition(".")[0] / _part_folder(part) for part in parts}
+
+    def _measure(self, target: TableTarget, parts: Collection[str]) -> dict[str, int]:
+        return {part: path.size() for part, path in self._part_paths(target, parts).items()}
+
     def _directory(self, target: TableTarget) -> SharedPath:
         if self._root is None:
             return SharedPath(self.spark, target.directory or ".").absolute()
@@ -248,16 +263,13 @@ class Warehouse:
     def _point_at(self, target: TableTarget, version: SharedPath) -> DataFrame:
         # Dropping a database deletes its folder, so no table's files lie inside that folder.
         database_folder = self._directory(target) / f"{target.database.lower()}.db"
-        rows, folder = (version / _ROWS).path, self.folder(target)
+        rows = (version / _ROWS).path
         if (manifest := _manifest(version)) is None:
             schema = self._schema(version)
             table = point_table_at(self.spark, target, rows, schema, database_folder.path)
             return table.drop(_PLACEHOLDER)
         schema = StructType.fromJson(manifest["schema"])
-        parts = {
-            part: (folder / part.partition(".")[0] / _part_folder(part)).path
-            for part in manifest["parts"]
-        }
+        parts = {part: at.path for part, at in self._part_paths(target, manifest["parts"]).items()}
         table = point_table_at_parts(self.spark, target, rows, schema, database_folder.path, parts)
         return table.drop(PART)
 

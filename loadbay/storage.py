@@ -47,6 +47,11 @@ class SharedPath:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        file_system, path = self._located()
+        return file_system.getContentSummary(path).getLength()
+
     def read_bytes(self) -> bytes:
         file_system, path = self._located()
         stream = file_system.open(path)
