@@ -19,6 +19,7 @@ from loadbay.llm.components import (
     spanning_links,
     with_component,
 )
+from loadbay.llm.salting import join_salted
 from loadbay.sources.batches import rows_of
 from loadbay.storage import materialise
 
@@ -51,8 +52,10 @@ def link_alike(members: DataFrame, payloads: DataFrame, comparison: Comparison)
     """
     totals = members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("sum(weight) AS load"))
     hands = f"greatest(1, least(ceil(load / {comparison.hand_weight}), size DIV 4)) AS hands"
-    groups = materialise(totals.where("size > 1").selectExpr("group", hands), "groups")
-    members = materialise(members.join(groups, "group"), "group-members")
+    groups = totals.where("size > 1").selectExpr("group", "size AS count", hands)
+    groups = materialise(groups, "groups")
+    members = join_salted(members, groups.drop("count"), "group", sizes=groups)
+    members = materialise(members, "group-members")
     components = connected_components(_links(_hands(members), payloads, comparison))
 
     dealt = members.where("hands > 1")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import quoted
 from loadbay.llm.identifiers import Span, find_adjoining, find_identifiers
+from loadbay.llm.salting import join_salted
 from loadbay.llm.texts import map_texts, slices, whole_text
 from loadbay.llm.words import ByteClass, Words, split_words
 from loadbay.storage import materialise
@@ -83,7 +84,7 @@ def sanitise(
     exposed = exposed.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
     exposed = materialise(exposed, "exposed-documents")
     risky_terms = materialise(_risky_terms(exposed, docs, policy), "risky-terms")
-    rewritten = exposed.join(risky_terms, "digest", "left").select(
+    rewritten = join_salted(exposed, risky_terms, "digest", "left").select(
         "row", rewrite(whole_text("row.text"), "terms").alias("new")
     )
     row = F.col("row").withField("text", F.col("new.text"))
@@ -142,7 +143,8 @@ def _holders(exposed: DataFrame, policy: Disclosure) -> DataFrame:
         F.count("*").alias("entity_texts"),
     )
     supported = materialise(entities.where(F.col("entity_texts") >= policy.min_texts), "entities")
-    held = mentions.join(supported, "value")
+    sizes = supported.selectExpr("value", "entity_texts AS count")
+    held = join_salted(mentions, supported, "value", sizes=sizes)
     return held.select("digest", "copies", "entity", "entity_docs").distinct()
 
 

@@ -9,6 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.salting import join_salted
 from loadbay.llm.texts import ascii_lower, whole_text
 from loadbay.storage import materialise
 
@@ -67,7 +68,7 @@ def judge_urls(
     addresses = materialise(pages.select("page_id", *_address_parts()), "addresses")
     labelled = outcomes.select(*_address_parts(), "is_bad")
     evidence = labelled.unionByName(addresses, allowMissingColumns=True).select("site", "is_bad")
-    rated = addresses.join(materialise(rate_sites(evidence, reputation), "sites"), "site")
+    rated = join_salted(addresses, materialise(rate_sites(evidence, reputation), "sites"), "site")
 
     ruling = F.coalesce(
         *(

@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadbay.llm import jobs
+from loadbay.llm import jobs, salting
 from loadbay.llm.identifiers import IDENTIFIER_KINDS, find_identifiers
 from loadbay.llm.sanitising import Disclosure, sanitise
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, rows_in
@@ -70,7 +71,9 @@ def test_job(spark, usual_dir, usual_texts):
         assert counts == Counter(kind for kind, _, _ in spans)
 
 
-def test_disclosing_terms_are_generalised_or_removed(spark):
+@pytest.mark.parametrize("rows_per_salt", [salting.ROWS_PER_SALT, 2])
+def test_disclosing_terms_are_generalised_or_removed(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", rows_per_salt)
     texts = [f"ask the baker at harbour {n} about flu {prose(n, 5)}" for n in range(60)]
     changes = {
         f"Ask Zyxwell the baker at Harwick {n} zed@mail.test": (
