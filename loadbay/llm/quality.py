@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm import quantiles
-from loadbay.llm.selection import key_filter
-from loadbay.llm.texts import map_texts, owners_of, whole_text
+from loadbay.llm.salting import join_salted
+from loadbay.llm.texts import owners_of, slices, whole_text
 from loadbay.llm.words import ByteClass, Words, mix, split_words, sums_between, window_hashes
+from loadbay.operators.joins import join_lookup
 from loadbay.storage import materialise
 
 REPEAT_WINDOW = 3
@@ -24,7 +25,8 @@ _CHARACTER_STARTS = ByteClass(rb"[^\x80-\xBF]")
 _SYMBOLS = ByteClass(rb"[#*$%&|<>]")
 _CAPITALS = ByteClass(rb"[A-Z]")
 _WITHIN_LINE = ByteClass(rb"[^\n]")
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+_COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_capitals n_lines".split()
+_GROUP = "struct(lang, source) AS group"
 
 
 class Signal(NamedTuple):
@@ -69,17 +71,31 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """One verdict for every row of ``docs``, which has ``doc_id``, ``text``, ``lang``, ``source``.
 
     Gives the text's counts, ``base_failed``, the ``outliers`` among its signals, and ``kept``.
-    ``row_hash`` tells rows with the same id apart. A null or empty text has no words and fails;
-    a long one is counted whole. A null language or source is a group like any other. A value on a
-    threshold passes. Repeated rows each count and get the same verdict, a null id passes through,
-    other columns are ignored, and no rows give none.
+    A null or empty text has no words and fails; a long one is counted whole. A null language or
+    source is a group like any other. A value on a threshold passes. Repeated rows each count and
+    get the same verdict, a null id passes through, other columns are ignored, and no rows give
+    none.
     """
-    too_short = F.col("n_words") < rules.min_words
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
-    counts = materialise(_count_texts(docs), "text-counts").withColumns(
-        {"base_failed": too_short | repetitive, "group": F.struct("lang", "source")}
-    )
-    thresholds = materialise(_thresholds(counts.where("NOT base_failed"), rules), "thresholds")
+    counts = _counted(docs.selectExpr("doc_id", _GROUP, "text"), rules)
+    counts = materialise(counts, "text-counts")
+    judged = _judged(join_salted(counts, _thresholds(counts, rules), "group", "left"), rules)
+    return judged.select("*", "group.*").drop("group")
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
+
+    One pass sets the thresholds, and a second counts again and applies them. That way the few
+    thresholds travel to the texts, and the texts aren't shuffled to meet stored verdicts.
+    """
+    rows = docs.selectExpr("struct(*) AS row", _GROUP)
+    thresholds = _thresholds(_counted(docs.selectExpr(_GROUP, "text"), rules), rules)
+    limited = join_lookup(rows, thresholds, "group").withColumn("text", F.col("row.text"))
+    return _judged(_counted(limited, rules), rules).where("kept").select("row.*")
+
+
+def _judged(counts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Replace the ``limits`` beside each row's counts by its ``outliers`` and ``kept``."""
 
     def name_if_outlier(name: str, signal: Signal) -> Column:
         limits = F.col("limits")[name]
@@ -88,32 +104,20 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     outliers = F.array(*(name_if_outlier(*named) for named in rules.signals.items()))
     return (
-        counts.join(thresholds, "group", "left")
-        .withColumn("outliers", F.array_compact(outliers))
+        counts.withColumn("outliers", F.array_compact(outliers))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
-        .drop("group", "limits")
+        .drop("limits")
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    rejected = key_filter(judge_quality(docs, rules).where("NOT kept").select("doc_id", "row_hash"))
-    same_id = docs["doc_id"].eqNullSafe(rejected["doc_id"])
-    return docs.join(rejected, same_id & (_row_hash(docs) == rejected["row_hash"]), "left_anti")
-
-
-def _row_hash(docs: DataFrame) -> Column:
-    return F.xxhash64(docs["text"], docs["lang"], docs["lang"].isNull(), docs["source"])
-
-
 def _thresholds(counts: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``group``, a map ``limits`` from each signal's name to its ``low`` and ``high``."""
     named_values = [
         F.struct(F.lit(name).alias("signal"), signal.value().alias("value"))
         for name, signal in rules.signals.items()
     ]
-    values = counts.select(
-        "group", F.struct("lang").alias("language"), F.inline(F.array(*named_values))
+    values = counts.where("NOT base_failed").select(
+        "group", F.struct("group.lang").alias("language"), F.inline(F.array(*named_values))
     )
     keys = ["signal", "language", "group"]
     sketches = materialise(quantiles.sketch(values, keys, "value"), "signal-sketches")
@@ -132,20 +136,30 @@ def _thresholds(counts: DataFrame, rules: QualityRules) -> DataFrame:
     margin = F.greatest(rules.fence * (usual["upper"] - usual["lower"]), tolerance)
     low, high = (usual["lower"] - margin).alias("low"), (usual["upper"] + margin).alias("high")
     limits = F.map_from_entries(F.collect_list(F.struct("signal", F.struct(low, high))))
-    return (
+    thresholds = (
         quartiles(keys, rules.min_group_size, "in_group")
         .join(quartiles(keys[:2], rules.min_group_size, "in_language"), keys[:2])
         .join(quartiles(keys[:1], 1, "in_corpus"), keys[:1])
         .groupBy("group")
         .agg(limits.alias("limits"))
     )
+    return materialise(thresholds, "thresholds")
 
 
-def _count_texts(docs: DataFrame) -> DataFrame:
-    texts = docs.select(
-        "doc_id", _row_hash(docs).alias("row_hash"), "lang", "source", whole_text().alias("text")
-    )
-    return map_texts(texts, _counts, ", ".join(f"{name} long" for name in (*_COUNTS, "n_lines")))
+def _counted(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Replace ``text`` by its counts and ``base_failed``; no other column visits Python."""
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in _COUNTS))
+    def count(texts: pa.Array) -> pa.Array:
+        parts = [_counts(some["text"]) for some in slices([pa.record_batch({"text": texts})])]
+        return pa.StructArray.from_arrays(list(np.hstack(parts)), _COUNTS)
+
+    # Spark would otherwise count anew for each filter that it pushes below a join.
+    counts = count.asNondeterministic()(whole_text())
+    too_short = F.col("n_words") < rules.min_words
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
+    counted = rows.withColumn("counts", counts).select("*", "counts.*").drop("text", "counts")
+    return counted.withColumn("base_failed", too_short | repetitive)
 
 
 def _counts(texts: pa.Array) -> list[np.ndarray]:

@@ -8,7 +8,9 @@ import pytest
 
 from loadbay.llm import jobs, quantiles
 from loadbay.llm.quality import drop_low_quality, judge_quality
+from loadbay.operators.joins import BROADCAST_SETTING
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, rows_in
+from tests.support.compare import plan_of
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -62,6 +64,18 @@ def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
     assert reasons == dict.fromkeys([-1, -3, -4], ["symbols"])
 
 
+def test_filtering_counts_each_text_once_more_and_shuffles_none(spark, usual_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = jobs.read_table(spark, usual_dir, "documents")
+    kept = drop_low_quality(docs)
+    plan = plan_of(kept)
+    assert "hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
+    expected = rows_in(judge_quality(docs).where("kept"), "doc_id")
+    assert rows_in(kept, "doc_id") == expected
+    configure({BROADCAST_SETTING: 2000})
+    assert rows_in(drop_low_quality(docs), "doc_id") == expected
+
+
 def test_no_documents(no_docs):
     assert drop_low_quality(no_docs).count() == 0
 
