@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loadbay.llm.components import connected_components, with_component
 from loadbay.llm.linking import Comparison, link_alike
 from loadbay.llm.minhash import SKETCH_COLUMNS, Similarity
-from loadbay.llm.selection import key_filter
+from loadbay.llm.salting import join_salted
+from loadbay.llm.selection import key_filter, without_ids
 from loadbay.llm.texts import map_texts, whole_text
 from loadbay.storage import materialise
 
@@ -43,9 +44,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     originals = materialise(by_set.agg(F.min("node").alias("node")), "originals")
 
     near_copies = _confirm(_neighbourhoods(originals, texts, similarity), texts, similarity)
-    copies = linkable.join(originals.selectExpr("digest", "node AS original"), "digest")
-    components = connected_components(near_copies.union(copies.select("node", "original")))
-    return with_component(sketches, components).selectExpr(
+    rows = sketches.select("node", "n_shingles", "digest")
+    return _with_copies(rows, originals.select("digest", "node"), near_copies).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
     )
 
@@ -56,12 +56,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same id and the same text, one stays.
     """
     verdicts = materialise(find_near_duplicates(docs, similarity), "duplicate-verdicts")
-    dropped = key_filter(verdicts.where("NOT kept").select("doc_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    kept = without_ids(docs, verdicts.where("NOT kept"))
     repeated_ids = verdicts.where("kept").groupBy("doc_id").count().where("count > 1")
     return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
+def _with_copies(rows: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
+    """Give all ``rows`` a ``component``, from the ``components`` of the originals of their sets.
+
+    Copies stay out of the graph, however many they are. Only an id that several rows share enters
+    it, because it ties their sets together.
+    """
+    shared_ids = rows.groupBy("node").count().where("count > 1 AND node IS NOT NULL")
+    if shared_ids.isEmpty():
+        rows = rows.withColumn("component", F.col("node"))
+    else:
+        sharing = rows.join(shared_ids, "node", "left_semi")
+        ties = sharing.join(originals.toDF("digest", "other"), "digest").select("node", "other")
+        components = connected_components(components.union(ties))
+        rows = materialise(with_component(rows, components), "tied-rows")
+    of_sets = with_component(originals, components).selectExpr("digest", "component AS of_set")
+    joined = join_salted(rows, materialise(of_sets, "set-components"), "digest", "left")
+    return joined.withColumn("component", F.expr("nvl2(node, least(component, of_set), NULL)"))
+
+
 def _neighbourhoods(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``group`` for the documents that sketches connect with some other."""
     loners = partial(_loners, texts, similarity)

@@ -19,3 +19,18 @@ def key_filter(keys: DataFrame) -> DataFrame:
     """
     stored = materialise(keys, "keys")
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is null or not among those of ``unwanted``.
+
+    Each run of 64 ids becomes one bit mask, so that where ids are dense, 64 times as many fit in a
+    :func:`key_filter` that is broadcast.
+    """
+    bits = unwanted.selectExpr(
+        "shiftright(bigint(doc_id), 6) AS run", "shiftleft(1L, int(bigint(doc_id) & 63)) AS bit"
+    )
+    masks = key_filter(bits.groupBy("run").agg(F.bit_or("bit").alias("mask")))
+    own_id = docs["doc_id"].cast("long")
+    is_set = F.bit_get(masks["mask"], own_id.bitwiseAND(63).cast("int")) == 1
+    return docs.join(masks, (F.shiftright(own_id, 6) == masks["run"]) & is_set, "left_anti")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from loadbay.llm import jobs, linking, near_duplicates
+from loadbay.llm import jobs, linking, near_duplicates, salting
 from loadbay.llm.components import connected_components
 from loadbay.llm.minhash import Similarity
 from loadbay.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -65,6 +65,7 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_TILE", 40)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_HAND", 5_000)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TILE", 40_000)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 30)
     original, chain = prose(1, 150), prose(2, 600).split()
     texts = [edited(original, seed, 2 + seed % 5) for seed in range(200)]
     texts += [original] * 50
@@ -96,6 +97,13 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert rows_in(kept, "doc_id") == {(i,): 1 for i in (1, 2, 3, 4, 6, 7, 8, None, -10)}
 
 
+def test_an_id_with_several_texts_ties_their_groups_together(spark):
+    one, other = prose(1, 60), prose(2, 60)
+    rows = [(1, one), (2, other), (3, one), (3, other), (3, ""), (4, other), (5, ""), (None, one)]
+    found = rows_in(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert found == {(1, 1): 1, (2, 1): 1, (3, 1): 3, (4, 1): 1, (5, 5): 1, (None, None): 1}
+
+
 def test_no_documents(no_docs):
     assert drop_near_duplicates(no_docs).count() == 0
 

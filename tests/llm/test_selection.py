@@ -15,3 +15,15 @@ def test_the_number_of_keys_decides_the_plan_but_not_the_rows(
     kept = spark.range(5).join(selection.key_filter(spark.range(3)), "id", "left_anti")
     assert join in plan_of(kept)
     assert_rows(kept, [(3,), (4,)])
+
+
+@pytest.mark.parametrize(("limit", "join"), [(8, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_neighbouring_ids_share_a_key(spark, configure, monkeypatch, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", limit)
+    ids = [(n,) for n in (None, -(2**63), 2**63 - 1, 2**63 - 2, *range(-100, 100))]
+    unwanted = [*ids[:3], *ids[4::3]]
+    docs = spark.createDataFrame(ids, "doc_id long").selectExpr("*", "0 AS run", "0 AS mask")
+    kept = selection.without_ids(docs, spark.createDataFrame(unwanted, "doc_id long"))
+    assert join in plan_of(kept)
+    assert_rows(kept.select("doc_id"), [(None,), *(set(ids) - set(unwanted))])
