@@ -54,6 +54,30 @@ def pack_documents(
     return tokens.mapInArrow(cut, _PIECES)
 
 
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """One row per sequence of the ``pieces`` that :func:`pack_documents` cut to this length.
+
+    ``ids`` holds ``n_tokens`` ids and then ``pad_id`` up to the full length. ``boundaries`` gives
+    each piece's ``offset``, ``length``, ``doc_id`` and ``start`` in order, from which a trainer
+    masks attention between documents. No pieces give no sequences.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), in_order.alias("pieces")
+    )
+    joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    full_bytes = F.greatest("n_tokens", F.lit(sequence_length)).cast("int") * ID_TYPE.itemsize
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("boundaries"),
+        F.rpad(joined, full_bytes, padding).alias("ids"),
+    )
+
+
 def _tokenise(
     docs: DataFrame, codec: BytePairCodec, separator_id: int, stored_type: np.dtype
 ) -> DataFrame:

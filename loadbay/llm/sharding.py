@@ -62,6 +62,16 @@ def assign_shards(rows: DataFrame, size: Column, group: Column, shards: int) ->
     return numbered.select(row.alias("row")).select("row.*")
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the result of :func:`assign_shards` as Parquet to ``shard=<n>`` in a new ``folder``.
+
+    Many tasks share a large shard; its files, taken by their part numbers, hold its slots in order.
+    An empty shard gets no folder, and a ``folder`` that exists is an error.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
+
+
 def smallest_capacity(offsets: Sequence[int], shards: int) -> int:
     """The least capacity at which ``shards`` hold the atoms between these ascending offsets."""
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from loadbay.llm import jobs
-from loadbay.llm.packing import pack_documents
+from loadbay.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_DOCUMENTS
 
 
@@ -43,5 +43,19 @@ def test_odd_documents_come_back_from_several_partitions(odd_docs, codec, tokeni
     )
 
 
+def test_sequences_hold_their_pieces_in_order_and_then_padding(odd_docs, codec):
+    packed = pack_documents(odd_docs, codec, sequence_length=100)
+    pieces = in_stream_order(packed.collect(), 100)
+    sequences = sorted(assemble_sequences(packed, 100, pad_id=70_001).collect())
+    tokens = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    stream = np.frombuffer(b"".join(sequence.ids for sequence in sequences), "<u4").tolist()
+    assert len(tokens) % 100 and stream == tokens + [70_001] * (-len(tokens) % 100)
+    assert sum(sequence.n_tokens for sequence in sequences) == len(tokens)
+    assert [tuple(boundary) for sequence in sequences for boundary in sequence.boundaries] == [
+        (piece.offset, piece.length, piece.doc_id, piece.start) for piece in pieces
+    ]
+
+
 def test_no_documents(no_docs, codec):
-    assert pack_documents(no_docs, codec).count() == 0
+    pieces = pack_documents(no_docs, codec)
+    assert pieces.count() == assemble_sequences(pieces).count() == 0

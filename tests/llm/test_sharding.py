@@ -3,13 +3,15 @@
 from collections import defaultdict
 from itertools import accumulate, combinations_with_replacement, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadbay.llm import jobs
-from loadbay.llm.sharding import assign_shards, level_cuts, smallest_capacity
+from loadbay.llm.sharding import assign_shards, level_cuts, smallest_capacity, write_shards
 from tests.llm.corpus import rows_in
 
 
@@ -70,3 +72,15 @@ def test_odd_and_no_documents(odd_docs, no_docs):
     assert_gapless(sharded.collect())
     assert list(rows_in(sharded.where("doc_id = 8"), "shard").values()) == [2]
     assert assign_shards(no_docs, size, group, 40).count() == 0
+
+
+def test_written_shards_hold_their_slots_in_order(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    sharded, folder = assign_shards(spark.range(900), F.lit(1), F.col("id"), 3), tmp_path / "shards"
+    write_shards(sharded, str(folder))
+    for shard in range(3):
+        files = sorted((folder / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(300))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded, str(folder))
