@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some twenty times the bytes of the texts that they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -59,6 +59,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers are reused, and Arrow would keep this step's freed memory through later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, describe: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
