@@ -6,6 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from loadbay.functions.text import quoted
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 1000
@@ -20,7 +23,9 @@ def join_salted(
     largest keys are listed; each of the others has at most that fraction of all rows, and is joined
     as usual. ``sizes``, with the key and its ``count``, saves counting the rows again.
 
-    The salt is the number of a row's input partition, so a recomputed task deals its rows alike.
+    The salt is a hash of a row's integer columns, which spreads a key that is stored in one place,
+    and of its input partition, which spreads equal rows. A recomputed task deals its rows alike.
+    Large keys are recognised by their hash, so ``key`` must have the same type on both sides.
     """
     sizes = rows.groupBy(key).count() if sizes is None else sizes
     large = sizes.where(F.col("count") > ROWS_PER_SALT).select(F.xxhash64(key), "count")
@@ -29,6 +34,8 @@ def join_salted(
     hashes = ", ".join(f"{hashed}L" for hashed, _ in largest)
     cases = " ".join(f"WHEN {hashed}L THEN {math.ceil(n / ROWS_PER_SALT)}" for hashed, n in largest)
     salts = F.expr(f"if(xxhash64({key}) IN ({hashes}), CASE xxhash64({key}) {cases} END, 1)")
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    ids = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ids), salts)
+    dealt = rows.withColumn("_salt", salt.cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -7,13 +7,15 @@ from loadbay.llm import salting
 from tests.llm.corpus import rows_in
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_large_keys_are_spread_without_adaptive_execution(spark, configure, monkeypatch, how):
+@pytest.mark.parametrize("how, partitions", [("inner", 24), ("left", 24), ("left", 1)])
+def test_large_keys_are_spread_without_adaptive_execution(
+    spark, configure, monkeypatch, how, partitions
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 100)
     monkeypatch.setattr(salting, "MAX_SALTED_KEYS", 2)
     key = "CASE WHEN id % 10 < 6 THEN 0 WHEN id % 10 = 8 THEN 1 WHEN id % 10 = 9 THEN id END AS key"
-    rows = spark.range(4000, numPartitions=24).selectExpr("id", key)
+    rows = spark.range(4000, numPartitions=partitions).selectExpr("id", key)
     lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
     joined = salting.join_salted(rows, lookup, "key", how)
     assert rows_in(joined) == rows_in(rows.join(lookup, "key", how))
