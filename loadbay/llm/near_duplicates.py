@@ -43,7 +43,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     by_set = linkable.groupBy("digest", "n_shingles", "buckets", "odd_sketch")
     originals = materialise(by_set.agg(F.min("node").alias("node")), "originals")
 
-    near_copies = _confirm(_neighbourhoods(originals, texts, similarity), texts, similarity)
+    buckets = originals.selectExpr("explode(buckets) AS group", "node", "1 AS weight")
+    buckets = buckets if _repeated_ids(originals).isEmpty() else buckets.distinct()
+    neighbourhoods = _neighbourhoods(buckets, originals, texts, similarity)
+    near_copies = _confirm(neighbourhoods, texts, similarity)
     rows = sketches.select("node", "n_shingles", "digest")
     return _with_copies(rows, originals.select("digest", "node"), near_copies).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
@@ -64,27 +67,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _with_copies(rows: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
     """Give all ``rows`` a ``component``, from the ``components`` of the originals of their sets.
 
-    Copies stay out of the graph, however many they are. Only an id that several rows share enters
-    it, because it ties their sets together.
+    Copies stay out of the graph, however many they are. Only an id that several sets share enters
+    it, because it ties them together.
     """
-    shared_ids = rows.groupBy("node").count().where("count > 1 AND node IS NOT NULL")
-    if shared_ids.isEmpty():
+    if _repeated_ids(rows).isEmpty():
         rows = rows.withColumn("component", F.col("node"))
     else:
-        sharing = rows.join(shared_ids, "node", "left_semi")
-        ties = sharing.join(originals.toDF("digest", "other"), "digest").select("node", "other")
-        components = connected_components(components.union(ties))
+        versions = materialise(rows.select("node", "digest").distinct(), "versions")
+        sharing = join_salted(versions, _repeated_ids(versions), "node")
+        ties = join_salted(sharing, originals.toDF("digest", "other"), "digest")
+        components = connected_components(components.union(ties.select("node", "other")))
         rows = materialise(with_component(rows, components), "tied-rows")
     of_sets = with_component(originals, components).selectExpr("digest", "component AS of_set")
     joined = join_salted(rows, materialise(of_sets, "set-components"), "digest", "left")
     return joined.withColumn("component", F.expr("nvl2(node, least(component, of_set), NULL)"))
 
 
-def _neighbourhoods(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").count().where("count > 1 AND node IS NOT NULL").select("node")
+
+
+def _neighbourhoods(
+    buckets: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """``node`` and ``group`` for the documents that sketches connect with some other."""
     loners = partial(_loners, texts, similarity)
     close = link_alike(
-        originals.selectExpr("explode(buckets) AS group", "node", "1 AS weight"),
+        buckets,
         originals.selectExpr("node", "odd_sketch AS payload"),
         Comparison(similarity.close_sketches, SKETCHES_PER_HAND, SKETCHES_PER_TILE, loners),
     )
@@ -102,7 +111,9 @@ def _confirm(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity
     suspects = texts.join(key_filter(neighbourhoods.select("node")), "node", "left_semi")
     sets = map_texts(suspects, pack_sets, "size long, payload binary").where("size > 0")
     sets = materialise(sets, "shingle-sets")
-    weights = sets.selectExpr("node", f"size + {_WEIGHT_OF_A_SET} AS weight")
+    if not _repeated_ids(sets).isEmpty():
+        sets = materialise(sets.distinct(), "distinct-sets")
+    weights = sets.groupBy("node").agg(F.sum(F.col("size") + _WEIGHT_OF_A_SET).alias("weight"))
     loners = partial(_loners, texts, similarity)
     return link_alike(
         neighbourhoods.join(weights, "node"),
