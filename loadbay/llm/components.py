@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.salting import join_salted
 from loadbay.storage import materialise
 
 LINKS = "node long, other long"
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``; a node without links is its own."""
-    joined = rows.join(components, "node", "left")
+    joined = join_salted(rows, components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -78,13 +79,13 @@ def _components(links: DataFrame, links_per_task: int, seed: int) -> DataFrame:
     )
     leader = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
     leaders = materialise(choices.groupBy("chooser").agg(leader).toDF("node", "leader"), "leaders")
-    between_leaders = (
-        links.join(leaders, "node")
-        .join(leaders.toDF("other", "other_leader"), "other")
-        .selectExpr("leader AS node", "other_leader AS other")
-    )
+
+    def turned_to_leader(pairs: DataFrame) -> DataFrame:
+        return join_salted(pairs, leaders, "node").selectExpr("other AS node", "leader AS other")
+
+    between_leaders = turned_to_leader(materialise(turned_to_leader(links), "links-to-leaders"))
     merged = _components(between_leaders, links_per_task, seed + 1)
     members = materialise(with_component(leaders.toDF("member", "node"), merged), "members")
     names = materialise(members.groupBy("component").agg(F.min("member").alias("name")), "names")
-    named = members.join(names, "component").selectExpr("member AS node", "name AS component")
-    return materialise(named.where("node != component"), "components")
+    named = join_salted(members, names, "component").where("member != name")
+    return materialise(named.selectExpr("member AS node", "name AS component"), "components")

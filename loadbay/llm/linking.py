@@ -63,11 +63,15 @@ def link_alike(members: DataFrame, payloads: DataFrame, comparison: Comparison)
         return components
     dealt = materialise(with_component(dealt, components), "dealt-members")
     grids = _grids(dealt, comparison.tile_weight)
-    if not (tall := grids.where(F.col("height") > MAX_TILE_ROWS)).isEmpty():
-        crowds = dealt.join(tall, "group", "left_semi")
+    if grids.isEmpty():
+        return components
+    is_tall = F.col("height") > MAX_TILE_ROWS
+    if not grids.where(is_tall).isEmpty():
+        gridded = join_salted(dealt, grids, "group")
+        crowds, others = gridded.where(is_tall), gridded.where(~is_tall)
         loners = comparison.loners(crowds.select("node").distinct())
-        others = dealt.join(tall, "group", "left_anti")
-        dealt = materialise(others.unionByName(crowds.join(loners, "node", "left_anti")), "sifted")
+        sifted = others.unionByName(crowds.join(loners, "node", "left_anti"))
+        dealt = materialise(sifted.select(dealt.columns), "sifted")
         grids = _grids(dealt, comparison.tile_weight)
     late = _links(_stray_tiles(dealt, grids), payloads, comparison)
     return connected_components(components.union(late))
@@ -97,7 +101,7 @@ def _grids(members: DataFrame, tile_weight: int) -> DataFrame:
 
 def _stray_tiles(members: DataFrame, grids: DataFrame) -> DataFrame:
     """Spread each group's strays over the rows of its grid, and all members over the columns."""
-    placed = members.join(grids, "group").selectExpr(
+    placed = join_salted(members, grids, "group").selectExpr(
         "*",
         "if(component = largest, -1, pmod(xxhash64(node), height)) AS own_y",
         "pmod(xxhash64(node), width) AS own_x",
