@@ -18,6 +18,7 @@ from loadbay.llm.licenses import scan_licenses
 from loadbay.llm.near_duplicates import find_near_duplicates
 from loadbay.llm.packing import pack_documents
 from loadbay.llm.quality import judge_quality
+from loadbay.llm.salting import join_salted
 from loadbay.llm.sanitising import sanitise
 from loadbay.llm.search import top_inner_products
 from loadbay.llm.sharding import assign_shards
@@ -74,8 +75,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     shown = F.regexp_extract("url", _SHOWN_DOCUMENT, 1).try_cast("long")
     labels = read_table(spark, data_dir, "labels")
-    outcomes = pages.select("url", shown.alias("doc_id")).join(
-        labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS is_bad"), "doc_id"
+    outcomes = join_salted(
+        pages.select("url", shown.alias("doc_id")),
+        labels.selectExpr("bigint(doc_id) AS doc_id", "quality = 0 OR toxic = 1 AS is_bad"),
+        "doc_id",
     )
     return judge_urls(pages, outcomes, URL_RULES)
 

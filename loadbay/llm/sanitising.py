@@ -98,23 +98,25 @@ def sanitise(
 def _risky_terms(exposed: DataFrame, docs: DataFrame, policy: Disclosure) -> DataFrame:
     """Per ``digest`` of a text, its ``terms`` and stems that disclose one of its entities."""
     holders = materialise(_holders(exposed, policy), "entity-holders")
-    texts = exposed.join(holders, "digest", "left_semi")
+    wanted = holders.selectExpr("digest", "copies AS count").distinct()
+    texts = join_salted(exposed, wanted, "digest")
     texts = texts.select("digest", whole_text("row.text").alias("text")).distinct()
     term_lists = materialise(map_texts(texts, _term_lists, "terms array<string>"), "term-lists")
     meetings = holders.join(term_lists, "digest").withColumn("term", F.explode("terms"))
 
-    evidence = (
+    together = (
         meetings.groupBy("entity", "entity_docs", "term")
         .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("both_texts"))
         .where(F.col("both_texts") >= policy.min_texts)
-        .join(_term_frequencies(docs), "term")
     )
+    evidence = join_salted(materialise(together, "co-occurrences"), _term_frequencies(docs), "term")
     information = F.log(docs.count() / F.col("entity_docs"))
     # PMI(c; t) is IC(c) less what is still unknown about c once t is seen.
     still_unknown = F.log(F.col("term_docs") / F.col("both_docs"))
     discloses = (information > 0) & (still_unknown <= information * (1 - 1 / policy.alpha))
     disclosing = materialise(evidence.where(discloses).select("entity", "term"), "disclosing-terms")
-    risky = meetings.join(disclosing, ["entity", "term"], "left_semi")
+    pair = F.struct("entity", "term").alias("pair")
+    risky = join_salted(meetings.select("digest", "term", pair), disclosing.select(pair), "pair")
     return risky.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from loadbay.llm.salting import join_salted
 from loadbay.llm.texts import cut_bytes, raw_bytes
 from loadbay.storage import materialise
 
@@ -85,10 +86,13 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, bits: int
     vectors = materialise(vectors.drop("rank"), "vectors")
     unread = materialise(_scan_cells(queries, vectors, _grid(vectors, 1 << bits), k), "candidates")
 
-    best = _scores(unread.limit(0), queries, vectors)
+    # A long vector can be a candidate of nearly every query.
+    demand = materialise(unread.groupBy("vec_id").count(), "demand")
+
+    best = _scores(unread.limit(0), queries, vectors, demand.limit(0))
     for batch in (2 * k, 16 * k, None):
         reading = _first(unread, batch, "query_id", F.desc("bound")) if batch else unread
-        known = best.drop("rank").union(_scores(reading, queries, vectors))
+        known = best.drop("rank").union(_scores(reading, queries, vectors, demand))
         best = materialise(_first(known, k, "query_id", F.desc("score")), "best")
         if batch is None or (unread := _still_in_reach(unread, reading, best, k)).isEmpty():
             break
@@ -166,8 +170,11 @@ def _candidates(queries: pa.Table, cells: pa.Table, grid: Grid, k: int) -> pa.Ta
     return pa.Table.from_batches(found, _CANDIDATES)
 
 
-def _scores(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    joined = pairs.join(vectors, "vec_id").join(queries.toDF("query_id", "query"), "query_id")
+def _scores(
+    pairs: DataFrame, queries: DataFrame, vectors: DataFrame, demand: DataFrame
+) -> DataFrame:
+    exact = join_salted(pairs, vectors, "vec_id", sizes=demand)
+    joined = exact.join(queries.toDF("query_id", "query"), "query_id")
     products = joined.selectExpr(
         "query_id", "vec_id", "zip_with(query, embedding, (a, b) -> zeroifnull(a * b)) AS terms"
     )

@@ -122,7 +122,7 @@ def _shrink(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     lowered where the parent itself is uncertain.
     """
     above = parents.selectExpr(parent, "struct(pages, alpha, mass) AS above")
-    centred = children.join(materialise(above, "parent-rates"), parent).selectExpr(
+    centred = join_salted(children, materialise(above, "parent-rates"), parent).selectExpr(
         "*", "(above.alpha - bad) / (above.mass - pages) AS centre"
     )
     centred = materialise(centred, "centred-rates")
