@@ -24,9 +24,11 @@ PHRASES = {
     "mit license": "mit",
 }
 
-_GNU_NOTICE = (
+# The long and the short notice of the GNU licenses.
+_GNU_NOTICES = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "Public License as published by the Free Software Foundation"
+    "Public License as published by the Free Software Foundation",
+    "under the GNU {} Public License",
 )
 _GNU_KINDS = {"gpl": "General", "lgpl": "Lesser General", "agpl": "Affero General"}
 
@@ -61,11 +63,16 @@ _NOTICES = {
 }
 
 TEMPLATES = (
-    *(Template(label, "gnu", _GNU_NOTICE.format(kind)) for label, kind in _GNU_KINDS.items()),
+    *(
+        Template(label, "gnu", notice.format(kind))
+        for notice in _GNU_NOTICES
+        for label, kind in _GNU_KINDS.items()
+    ),
     *(Template(label, "cc", f"Licensed under {label}") for label in _COMMONS_TERMS),
     *(
         Template(label, "cc", f"Licensed under a Creative Commons {terms} License")
         for label, terms in _COMMONS_TERMS.items()
     ),
     *(Template(label, label, text) for label, text in _NOTICES.items()),
+    *(Template(label, label, f"under the {label} license") for label in ("mit", "bsd", "isc")),
 )

@@ -40,20 +40,11 @@ def scan_licenses(
     empty text has no words and no labels; a long one is read whole. Repeated rows and null ids
     pass through, other columns are ignored, and no rows give none.
     """
-    if not 0 < containment <= 1:
-        raise ValueError("containment must be above 0 and at most 1")
-    word_sets = {template: set(_words_of(template.text)) for template in templates}
-    vocabulary = sorted(set().union(*word_sets.values()))
-    scanned = materialise(_scan(docs, phrases, vocabulary), "license-scan")
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
-
-    best_of_family = F.max(F.struct("score", "overlap", "label")).alias("best")
+    scanned = _scan(docs, phrases, templates)
     found = (
-        match_templates(blocks, word_sets, containment)
-        .groupBy("row", "block", "family")
-        .agg(best_of_family)
+        _notices(scanned, templates, containment)
         .groupBy("row")
-        .agg(F.collect_set("best.label").alias("found"), F.max("best.score").alias("score"))
+        .agg(F.collect_set("label").alias("found"), F.max("score").alias("score"))
     )
     named = F.col("places.label")
     return scanned.join(found, "row", "left").select(
@@ -68,6 +59,19 @@ def scan_licenses(
     )
 
 
+def find_notices(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, containment: float = 0.9
+) -> DataFrame:
+    """``doc_id``, ``block``, ``label`` and ``score`` of every notice behind :func:`scan_licenses`.
+
+    ``block`` is the notice's place, from 0, in the text as split at ``BLOCK_END``, so that it can
+    be reviewed or cut out. Texts without a notice, null and empty ones included, give no row.
+    Ties, repeated rows, null ids and other columns are treated as in :func:`scan_licenses`.
+    """
+    notices = _notices(_scan(docs, {}, templates), templates, containment)
+    return notices.select("doc_id", "block", "label", "score")
+
+
 def match_templates(
     blocks: DataFrame, word_sets: Mapping[Template, set[str]], containment: float
 ) -> DataFrame:
@@ -78,6 +82,8 @@ def match_templates(
     matching pair has in common then lies early on both sides, so only those prefixes are joined
     (Xiao, Wang, Lin and Yu, 2008). What is collected or broadcast is no larger than the templates.
     """
+    if not 0 < containment <= 1:
+        raise ValueError("containment must be above 0 and at most 1")
     vocabulary = sorted(set().union(*word_sets.values()))
     words = blocks.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary))
     frequency = dict(words.groupBy("word").count().collect())
@@ -108,6 +114,18 @@ def match_templates(
     )
 
 
+def _notices(scanned: DataFrame, templates: Sequence[Template], containment: float) -> DataFrame:
+    """For every block of the ``scanned`` texts, the best match from each family of templates."""
+    word_sets = {template: set(_words_of(template.text)) for template in templates}
+    blocks = scanned.select("row", "doc_id", F.posexplode("blocks").alias("block", "words"))
+    return (
+        match_templates(blocks, word_sets, containment)
+        .groupBy("row", "doc_id", "block", "family")
+        .agg(F.max(F.struct("score", "overlap", "label")).alias("best"))
+        .select("row", "doc_id", "block", "best.label", "best.score")
+    )
+
+
 def _prefix_index(
     spark: SparkSession,
     word_sets: Mapping[Template, set[str]],
@@ -126,8 +144,9 @@ def _prefix_index(
     )
 
 
-def _scan(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str]) -> DataFrame:
+def _scan(docs: DataFrame, phrases: Mapping[str, str], templates: Sequence[Template]) -> DataFrame:
     """The one pass over the texts: phrase ``places``, and each block's words that templates use."""
+    vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
     block_words = F.transform(
         F.split(ascii_lower(whole_text()), BLOCK_END),
         lambda block: F.regexp_extract_all(block, F.lit(WORD), 0),
@@ -137,13 +156,14 @@ def _scan(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str]) ->
     known_words = F.transform(
         "blocks", lambda block: F.array_distinct(F.filter(block, lambda w: w.isin(vocabulary)))
     )
-    return split.withColumn("words", F.flatten("blocks")).select(
+    scanned = split.withColumn("words", F.flatten("blocks")).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.concat(literal([], "array<struct<start int, label string>>"), *places).alias("places"),
         known_words.alias("blocks"),
     )
+    return materialise(scanned, "license-scan")
 
 
 def _places(words: Column, phrase: str, label: str) -> Column:

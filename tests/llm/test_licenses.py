@@ -8,7 +8,7 @@ import pytest
 
 from loadbay.llm import jobs
 from loadbay.llm.license_templates import PHRASES, Template
-from loadbay.llm.licenses import match_templates, scan_licenses
+from loadbay.llm.licenses import find_notices, match_templates, scan_licenses
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_lower, documents, rows_in
 
 BASE = "doc_id n_words n_base first_word last_word base_labels".split()
@@ -62,6 +62,20 @@ def test_notices_are_found_in_one_block_only(spark):
     ]
 
 
+def test_every_notice_is_listed_with_its_block(spark, no_docs):
+    text = (
+        "Intro.\nReleased under the MIT License.\nMore.\n"
+        "Parts are under the GNU Affero General Public License. All rights reserved."
+    )
+    found = find_notices(documents(spark, [*ODD_DOCUMENTS, (None, text), (None, text)]))
+    assert rows_in(found) == {
+        (None, 1, "mit", 1.0): 2,
+        (None, 3, "agpl", 1.0): 2,
+        (None, 3, "all-rights-reserved", 1.0): 2,
+    }
+    assert find_notices(no_docs).count() == 0
+
+
 @pytest.mark.parametrize("tenths", [3, 7, 10])
 def test_filters_lose_no_pair(spark, tenths):
     chance, letters = random.Random(tenths), "abcdefghijklmnop"
