Stop claims_intake_ledger from rereading its records

Symptom: claims_intake_ledger read 15 rows for every claim line it was given.
Evidence: 1,441,529 lines were read 8 times, once only to list the files and once to sample a range sort; the judged records were read 4 times, and a table of all 1,294,555 claim numbers was shuffled into both output tables.
Fix: List the files from their stored checksums, store line hashes before the range sort, keep sound and faulty records in separate folders, and find the superseded records once, among the claims that were sent again.
Effect: at 1 GB of input CPU 949 -> 749 s, shuffle 2.55 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.63 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 3218 -> 2548 s, shuffle 15.57 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 29.56 -> 22.02 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 929 -> 819 s, shuffle 2.55 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.63 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 268 -> 269 MB.

@@ -67,13 +67,23 @@ def changed_keys(rows: DataFrame, key: str, is_new: str) -> DataFrame:
     )
 
 
-def repeated_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+def file_checksums(lines: DataFrame) -> DataFrame:
+    """One stored row for every file_id, with a ``checksum`` which ignores the order of lines."""
+    checksum = F.expr("xxhash64(count(*), bit_xor(xxhash64(line_text))) AS checksum")
+    return materialise(lines.groupBy("file_id").agg(checksum), "checksums")
+
+
+def repeated_files(
+    lines: DataFrame, listing: DataFrame, checksums: DataFrame | None = None
+) -> DataFrame:
     """The files whose lines equal those of an earlier one, with the first of them to arrive.
 
     Files missing from ``listing`` count as arriving last. No file is ever gathered in one task:
-    a cheap checksum rules out most files, and only the rest get a digest.
+    a cheap checksum rules out most files, and only the rest get a digest. Passing the lines'
+    :func:`file_checksums` saves one pass over them.
     """
-    suspects = join_lookup(lines, _files_sharing_a_checksum(lines), "file_id")
+    checksums = file_checksums(lines) if checksums is None else checksums
+    suspects = join_lookup(lines, _files_sharing_a_checksum(checksums), "file_id")
     arrivals = listing.select("file_id", "arrived_at")
     files = materialise(_digests(suspects).join(arrivals, "file_id", "left"), "digests")
     first = F.expr("min_by(file_id, (arrived_at IS NULL, arrived_at, file_id)) AS original_file_id")
@@ -82,10 +92,8 @@ def repeated_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return copies.select("file_id", "original_file_id", "line_count")
 
 
-def _files_sharing_a_checksum(lines: DataFrame) -> DataFrame:
-    """The files that agree with another in a checksum which ignores the order of lines."""
-    checksum = F.expr("xxhash64(count(*), bit_xor(xxhash64(line_text))) AS checksum")
-    checksums = materialise(lines.groupBy("file_id").agg(checksum), "checksums")
+def _files_sharing_a_checksum(checksums: DataFrame) -> DataFrame:
+    """The files that agree with another in their checksum."""
     alone = (
         checksums.groupBy("checksum")
         .agg(F.min("file_id").alias("file_id"), F.count("*").alias("file_count"))
@@ -97,6 +105,8 @@ def _files_sharing_a_checksum(lines: DataFrame) -> DataFrame:
 def _digests(lines: DataFrame) -> DataFrame:
     """Per file, its line_count and 180 bits of the XOR of SHA-256 over each (line, place)."""
     hashed = lines.selectExpr("file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_hash")
+    # Stored, because a range sort runs its input twice: first to choose the ranges.
+    hashed = materialise(hashed, "line-hashes")
     placed = number_within(hashed, "file_id", ["line_no"], "place").selectExpr(
         "file_id", "sha2(concat(line_hash, encode(cast(place AS string), 'UTF-8')), 256) AS hash"
     )

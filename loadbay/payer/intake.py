@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.broken_records import mend_broken_records
-from loadbay.operators.changes import repeated_files
+from loadbay.operators.changes import file_checksums, repeated_files
 from loadbay.operators.line_checks import ragged_reason
 from loadbay.payer.feeds import CLAIMS, payer_table, stored_sql
 from loadbay.payer.tables import read_table
@@ -14,7 +14,7 @@ from loadbay.plans.load import run_sql
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.delimited import read_delimited
 from loadbay.sources.extract import select_or_null
-from loadbay.storage import materialise, scratch_scope
+from loadbay.storage import materialise, materialise_split, scratch_scope
 
 CURRENT_CLAIMS, SET_ASIDE_CLAIMS = payer_table("current_claims"), payer_table("set_aside_claims")
 FATES = ("redelivered", "ragged", "rejected", "superseded", "kept")
@@ -32,9 +32,7 @@ def claims_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = N
     listing = read_table(spark, data_dir, "landed_files")
     files = materialise(_delivered_files(lines, listing), "claim-files")
     with scratch_scope():
-        records = _with_fates(lines, files)
-        current = records.where("fate = 'kept'").drop("line_text", "fate")
-        others = records.where("fate != 'kept'").select("file_id", "line_no", "line_text", "fate")
+        current, others = _with_fates(lines, files)
         current = warehouse.replace(CURRENT_CLAIMS, current)
         others = warehouse.replace(SET_ASIDE_CLAIMS, others)
     entries = (
@@ -51,26 +49,33 @@ def claims_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _delivered_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Each file_id with its arrived_at and whether it ``is_copy``; null if unlisted, or no copy."""
-    copies = repeated_files(lines, listing).selectExpr("file_id", "TRUE AS is_copy")
+    checksums = file_checksums(lines)
+    copies = repeated_files(lines, listing, checksums).selectExpr("file_id", "TRUE AS is_copy")
     return (
-        lines.select("file_id")
-        .distinct()
+        checksums.select("file_id")
         .join(listing.select("file_id", "arrived_at"), "file_id", "left")
         .join(copies, "file_id", "left")
     )
 
 
-def _with_fates(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _with_fates(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The kept records, typed, and all others with their file, line, text and fate."""
     spark = lines.sparkSession
     source = CLAIMS.definition(spark).source
     rows = read_delimited(mend_broken_records(lines, source.separator), source, files).rows
     rows = rows.withColumn("_ragged", ragged_reason())
     claims = select_or_null(rows, [*rows.columns, *CLAIMS.columns])
-    judged = materialise(run_sql(spark, stored_sql("judged_claims"), {"claims": claims}), "judged")
+    judged = run_sql(spark, stored_sql("judged_claims"), {"claims": claims})
+    sound, faulty = materialise_split(judged, F.isnull("fate"), "judged")
 
-    sound, age = judged.where("fate IS NULL"), F.struct("arrived_at", "file_id", "line_no")
+    age = F.struct("arrived_at", "file_id", "line_no")
+    sent = sound.groupBy("claim_num").agg(F.max(age).alias("newest"), F.count("*").alias("times"))
     # Stored, so that adaptive execution can split the records of a claim that is sent very often.
-    newest = materialise(sound.groupBy("claim_num").agg(F.max(age).alias("newest")), "newest")
-    fate = F.when(age.eqNullSafe(F.col("newest")), "kept").otherwise("superseded")
-    ranked = sound.join(newest, "claim_num").withColumn("fate", fate).drop("newest")
-    return ranked.unionByName(judged.where("fate IS NOT NULL"))
+    resent = materialise(sent.where("times > 1").drop("times"), "resent-claims")
+    older = sound.join(resent, "claim_num").where(age < F.col("newest"))
+    key = ("file_id", "line_no", "claim_num", "arrived_at")
+    older = materialise(older.selectExpr(*key, "line_text", "'superseded' AS fate"), "superseded")
+    # Joined record by record, so that no claim piles up in one task.
+    kept = sound.join(older, [sound[name].eqNullSafe(older[name]) for name in key], "left_anti")
+    shown = ("file_id", "line_no", "line_text", "fate")
+    return kept.drop("line_text", "fate"), older.select(*shown).union(faulty.select(*shown))

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadbay.errors import LoadError
+from loadbay.tuning import FEW_FOLDERS, session_defaults
 
 
 class SharedPath:
@@ -174,3 +175,16 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialise_split(rows: DataFrame, test: Column, label: str) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`materialise`, in two parts: the rows that pass ``test``, and all others.
+
+    Each part has its own folder, so reading one doesn't scan the other.
+    """
+    spark, marked = rows.sparkSession, rows.withColumn("passed", test.eqNullSafe(True))
+    folder = scratch_folder(spark, label)
+    with session_defaults(spark, FEW_FOLDERS):
+        marked.write.parquet(folder.path, partitionBy="passed")
+    stored = spark.read.schema(marked.schema).parquet(folder.path)
+    return stored.where("passed").drop("passed"), stored.where("NOT passed").drop("passed")

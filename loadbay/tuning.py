@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # From some 25 columns on, a row's generated code outgrows what the JVM compiles as one method.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A task that writes into a handful of folders keeps a file open in each, and so sorts nothing.
+FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # Every partition of a stream's state costs a few files per batch, however little it holds.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
