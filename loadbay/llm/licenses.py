Cut the CPU that the license scan spends on each word

Symptom: The license scan (op1) took 404 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: Of 202 JVM seconds on 0.51 GB, 180 went into the pass over the texts, which lower-cased by a map lookup per character, copied all words into rows and searched every text for every phrase; 18 went into ranking and joining blocks, most of which could match no template.
Fix: Do the costly work only where it can matter: use lower for ASCII blocks, test word characters by one table lookup, reduce each block to its count and sought words at once, search for a phrase only in texts that have its words, and rank only blocks that hold an indexed word.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 470 -> 291 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3261 -> 1181 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.33 GB, longest task 72 -> 36 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 257 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,8 +15,10 @@ from loadbay.llm.literals import literal
 from loadbay.llm.texts import ascii_lower, whole_text
 from loadbay.storage import materialise
 
-# Digits, a-z and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, a-z and everything beyond ASCII. The rest is listed character by character, which Java
+# looks up in one table, whereas it tries ranges one after the other.
+_SEPARATORS = (*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80))
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 # A line break after a sentence's end or an empty line, so that a wrapped notice stays one block.
 BLOCK_END = r"\n(?<=[.!?\n]\r?\n)"
@@ -92,12 +94,18 @@ def match_templates(
     share = Fraction(containment).limit_denominator(10_000)
     needs = {template: math.ceil(share * len(own)) for template, own in word_sets.items() if own}
     least_need = min(needs.values(), default=1)
+    indexed_words = {
+        word
+        for template, need in needs.items()
+        for word in _prefix(sorted(word_sets[template], key=rank_of.get), need)
+    }
 
     ranks = literal(rank_of, "map<string, int>")
     ranked = F.sort_array(F.array_compact(F.transform("words", lambda word: ranks[word])))
     prefix = F.slice("ranks", 1, F.greatest(F.size("ranks") - least_need + 1, F.lit(0)))
     probes = (
         blocks.where(F.size("words") >= least_need)
+        .where(F.exists("words", lambda word: word.isin(sorted(indexed_words))))
         .withColumn("ranks", ranked)
         .select("*", F.posexplode(prefix).alias("at", "rank"))
     )
@@ -137,35 +145,57 @@ def _prefix_index(
     for template, need in needs.items():
         ranks = sorted(rank_of[word] for word in word_sets[template])
         about = {**template._asdict(), "need": need, "template_ranks": ranks}
-        entries += [{"rank": rank, **about} for rank in ranks[: len(ranks) - need + 1]]
+        entries += [{"rank": rank, **about} for rank in _prefix(ranks, need)]
     fields = "rank int, label string, family string, need int, template_ranks array<int>"
     return spark.range(1, numPartitions=1).select(
         F.inline(literal(entries, f"array<struct<{fields}>>"))
     )
 
 
+def _prefix(ordered: list, need: int) -> list:
+    """The fewest first items of which any ``need`` of the items include one."""
+    return ordered[: len(ordered) - need + 1]
+
+
 def _scan(docs: DataFrame, phrases: Mapping[str, str], templates: Sequence[Template]) -> DataFrame:
-    """The one pass over the texts: phrase ``places``, and each block's words that templates use."""
-    vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
-    block_words = F.transform(
-        F.split(ascii_lower(whole_text()), BLOCK_END),
-        lambda block: F.regexp_extract_all(block, F.lit(WORD), 0),
+    """The one pass over the texts: phrase ``places``, and each block's words that are sought."""
+    sought = [*phrases, *(template.text for template in templates)]
+    vocabulary = sorted({word for text in sought for word in _words_of(text)})
+
+    def summary(words: Column) -> Column:
+        known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        return F.struct(F.size(words).alias("n_words"), known.alias("known"))
+
+    # Summarised in the same expression, so that no row has to hold all the words of its text.
+    blocks = F.transform(F.transform(F.split(whole_text(), BLOCK_END), _split_words), summary)
+    # Only a text that has every word of some phrase is split again, to find the phrase's places.
+    possible = [_has_words(F.col("seen"), phrase) for phrase in phrases]
+    may_name = F.array_contains(F.array(F.lit(False), *possible), True)
+    split = (
+        docs.select("doc_id", "text", blocks.alias("blocks"))
+        .withColumn("seen", F.flatten("blocks.known"))
+        .withColumn("words", F.when(may_name, _split_words(whole_text())).otherwise(F.array()))
     )
-    split = docs.select("doc_id", block_words.alias("blocks"))
     places = [_places(F.col("words"), phrase, label) for phrase, label in phrases.items()]
-    known_words = F.transform(
-        "blocks", lambda block: F.array_distinct(F.filter(block, lambda w: w.isin(vocabulary)))
-    )
-    scanned = split.withColumn("words", F.flatten("blocks")).select(
+    scanned = split.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
+        F.aggregate("blocks.n_words", F.lit(0), lambda a, b: a + b).cast("long").alias("n_words"),
         F.concat(literal([], "array<struct<start int, label string>>"), *places).alias("places"),
-        known_words.alias("blocks"),
+        F.col("blocks.known").alias("blocks"),
     )
     return materialise(scanned, "license-scan")
 
 
+def _split_words(text: Column) -> Column:
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+
+
+def _has_words(words: Column, phrase: str) -> Column:
+    wanted = literal(_words_of(phrase), "array<string>")
+    return F.forall(wanted, lambda word: F.array_contains(words, word))
+
+
 def _places(words: Column, phrase: str, label: str) -> Column:
     first, *rest = _words_of(phrase)
 

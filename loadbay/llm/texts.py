@@ -24,7 +24,9 @@ def whole_text(column: str = "text") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, lower gives the same without looking up every character in a map.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,12 @@ from collections import Counter
 
 import pytest
 
-from loadbay.llm import jobs
+from loadbay.llm import jobs, licenses
 from loadbay.llm.license_templates import PHRASES, Template
 from loadbay.llm.licenses import find_notices, match_templates, scan_licenses
+from loadbay.storage import materialise
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_lower, documents, rows_in
+from tests.support.compare import plan_of
 
 BASE = "doc_id n_words n_base first_word last_word base_labels".split()
 
@@ -92,3 +94,39 @@ def test_filters_lose_no_pair(spark, tenths):
         for template, own in word_sets.items()
         if 10 * len(own & set(words)) >= tenths * len(own)
     )
+
+
+def test_every_character_splits_and_folds_as_in_ascii(spark):
+    # Made up for the test: dotted and dotless i and the Kelvin sign have ASCII counterparts.
+    between = [*map(chr, range(0x180)), "\u212a", "\u2028", "😀"]
+    texts = [f"Apache{char}LICENSE.\nM{char}T license" for char in between]
+    texts += ["license mit", "by\n\ncc, by", "É GNU.\nGeneral Public License"]
+    rows = list(enumerate(texts))
+    found = scan_licenses(documents(spark, rows))
+    assert rows_in(found, *BASE) == Counter(phrase_places(*row) for row in rows)
+
+
+def test_own_phrases_and_templates_beyond_ascii(spark):
+    # Made up for the test, the last text with a damaged byte.
+    texts = ["KEINE Gewähr, für ALLE", "\u212aeine Gewähr, FÜR alle", "keine GEWÄHR"]
+    rows = list(enumerate([*map(str.encode, texts), None, b"\xff " + "keine Gewähr".encode()]))
+    docs = spark.createDataFrame(rows, "doc_id long, text binary")
+    found = scan_licenses(docs, [Template("all", "own", "Für alle")], 0.9, {"keine Gewähr": "no"})
+    assert rows_in(found, "doc_id", "n_words", "first_word", "labels") == Counter(
+        [(0, 4, 0, "all,no"), (1, 4, None, ""), (2, 2, None, ""), (3, 0, None, ""), (4, 3, 1, "no")]
+    )
+
+
+def test_costly_steps_stand_behind_cheap_conditions(spark, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows, label):
+        plans.append(plan_of(rows))
+        return materialise(rows, label)
+
+    monkeypatch.setattr(licenses, "materialise", explain_and_store)
+    join = plan_of(scan_licenses(documents(spark, [(1, "Under the MIT License")])))
+    (scan,) = plans
+    assert scan.count("translate(") == scan.count("ELSE translate(")
+    assert scan.count("split(") == 1 and "array_contains(seen" in scan
+    assert re.search(r"Filter .*exists\(words", join)
